@@ -6,10 +6,12 @@ from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -22,6 +24,7 @@ from tillhouse.sources.schemas import (
     TIME,
     Source,
 )
+from tillhouse.sources.warehouse import StoredTable
 
 ALL_SOURCES = (*CORE_SOURCES, SALES_ARRIVALS, TEXT_SALES, MART_REQUESTS)
 
@@ -58,20 +61,23 @@ def add_file(lake: Path | str, source: Source, rows: Iterable[Sequence]) -> None
     pq.write_table(arrow_table(source, rows), folder / f"part-{number:03d}.parquet")
 
 
-def write_lake(lake: Path, tables: Mapping[Source, Iterable[Sequence]]) -> str:
+def write_lake(lake: Path, tables: Mapping[Source, Sequence[Sequence]], files: int = 1) -> str:
     """A lake with the given rows, and every other table empty."""
     for source in ALL_SOURCES:
-        add_file(lake, source, tables.get(source, []))
+        for number in range(files):
+            add_file(lake, source, tables.get(source, [])[number::files])
     return str(lake)
 
 
-def run_sql(lake: str, sql: str) -> pa.Table:
-    """The result of DuckDB SQL over a lake's tables."""
+def run_sql(lake: str, sql: str, **results: DataFrame | pa.Table) -> pa.Table:
+    """The result of DuckDB SQL over a lake's tables, and over any `results` by their names."""
     with duckdb.connect() as database:
         for source in ALL_SOURCES:
             path = Path(lake) / f"{source.name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {source.name} AS FROM read_parquet('{files}')")
+        for name, rows in results.items():
+            database.register(name, rows.toArrow() if isinstance(rows, DataFrame) else rows)
         return pa.table(database.sql(sql))
 
 
@@ -82,6 +88,11 @@ def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def values(table: DataFrame | pa.Table, column: str) -> list:
+    """One column of a result, in the result's own order."""
+    return (table.toArrow() if isinstance(table, DataFrame) else table)[column].to_pylist()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list) -> None:
     """The same rows equally often, in any order. Doubles may differ in their last digits."""
 
@@ -109,14 +120,26 @@ def assert_matches_sql(result: DataFrame, lake: str, sql: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session of its own, with other settings."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a while."""
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+def stopped_at(step: str, table_name: str, after: int = 0) -> Iterator[None]:
+    """Expect the job to be stopped where a table would "stage" or "commit", `after` some times."""
+    proceed, calls = getattr(StoredTable, step), []
+
+    def stop_or_proceed(table: StoredTable, *args: object, **notes: object) -> object:
+        if table.spec.name == table_name:
+            calls.append(step)
+            if len(calls) > after:
+                raise OSError("stopped by the test")
+        return proceed(table, *args, **notes)
+
+    with patch.object(StoredTable, step, stop_or_proceed):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

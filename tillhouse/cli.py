@@ -3,6 +3,8 @@
 import argparse
 import dataclasses
 import inspect
+import sys
+import traceback
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import plans, streaming
 from tillhouse.functions.labels import SegmentThresholds
-from tillhouse.operators.quality import ERROR, FAIL
+from tillhouse.operators.quality import PASS, ChecksFailedError, raise_on_failure
 from tillhouse.plans.adhoc import StatementFailedError, StatementRefusedError
 from tillhouse.plans.quality import quality_report, source_freshness
 from tillhouse.plans.refresh import BuildError
@@ -30,8 +32,8 @@ Job = Callable[..., DataFrame]
 
 CHECKS_FAILED, JOB_FAILED = 1, 2
 
-# Jobs that rate the data, and the status that should stop whatever was to run after them.
-_BLOCKING_STATUS = {quality_report: FAIL, source_freshness: ERROR}
+# Jobs that rate the data, and so decide whether whatever follows them should run.
+_GATES = (quality_report, source_freshness)
 
 _EXPECTED_ERRORS = (
     BuildError,
@@ -57,24 +59,28 @@ _OPTION_KINDS: dict[Any, dict[str, Any]] = {
     Database | None: {"metavar": "JDBC_URL"},
 }
 
+# A scheduled command must never fall back on the library's default dates unnoticed.
+_ALWAYS_REQUIRED = (date, datetime, Sequence[datetime])
+
 # Parameters that are groups of settings; each of their fields is an option.
 _SETTING_GROUPS = (SegmentThresholds, Pace)
 
 
 def all_jobs() -> dict[str, Job]:
-    """The public functions of `plans` and `streaming` that turn a lake folder into a table."""
-    jobs = {}
-    for package in (plans, streaming):
-        for found in iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in inspect.getmembers(import_module(found.name), inspect.isfunction):
-                signature = inspect.signature(member)
-                if (
-                    not name.startswith("_")
-                    and list(signature.parameters)[:2] == ["spark", "lake_dir"]
-                    and signature.return_annotation is DataFrame
-                ):
-                    jobs[name] = member
-    return jobs
+    """The public functions of `plans` and `streaming` that take a session and return a table."""
+    modules = [
+        import_module(found.name)
+        for package in (plans, streaming)
+        for found in iter_modules(package.__path__, f"{package.__name__}.")
+    ]
+    return {name: job for module in modules for name, job in inspect.getmembers(module, _is_job)}
+
+
+def _is_job(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(member)
+    return list(signature.parameters)[:1] == ["spark"] and signature.return_annotation is DataFrame
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -102,7 +108,7 @@ def _parameters(job: Job) -> list[inspect.Parameter]:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
-    required = default is inspect.Parameter.empty
+    required = default is inspect.Parameter.empty or kind in _ALWAYS_REQUIRED
     shown = " ".join(map(str, default)) if isinstance(default, tuple) else default
     command.add_argument(
         "--" + name.removesuffix("_dir").replace("_", "-"),
@@ -122,23 +128,31 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: dict[s
     return Database(spark, value) if kind == Database | None and value else value
 
 
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    job = options.job
+    result = job(spark, **{p.name: _argument(spark, p, vars(options)) for p in _parameters(job)})
+    if job in _GATES:
+        result = materialize(result).orderBy(F.col("status") == PASS, "status", "table_name")
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.show, truncate=False)
+    if job in _GATES:
+        raise_on_failure(result)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 1 if the data fails its checks, and 2 if the job fails."""
-    parser = build_parser()
-    options = parser.parse_args(arguments)
-    job, spark = options.job, build_session()
+    options = build_parser().parse_args(arguments)
     try:
-        result = job(spark, **{p.name: _argument(spark, p, vars(options)) for p in _parameters(job)})
+        _run(build_session(), options)
+    except ChecksFailedError as error:
+        print(f"{options.job.__name__}: {error}", file=sys.stderr)
+        return CHECKS_FAILED
     except _EXPECTED_ERRORS as error:
-        parser.exit(JOB_FAILED, f"{job.__name__}: {error}\n")
-
-    status = 0
-    if job in _BLOCKING_STATUS:
-        blocks = F.col("status") == _BLOCKING_STATUS[job]
-        result = materialize(result).orderBy(F.desc(blocks), F.desc("status"), "table_name")
-        status = 0 if result.where(blocks).isEmpty() else CHECKS_FAILED
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.show, truncate=40)
-    return status
+        print(f"{options.job.__name__}: {error}", file=sys.stderr)
+        return JOB_FAILED
+    except Exception:
+        traceback.print_exc()
+        return JOB_FAILED
+    return 0

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import local_time
 from tillhouse.operators.frames import present
-from tillhouse.operators.skew import lookup, measured
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.skew import lookup
+from tillhouse.sources.scratch import materialize, store_if_large
 
 
 def predict_categories(products: DataFrame, cutoff: date) -> DataFrame:
@@ -26,7 +26,8 @@ def predict_categories(products: DataFrame, cutoff: date) -> DataFrame:
     )
     examples, others = described.where(is_example), described.where(~is_example)
 
-    votes = lookup(_clues(others, "product_id"), _rules(examples), ["clue"], "inner")
+    rules = store_if_large(_rules(examples))
+    votes = lookup(_clues(others, "product_id"), rules, ["clue"], "inner")
     tallies = votes.groupBy("product_id", "vote").agg(F.sum("weight").alias("weight"))
     heaviest = Window.partitionBy("product_id").orderBy(F.desc("weight"), "vote")
     winners = tallies.withColumn("place", F.row_number().over(heaviest)).where("place = 1")
@@ -49,7 +50,7 @@ def _clues(products: DataFrame, carried: str) -> DataFrame:
 
 def _rules(examples: DataFrame) -> DataFrame:
     """Per clue, the category it votes for and the weight of that vote."""
-    counts = measured(_clues(examples, "category").groupBy("clue", "category").count())
+    counts = _clues(examples, "category").groupBy("clue", "category").count()
     best = counts.groupBy("clue").agg(
         F.max(F.struct("count", "category")).alias("best"), F.sum("count").alias("total")
     )

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import ratio, sum_or_zero, zero_if_null
 from tillhouse.functions.calendar import local_time
-from tillhouse.operators.frames import present
+from tillhouse.operators.frames import present, small_table
 from tillhouse.operators.skew import lookup
-from tillhouse.sources.scratch import materialize, small_table
+from tillhouse.sources.scratch import materialize
 
 HORIZON_DAYS = 28
 

@@ -8,11 +8,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import present
+from tillhouse.operators.frames import present, small_table
 from tillhouse.operators.history import LISTING
 from tillhouse.operators.marts import catalogue
-from tillhouse.operators.skew import lookup, measured
-from tillhouse.sources.scratch import materialize, small_table
+from tillhouse.operators.skew import lookup
+from tillhouse.sources.scratch import materialize, store_if_large
 
 # Up to this many competitors, their equations are few enough to collect and solve directly.
 DIRECT_COMPETITORS = 64
@@ -130,7 +130,7 @@ def _solve_iteratively(listings: DataFrame, competitors: DataFrame) -> DataFrame
     small_enough = _TOLERANCE**2 * state.agg(F.sum("observations")).first()[0]
     while error > small_enough:
         values = state.select("competitor", direction.alias("value"))
-        trial = measured(lookup(listings.drop("value"), values, ["competitor"], "inner"))
+        trial = store_if_large(lookup(listings.drop("value"), values, ["competitor"], "inner"))
         effect = _excess_over_products(trial).select("competitor", "excess")
         state = materialize(state.join(effect, "competitor"))
         length = error / dot(state, "direction", "excess")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import local_time
 from tillhouse.operators.frames import present
 from tillhouse.operators.marts import catalogue
-from tillhouse.operators.ordered import rank_rows, running_sum
-from tillhouse.operators.skew import lookup, measured
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.ordered import SplitWindow, rank_rows
+from tillhouse.operators.skew import hot_keys, lookup, shuffle_partitions
+from tillhouse.sources.scratch import materialize, store_if_large
 
 # Everybody's taste is mixed with this many purchases' worth of the whole shop's.
 _PRIOR_PURCHASES = 3
@@ -30,23 +30,20 @@ def recommend_products(
     purchases = sales.where(
         present("customer_id", "product_id") & (F.col("sold_at") < local_time(cutoff))
     )
-    owned = materialize(
-        lookup(
-            purchases.select("customer_id", "product_id").distinct(),
-            catalogue(products).select("product_id", "category"),
-            ["product_id"],
-        )
-    )
+    categories = store_if_large(catalogue(products).select("product_id", "category"))
+    bought = purchases.select("customer_id", "product_id").distinct()
+    owned = materialize(lookup(bought, categories, ["product_id"], skewed_like=purchases))
+
     by_buyers = [F.desc("buyers"), "product_id"]
-    overall = rank_rows(
-        owned.groupBy("product_id", "category").agg(F.count("*").alias("buyers")), by_buyers, "place"
-    ).withColumn("prior", F.col("buyers") * (_PRIOR_PURCHASES / max(owned.count(), 1)))
+    popularity = owned.groupBy("product_id", "category").agg(F.count("*").alias("buyers"))
+    prior = F.col("buyers") * (_PRIOR_PURCHASES / max(owned.count(), 1))
+    overall = rank_rows(popularity, by_buyers, "place").withColumn("prior", prior)
 
     listed = overall.where(present("category"))
     totals = listed.groupBy("category").agg(F.sum("buyers").alias("category_buyers"))
-    in_category = running_sum(
-        lookup(listed, totals, ["category"]), ["category"], by_buyers, place=F.lit(1)
-    )
+    with_totals = lookup(listed, store_if_large(totals), ["category"])
+    per_category = SplitWindow(["category"], by_buyers, hot_keys(listed, ["category"]))
+    in_category = materialize(per_category.running_sum(with_totals, place=F.lit(1)))
 
     taste = F.col("owned") * F.col("buyers") / F.col("category_buyers")
     personal = _offers(owned, in_category, ["category"], count).select(
@@ -69,13 +66,16 @@ def recommend_products(
 
 
 def _offers(owned: DataFrame, ranking: DataFrame, keys: list[str], count: int) -> DataFrame:
-    """For each buyer and each list they own from, its first products: `count` more than they own."""
+    """Per buyer and list that they own from, its first products: `count` more than they own.
+
+    The walk-in account owns nearly everything, so a long list is dealt out to several tasks.
+    """
+    lists = store_if_large(owned.groupBy("customer_id", *keys).agg(F.count("*").alias("owned")))
     depth = F.col("owned") + count
     last = F.least(F.col("first") + (_PLACES_PER_ROW - 1), depth)
     places = (
-        measured(owned.groupBy("customer_id", *keys).agg(F.count("*").alias("owned")))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW))))
-        .repartition("customer_id", "first")
+        lists.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW))))
+        .repartition(shuffle_partitions(owned), "customer_id", *keys, "first")
         .withColumn("place", F.explode(F.sequence("first", last)))
     )
     return lookup(places, ranking, [*keys, "place"], "inner")

@@ -1,4 +1,4 @@
-"""Products that are bought in the same checkout: pairs, families and centrality.
+"""Products that are bought in the same checkout.
 
 A checkout is the set of products that one customer bought at one instant. An ordinary checkout
 has a bounded number of rows, so listing its pairs is linear work overall. A larger, bulk checkout
@@ -9,27 +9,25 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import present, stack
-from tillhouse.operators.graph import connected_components
-from tillhouse.operators.skew import hot_keys, lookup, measured, salted_join
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.frames import present
+from tillhouse.operators.skew import lookup, shuffle_partitions
+from tillhouse.sources.scratch import materialize, store_if_large
 
 CHECKOUT = ("customer_id", "sold_at")
+ITEM = (*CHECKOUT, "product_id")
 PAIR = ("product_a", "product_b")
 ORDINARY_ROWS = 64
 
-_STEPS_PER_CHECKPOINT = 4
-
 
 @dataclass(frozen=True)
 class Checkouts:
     """The sales as checkouts, stored once for any number of analyses.
 
     `baskets` has the sorted ``products`` of each ordinary checkout. `bulk_items` has a row for
-    each product of each bulk checkout, and is None when there is none.
+    each product of each bulk checkout, with that checkout's ``size``; None when there is none.
     """
 
     baskets: DataFrame
@@ -37,189 +35,129 @@ class Checkouts:
 
     @classmethod
     def from_sales(cls, sales: DataFrame, ordinary_rows: int = ORDINARY_ROWS) -> Checkouts:
-        items = sales.where(present(*CHECKOUT, "product_id")).select(*CHECKOUT, "product_id")
+        items = sales.where(present(*ITEM)).select(*ITEM)
         sizes = items.groupBy(*CHECKOUT).count()
-        bulk = measured(sizes.where(F.col("count") > ordinary_rows).select(*CHECKOUT))
+        bulk = store_if_large(sizes.where(F.col("count") > ordinary_rows).select(*CHECKOUT))
         bulk_items = None
         if not bulk.isEmpty():
-            bulk_items = materialize(lookup(items, bulk, CHECKOUT, "semi").distinct())
-            items = lookup(items, bulk, CHECKOUT, "anti")
+            in_bulk = materialize(lookup(items, bulk, CHECKOUT, "semi").distinct())
+            sizes = store_if_large(in_bulk.groupBy(*CHECKOUT).agg(F.count("*").alias("size")))
+            bulk_items = materialize(lookup(in_bulk, sizes, CHECKOUT, "inner"))
+            items = lookup(items, sizes, CHECKOUT, "anti")
         products = F.sort_array(F.collect_set("product_id")).alias("products")
-        return cls(materialize(items.groupBy(*CHECKOUT).agg(products).select("products")), bulk_items)
+        baskets = items.groupBy(*CHECKOUT).agg(products).select("products")
+        return cls(materialize(baskets), bulk_items)
 
     def count(self) -> int:
         """The number of checkouts."""
-        bulk = 0 if self.bulk_items is None else self.bulk_items.select(*CHECKOUT).distinct().count()
-        return self.baskets.count() + bulk
+        if self.bulk_items is None:
+            return self.baskets.count()
+        return self.baskets.count() + self.bulk_items.select(*CHECKOUT).distinct().count()
 
     def products(self) -> DataFrame:
         """Per product: its ``checkouts``, and its ``strength``, the other items they hold."""
         items = self.baskets.select(
-            F.size("products").alias("count"), F.explode("products").alias("product_id")
+            F.size("products").alias("size"), F.explode("products").alias("product_id")
         )
         if self.bulk_items is not None:
-            sized = lookup(self.bulk_items, self.bulk_items.groupBy(*CHECKOUT).count(), CHECKOUT)
-            items = items.unionByName(sized.select("count", "product_id"))
+            items = items.unionByName(self.bulk_items.select("size", "product_id"))
         return items.groupBy("product_id").agg(
-            F.count("*").alias("checkouts"), F.sum(F.col("count") - 1).alias("strength")
+            F.count("*").alias("checkouts"), F.sum(F.col("size") - 1).alias("strength")
         )
 
     def ordinary_pairs(self) -> DataFrame:
         """Each pair of products with the number of ordinary checkouts they are in ``together``."""
-        firsts = self.baskets.where(F.size("products") > 1).select(
-            "products", F.posexplode("products").alias("index", "product_a")
-        )
-        later = F.slice("products", F.col("index") + 2, F.size("products"))
-        return _count_pairs(firsts.select("product_a", F.explode(later).alias("product_b")))
+        return _count_pairs(_pairs_in_baskets(self.baskets))
 
     def pairs(self, min_together: int) -> DataFrame:
         """Exactly the pairs that share at least `min_together` checkouts of any size.
 
-        Bulk checkouts alone can only qualify two regulars: products that are each in that many of
-        them. Any other qualifying pair shows in an ordinary checkout, and is then looked up in the
-        few bulk checkouts of its rarer product.
+        This is a prefix filter. If each product skips its largest `min_together` - 1 bulk
+        checkouts, a qualifying pair still meets in the smallest checkout it shares. Only the pairs
+        found that way are looked up in the skipped ones, so the giants' pairs are never listed.
         """
-        pairs = self.ordinary_pairs()
-        if self.bulk_items is not None:
-            visits = self.bulk_items.groupBy("product_id").count()
-            regulars = measured(visits.where(F.col("count") >= min_together).select("product_id"))
-            regular = lookup(self.bulk_items, regulars, ["product_id"], "semi")
-            rare = measured(lookup(self.bulk_items, regulars, ["product_id"], "anti"))
-            pairs = materialize(pairs)
-            parts = [pairs, _pairs_among(regular), self._shared_with_rare(pairs, rare)]
-            pairs = stack(parts).groupBy(*PAIR).agg(F.sum("together").alias("together"))
-        return pairs.where(F.col("together") >= min_together)
-
-    def _shared_with_rare(self, pairs: DataFrame, rare: DataFrame) -> DataFrame:
-        """For pairs with a rare product, the bulk checkouts of that one that also hold the other."""
-        probes = stack(
-            lookup(pairs, rare.withColumnRenamed("product_id", own), [own], "inner").select(
-                *PAIR, *CHECKOUT, F.col(other).alias("product_id")
-            )
-            for own, other in (PAIR, PAIR[::-1])
-        )
-        found = lookup(probes, self.bulk_items, [*CHECKOUT, "product_id"], "semi")
-        return _count_pairs(found.select(*PAIR, *CHECKOUT).distinct())
-
-
-def _count_pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(*PAIR).agg(F.count("*").alias("together"))
-
-
-def _pairs_among(items: DataFrame) -> DataFrame:
-    """Pair counts of items that are not in baskets; each checkout is spread over many tasks."""
-    firsts = items.withColumnRenamed("product_id", "product_a").repartition("product_a")
-    seconds = items.withColumnRenamed("product_id", "product_b")
-    return _count_pairs(lookup(firsts, seconds, CHECKOUT, "inner").where("product_a < product_b"))
-
-
-def _with_checkout_counts(pairs: DataFrame, products: DataFrame) -> DataFrame:
-    for side in "ab":
-        counts = products.select(
-            F.col("product_id").alias(f"product_{side}"),
-            F.col("checkouts").alias(f"checkouts_{side}"),
-        )
-        pairs = lookup(pairs, counts, [f"product_{side}"], "inner")
-    return pairs
+        met = _pairs_in_baskets(self.baskets)
+        if self.bulk_items is None:
+            return _count_pairs(met).where(F.col("together") >= min_together)
+        largest_first = Window.partitionBy("product_id").orderBy(F.desc("size"), *CHECKOUT)
+        placed = self.bulk_items.withColumn("place", F.row_number().over(largest_first))
+        skipped = materialize(placed.where(F.col("place") < min_together).select(*ITEM))
+        listed = lookup(self.bulk_items, skipped, ITEM, "anti")
+        candidates = materialize(_count_pairs(met.unionByName(_pairs_in_bulk(listed))))
+        return _with_skipped_checkouts(candidates, skipped, self.bulk_items, min_together)
 
 
 def bought_together(checkouts: Checkouts, min_together: int = 3) -> DataFrame:
     """Pairs sharing `min_together` checkouts or more; ``lift`` is how far that exceeds chance."""
-    pairs = _with_checkout_counts(
-        measured(checkouts.pairs(min_together)), measured(checkouts.products())
-    )
+    products = store_if_large(checkouts.products())
+    pairs = for_both(store_if_large(checkouts.pairs(min_together)), products, "checkouts")
     by_chance = F.col("checkouts_a").cast("double") * F.col("checkouts_b")
     return pairs.withColumn("lift", F.col("together") * float(checkouts.count()) / by_chance)
 
 
-def product_families(
-    checkouts: Checkouts, min_together: int = 3, min_overlap_percent: int = 2
-) -> DataFrame:
-    """Each product's family: all the products that it reaches through links.
+def for_both(pairs: DataFrame, products: DataFrame, column: str) -> DataFrame:
+    """Add a column of `products` for both products of each pair, ending in ``_a`` and ``_b``."""
+    joined = pairs
+    for side in "ab":
+        key = f"product_{side}"
+        values = products.select("product_id", column).toDF(key, f"{column}_{side}")
+        joined = lookup(joined, values, [key], skewed_like=pairs)
+    return joined
 
-    Two products are linked when they share `min_together` checkouts, and these are at least
-    `min_overlap_percent` of those holding either. A family is named after its smallest id.
-    """
-    products = materialize(checkouts.products())
-    pairs = _with_checkout_counts(measured(checkouts.pairs(min_together)), products)
-    either = F.col("checkouts_a") + F.col("checkouts_b") - F.col("together")
-    links = pairs.where(F.col("together") * 100 >= either * min_overlap_percent)
-    members = connected_components(links.select(*PAIR)).toDF("product_id", "family_id")
-    sized = lookup(members, members.groupBy("family_id").count(), ["family_id"])
-    return products.join(sized, "product_id", "left").select(
-        "product_id",
-        F.coalesce("family_id", "product_id").alias("family_id"),
-        F.coalesce("count", F.lit(1)).alias("family_size"),
-    )
 
+def _count_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(*PAIR).agg(F.count("*").alias("together"))
 
-def product_centrality(
-    checkouts: Checkouts, damping: float = 0.85, tolerance: float = 0.01
-) -> DataFrame:
-    """PageRank over shared checkouts, scaled to average 1 and within `tolerance` for every product.
 
-    If one more step moves no score by over `tolerance` times (1 - `damping`), every score is that
-    close to the solution, because errors spread through the graph just as scores do.
-    """
-    products = materialize(checkouts.products().where(F.col("strength") > 0).drop("checkouts"))
-    ordinary = materialize(_both_ways(checkouts.ordinary_pairs()))
-    is_hub = hot_keys(ordinary, ["product_id"])
-
-    def step(shares: DataFrame) -> DataFrame:
-        """From each product's score per unit of strength, the next such ``share``."""
-        received = salted_join(ordinary, shares, ["product_id"], "inner", is_hub).select(
-            F.col("neighbour").alias("product_id"),
-            "together",
-            (F.col("together") * F.col("share")).alias("amount"),
-        )
-        if checkouts.bulk_items is not None:
-            received = received.unionByName(_received_in_bulk(checkouts.bulk_items, shares))
-        share = (1 - damping + damping * F.sum("amount")) / F.sum("together")
-        return received.groupBy("product_id").agg(share.alias("share"))
-
-    # Scores that follow strength are close to the solution in an undirected graph.
-    mean_strength = products.agg(F.avg("strength")).scalar()
-    start = (1 - damping) / F.col("strength") + damping / mean_strength
-    shares = products.select("product_id", start.alias("share"))
-    while True:
-        for _ in range(_STEPS_PER_CHECKPOINT if checkouts.bulk_items is None else 1):
-            shares = step(shares)
-        before = materialize(shares)
-        shares = materialize(step(before))
-        moved = products.join(shares, "product_id").join(before.toDF("product_id", "was"), "product_id")
-        (largest_move,) = moved.agg(F.max(F.expr("abs(share - was) * strength"))).first()
-        if (largest_move or 0) <= tolerance * (1 - damping):
-            break
-
-    # Strength counts a neighbour once per shared checkout; take the repeats away again.
-    repeated = ordinary if checkouts.bulk_items is None else _both_ways(checkouts.pairs(2))
-    repeats = repeated.groupBy("product_id").agg(F.sum(F.col("together") - 1).alias("repeats"))
+def _pairs_in_baskets(baskets: DataFrame) -> DataFrame:
+    firsts = baskets.where(F.size("products") > 1).select(
+        "products", F.posexplode("products").alias("index", "product_a")
+    )
+    later = F.slice("products", F.col("index") + 2, F.size("products"))
+    return firsts.select("product_a", F.explode(later).alias("product_b"))
+
+
+def _pairs_in_bulk(items: DataFrame) -> DataFrame:
+    """Pairs of bulk items. A checkout is cut into basket-sized blocks that meet on any task."""
+    last_block = F.expr(f"size div {ORDINARY_ROWS}")
+    blocks = (
+        items.withColumn("block", F.pmod(F.hash("product_id"), last_block + 1))
+        .groupBy(*CHECKOUT, "size", "block")
+        .agg(F.collect_list("product_id").alias("products"))
+        .select(*CHECKOUT, "block", F.explode(F.sequence(F.lit(0), last_block)), "products")
+    )
+    meeting = [*CHECKOUT, "block_a", "block_b"]
+    # Spark would judge these tasks by their few input bytes and merge them.
+    tasks = shuffle_partitions(items)
+    firsts = blocks.toDF(*CHECKOUT, "block_a", "block_b", "firsts").repartition(tasks, *meeting)
+    seconds = blocks.toDF(*CHECKOUT, "block_b", "block_a", "seconds").hint("merge")
     return (
-        products.join(shares, "product_id")
-        .join(repeats, "product_id", "left")
-        .select(
-            "product_id",
-            (F.col("strength") - F.coalesce("repeats", F.lit(0))).alias("neighbours"),
-            "strength",
-            (F.col("share") * F.col("strength")).alias("score"),
-        )
+        firsts.join(seconds, meeting)
+        .select(F.explode("firsts").alias("product_a"), "seconds")
+        .select("product_a", F.explode("seconds").alias("product_b"))
+        .where("product_a < product_b")
     )
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    ends = (
-        F.struct(F.col(own).alias("product_id"), F.col(other).alias("neighbour"))
-        for own, other in (PAIR, PAIR[::-1])
+def _with_skipped_checkouts(
+    candidates: DataFrame, skipped: DataFrame, bulk_items: DataFrame, min_together: int
+) -> DataFrame:
+    """Complete the counts with the checkouts that one product skipped and the other is in too."""
+    skips = skipped.groupBy("product_id").agg(F.collect_list(F.struct(*CHECKOUT)).alias("skips"))
+    by_a, by_b = (F.coalesce(name, F.array()) for name in ("skips_a", "skips_b"))
+    # Both skip their largest checkouts, so all the shared ones are among the skips of just one.
+    at_most = F.col("together") + F.greatest(F.size(by_a), F.size(by_b))
+    other = F.when(F.array_contains(by_a, F.col("skip")), F.col("product_b"))
+    probes = store_if_large(
+        for_both(candidates, store_if_large(skips), "skips")
+        .where(at_most >= min_together)
+        .withColumn("skip", F.explode_outer(F.array_union(by_a, by_b)))
+        .withColumn("product_id", other.otherwise(F.col("product_a")))
+        .select(*PAIR, "together", "skip.*", "product_id")
     )
-    return pairs.select(F.inline(F.array(*ends)), "together")
-
-
-def _received_in_bulk(bulk_items: DataFrame, shares: DataFrame) -> DataFrame:
-    """What each item gets from the rest of its checkout: the checkout's total, less its own."""
-    items = measured(lookup(bulk_items, shares, ["product_id"], "inner"))
-    totals = items.groupBy(*CHECKOUT).agg(F.sum("share").alias("total"), F.count("*").alias("size"))
-    return lookup(items, totals, CHECKOUT, "inner").select(
-        "product_id",
-        (F.col("size") - 1).alias("together"),
-        (F.col("total") - F.col("share")).alias("amount"),
+    return (
+        lookup(probes, bulk_items, ITEM)
+        .groupBy(*PAIR)
+        .agg((F.max("together") + F.count("size")).alias("together"))
+        .where(F.col("together") >= min_together)
     )

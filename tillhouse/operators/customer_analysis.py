@@ -22,10 +22,12 @@ from tillhouse.operators.marts import (
     CUSTOMER_IDENTITY,
     catalogue,
     compare_with_competitors,
+    price_statistics,
     with_competitor_data,
     with_segment,
 )
 from tillhouse.operators.skew import lookup
+from tillhouse.sources.scratch import store_if_large
 
 NEW_CUSTOMER = "NEW"
 
@@ -33,7 +35,7 @@ NEW_CUSTOMER = "NEW"
 def customer_totals(
     sales: DataFrame, thresholds: SegmentThresholds = STANDARD_THRESHOLDS
 ) -> DataFrame:
-    """Rows, revenue, first and last purchase and segment per customer id. Works on a stream too."""
+    """Rows, revenue, first and last purchase and segment per customer id; also of a stream."""
     totals = (
         sales.where(present("customer_id"))
         .groupBy("customer_id")
@@ -83,7 +85,7 @@ def segment_migration(
 
 
 def cohort_retention(sales: DataFrame) -> DataFrame:
-    """Per month of first purchase, the buyers who are active in each later month and their spend."""
+    """Per month of first purchase, the buyers active in each later month, and their spend."""
     months_since = F.months_between("month_start", "cohort_month").cast("int")
     cells = (
         _customer_months(sales)
@@ -138,10 +140,11 @@ def segment_by_price_position(
     thresholds: SegmentThresholds = STANDARD_THRESHOLDS,
 ) -> DataFrame:
     """What each customer segment spends in each price position. Every sale counts exactly once."""
-    positions = with_competitor_data(compare_with_competitors(catalogue(products), prices))
+    compared = compare_with_competitors(catalogue(products), price_statistics(prices))
+    positions = with_competitor_data(compared).select("product_id", "price_position")
     facts = sales.select("product_id", "customer_id", "revenue")
     spend = (
-        lookup(facts, positions.select("product_id", "price_position"), ["product_id"])
+        lookup(facts, store_if_large(positions), ["product_id"])
         .groupBy("customer_id", "price_position")
         .agg(F.count("*").alias("sale_rows"), F.sum("revenue").alias("revenue"))
     )

@@ -8,7 +8,7 @@ from tillhouse.functions.labels import SEGMENTS, VIP
 from tillhouse.functions.text import format_currency
 from tillhouse.operators.frames import present
 from tillhouse.operators.marts import CUSTOMER_IDENTITY, revenue_order
-from tillhouse.operators.ordered import first_rows, rank_rows
+from tillhouse.operators.ordered import first_rows, numbered_lines, rank_rows
 
 
 def filter_segment(segments: DataFrame, segment: str | None) -> DataFrame:
@@ -21,7 +21,7 @@ def filter_segment(segments: DataFrame, segment: str | None) -> DataFrame:
 
 
 def customer_kpis(segments: DataFrame) -> DataFrame:
-    """One row: buyers, VIPs, VIP revenue, and the mean ticket with every buyer weighing the same."""
+    """One row: buyers, VIPs, VIP revenue, and the mean of the buyers' mean tickets."""
     is_vip = F.col("segment") == VIP
     vip_revenue = sum_or_zero(F.when(is_vip, F.col("revenue")))
     return segments.agg(
@@ -51,7 +51,7 @@ def segment_summary(segments: DataFrame) -> DataFrame:
         F.avg("avg_ticket").alias("avg_ticket"),
         F.avg("purchase_count").alias("avg_purchases"),
     )
-    return first_rows(totals, [F.desc_nulls_first("revenue"), "segment"], len(SEGMENTS))
+    return numbered_lines(totals, [F.desc_nulls_first("revenue"), "segment"])
 
 
 def customers_by_state(segments: DataFrame) -> DataFrame:

@@ -1,23 +1,33 @@
 """Small DataFrame helpers that the operators share."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
-def stack(tables: Iterable[DataFrame]) -> DataFrame:
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables that have the same columns."""
     return reduce(DataFrame.unionByName, tables)
 
 
-def labelled(rows: DataFrame, **labels: str | int) -> DataFrame:
-    """Put constant columns in front, to tell tables apart once they are stacked."""
+def labelled(rows: DataFrame, **labels: object) -> DataFrame:
+    """Put constant columns in front, to tell tables apart once they are combined."""
     return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
 
 
 def present(*columns: str) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, it is pushed into a file scan."""
     return reduce(operator.and_, (F.isnotnull(name) for name in columns))
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A few rows, such as rules or dates, as a table that runs without Python workers."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -1,4 +1,8 @@
-"""Connected components of a graph of any size and shape."""
+"""Graph algorithms on tables. Every pass is stored, so a lost executor costs only its tasks."""
+
+import math
+from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +10,9 @@ from pyspark.sql import functions as F
 from tillhouse.operators.skew import lookup
 from tillhouse.sources.scratch import materialize
 
+# Most graphs settle within this many plain PageRank steps; later steps use momentum.
+_PLAIN_STEPS = 4
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` of a two-column table of links, the smallest node it is connected to.
@@ -45,5 +52,47 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_stars(edges: DataFrame) -> bool:
     """Whether every node that points to a smaller one has no other edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("points"), F.count("*").alias("edges"))
-    return degrees.where("points = 1 AND edges > 1").isEmpty()
+    nodes = ends.groupBy("node").agg(F.max("is_high").alias("points"), F.count("*").alias("edges"))
+    return nodes.where("points = 1 AND edges > 1").isEmpty()
+
+
+def weighted_pagerank(
+    nodes: DataFrame,
+    pass_on: Callable[[DataFrame], DataFrame],
+    damping: float = 0.85,
+    tolerance: float = 0.009,
+) -> DataFrame:
+    """Each ``node`` of an undirected graph with its ``strength`` and a ``score`` averaging 1.
+
+    A node's strength is the weight of its edges. `pass_on` takes each node's ``share``, its score
+    per unit of strength, and returns the ``amount`` that reaches a node over each edge.
+
+    Errors spread through the graph just as scores do. So once a step moves no score by more than
+    a `tolerance` part of what its node is sure to receive, every score is that close to the
+    solution. Momentum (the heavy-ball method) gets there in about a third of the steps that the
+    slowest graphs would otherwise take.
+    """
+    strength, share, stepped = F.col("strength"), F.col("share"), F.col("stepped")
+    # Scores that follow strength are close to the solution in an undirected graph.
+    nodes = materialize(nodes)
+    start = (1 - damping) / strength + damping / nodes.agg(F.avg(strength)).scalar()
+    state = nodes.withColumns({"share": start, "before": start})
+    lowest_share = 0.0
+    for step in count(1):
+        state = materialize(
+            state.unionByName(pass_on(state.select("node", "share")), allowMissingColumns=True)
+            .groupBy("node")
+            .agg(
+                *(F.max(name).alias(name) for name in ("strength", "share", "before")),
+                ((1 - damping + damping * F.sum("amount")) / F.max(strength)).alias("stepped"),
+            )
+        )
+        assured = (1 - damping) * (1 + strength * lowest_share) / 2
+        move = F.abs(stepped - share) * strength / assured
+        largest_move, lowest_share = state.agg(F.max(move), F.min(stepped)).first()
+        if largest_move is None or largest_move <= tolerance:
+            return state.select("node", "strength", (stepped * strength).alias("score"))
+        lowest_share = max(lowest_share, 0.0)
+        momentum = 0.0 if step < _PLAIN_STEPS else 2 / (1 + math.sqrt(1 - damping**2)) - 1
+        ahead = stepped + momentum * (stepped - F.col("before"))
+        state = state.select("node", "strength", ahead.alias("share"), share.alias("before"))

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import event_date, local_time
 from tillhouse.functions.text import composite_key
 from tillhouse.operators.frames import present
-from tillhouse.operators.ordered import greatest_row, previous
-from tillhouse.operators.skew import measured
+from tillhouse.operators.ordered import SplitWindow, greatest_row
+from tillhouse.operators.skew import hot_keys, lookup
+from tillhouse.sources.scratch import store_if_large
 
 # One competitor's offer of one product.
 LISTING = ("product_id", "competitor")
@@ -85,8 +86,8 @@ def daily_price_versions(prices: DataFrame) -> DataFrame:
     closing = latest_prices(traceable(prices).withColumn("valid_from", day_end), "valid_from")
     by_day = Window.partitionBy(*LISTING).orderBy("valid_from")
     price = F.struct("competitor_price")
-    openings = closing.withColumn("same", price.eqNullSafe(F.lag(price).over(by_day))).where("!same")
-    return openings.select(
+    compared = closing.withColumn("changed", ~price.eqNullSafe(F.lag(price).over(by_day)))
+    return compared.where("changed").select(
         *LISTING,
         F.row_number().over(by_day).alias("version_no"),
         "competitor_price",
@@ -97,11 +98,32 @@ def daily_price_versions(prices: DataFrame) -> DataFrame:
 
 
 def price_versions(prices: DataFrame) -> DataFrame:
-    """Versions by observation time: one for each run of equal prices in a listing's observations."""
+    """Versions by observation time: one for each run of equal prices of a listing."""
+    is_hot = hot_keys(prices, LISTING)
+    forwards = SplitWindow(LISTING, ["collected_at"], is_hot)
+    backwards = SplitWindow(LISTING, [F.desc("valid_from")], is_hot)
     # Wrapped in a struct, a missing price differs from having no previous observation.
     price = F.struct("competitor_price")
-    compared = previous(measured(observations(prices)), LISTING, ["collected_at"], before=price)
-    openings = compared.where(~price.eqNullSafe(F.col("before"))).select(
-        *LISTING, "competitor_price", F.col("collected_at").alias("valid_from")
+    openings = (
+        forwards.previous(observations(prices), before=price)
+        .where(~price.eqNullSafe(F.col("before")))
+        .select(*LISTING, "competitor_price", F.col("collected_at").alias("valid_from"))
     )
-    return previous(measured(openings), LISTING, [F.desc("valid_from")], valid_to=F.col("valid_from"))
+    return backwards.previous(openings, valid_to=F.col("valid_from"))
+
+
+def revise_versions(versions: DataFrame, prices: DataFrame, arrived: DataFrame) -> DataFrame:
+    """`price_versions` after some of the `prices` have newly `arrived`, however late.
+
+    Each of their listings is rebuilt from the version in force at its earliest new observation,
+    so `versions` and `prices` needn't reach further back than that.
+    """
+    since = F.col("since")
+    starts = store_if_large(arrived.groupBy(*LISTING).agg(F.min("collected_at").alias("since")))
+    stored = lookup(versions, starts, LISTING)
+    is_settled = since.isNull() | (F.col("valid_to") < since).eqNullSafe(True)
+    in_force = stored.where(~is_settled & (F.col("valid_from") < since))
+    later = lookup(prices, starts, LISTING, "inner").where(F.col("collected_at") >= since)
+    opening = in_force.withColumnRenamed("valid_from", "collected_at")
+    rebuilt = price_versions(store_if_large(traceable(opening).unionByName(traceable(later))))
+    return stored.where(is_settled).drop("since").unionByName(rebuilt)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import sum_or_zero
 from tillhouse.functions.calendar import local_time
 from tillhouse.operators.frames import present
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import key_set, lookup
+from tillhouse.sources.scratch import store_if_large
 
 NO_LOOKBACK = timedelta(0)
 
@@ -27,12 +28,17 @@ def after_high_water_mark(
     return source if mark is None else source.where(F.col(time) > local_time(mark) - lookback)
 
 
+def replace_keys(target: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """The target without its rows that match a row of `keys`, and with all of `rows`."""
+    return lookup(target, keys, keys.columns, "anti").unionByName(rows)
+
+
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Remove the target rows whose key is in the batch, then add all of the batch.
 
     A null key matches nothing, and keys that the batch repeats stay repeated.
     """
-    return lookup(target, batch.select(*keys).distinct(), keys, "anti").unionByName(batch)
+    return replace_keys(target, key_set(batch, keys), batch)
 
 
 def incremental_upsert(
@@ -47,34 +53,34 @@ def audit_loads(initial: DataFrame, arrivals: DataFrame) -> DataFrame:
 
     No load is replayed. A run always takes its newest row if that beats the mark, so each mark is
     the latest time offered before it; and an id's stored rows are those of the last load that
-    took it.
+    took it. The `initial` table counts as a load without a number. No window has more than one
+    row per load.
     """
     in_turn = Window.orderBy(F.asc_nulls_first("load_no"))
     earlier = in_turn.rowsBetween(Window.unboundedPreceding, -1)
     newest = F.max("sold_at").alias("newest")
-    mark, sold_at = F.col("high_water_mark"), F.col("sold_at")
-
-    # The initial table counts as a load without a number, which sorts first.
-    marks = (
+    marks = store_if_large(
         arrivals.groupBy("load_no")
         .agg(newest)
         .unionByName(initial.agg(newest), allowMissingColumns=True)
         .select("load_no", F.max("newest").over(earlier).alias("high_water_mark"))
     )
-    fates = {
+
+    mark, sold_at = F.col("high_water_mark"), F.col("sold_at")
+    outcomes = {
         "rows_offered": F.lit(True),
         "rows_taken": mark.isNull() | (sold_at > mark),
         "rows_undated": mark.isNotNull() & sold_at.isNull(),
         "rows_tied": sold_at == mark,
         "rows_late": sold_at < mark,
     }
-    offers = (
+    offered_ids = (
         lookup(arrivals.select("load_no", "sale_id", "sold_at"), marks, ["load_no"])
         .groupBy("load_no", "high_water_mark", "sale_id")
-        .agg(*(F.count_if(condition).alias(name) for name, condition in fates.items()))
+        .agg(*(F.count_if(condition).alias(name) for name, condition in outcomes.items()))
     )
-    offered_again = (
-        lookup(initial.select("sale_id"), arrivals.select("sale_id").distinct(), ["sale_id"], "semi")
+    initial_ids = (
+        lookup(initial.select("sale_id"), key_set(arrivals, ["sale_id"]), ["sale_id"], "semi")
         .groupBy("sale_id")
         .agg(F.count("*").alias("rows_taken"))
     )
@@ -82,12 +88,12 @@ def audit_loads(initial: DataFrame, arrivals: DataFrame) -> DataFrame:
     is_taken = F.col("rows_taken") > 0
     stored_before = F.last(F.when(is_taken, F.col("rows_taken")), ignorenulls=True)
     loads = (
-        offers.unionByName(offered_again, allowMissingColumns=True)
+        offered_ids.unionByName(initial_ids, allowMissingColumns=True)
         .withColumn("before", stored_before.over(earlier.partitionBy("sale_id")))
         .where(present("load_no"))
         .groupBy("load_no", "high_water_mark")
         .agg(
-            *(F.sum(name).alias(name) for name in fates),
+            *(F.sum(name).alias(name) for name in outcomes),
             sum_or_zero(F.when(present("sale_id") & is_taken, F.col("before"))).alias("replaced"),
             F.count_if(present("sale_id") & ~is_taken & F.isnull("before")).alias("sales_lost"),
         )
@@ -96,7 +102,7 @@ def audit_loads(initial: DataFrame, arrivals: DataFrame) -> DataFrame:
     return loads.select(
         "load_no",
         "high_water_mark",
-        *fates,
+        *outcomes,
         F.col("replaced").alias("rows_replaced"),
         (initial.agg(F.count("*")).scalar() + growth).alias("rows_stored"),
         "sales_lost",

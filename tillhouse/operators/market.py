@@ -1,22 +1,19 @@
-"""What the competitors charge, now and at the time of each sale, and how well we observe it."""
+"""What the competitors charge, how their prices move, and how well we observe them."""
 
-import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.amounts import percent_gap, ratio, zero_if_null
+from tillhouse.functions.amounts import percent_gap, ratio
 from tillhouse.functions.calendar import event_date, hours_between, local_time
 from tillhouse.operators.frames import present
 from tillhouse.operators.history import LISTING, latest_prices, observations, traceable
-from tillhouse.operators.marts import catalogue, compare_with_competitors
-from tillhouse.operators.ordered import last_known, previous, rank_rows, running_sum
+from tillhouse.operators.marts import catalogue, compare_with_competitors, price_statistics
+from tillhouse.operators.ordered import SplitWindow
 from tillhouse.operators.quality import ERROR, PASS, WARN, FreshnessRule
-from tillhouse.operators.skew import lookup, measured
-
-# How many competitors `market_timeline` follows side by side, as columns, in one pass.
-FEEDS_PER_PASS = 16
+from tillhouse.operators.skew import hot_keys, lookup, salted_join
+from tillhouse.sources.scratch import store_if_large
 
 
 def usable_prices(prices: DataFrame) -> DataFrame:
@@ -32,7 +29,9 @@ def current_prices(prices: DataFrame) -> DataFrame:
 def current_price_position(products: DataFrame, prices: DataFrame) -> DataFrame:
     """Our price against `current_prices`, where each competitor counts once however often seen."""
     offers = products.select("product_id", F.col("list_price").alias("our_price")).distinct()
-    return compare_with_competitors(offers, current_prices(prices)).select(
+    statistics = price_statistics(current_prices(prices))
+    shared_ids = hot_keys(products, ["product_id"])
+    return compare_with_competitors(offers, statistics, is_hot=shared_ids).select(
         "product_id",
         "our_price",
         "competitor_count",
@@ -77,10 +76,11 @@ def competitor_undercutting(products: DataFrame, prices: DataFrame) -> DataFrame
 def price_moves(prices: DataFrame) -> DataFrame:
     """Per competitor and month, how often and how far a price differs from the one before it."""
     price, before = F.col("competitor_price"), F.col("price_before")
-    seen = measured(observations(usable_prices(prices)))
+    usable = usable_prices(prices)
+    in_time = SplitWindow(LISTING, ["collected_at"], hot_keys(usable, LISTING))
     month = F.trunc(event_date(F.col("collected_at")), "month")
     return (
-        previous(seen, LISTING, ["collected_at"], price_before=price)
+        in_time.previous(observations(usable), price_before=price)
         .groupBy("competitor", month.alias("month_start"))
         .agg(
             F.count("*").alias("observations"),
@@ -91,104 +91,23 @@ def price_moves(prices: DataFrame) -> DataFrame:
     )
 
 
-def market_timeline(prices: DataFrame, feeds_per_pass: int = FEEDS_PER_PASS) -> DataFrame:
-    """At each ``moment`` when a product was observed: the competitors known, and their lowest price.
-
-    Each competitor's feed becomes a column whose last value is carried forward in time. Merged
-    feeds are feeds again, so any number of competitors takes only a few passes of bounded width.
-    """
-    steps, feeds = _numbered_feeds(usable_prices(prices), feeds_per_pass)
-    steps = steps.select(
-        "product_id",
-        "feed",
-        F.col("collected_at").alias("moment"),
-        F.lit(1).cast("long").alias("competitor_count"),
-        F.col("competitor_price").alias("market_min"),
-    )
-    while True:
-        steps = _merge_feeds(steps, width=max(2, min(feeds, feeds_per_pass)))
-        feeds = math.ceil(feeds / feeds_per_pass)
-        if feeds <= 1:
-            return steps.drop("feed")
-
-
-def _numbered_feeds(prices: DataFrame, few: int) -> tuple[DataFrame, int]:
-    """The prices with their competitor's number from 0 as ``feed``, and how many there are."""
-    competitors = prices.select("competitor").distinct()
-    names = [name for (name,) in competitors.take(few + 1)]
-    if len(names) <= few:
-        position = F.array_position(F.lit(names).cast("array<string>"), F.col("competitor"))
-        return prices.withColumn("feed", position - 1), len(names)
-    numbers = rank_rows(competitors, ["competitor"], "feed").withColumn("feed", F.col("feed") - 1)
-    return lookup(prices, numbers, ["competitor"], "inner"), numbers.count()
-
-
-def _merge_feeds(steps: DataFrame, width: int) -> DataFrame:
-    """Merge every `width` feeds into one. Of a feed's prices at one moment, the highest counts."""
-    lanes = {
-        f"{name}_{lane}": F.max(F.when(F.col("feed") % width == lane, F.col(name)))
-        for name in ("competitor_count", "market_min")
-        for lane in range(width)
-    }
-    wide = steps.groupBy("product_id", F.expr(f"feed div {width}").alias("merged"), "moment").agg(
-        *(value.alias(name) for name, value in lanes.items())
-    )
-    known = last_known(
-        measured(wide), ["product_id", "merged"], ["moment"], **{n: F.col(n) for n in lanes}
-    )
-    return known.select(
-        "product_id",
-        F.col("merged").alias("feed"),
-        "moment",
-        sum(zero_if_null(f"competitor_count_{n}") for n in range(width)).alias("competitor_count"),
-        F.least(*(f"market_min_{n}" for n in range(width))).alias("market_min"),
-    )
-
-
-def sales_vs_market_price(sales: DataFrame, prices: DataFrame) -> DataFrame:
-    """Each sale with the lowest competitor price known when it was made (an as-of join).
-
-    Sales are sorted into the `market_timeline` and inherit its last state, so no sale is ever
-    paired with a price row and the work stays linear for a best seller.
-    """
-    sold = sales.select(
-        "sale_id",
-        F.col("sold_at").alias("moment"),
-        "product_id",
-        "sale_price",
-        F.lit(True).alias("is_sale"),
-    )
-    events = sold.unionByName(measured(market_timeline(prices)), allowMissingColumns=True)
-    known = last_known(
-        events,
-        ["product_id"],
-        [F.asc_nulls_first("moment"), F.asc_nulls_first("is_sale")],
-        competitor_count=F.col("competitor_count"),
-        market_min=F.col("market_min"),
-    )
-    return known.where("is_sale").select(
-        "sale_id",
-        F.col("moment").alias("sold_at"),
-        "product_id",
-        "sale_price",
-        zero_if_null("competitor_count").alias("competitor_count"),
-        "market_min",
-        percent_gap(F.col("sale_price"), F.col("market_min")).alias("gap_vs_min_pct"),
-    )
-
-
 def median_prices(prices: DataFrame, min_prices: int) -> DataFrame:
     """The exact median of each product's positive prices, if it has at least `min_prices`.
 
     It is read off a running count of the distinct prices, so none of them is held in memory.
     """
     positive = prices.where(present("product_id") & (F.col("competitor_price") > 0))
-    counts = measured(positive.groupBy("product_id", "competitor_price").count())
+    counts = store_if_large(positive.groupBy("product_id", "competitor_price").count())
     totals = counts.groupBy("product_id").agg(F.sum("count").alias("total"))
-    enough = lookup(counts, totals.where(F.col("total") >= min_prices), ["product_id"], "inner")
-    counted = running_sum(enough, ["product_id"], ["competitor_price"], through=F.col("count"))
-    middle = counted.where("2 * through >= total AND 2 * (through - count) <= total")
-    return middle.groupBy("product_id").agg(F.avg("competitor_price").alias("median_price"))
+    by_price = SplitWindow(["product_id"], ["competitor_price"], hot_keys(counts, ["product_id"]))
+    counted = by_price.running_sum(counts, through=F.col("count"))
+    return (
+        salted_join(counted, totals, ["product_id"], "inner", by_price.is_hot)
+        .where(F.col("total") >= min_prices)
+        .where("2 * through >= total AND 2 * (through - count) <= total")
+        .groupBy("product_id")
+        .agg(F.avg("competitor_price").alias("median_price"))
+    )
 
 
 def price_outliers(prices: DataFrame, factor: int = 3, min_prices: int = 5) -> DataFrame:
@@ -196,17 +115,18 @@ def price_outliers(prices: DataFrame, factor: int = 3, min_prices: int = 5) -> D
     price, median = F.col("competitor_price"), F.col("median_price")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
     seen = prices.select(*LISTING, "competitor_price", "collected_at")
-    compared = lookup(seen, median_prices(prices, min_prices), ["product_id"], "inner")
-    return compared.select(
-        *seen.columns, median.cast("double").alias("median_price"), direction.alias("direction")
-    ).where(present("direction"))
+    return (
+        lookup(seen, store_if_large(median_prices(prices, min_prices)), ["product_id"], "inner")
+        .withColumns({"median_price": median.cast("double"), "direction": direction})
+        .where(present("direction"))
+    )
 
 
 def feed_freshness(
     products: DataFrame, prices: DataFrame, rule: FreshnessRule, as_of: datetime
 ) -> DataFrame:
     """Per competitor, how many catalogue products have a fresh, ageing, stale or no price."""
-    ids = measured(catalogue(products).select("product_id"))
+    ids = store_if_large(catalogue(products).select("product_id"))
     status = rule.rate(hours_between(F.col("newest_at"), local_time(as_of)))
     return (
         traceable(prices)

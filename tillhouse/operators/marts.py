@@ -17,13 +17,14 @@ from tillhouse.functions.labels import (
 )
 from tillhouse.operators.frames import present
 from tillhouse.operators.ordered import rank_rows
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import hot_keys, key_set, lookup, many_to_many_join, salted_join
 
 # Ids repeat in the sources, so a mart tells customers and products apart by all of these.
 CUSTOMER_IDENTITY = ("customer_id", "customer_name", "state")
 PRODUCT_IDENTITY = ("product_id", "product_name", "category", "brand", "our_price")
 
 HOURLY_FIGURES = ("revenue", "units", "sale_count", "unique_customers", "avg_ticket")
+_BENCHMARKS = ("competitor_avg", "competitor_min", "competitor_max", "competitor_count")
 
 
 def hourly_sales(sales: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def hourly_sales(sales: DataFrame) -> DataFrame:
 
 def join_sales_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Each sale with its buyer's name and state, once per customer row; nulls if unknown."""
-    return lookup(sales, customers.select(*CUSTOMER_IDENTITY), ["customer_id"])
+    return many_to_many_join(sales, customers.select(*CUSTOMER_IDENTITY), ["customer_id"], "left")
 
 
 def customer_revenue(sales: DataFrame, customers: DataFrame) -> DataFrame:
@@ -69,7 +70,8 @@ def customer_revenue(sales: DataFrame, customers: DataFrame) -> DataFrame:
         F.max("sale_date").alias("last_purchase"),
     )
     known = customers.groupBy(*CUSTOMER_IDENTITY).agg(F.count("*").alias("copies"))
-    return totals.join(known, "customer_id", "left").select(
+    shared_ids = hot_keys(customers, ["customer_id"])
+    return salted_join(totals, known, ["customer_id"], "left", right_hot=shared_ids).select(
         *CUSTOMER_IDENTITY,
         (F.col("revenue") * F.coalesce("copies", F.lit(1))).cast(MONEY).alias("revenue"),
         "purchase_count",
@@ -122,11 +124,11 @@ def catalogue(products: DataFrame) -> DataFrame:
 def join_products_competitors(products: DataFrame, prices: DataFrame) -> DataFrame:
     """Each product row with each price observed for it; once, with nulls, if there is none.
 
-    A left join can't split the observations of a best seller, so the matches are joined from the
-    prices' side and the unobserved products are added to them.
+    A left join could never broadcast the products, so the matches are joined from the prices'
+    side and the unobserved products are added to them.
     """
-    observed = lookup(prices, products, ["product_id"], "inner")
-    unobserved = lookup(products, prices.select("product_id").distinct(), ["product_id"], "anti")
+    observed = many_to_many_join(prices, products, ["product_id"], "inner")
+    unobserved = lookup(products, key_set(prices, ["product_id"]), ["product_id"], "anti")
     return unobserved.unionByName(observed, allowMissingColumns=True)
 
 
@@ -145,11 +147,13 @@ def price_statistics(prices: DataFrame) -> DataFrame:
     )
 
 
-def compare_with_competitors(offers: DataFrame, prices: DataFrame, how: str = "inner") -> DataFrame:
+def compare_with_competitors(
+    offers: DataFrame, statistics: DataFrame, how: str = "inner", is_hot: Column | None = None
+) -> DataFrame:
     """Add `price_statistics` to rows that have ``our_price``, with its gaps and its position."""
     ours, low, high = F.col("our_price"), F.col("competitor_min"), F.col("competitor_max")
     total, count = F.col("price_total"), F.col("price_count")
-    return offers.join(price_statistics(prices), "product_id", how).withColumns(
+    return salted_join(offers, statistics, ["product_id"], how, is_hot).withColumns(
         {
             "competitor_avg": ratio(total, count),
             "competitor_count": zero_if_null("competitor_count"),
@@ -160,16 +164,15 @@ def compare_with_competitors(offers: DataFrame, prices: DataFrame, how: str = "i
     )
 
 
-_BENCHMARKS = ("competitor_avg", "competitor_min", "competitor_max", "competitor_count")
-
-
-def _offers(products: DataFrame) -> DataFrame:
-    return products.withColumnRenamed("list_price", "our_price").select(*PRODUCT_IDENTITY).distinct()
+def _compare_products(products: DataFrame, statistics: DataFrame, how: str) -> DataFrame:
+    offers = products.withColumnRenamed("list_price", "our_price").select(*PRODUCT_IDENTITY)
+    shared_ids = hot_keys(products, ["product_id"])
+    return compare_with_competitors(offers.distinct(), statistics, how, shared_ids)
 
 
 def competitor_benchmarks(products: DataFrame, prices: DataFrame) -> DataFrame:
     """Statistics of every price ever observed, for each product including the unobserved."""
-    compared = compare_with_competitors(_offers(products), prices, "left")
+    compared = _compare_products(products, price_statistics(prices), "left")
     return compared.select(*PRODUCT_IDENTITY, *_BENCHMARKS)
 
 
@@ -180,8 +183,8 @@ def with_competitor_data(benchmarks: DataFrame) -> DataFrame:
 
 def price_competitiveness(products: DataFrame, prices: DataFrame, sales: DataFrame) -> DataFrame:
     """Each product with a competitor price: its benchmarks, gaps, position and what it sold."""
-    compared = with_competitor_data(compare_with_competitors(_offers(products), prices))
-    return compared.join(product_sales(sales), "product_id", "left").select(
+    per_id = price_statistics(prices).join(product_sales(sales), "product_id", "left")
+    return with_competitor_data(_compare_products(products, per_id, "inner")).select(
         *PRODUCT_IDENTITY,
         *_BENCHMARKS,
         "gap_vs_avg_pct",

@@ -4,20 +4,20 @@ A window sends each of its groups to a single task. Here a large group is cut in
 ranges of its order instead, and each range starts from a one-row summary of those before it.
 """
 
+from __future__ import annotations
+
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import hot_keys
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import is_small, materialize
 
 Order = Sequence[Column | str]
 
-_RANGE = "_range"
-_POSITION = "_position"
-_ORIGIN = "_origin"
-_IS_CARRY = "_is_carry"
+_RANGE, _POSITION, _ORIGIN, _IS_CARRY = "_range", "_position", "_origin", "_is_carry"
+_THROUGH_THIS_ROW, _BEFORE_THIS_ROW = Window.currentRow, -1
 
 
 def rank_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
@@ -34,10 +34,14 @@ def rank_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return ranged.select(*rows.columns, rank.alias(name))
 
 
-def first_rows(rows: DataFrame, order: Order, limit: int, name: str = "line_no") -> DataFrame:
-    """The first `limit` rows in `order`, numbered from 1. Each task passes on only its own best."""
-    number = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(limit).select(number.alias(name), "*")
+def first_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
+    """The first `limit` rows in `order`, as `numbered_lines`. Each task passes on only its best."""
+    return numbered_lines(rows.orderBy(*order).limit(limit), order)
+
+
+def numbered_lines(report: DataFrame, order: Order) -> DataFrame:
+    """Put ``line_no`` in front of a report that has only a few rows, whatever the data."""
+    return report.select(F.row_number().over(Window.orderBy(*order)).alias("line_no"), "*")
 
 
 def greatest_row(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -45,60 +49,69 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> Dat
     return rows.groupBy(*keys).agg(F.max(F.struct(*by)).alias("best")).select(*keys, "best.*")
 
 
-def running_sum(rows: DataFrame, keys: Sequence[str], order: Order, **values: Column) -> DataFrame:
-    """Add each value summed over the key's rows so far. Without keys, over all rows so far."""
-    return _scan(rows, keys, order, values, F.sum, F.sum, Window.currentRow)
-
-
-def last_known(rows: DataFrame, keys: Sequence[str], order: Order, **values: Column) -> DataFrame:
-    """Add the latest non-null of each value among the key's rows so far."""
-    return _scan(
-        rows,
-        keys,
-        order,
-        values,
-        lambda name: F.max_by(name, F.when(F.isnotnull(name), F.col(_POSITION))),
-        lambda name: F.last(name, ignorenulls=True),
-        Window.currentRow,
-    )
-
-
-def previous(rows: DataFrame, keys: Sequence[str], order: Order, **values: Column) -> DataFrame:
-    """Add each value as it was on the key's preceding row; null on the first."""
-    return _scan(rows, keys, order, values, lambda name: F.max_by(name, _POSITION), F.last, -1)
-
-
-def _scan(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Order,
-    values: Mapping[str, Column],
-    summarize: Callable[[str], Column],
-    accumulate: Callable[[str], Column],
-    frame_end: int,
-) -> DataFrame:
-    """`accumulate` values over a growing frame; `summarize` does the same for a whole range."""
-    is_hot = hot_keys(rows, keys) if keys else F.lit(True)
-    rows = rows.withColumns(dict(values))
-
-    def accumulated(table: DataFrame, groups: Sequence[str], by: Order, end: int) -> DataFrame:
-        frame = Window.partitionBy(*groups).orderBy(*by).rowsBetween(Window.unboundedPreceding, end)
-        return table.withColumns({name: accumulate(name).over(frame) for name in values})
-
-    if is_hot is None:
-        return accumulated(rows, keys, order, frame_end)
-
-    hot = _in_ranges(rows.where(is_hot), [*keys, *order])
-    summaries = hot.groupBy(*keys, _RANGE).agg(*(summarize(name).alias(name) for name in values))
-    carries = accumulated(summaries, keys, [_RANGE], -1).withColumn(_IS_CARRY, F.lit(True))
-    combined = (
-        rows.where(~is_hot)
-        .unionByName(hot.drop(_POSITION), allowMissingColumns=True)
-        .unionByName(carries, allowMissingColumns=True)
-    )
-    carry_first = [F.desc_nulls_last(_IS_CARRY), *order]
-    scanned = accumulated(combined, [*keys, _RANGE], carry_first, frame_end)
-    return scanned.where(F.isnull(_IS_CARRY)).select(*rows.columns)
+@dataclass(frozen=True, eq=False)
+class SplitWindow:
+    """Like ``Window.partitionBy(keys).orderBy(order)``, with the `hot_keys` spread over tasks."""
+
+    keys: Sequence[str]
+    order: Order
+    is_hot: Column | None
+
+    @classmethod
+    def over_all(cls, rows: DataFrame, order: Order) -> SplitWindow:
+        """The window in which all of `rows` are one group."""
+        return cls([], order, None if is_small(rows) else F.lit(True))
+
+    def running_sum(self, rows: DataFrame, **values: Column) -> DataFrame:
+        """Add each value summed over the group's rows so far."""
+        return self._scan(rows, values, F.sum, F.sum, _THROUGH_THIS_ROW)
+
+    def last_known(self, rows: DataFrame, **values: Column) -> DataFrame:
+        """Add the latest non-null of each value among the group's rows so far."""
+        return self._scan(
+            rows,
+            values,
+            lambda name: F.last(name, ignorenulls=True),
+            lambda name: F.max_by(name, F.when(F.isnotnull(name), F.col(_POSITION))),
+            _THROUGH_THIS_ROW,
+        )
+
+    def previous(self, rows: DataFrame, **values: Column) -> DataFrame:
+        """Add each value as it was on the group's preceding row; null on the first."""
+        return self._scan(
+            rows, values, F.last, lambda name: F.max_by(name, _POSITION), _BEFORE_THIS_ROW
+        )
+
+    def _scan(
+        self,
+        rows: DataFrame,
+        values: Mapping[str, Column],
+        accumulate: Callable[[str], Column],
+        summarize: Callable[[str], Column],
+        frame_end: int,
+    ) -> DataFrame:
+        """`accumulate` values over a growing frame; `summarize` does the same for a whole range."""
+
+        def accumulated(table: DataFrame, groups: Sequence[str], by: Order, end: int) -> DataFrame:
+            window = Window.partitionBy(*groups).orderBy(*by)
+            frame = window.rowsBetween(Window.unboundedPreceding, end)
+            return table.withColumns({name: accumulate(name).over(frame) for name in values})
+
+        rows = rows.withColumns(dict(values))
+        if self.is_hot is None:
+            return accumulated(rows, self.keys, self.order, frame_end)
+
+        hot = _in_ranges(rows.where(self.is_hot), [*self.keys, *self.order])
+        summaries = hot.groupBy(*self.keys, _RANGE).agg(*(summarize(n).alias(n) for n in values))
+        carries = accumulated(summaries, self.keys, [_RANGE], _BEFORE_THIS_ROW)
+        combined = (
+            rows.where(~self.is_hot)
+            .unionByName(hot.drop(_POSITION), allowMissingColumns=True)
+            .unionByName(carries.withColumn(_IS_CARRY, F.lit(True)), allowMissingColumns=True)
+        )
+        carry_first = [F.desc_nulls_last(_IS_CARRY), *self.order]
+        scanned = accumulated(combined, [*self.keys, _RANGE], carry_first, frame_end)
+        return scanned.where(F.isnull(_IS_CARRY)).select(*rows.columns)
 
 
 def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:

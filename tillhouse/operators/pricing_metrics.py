@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import clip_lower
-from tillhouse.functions.labels import CHEAPER_THAN_ALL, DEARER_THAN_ALL, PRICE_POSITIONS
+from tillhouse.functions.labels import CHEAPER_THAN_ALL, DEARER_THAN_ALL
 from tillhouse.functions.text import format_currency, format_integer, format_percent
-from tillhouse.operators.frames import present
+from tillhouse.operators.frames import present, small_table
 from tillhouse.operators.marts import PRODUCT_IDENTITY, gap_order
-from tillhouse.operators.ordered import first_rows
-from tillhouse.sources.scratch import small_table
+from tillhouse.operators.ordered import first_rows, numbered_lines
 
 CATEGORY_CHOICE = ("scope", "category")
 ALL_PRODUCTS, ONE_CATEGORY = "all", "category"
@@ -32,7 +31,7 @@ def filter_categories(pricing: DataFrame, categories: Collection[str]) -> DataFr
 
 
 def with_category_choices(pricing: DataFrame) -> DataFrame:
-    """Each product once per filter choice that covers it, named by the `CATEGORY_CHOICE` columns."""
+    """Each product once per filter choice that covers it, named by `CATEGORY_CHOICE`."""
     scopes = F.array(F.lit(ALL_PRODUCTS), F.when(present("category"), ONE_CATEGORY))
     scoped = pricing.withColumn("scope", F.explode(F.array_compact(scopes)))
     return scoped.withColumn("category", F.when(F.col("scope") == ONE_CATEGORY, F.col("category")))
@@ -74,7 +73,7 @@ def category_price_gap(pricing: DataFrame) -> DataFrame:
 
 
 def price_volume_points(pricing: DataFrame) -> DataFrame:
-    """Gap against units sold, weighted by revenue; a weight of at least 1 keeps all points visible."""
+    """Gap against units sold, weighted by revenue; a weight of 1 or more keeps a point visible."""
     return pricing.select(
         "product_id",
         "product_name",
@@ -110,7 +109,7 @@ def position_summary(pricing: DataFrame) -> DataFrame:
         F.avg("gap_vs_avg_pct").alias("avg_gap_pct"),
         F.sum("revenue").alias("revenue"),
     )
-    return first_rows(totals, [F.desc("products"), "price_position"], len(PRICE_POSITIONS))
+    return numbered_lines(totals, [F.desc("products"), "price_position"])
 
 
 def critical_products(pricing: DataFrame, count: int = 10) -> DataFrame:

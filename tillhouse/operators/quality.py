@@ -8,15 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import hours_between, local_time
-from tillhouse.operators.frames import labelled, present, stack
+from tillhouse.operators.frames import labelled, present, small_table, union_all
 from tillhouse.operators.skew import lookup
-from tillhouse.sources.scratch import small_table
+from tillhouse.sources.scratch import store_if_large
 
 NOT_NULL, UNIQUE = "not_null", "unique"
 ACCEPTED_VALUES, RELATIONSHIPS = "accepted_values", "relationships"
 PASS, WARN, FAIL, ERROR = "pass", "warn", "fail", "error"
 
 
+class ChecksFailedError(Exception):
+    """The data failed checks, so whatever was to use it next should not run."""
+
+
 @dataclass(frozen=True)
 class Rule:
     """One check on one column. A relationship looks for the same column in table `parent`."""
@@ -65,10 +69,10 @@ def repeated_ids(rows: DataFrame, column: str) -> DataFrame:
 
     The ids are counted first, so only the few rows that repeat one are shuffled whole.
     """
-    repeats = lookup(rows, check_unique(rows, column).select(column), [column], "semi")
-    versions = repeats.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    repeated = store_if_large(check_unique(rows, column).select(column))
+    versions = lookup(rows, repeated, [column], "semi").groupBy(*rows.columns).count()
     return versions.groupBy(column).agg(
-        F.sum("copies").alias("occurrences"), F.count("*").alias("distinct_rows")
+        F.sum("count").alias("occurrences"), F.count("*").alias("distinct_rows")
     )
 
 
@@ -89,7 +93,8 @@ def check_relationship(child: DataFrame, column: str, parent: DataFrame) -> Data
 
     Those ids are usually few enough to broadcast, even when the parent is not.
     """
-    return lookup(child, unknown_ids(child, column, parent).select(column), [column], "semi")
+    unknown = store_if_large(unknown_ids(child, column, parent).select(column))
+    return lookup(child, unknown, [column], "semi")
 
 
 def null_counts(rows: DataFrame) -> DataFrame:
@@ -106,11 +111,12 @@ def null_counts(rows: DataFrame) -> DataFrame:
 
 
 def quality_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
-    """The number of failures and the status of every rule. A table's null checks share one scan."""
-    spark = tables[rules[0].table].sparkSession
-    identity = ["table_name", "column_name", "check_name"]
+    """The number of failures and the status of every rule.
+
+    A table's null checks share one scan, which Parquet's statistics cut short on clean data.
+    """
     declared = small_table(
-        spark,
+        tables[rules[0].table].sparkSession,
         [(rule.table, rule.column, rule.check, 0, rule.severity) for rule in rules],
         "table_name string, column_name string, check_name string, failures long, severity string",
     )
@@ -127,19 +133,25 @@ def quality_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Da
     for name, rows in tables.items():
         required = [rule.column for rule in rules if (rule.table, rule.check) == (name, NOT_NULL)]
         if required:
-            nulls = null_counts(rows.select(*required))
-            failures = nulls.select("column_name", F.col("null_count").alias("failures"))
-            findings.append(labelled(failures, table_name=name, check_name=NOT_NULL))
+            nulls = check_not_null(rows, *required).select("column_name")
+            findings.append(labelled(nulls, table_name=name, check_name=NOT_NULL, failures=1))
 
     total = F.sum("failures")
     status = F.when(total == 0, PASS).otherwise(F.max("severity"))
     return (
-        declared.unionByName(stack(findings), allowMissingColumns=True)
-        .groupBy(*identity)
+        declared.unionByName(union_all(findings), allowMissingColumns=True)
+        .groupBy("table_name", "column_name", "check_name")
         .agg(total.alias("failures"), status.alias("status"))
     )
 
 
+def raise_on_failure(report: DataFrame) -> None:
+    """Stop if a quality or freshness report has a row rated fail or error. Warnings pass."""
+    failed = report.where(F.col("status").isin(FAIL, ERROR)).count()
+    if failed:
+        raise ChecksFailedError(f"{failed} of the checks failed")
+
+
 def _failures(tables: Mapping[str, DataFrame], rule: Rule) -> DataFrame:
     """Rows whose ``failures`` add up to the rule's: values, or rows for a relationship."""
     rows, one = tables[rule.table], F.lit(1).alias("failures")
@@ -158,7 +170,7 @@ def source_freshness(
 ) -> DataFrame:
     """The age of each table's newest row at `as_of`, rated against the rule's limits."""
     age = hours_between(F.col("newest_at"), local_time(as_of))
-    return stack(
+    return union_all(
         tables[rule.table]
         .agg(F.max(rule.column).alias("newest_at"))
         .select(
@@ -175,7 +187,7 @@ def source_freshness(
 
 def row_counts(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
     """The number of rows of each table, as column `name`."""
-    return stack(
+    return union_all(
         labelled(rows.agg(F.count("*").alias(name)), table_name=table)
         for table, rows in tables.items()
     )

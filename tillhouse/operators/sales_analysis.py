@@ -7,14 +7,16 @@ from tillhouse.functions.amounts import percent_gap, ratio, sum_or_zero, zero_if
 from tillhouse.functions.labels import price_tier
 from tillhouse.operators.frames import present
 from tillhouse.operators.marts import catalogue, product_sales
-from tillhouse.operators.ordered import running_sum
-from tillhouse.operators.skew import lookup, measured
+from tillhouse.operators.ordered import SplitWindow
+from tillhouse.operators.skew import lookup
+from tillhouse.sources.scratch import store_if_large
 
 CUBE_DIMENSIONS = ("channel", "category", "price_tier")
+GRAND_TOTAL = "total"
 
 
 def hourly_anomalies(sales: DataFrame, tolerance: float = 5) -> DataFrame:
-    """Hours whose number of sales is over `tolerance` spreads from usual for that weekday and hour.
+    """Hours with sales over `tolerance` spreads from the usual number for that weekday and hour.
 
     Usual is the median, and spread the median deviation from it, so the anomalies themselves
     don't move them. Empty hours count, or no outage would show. A window has one row per week.
@@ -49,7 +51,7 @@ def calendar_periods(day: Column) -> Column:
 
 
 def unique_customers_rollup(sales: DataFrame) -> DataFrame:
-    """Exact distinct buyers per day, month and year, beside the two figures based on hourly counts.
+    """Exact distinct buyers per day, month and year, beside two figures based on hourly counts.
 
     A buyer is counted in the first hour of each period in which they buy. One ordered pass over
     their hours, at most a year of them per window, serves all three grains.
@@ -89,29 +91,50 @@ def unique_customers_rollup(sales: DataFrame) -> DataFrame:
 def sales_cube(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Rows, revenue, units and exact buyers for every subset of the `CUBE_DIMENSIONS`.
 
-    Sales are reduced to one row per cell and buyer before the cube multiplies them by eight.
+    A cube with a distinct count would shuffle every buyer eight times over. Counting each buyer
+    only in their first cell of every subtotal makes the counts add up like sums, so the cube is
+    taken over one row per cell.
     """
     kinds = catalogue(products).select(
         "product_id", "category", price_tier(F.col("our_price")).alias("price_tier")
     )
-    facts = sales.select("product_id", "customer_id", "channel", "revenue", "quantity")
+    facts = sales.selectExpr(
+        "product_id", "customer_id", "channel", "1 AS sale_rows", "revenue", "quantity AS units"
+    )
+    totals = [F.sum(name).alias(name) for name in ("sale_rows", "revenue", "units")]
+    is_first = _first_cells_of_buyer()
     cells = (
-        lookup(facts, kinds, ["product_id"])
+        lookup(facts, store_if_large(kinds), ["product_id"])
         .groupBy(*CUBE_DIMENSIONS, "customer_id")
-        .agg(
-            F.count("*").alias("sale_rows"),
-            F.sum("revenue").alias("revenue"),
-            F.sum("quantity").alias("units"),
-        )
+        .agg(*totals)
+        .withColumns({f"first {subset}": first for subset, first in is_first.items()})
+        .groupBy(*CUBE_DIMENSIONS)
+        .agg(*totals, *(F.count_if(f"first {s}").alias(f"buyers {s}") for s in is_first))
     )
     names = F.concat_ws("+", *(F.when(F.grouping(name) == 0, name) for name in CUBE_DIMENSIONS))
-    totals = ("sale_rows", "revenue", "units")
+    grouped_by = F.when(names == "", GRAND_TOTAL).otherwise(names)
+    buyers = F.create_map(*(c for s in is_first for c in (F.lit(s), F.sum(f"buyers {s}"))))
     cube = cells.cube(*CUBE_DIMENSIONS).agg(
-        F.when(names == "", "total").otherwise(names).alias("grouped_by"),
-        *(F.sum(name).alias(name) for name in totals),
-        F.count_distinct("customer_id").alias("unique_customers"),
+        grouped_by.alias("grouped_by"), *totals, buyers[grouped_by].alias("unique_customers")
     )
-    return cube.select("grouped_by", *CUBE_DIMENSIONS, *totals, "unique_customers")
+    return cube.select("grouped_by", *cube.drop("grouped_by").columns)
+
+
+def _first_cells_of_buyer() -> dict[str, Column]:
+    """Per subset of the dimensions, whether a cell is its buyer's first with those values.
+
+    Every subset of three dimensions begins one of their rotations, so three sorts serve them all.
+    """
+    is_first = {}
+    for turn in range(len(CUBE_DIMENSIONS)):
+        order = CUBE_DIMENSIONS[turn:] + CUBE_DIMENSIONS[:turn]
+        cells_of_buyer = Window.partitionBy("customer_id").orderBy(*order)
+        for subset in (order[:size] for size in range(len(order) + 1)):
+            name = "+".join(sorted(subset, key=CUBE_DIMENSIONS.index)) or GRAND_TOTAL
+            values = F.struct("customer_id", *subset)
+            is_new = ~values.eqNullSafe(F.lag(values).over(cells_of_buyer))
+            is_first.setdefault(name, present("customer_id") & is_new)
+    return is_first
 
 
 def revenue_trend(sales: DataFrame) -> DataFrame:
@@ -133,11 +156,11 @@ def revenue_trend(sales: DataFrame) -> DataFrame:
 def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """Products with positive revenue, ranked, and classed by the share of those ranked above."""
     revenue = F.col("revenue")
-    earners = measured(
+    earners = store_if_large(
         product_sales(sales).where(present("product_id") & (revenue > 0)).drop("units")
     )
-    order = [F.desc("revenue"), "product_id"]
-    ranked = running_sum(earners, [], order, revenue_rank=F.lit(1), through=revenue)
+    by_revenue = SplitWindow.over_all(earners, [F.desc("revenue"), "product_id"])
+    ranked = by_revenue.running_sum(earners, revenue_rank=F.lit(1), through=revenue)
     total, above = F.col("total"), F.col("through") - revenue
     abc_class = (
         F.when(above * 100 < total * a_percent, "A")

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import MONEY, sum_or_zero, zero_if_null
 from tillhouse.functions.labels import CHANNELS
-from tillhouse.operators.frames import labelled, present, stack
+from tillhouse.operators.frames import labelled, present, union_all
 from tillhouse.operators.quality import FAIL, PASS, WARN, check_unique, unknown_ids
 from tillhouse.operators.skew import lookup
 from tillhouse.sources.schemas import SALES
+from tillhouse.sources.scratch import store_if_large
 
 DELIVERY_COUNTS = (
     "sale_rows",
@@ -26,8 +27,8 @@ def rate_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
 
     An unknown product only warns, because the catalogue is known to lag behind the tills.
     """
-    repeated = _flag(check_unique(sales, "sale_id"), "sale_id", "is_repeated")
-    flagged = lookup(_with_unknown_flags(sales, customers, products), repeated, ["sale_id"])
+    unknown = _unknown_ids(sales, customers, products)
+    flagged = _with_flags(sales, **unknown, is_repeated=check_unique(sales, "sale_id"))
     faults = {
         "not_null": ~present(*SALES.columns),
         "unique": F.col("is_repeated"),
@@ -43,7 +44,7 @@ def rate_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
 def delivery_faults(arrivals: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Per ``load_no``, the `DELIVERY_COUNTS` and the newest sale time."""
     return (
-        _with_unknown_flags(arrivals, customers, products)
+        _with_flags(arrivals, **_unknown_ids(arrivals, customers, products))
         .groupBy("load_no")
         .agg(
             F.count("*").alias("sale_rows"),
@@ -74,18 +75,25 @@ def _has_bad_channel() -> Column:
     return ~F.col("channel").isin(*CHANNELS)
 
 
-def _flag(ids: DataFrame, column: str, name: str) -> DataFrame:
-    return ids.select(column, F.lit(True).alias(name))
+def _unknown_ids(
+    sales: DataFrame, customers: DataFrame, products: DataFrame
+) -> dict[str, DataFrame]:
+    return {
+        "unknown_customer": unknown_ids(sales, "customer_id", customers),
+        "unknown_product": unknown_ids(sales, "product_id", products),
+    }
+
 
+def _with_flags(sales: DataFrame, **failing_ids: DataFrame) -> DataFrame:
+    """For each table of ids, add a column of its name: true on the sales it lists, else null.
 
-def _with_unknown_flags(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Add ``unknown_customer`` and ``unknown_product``, each true or null."""
+    Failing ids are far fewer than passing ones, so they can usually be broadcast.
+    """
     flagged = sales
-    for column, parent, name in [
-        ("customer_id", customers, "unknown_customer"),
-        ("product_id", products, "unknown_product"),
-    ]:
-        flagged = lookup(flagged, _flag(unknown_ids(sales, column, parent), column, name), [column])
+    for name, ids in failing_ids.items():
+        key = ids.columns[0]
+        flags = store_if_large(ids.select(key)).withColumn(name, F.lit(True))
+        flagged = lookup(flagged, flags, [key], skewed_like=sales)
     return flagged
 
 
@@ -123,7 +131,7 @@ def reconcile_revenue(
         "price_competitiveness": matched("product_id", product_rows, otherwise=0),
     }
     revenue, times = F.col("revenue"), F.col("times")
-    totals = stack(
+    totals = union_all(
         labelled(
             entries[name].agg(
                 sum_or_zero(revenue).alias("silver_revenue"),

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import ratio_or_zero, sum_or_zero
 from tillhouse.functions.calendar import ALL_MONTHS, month_label
 from tillhouse.functions.text import format_currency, format_integer
-from tillhouse.operators.frames import present
+from tillhouse.operators.frames import present, small_table
 from tillhouse.operators.ordered import first_rows
-from tillhouse.sources.scratch import small_table
 
 
 def available_months(hourly: DataFrame) -> DataFrame:

@@ -9,69 +9,109 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.frames import present
+from tillhouse.sources.scratch import is_small, materialize
 
-_SALT = "_salt"
+_LEFT_SALT, _RIGHT_SALT, _MATCHED = "_left_salt", "_right_salt", "_matched"
 
 # The share of rows that is counted to find hot keys. It steers the layout, never a result.
 _PROBE_SHARE = 0.02
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
-def measured(rows: DataFrame) -> DataFrame:
-    """`rows`, stored if they might be large, so that their size is known and reuse is cheap."""
-    already_stored = rows._jdf.queryExecution().optimizedPlan().children().isEmpty()
-    return rows if already_stored or is_small(rows) else materialize(rows)
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition for rows whose key would fill over half a shuffle partition; None if none does.
+    """A condition for the keys that would fill over half a shuffle partition; None if none does.
 
     By that definition there are fewer hot keys than twice the number of partitions. Null counts
-    as a key.
+    as a key. The condition also applies to any table derived from `rows` that has the `keys`, so
+    look for them where they are cheap to read: in a stored table.
     """
     if is_small(rows):
         return None
-    key = F.xxhash64(*keys)
-    counts = rows.select(key.alias("key")).sample(_PROBE_SHARE, seed=0).groupBy("key").count()
-    partition_rows = counts.agg(F.sum("count")).scalar() / _shuffle_partitions(rows)
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
+    counts = rows.sample(_PROBE_SHARE, seed=0).groupBy(key.alias("key")).count()
+    partition_rows = counts.agg(F.sum("count")).scalar() / shuffle_partitions(rows)
     hot = counts.where(F.col("count") > partition_rows / 2).collect()
     return key.isin([row.key for row in hot]) if hot else None
 
 
-def lookup(facts: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `side` to `facts`, whose keys may be skewed; `how` is inner, left, semi or anti.
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    left_hot: Column | None = None,
+    right_hot: Column | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join that spreads each side's `hot_keys` over all tasks.
+
+    The left columns come first. `right_hot` is for inner and left joins only, and each of its keys
+    must occur on the right.
+    """
+    on, columns = list(keys), left.columns
+    if how not in ("semi", "anti"):
+        columns = [*columns, *(name for name in right.columns if name not in keys)]
+    if left_hot is not None:
+        left, right = _salt(left, right, left_hot, _LEFT_SALT)
+        on.append(_LEFT_SALT)
+    if right_hot is None:
+        return left.join(right, on, how).select(*columns)
+
+    right_hot = right_hot & present(*keys)
+    right, left = _salt(right.withColumn(_MATCHED, F.lit(True)), left, right_hot, _RIGHT_SALT)
+    # A copy of a left row that found no partner under its salt has them under other salts.
+    joined = left.join(right, [*on, _RIGHT_SALT], how).where(~right_hot | F.col(_MATCHED))
+    return joined.select(*columns)
+
+
+def _salt(
+    spread: DataFrame, copied: DataFrame, is_hot: Column, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each hot row of `spread` one salt, and each hot row of `copied` every salt."""
+    salts = shuffle_partitions(spread)
+    # The input partition separates identical rows. Unlike a random number, it is the same when a
+    # lost task is repeated.
+    salt = F.pmod(F.hash(*spread.columns, F.spark_partition_id()), F.lit(salts))
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    return (
+        spread.withColumn(name, F.when(is_hot, salt).otherwise(0)),
+        copied.withColumn(name, F.explode(every_salt)),
+    )
+
+
+def lookup(
+    facts: DataFrame,
+    side: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """Join `side`, which has at most a few rows per key, to `facts`, whose keys may be skewed.
 
-    A side that proves small is left for Spark to broadcast, and the facts don't move. Otherwise
-    both are shuffled, with the hot keys salted.
+    A side that is small is left for Spark to broadcast, and the facts don't move; pass a computed
+    side through `store_if_large`, so that its true size counts. Otherwise the hot keys are salted.
+    They are looked for in `skewed_like` if the facts are costly to compute.
     """
-    side = measured(side)
-    return salted_join(facts, side, keys, how, None if is_small(side) else hot_keys(facts, keys))
+    if is_small(side):
+        return salted_join(facts, side, keys, how)
+    is_hot = hot_keys(facts if skewed_like is None else skewed_like, keys)
+    return salted_join(facts, side, keys, how, is_hot)
 
 
-def salted_join(
-    facts: DataFrame, side: DataFrame, keys: Sequence[str], how: str, is_hot: Column | None
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 ) -> DataFrame:
-    """Spread the facts of hot keys over all partitions and copy their `side` rows to each."""
-    on = list(keys)
-    columns = facts.columns
-    if is_hot is not None:
-        salts = _shuffle_partitions(facts)
-        # The input partition separates identical rows. Unlike a random number, it is the same
-        # when a lost task is repeated.
-        salt = F.pmod(F.hash(*columns, F.spark_partition_id()), F.lit(salts))
-        facts = facts.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
-        last_salt = F.when(is_hot, salts - 1).otherwise(0)
-        side = side.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-        on.append(_SALT)
-    joined = facts.join(side, on, how)
-    return joined.select(*columns, *(c for c in joined.columns if c not in [*columns, _SALT]))
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """An inner or left join of two tables in either of which a key may repeat without limit."""
+    if is_small(right):
+        return salted_join(left, right, keys, how)
+    return salted_join(left, right, keys, how, hot_keys(left, keys), hot_keys(right, keys))
+
+
+def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of `rows` as the side of a semi or anti `lookup`: without repeats unless small."""
+    found = rows.select(*keys)
+    return found if is_small(found) else materialize(found.distinct())

@@ -1,22 +1,19 @@
 """Read-only SQL on the three marts, for statements that come from people or tools."""
 
-import json
 import re
-from collections.abc import Iterator
 from functools import partial
 from itertools import batched
-from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.frames import small_table
 from tillhouse.plans import tables
 from tillhouse.plans.models import warehouse_with_marts
 from tillhouse.session import run_together
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import MART_REQUESTS
-from tillhouse.sources.scratch import small_table
 from tillhouse.sources.warehouse import Warehouse
 
 OK, REFUSED, FAILED = "ok", "refused", "failed"
@@ -28,20 +25,23 @@ WRITING_WORDS = frozenset(
     " MERGE INTO".split()
 )
 
-# Plan nodes that run Java methods or programs, and so could write despite being part of a query.
-_CODE_RUNNERS = frozenset({"CallMethodViaReflection", "TryReflect", "ScriptTransformation"})
-
-# Plan nodes that produce rows without reading any table.
-_TABLELESS_LEAVES = frozenset(
-    {
-        "OneRowRelation",
-        "LocalRelation",
-        "ResolvedInlineTable",
-        "Range",
-        "CTERelationRef",
-        "UnionLoopRef",
-    }
-)
+# What a statement may not do, and how EXPLAIN shows it. Every table or view outside the console's
+# own session appears there under a qualified name, however the statement spells it.
+_FORBIDDEN = {
+    "read other tables": re.compile(r"^[ :+-]*SubqueryAlias (\w+|`[^`]+`)\.", re.MULTILINE),
+    "run programs": re.compile(r"^[ :+-]*ScriptTransformation ", re.MULTILINE),
+    "call Java methods": re.compile(r"\b(reflect|try_reflect|java_method)\(", re.IGNORECASE),
+}
+
+_CONSOLE_SETTINGS = {
+    "spark.sql.runSQLOnFiles": "false",
+    # EXPLAIN must show the whole plan, and evaluate no rows on the way.
+    "spark.sql.debug.maxToStringFields": "1000000000",
+    "spark.sql.maxPlanStringLength": "1000000000",
+    "spark.sql.optimizer.excludedRules": (
+        "org.apache.spark.sql.catalyst.optimizer.ConvertToLocalRelation"
+    ),
+}
 
 _REQUESTS_AT_ONCE = 32
 
@@ -65,11 +65,16 @@ def screen(statement: str | None) -> None:
 
 
 class MartConsole:
-    """Answers statements in a session of its own, in which the marts go by their plain names."""
+    """Answers statements in a session of its own, in which the marts go by their plain names.
+
+    It guards against mistakes and casual misuse. Against an attacker, also run it under an account
+    that can read nothing but the marts.
+    """
 
     def __init__(self, warehouse: Warehouse):
         self._session = warehouse.spark.newSession()
-        self._session.conf.set("spark.sql.runSQLOnFiles", "false")
+        for setting, value in _CONSOLE_SETTINGS.items():
+            self._session.conf.set(setting, value)
         marts = Warehouse(self._session, str(warehouse.root))
         for spec in tables.MARTS:
             marts.read(spec).createTempView(spec.name)
@@ -77,58 +82,29 @@ class MartConsole:
     def ask(self, statement: str | None) -> DataFrame:
         """The full result of one statement, which must pass `screen` and read only the marts."""
         screen(statement)
-        query = statement.rstrip().removesuffix(";")
         try:
-            # Unlike `sql`, this accepts nothing that would take effect on being submitted.
-            self._session._jsparkSession.sessionState().sqlParser().parseQuery(query)
-            result = self._session.sql(query)
-        except PySparkException as error:
+            result = self._session.sql(statement)
+            (plan,) = self._session.sql(f"EXPLAIN EXTENDED {statement}").first()
+        except (PySparkException, Py4JJavaError) as error:
             raise StatementFailedError(str(error)) from error
-        problems = set(_trespasses(json.loads(result._jdf.queryExecution().analyzed().toJSON())))
-        if problems:
-            raise StatementFailedError(f"A statement may not {' or '.join(sorted(problems))}")
+        for action, trace in _FORBIDDEN.items():
+            if trace.search(plan):
+                raise StatementFailedError(f"A statement may not {action}")
         return result
 
     def outcome(self, statement: str | None) -> tuple[str, int | None]:
         """A statement's status and, if it ran, its number of rows."""
         try:
-            # `count` would skip the selected expressions, and with them their errors.
-            return OK, self.ask(statement)._jdf.queryExecution().toRdd().count()
+            result = self.ask(statement)
+            # Counting alone would skip the selected expressions, and with them their errors.
+            result.write.format("noop").mode("append").save()
+            return OK, result.count()
         except StatementRefusedError:
             return REFUSED, None
         except (StatementFailedError, PySparkException, Py4JJavaError):
             return FAILED, None
 
 
-def _trespasses(nodes: Any) -> Iterator[str]:
-    """What an analyzed plan does beyond reading marts. Spark lists its nodes parents first."""
-    if isinstance(nodes, dict):
-        for value in nodes.values():
-            yield from _trespasses(value)
-    if not isinstance(nodes, list):
-        return
-    left_in_mart = 0
-    for node in nodes:
-        if not (isinstance(node, dict) and "class" in node):
-            yield from _trespasses(node)
-            continue
-        package, _, kind = node["class"].rpartition(".")
-        if left_in_mart or _is_mart(kind, node):
-            left_in_mart = max(left_in_mart - 1, 0) + node["num-children"]
-            continue
-        if kind in _CODE_RUNNERS:
-            yield "run code"
-        is_leaf = node["num-children"] == 0 and ".expressions" not in package
-        if kind == "View" or (is_leaf and kind not in _TABLELESS_LEAVES):
-            yield "read other tables"
-        yield from _trespasses(node)
-
-
-def _is_mart(kind: str, node: dict) -> bool:
-    """The console's session has no temporary views of its own but the marts."""
-    return kind == "View" and node["isTempView"] and "database" not in node["desc"]["identifier"]
-
-
 def ask_marts(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None, *, statement: str
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """The dates that jobs use unless they are given others.
 
 No job reads the clock, so a rerun gives the same result. These are the dates of the reporting
-period that closed on 30 June 2025; a scheduled run passes its own.
+period that closed on 30 June 2025; the command line insists on being given its own.
 """
 
 from datetime import date, datetime

@@ -10,13 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import marts
-from tillhouse.operators.incremental import NO_LOOKBACK, after_high_water_mark, audit_loads
+from tillhouse.operators.incremental import (
+    NO_LOOKBACK,
+    after_high_water_mark,
+    audit_loads,
+    replace_keys,
+)
 from tillhouse.operators.layers import silver_sales
-from tillhouse.operators.skew import lookup, measured
+from tillhouse.operators.skew import key_set, lookup
 from tillhouse.plans import tables
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import SALES, SALES_ARRIVALS
-from tillhouse.sources.scratch import small_table
+from tillhouse.sources.scratch import store_if_large
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -27,10 +32,11 @@ class SalesLoader:
         self.lake = lake
         self.table = warehouse.table(tables.SILVER_SALES)
         self.lookback = lookback
+        self.arrivals = silver_sales(lake.read(SALES_ARRIVALS), "load_no")
 
     def pending(self) -> list[int]:
         """The numbers of the deliveries still to apply, in order."""
-        numbers = self.lake.read(SALES_ARRIVALS).select("load_no")
+        numbers = self.arrivals.select("load_no")
         if "load_no" in self.table.notes:
             numbers = numbers.where(F.col("load_no") > self.table.notes["load_no"])
         return sorted(number for (number,) in numbers.distinct().collect())
@@ -43,33 +49,30 @@ class SalesLoader:
     def apply(self, load_no: int) -> None:
         """Upsert a delivery's rows that pass the high-water mark, by sale id.
 
-        New sales are appended. Only the months that hold a replaced sale are rewritten, and they
-        are found from the id and date columns alone.
+        New sales are appended. Only the months that hold a replaced sale are rewritten. The
+        replaced sales are found from the id and date columns alone, and as long as their ids can
+        be broadcast, no whole row is shuffled.
         """
         table = self.table
-        delivery = self.lake.read(SALES_ARRIVALS).where(F.col("load_no") == load_no)
-        newest_month = [name for name in table.partitions if name != tables.UNDATED][-1:]
-        batch = after_high_water_mark(
-            silver_sales(delivery), table.read(newest_month), "sold_at", self.lookback
-        )
+        delivery = self.arrivals.where(F.col("load_no") == load_no).drop("load_no")
+        newest_month = table.read(table.partitions[-1:])
+        batch = after_high_water_mark(delivery, newest_month, "sold_at", self.lookback)
         stored = table.read().select("sale_id", "sale_date")
-        replaced = measured(lookup(stored, batch.select("sale_id").distinct(), ["sale_id"], "semi"))
-
-        # At most two rows per day of the calendar.
-        changes = (
-            replaced.select("sale_date", F.expr(table.spec.partition_by).alias("month"))
-            .unionByName(batch.select("sale_date"), allowMissingColumns=True)
-            .select(F.col("sale_date").cast("string"), "month")
-            .distinct()
+        replaced = store_if_large(lookup(stored, key_set(batch, ["sale_id"]), ["sale_id"], "semi"))
+
+        # One row per day of the calendar.
+        days = (
+            replaced.unionByName(batch.select("sale_date"), allowMissingColumns=True)
+            .groupBy("sale_date")
+            .agg(F.count("sale_id"))
             .collect()
         )
-        months = {month for _, month in changes if month}
-        kept = lookup(table.read(months), replaced.select("sale_id").distinct(), ["sale_id"], "anti")
+        months = {tables.month_of(day) for day, rows_lost in days if rows_lost}
         table.replace_partitions(
             months,
-            kept.unionByName(batch),
+            replace_keys(table.read(months), key_set(replaced, ["sale_id"]), batch),
             load_no=load_no,
-            changed_dates=list({day for day, _ in changes}),
+            changed_dates=[day and day.isoformat() for day, _ in days],
         )
 
 
@@ -80,14 +83,12 @@ def update_hourly_sales(warehouse: Warehouse) -> None:
     if not missed:
         return
     if all("changed_dates" in notes for notes in missed):
-        days = {day for notes in missed for day in notes["changed_dates"]}
-        dates = [day and date.fromisoformat(day) for day in days]
-        changed = F.col("sale_date").isin([day for day in dates if day])
-        if None in dates:
+        days = {day and date.fromisoformat(day) for run in missed for day in run["changed_dates"]}
+        changed = F.coalesce(F.col("sale_date").isin(sorted(days - {None})), F.lit(False))
+        if None in days:
             changed |= F.isnull("sale_date")
-        months = sales.partitions_of(small_table(warehouse.spark, zip(dates), "sale_date date"))
-        recomputed = marts.hourly_sales(sales.read(months).where(changed))
-        rows = mart.read().where(~changed.eqNullSafe(True)).unionByName(recomputed)
+        changed_sales = sales.read({tables.month_of(day) for day in days}).where(changed)
+        rows = mart.read().where(~changed).unionByName(marts.hourly_sales(changed_sales))
     else:
         rows = marts.hourly_sales(sales.read())
     mart.replace(rows, sales_version=sales.version.number)
@@ -132,7 +133,8 @@ def incremental_hourly_sales(
     for load_no in loader.pending():
         loader.apply(load_no)
         update_hourly_sales(warehouse)
-    return warehouse.read(tables.HOURLY_SALES).select("sale_date", "sale_hour", *marts.HOURLY_FIGURES)
+    mart = warehouse.read(tables.HOURLY_SALES)
+    return mart.select("sale_date", "sale_hour", *marts.HOURLY_FIGURES)
 
 
 def incremental_load_audit(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -20,14 +20,15 @@ DATABASE_CONTROL_TOTALS = " UNION ALL ".join(
     for source in CORE_SOURCES
 )
 
-_READ_TIMES = r"""(
+_ISO_TIME = r"\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)?"
+
+_READ_TIMES = rf"""(
     SELECT * REPLACE (parsed AS sold_at), sold_at AS sold_at_text,
            CASE WHEN sold_at IS NULL THEN 'missing'
                 WHEN parsed IS NULL THEN 'unreadable' ELSE 'ok' END AS time_status
     FROM (
         SELECT *, trim(sold_at, ' ') AS text,
-               CASE WHEN regexp_full_match(
-                             text, '\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)?')
+               CASE WHEN regexp_full_match(text, '{_ISO_TIME}')
                          AND text[1:4] <> '0000' AND text[12:13] < '24'
                     THEN try_cast(regexp_replace(text, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)
                END AS parsed

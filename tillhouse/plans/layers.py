@@ -1,10 +1,13 @@
-"""Jobs that build one model each, straight from the lake, and the marts' building blocks."""
+"""Jobs that build one model each, and the marts' building blocks.
+
+Given a warehouse, a mart is built from the silver tables stored there; otherwise from the lake.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.labels import STANDARD_THRESHOLDS, SegmentThresholds
 from tillhouse.operators import marts
-from tillhouse.operators.frames import labelled, stack
+from tillhouse.operators.frames import labelled, union_all
 from tillhouse.operators.layers import bronze
 from tillhouse.operators.quality import null_counts
 from tillhouse.plans import tables
@@ -25,7 +28,7 @@ def publish_bronze_view(lake: Lake, warehouse: Warehouse, source: Source) -> Dat
 def bronze_views(spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the four bronze views, and count the rows and nulls of each column through them."""
     lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
-    return stack(
+    return union_all(
         labelled(null_counts(publish_bronze_view(lake, warehouse, source)), view_name=view.name)
         for source, view in BRONZE_VIEWS.items()
     )
@@ -70,7 +73,7 @@ def _store_mart(
     spec: TableSpec,
     thresholds: SegmentThresholds = STANDARD_THRESHOLDS,
 ) -> DataFrame:
-    rows = build_mart(spec, Models(spark, lake_dir).read, thresholds)
+    rows = build_mart(spec, Models(spark, lake_dir, warehouse_dir).read, thresholds)
     return marts.sort_mart(Warehouse(spark, warehouse_dir).publish(spec, rows), spec.name)
 
 

@@ -28,7 +28,8 @@ def silver_sales_from(sales: str, *carried: str) -> str:
 # Aggregates over rows that pair our list_price with a competitor_price.
 GAP_VS_AVERAGE = """
     CASE WHEN sum(competitor_price) > 0
-         THEN (100 * sum(list_price - competitor_price))::DOUBLE / sum(competitor_price)::DOUBLE END"""
+         THEN (100 * sum(list_price - competitor_price))::DOUBLE / sum(competitor_price)::DOUBLE
+    END"""
 POSITION = """
     CASE WHEN list_price > max(competitor_price) THEN 'MAIS_CARO_QUE_TODOS'
          WHEN list_price < min(competitor_price) THEN 'MAIS_BARATO_QUE_TODOS'

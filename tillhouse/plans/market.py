@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import market
+from tillhouse.operators import market, market_timeline
 from tillhouse.plans import defaults
 from tillhouse.plans.models import Models
 from tillhouse.plans.rules import PRICE_FRESHNESS
@@ -23,7 +23,7 @@ def sales_vs_market_price(
 ) -> DataFrame:
     """Compare the price paid in every sale with the lowest competitor price known then."""
     models = Models(spark, lake_dir, warehouse_dir)
-    return market.sales_vs_market_price(models.sales, models.prices)
+    return market_timeline.sales_vs_market_price(models.sales, models.prices)
 
 
 def competitor_price_moves(

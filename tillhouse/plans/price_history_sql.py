@@ -8,7 +8,8 @@ TRACEABLE_PRICES = """
 def versions_of(sightings: str) -> str:
     """Versions from price rows that each say when they would take effect, as ``valid_from``."""
     return f"""
-    SELECT *, row_number() OVER listing::INT AS version_no, lead(valid_from) OVER listing AS valid_to
+    SELECT *, row_number() OVER listing::INT AS version_no,
+           lead(valid_from) OVER listing AS valid_to
     FROM (
         SELECT * FROM (
             SELECT * FROM ({sightings})
@@ -31,7 +32,8 @@ QUARTERLY_PRICE_HISTORY = f"""
            valid_from AS updated_at, valid_from, valid_to
     FROM ({versions_of(_SEEN_BY_RUNS)})"""
 
-_SEEN_DAILY = f"SELECT *, (collected_at::DATE + 1)::TIMESTAMP AS valid_from FROM ({TRACEABLE_PRICES})"
+_SEEN_DAILY = f"""
+    SELECT *, (collected_at::DATE + 1)::TIMESTAMP AS valid_from FROM ({TRACEABLE_PRICES})"""
 
 DAILY_PRICE_HISTORY = f"""
     SELECT product_id, competitor, version_no, competitor_price, collected_at, valid_from, valid_to

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import CHANNELS
 from tillhouse.operators import quality, sales_checks
-from tillhouse.operators.frames import labelled, stack
+from tillhouse.operators.frames import labelled, union_all
 from tillhouse.operators.layers import bronze
 from tillhouse.operators.quality import FAIL, RELATIONSHIPS
 from tillhouse.plans import defaults, rules, tables
@@ -24,7 +24,8 @@ def quality_report(
 ) -> DataFrame:
     """Run every declared check on the sources and the published layers, and rate each.
 
-    A given warehouse is only read. A trial run builds the layers first.
+    A given warehouse is only read. A trial run builds the layers first. To stop on a failed check,
+    as the command line does, pass the report to `quality.raise_on_failure`.
     """
     lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
     if not warehouse_dir:
@@ -48,7 +49,7 @@ def source_freshness(
 def check_not_null(spark: SparkSession, lake_dir: str) -> DataFrame:
     """List every missing value in the four sources, with the id and time of its row."""
     lake = Lake(spark, lake_dir)
-    return stack(
+    return union_all(
         quality.check_not_null(lake.read(source), *source.columns).select(
             F.lit(source.name).alias("table_name"),
             "column_name",
@@ -62,7 +63,7 @@ def check_not_null(spark: SparkSession, lake_dir: str) -> DataFrame:
 def check_unique(spark: SparkSession, lake_dir: str) -> DataFrame:
     """List the sale, customer and product ids that stand on more than one row."""
     lake = Lake(spark, lake_dir)
-    return stack(
+    return union_all(
         labelled(
             quality.repeated_ids(lake.read(source), source.id_column),
             table_name=source.name,
@@ -75,7 +76,7 @@ def check_unique(spark: SparkSession, lake_dir: str) -> DataFrame:
 def check_accepted_values(spark: SparkSession, lake_dir: str) -> DataFrame:
     """List the unknown channels in the sales and in their later deliveries."""
     lake = Lake(spark, lake_dir)
-    return stack(
+    return union_all(
         labelled(
             quality.check_accepted_values(lake.read(source), "channel", CHANNELS),
             table_name=source.name,
@@ -105,7 +106,7 @@ def check_relationships(spark: SparkSession, lake_dir: str) -> DataFrame:
             severity=rule.severity,
         )
 
-    return stack(orphans(r) for r in rules.KEY_AND_VALUE_RULES if r.check == RELATIONSHIPS)
+    return union_all(orphans(r) for r in rules.KEY_AND_VALUE_RULES if r.check == RELATIONSHIPS)
 
 
 def sales_quarantine(
@@ -115,8 +116,11 @@ def sales_quarantine(
     lake = Lake(spark, lake_dir)
     rated = materialize(sales_checks.rate_sales(*map(lake.read, (SALES, CUSTOMERS, PRODUCTS))))
     fails = F.col("status") == FAIL
-    contents = {tables.ACCEPTED_SALES: rated.where(~fails), tables.REJECTED_SALES: rated.where(fails)}
-    return stack(Warehouse(spark, warehouse_dir).publish_together(contents))
+    contents = {
+        tables.ACCEPTED_SALES: rated.where(~fails),
+        tables.REJECTED_SALES: rated.where(fails),
+    }
+    return union_all(Warehouse(spark, warehouse_dir).publish_together(contents))
 
 
 def revenue_reconciliation(

@@ -38,10 +38,10 @@ def _null_checks(table: str) -> str:
 
 
 def _other_check(rule: Rule) -> str:
-    column, table = rule.column, rule.table
+    column, table, values = rule.column, rule.table, rule.values
     failing = {
         UNIQUE: f"SELECT {column} FROM {table} GROUP BY {column} HAVING count({column}) > 1",
-        ACCEPTED_VALUES: f"SELECT DISTINCT {column} FROM {table} WHERE {column} NOT IN {rule.values}",
+        ACCEPTED_VALUES: f"SELECT DISTINCT {column} FROM {table} WHERE {column} NOT IN {values}",
         RELATIONSHIPS: f"SELECT {column} FROM {table} WHERE {is_unknown(column, rule.parent)}",
     }[rule.check]
     return f"""
@@ -122,12 +122,14 @@ RATED_SALES = f"""
             if({is_unknown("product_id", "shop_products")}, 'unknown_product', NULL)) AS reasons
         FROM shop_sales)"""
 
-_CUSTOMER_ROWS = "greatest(1, (SELECT count(*) FROM shop_customers WHERE customer_id = s.customer_id))"
+_CUSTOMER_ROWS = """
+    greatest(1, (SELECT count(*) FROM shop_customers WHERE customer_id = s.customer_id))"""
 _PRICED_PRODUCTS = """(
     SELECT count(DISTINCT row(product_name, category, brand, list_price))
     FROM shop_products
     WHERE product_id = s.product_id
-      AND product_id IN (SELECT product_id FROM competitor_prices WHERE competitor_price NOTNULL))"""
+      AND product_id IN (SELECT product_id FROM competitor_prices
+                         WHERE competitor_price IS NOT NULL))"""
 
 REVENUE_RECONCILIATION = " UNION ALL ".join(
     f"""SELECT *, mart_revenue - silver_revenue + dropped_revenue - multiplied_revenue

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import MONEY
 from tillhouse.functions.labels import STANDARD_THRESHOLDS, SegmentThresholds
 from tillhouse.operators.customer_analysis import segment_changes
-from tillhouse.operators.frames import labelled, stack
+from tillhouse.operators.frames import labelled, union_all
 from tillhouse.plans import tables
 from tillhouse.plans.layers import publish_bronze_view
 from tillhouse.plans.models import (
@@ -89,7 +89,7 @@ def refresh_layers(
     layers: Sequence[str] = LAYERS,
     thresholds: SegmentThresholds = STANDARD_THRESHOLDS,
 ) -> DataFrame:
-    """Rebuild all layers, or the named ones, and report each published model's rows and revenue."""
+    """Rebuild all layers, or the named ones, and report each model's rows and revenue."""
     warehouse = Warehouse(spark, warehouse_dir)
     published = build_layers(Lake(spark, lake_dir), warehouse, layers, thresholds)
 
@@ -97,7 +97,7 @@ def refresh_layers(
         revenue = F.sum("revenue") if "revenue" in rows.columns else F.lit(None)
         return rows.agg(F.count("*").alias("row_count"), revenue.cast(MONEY).alias("revenue"))
 
-    return stack(
+    return union_all(
         labelled(summary(published[spec]), layer=layer, model=spec.name)
         for layer, specs in _MODELS.items()
         for spec in specs

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import customer_metrics, pricing_metrics, sales_metrics
-from tillhouse.operators.frames import labelled, stack
+from tillhouse.operators.frames import labelled, union_all
 from tillhouse.plans import defaults, tables
 from tillhouse.plans.models import Models, warehouse_with_marts
-from tillhouse.sources.warehouse import TableSpec, Warehouse
+from tillhouse.sources.warehouse import Warehouse
 
 
 def recent_sales_days(
@@ -48,11 +48,6 @@ def critical_products(
     return pricing_metrics.critical_products(Models(spark, lake_dir, warehouse_dir).pricing, count)
 
 
-def report_table(section: str, report_date: date) -> TableSpec:
-    """Where one section of one day's report is stored."""
-    return TableSpec("reports", f"day_{report_date:%Y_%m_%d}_{section}")
-
-
 def daily_report(
     spark: SparkSession,
     lake_dir: str,
@@ -66,14 +61,16 @@ def daily_report(
     """
     warehouse = warehouse_with_marts(spark, lake_dir, warehouse_dir)
     hourly, segments, pricing = map(warehouse.read, tables.MARTS)
-    sections = {
-        "recent_sales_days": sales_metrics.recent_sales_days(hourly),
-        "segment_summary": customer_metrics.segment_summary(segments),
-        "position_summary": pricing_metrics.position_summary(pricing),
-        "critical_products": pricing_metrics.critical_products(pricing),
-    }
+    sections = [
+        sales_metrics.recent_sales_days(hourly),
+        customer_metrics.segment_summary(segments),
+        pricing_metrics.position_summary(pricing),
+        pricing_metrics.critical_products(pricing),
+    ]
+    dated = [labelled(rows, report_date=report_date) for rows in sections]
     days, customers, positions, alerts = warehouse.publish_together(
-        {report_table(name, report_date): rows for name, rows in sections.items()}
+        dict(zip(tables.REPORT_SECTIONS, dated, strict=True)),
+        partitions=[int(f"{report_date:%Y%m%d}")],
     )
     lines = [
         _lines(days, "sale_date", F.col("sale_count"), "avg_ticket"),
@@ -81,7 +78,8 @@ def daily_report(
         _lines(positions, "price_position", F.col("products"), "avg_gap_pct"),
         _lines(alerts, "product_name", F.lit(None), "gap_vs_avg_pct"),
     ]
-    return stack(labelled(rows, section=name) for name, rows in zip(sections, lines, strict=True))
+    named = zip(tables.REPORT_SECTIONS, lines, strict=True)
+    return union_all(labelled(rows, section=spec.name) for spec, rows in named)
 
 
 def _lines(section: DataFrame, label: str, item_count: Column, measure: str) -> DataFrame:

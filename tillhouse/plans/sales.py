@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import baskets, sales_analysis
+from tillhouse.operators import baskets, product_network, sales_analysis
 from tillhouse.plans.models import Models
 
 
@@ -55,11 +55,11 @@ def product_families(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Group the products that are bought together, directly or through others."""
-    return baskets.product_families(_checkouts(spark, lake_dir, warehouse_dir))
+    return product_network.product_families(_checkouts(spark, lake_dir, warehouse_dir))
 
 
 def product_centrality(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Score how central each product is in joint purchases."""
-    return baskets.product_centrality(_checkouts(spark, lake_dir, warehouse_dir))
+    return product_network.product_centrality(_checkouts(spark, lake_dir, warehouse_dir))

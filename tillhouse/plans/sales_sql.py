@@ -41,7 +41,8 @@ SALES_CUBE = f"""
            channel, category, price_tier, count(*) AS sale_rows, sum(revenue) AS revenue,
            sum(quantity)::BIGINT AS units, count(DISTINCT customer_id) AS unique_customers
     FROM ({SILVER_SALES})
-    LEFT JOIN (SELECT *, {tier_of("list_price")} AS price_tier FROM ({CATALOGUE})) USING (product_id)
+    LEFT JOIN (SELECT *, {tier_of("list_price")} AS price_tier FROM ({CATALOGUE}))
+         USING (product_id)
     GROUP BY CUBE (channel, category, price_tier) HAVING count(*) > 0"""
 
 REVENUE_TREND = f"""

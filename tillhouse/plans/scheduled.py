@@ -8,29 +8,32 @@ from tillhouse.operators.frames import labelled
 from tillhouse.operators.quality import quality_report
 from tillhouse.plans import tables
 from tillhouse.plans.incremental import SalesLoader
-from tillhouse.plans.models import Models, publish_marts
+from tillhouse.plans.models import build_silver, publish_marts
 from tillhouse.plans.rules import rules_for
-from tillhouse.sources.warehouse import TableSpec, Warehouse
+from tillhouse.session import run_together
+from tillhouse.sources.lake import Lake
+from tillhouse.sources.warehouse import Version, Warehouse
+
+_RELOADED_WHOLE = (tables.SILVER_CUSTOMERS, tables.SILVER_PRODUCTS, tables.SILVER_PRICES)
 
 
 class DeliveryRuns:
     """Run 0 stores all sales, and each later run one delivery. The run log lists finished runs.
 
     All progress is read from the warehouse. If the stored sales are ahead of the log, a run was
-    stopped halfway, and it is finished before the next begins.
+    stopped halfway, and it is finished before the next begins. The other silver tables are
+    reloaded once, before the first marts that this job publishes.
     """
 
     def __init__(
-        self,
-        warehouse: Warehouse,
-        lake_dir: str,
-        thresholds: SegmentThresholds = STANDARD_THRESHOLDS,
+        self, lake: Lake, warehouse: Warehouse, thresholds: SegmentThresholds = STANDARD_THRESHOLDS
     ):
+        self.lake = lake
         self.warehouse = warehouse
         self.thresholds = thresholds
-        self.models = Models(warehouse.spark, lake_dir)
-        self.loader = SalesLoader(self.models.lake, warehouse)
+        self.loader = SalesLoader(lake, warehouse)
         self.log = warehouse.table(tables.RUN_LOG)
+        self._silver_is_reloaded = False
 
     def catch_up(self) -> DataFrame:
         """Do every run that is not finished, and return the log."""
@@ -47,30 +50,38 @@ class DeliveryRuns:
 
     def finish_run(self) -> None:
         """Publish, check and log the marts of the stored sales, unless that has been done."""
-        version, run_no = self.loader.table.version.number, self.log.version.number
-        if self.log.notes.get("sales_version") == version:
+        warehouse, sales, run_no = self.warehouse, self.loader.table, self.log.version.number
+        if self.log.notes.get("sales_version") == sales.version.number:
             return
-        sales = self.loader.table.read()
+        if not self._silver_is_reloaded:
+            warehouse.publish_together({s: build_silver(s, self.lake) for s in _RELOADED_WHOLE})
+            self._silver_is_reloaded = True
+        marts = publish_marts(warehouse, warehouse.read, self.thresholds)
+
+        def record_checks() -> None:
+            """Failing checks are for people to follow up; they never hold a delivery back."""
+            checked = {spec.name: rows for spec, rows in zip(tables.MARTS, marts, strict=True)}
+            outcome = labelled(quality_report(checked, rules_for(checked)), run_no=run_no)
+            warehouse.table(tables.MART_CHECKS).replace_partitions([run_no], outcome)
 
-        def silver(spec: TableSpec) -> DataFrame:
-            return sales if spec == tables.SILVER_SALES else self.models.read(spec)
+        def draft_entry() -> Version:
+            entry = labelled(_run_totals(sales.read(), *marts), run_no=run_no)
+            return self.log.stage(entry, old=[], sales_version=sales.version.number)
 
-        hourly, segments, pricing = marts = publish_marts(self.warehouse, silver, self.thresholds)
+        _, entry = run_together(warehouse.spark, [record_checks, draft_entry])
+        self.log.commit(entry)
 
-        # Failing checks are recorded for people to follow up; they never hold a delivery back.
-        checked = {spec.name: rows for spec, rows in zip(tables.MARTS, marts, strict=True)}
-        outcome = labelled(quality_report(checked, rules_for(checked)), run_no=run_no)
-        self.warehouse.table(tables.MART_CHECKS).replace_partitions([str(run_no)], outcome)
 
-        entry = hourly.agg(
-            F.lit(run_no).alias("run_no"),
-            sales.agg(F.count("*")).scalar().alias("sales_rows"),
-            F.count("*").alias("hourly_rows"),
-            F.sum("revenue").alias("revenue"),
-            segments.agg(F.count_if(F.col("segment") == VIP)).scalar().alias("vip_customers"),
-            pricing.agg(F.sum("revenue")).scalar().alias("pricing_revenue"),
-        )
-        self.log.append(entry, sales_version=version)
+def _run_totals(
+    sales: DataFrame, hourly: DataFrame, segments: DataFrame, pricing: DataFrame
+) -> DataFrame:
+    return hourly.agg(
+        sales.agg(F.count("*")).scalar().alias("sales_rows"),
+        F.count("*").alias("hourly_rows"),
+        F.sum("revenue").alias("revenue"),
+        segments.agg(F.count_if(F.col("segment") == VIP)).scalar().alias("vip_customers"),
+        pricing.agg(F.sum("revenue")).scalar().alias("pricing_revenue"),
+    )
 
 
 def process_deliveries(
@@ -80,13 +91,14 @@ def process_deliveries(
     thresholds: SegmentThresholds = STANDARD_THRESHOLDS,
 ) -> DataFrame:
     """Process the deliveries that are not finished yet, and return the log of all runs."""
-    return DeliveryRuns(Warehouse(spark, warehouse_dir), lake_dir, thresholds).catch_up()
+    lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
+    return DeliveryRuns(lake, warehouse, thresholds).catch_up()
 
 
 def scheduled_run_with_restart(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Rehearse a recovery: stop the last run before its marts, restart, and return the log."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    DeliveryRuns(warehouse, lake_dir).store_pending()
-    return DeliveryRuns(warehouse, lake_dir).catch_up()
+    lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
+    DeliveryRuns(lake, warehouse).store_pending()
+    return DeliveryRuns(lake, warehouse).catch_up()

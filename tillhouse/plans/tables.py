@@ -1,19 +1,27 @@
 """Every table that the jobs keep in a warehouse."""
 
+from datetime import date
+
 from tillhouse.sources.warehouse import TableSpec
 
-UNDATED = "undated"
-OPEN_VERSIONS = "open"
+# The partitions of rows without a date, before every month, and of open versions, after them all.
+UNDATED = 0
+OPEN_VERSIONS = 999_999_999
+
+
+def by_month(column: str, missing: int = UNDATED) -> str:
+    """Partitions numbered like 202506, and `missing` for rows without a time."""
+    return f"coalesce(year({column}) * 100 + month({column}), {missing})"
 
 
-def by_month(column: str, missing: str = UNDATED) -> str:
-    """Partitions named ``2025-06-01`` and so on, and `missing` for rows without a time."""
-    return f"coalesce(string(trunc(date({column}), 'month')), '{missing}')"
+def month_of(day: date | None) -> int:
+    """The partition `by_month` that holds a date."""
+    return day.year * 100 + day.month if day else UNDATED
 
 
 def by_hash(column: str, partitions: int = 8) -> str:
     """Partitions of about equal size, so that a few changed keys rewrite only a few of them."""
-    return f"string(pmod(hash({column}), {partitions}))"
+    return f"pmod(hash({column}), {partitions})"
 
 
 SILVER_SALES = TableSpec("silver", "silver_sales", by_month("sale_date"))
@@ -35,7 +43,11 @@ DAILY_PRICE_HISTORY = TableSpec("snapshots", "daily_price_history")
 REJECTED_SALES = TableSpec("quarantine", "rejected_sales")
 UNREADABLE_SALES = TableSpec("quarantine", "unreadable_text_sales")
 
+REPORT_SECTIONS = tuple(
+    TableSpec("reports", name, "int(replace(string(report_date), '-'))")
+    for name in ("recent_sales_days", "segment_summary", "position_summary", "critical_products")
+)
 PRICING_EXPORT = TableSpec("exports", "formatted_pricing")
 
 RUN_LOG = TableSpec("operations", "run_log")
-MART_CHECKS = TableSpec("operations", "mart_checks", "string(run_no)")
+MART_CHECKS = TableSpec("operations", "mart_checks", "run_no")

@@ -63,15 +63,16 @@ class Database:
         reader = self.spark.read.format("jdbc").options(**self._options(dbtable=table))
         if split_by:
             column = self.quoted(split_by)
-            low, high = self.query(f"SELECT MIN({column}) lo, MAX({column}) hi FROM {table}").first()
+            bounds = self.query(f"SELECT MIN({column}) lo, MAX({column}) hi FROM {table}")
+            low, high = bounds.first()
             if low is not None:
                 reader = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high)
         return reader.load()
 
     def quoted(self, column: str) -> str:
         """A column name as this database's SQL has to spell it."""
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        return dialect.quoteIdentifier(column)
+        quote = "`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
+        return quote + column.replace(quote, 2 * quote) + quote
 
     def _options(self, **more: str | int) -> dict[str, str | int]:
         return {

@@ -1,7 +1,6 @@
 """The lake: a folder holding each source table as ``<name>.parquet``, a file or a folder."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,23 +39,22 @@ class Lake:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream must be given a folder or a glob; as a glob, a one-file table works too.
-        table = f"{self.root.pattern}/{{{source.name}.parquet}}"
-        return reader.parquet(table, recursiveFileLookup=True)
+        return reader.parquet(self._glob([source]), recursiveFileLookup=True)
 
     def files(self, sources: Sequence[Source] = CORE_SOURCES) -> DataFrame:
         """The tables' data files with their sizes, from the listing alone: none is opened."""
-        listings = (
-            self.spark.read.format("binaryFile")
-            .load(self.location(source).pattern, recursiveFileLookup=True)
-            .select(
-                F.lit(source.name).alias("table_name"),
-                F.substr("path", F.lit(len(str(self.root).rstrip("/")) + 2)).alias("file_path"),
-                F.col("length").alias("size_bytes"),
-            )
-            for source in sources
+        listing = self.spark.read.format("binaryFile").load(
+            self._glob(sources), recursiveFileLookup=True
         )
-        hidden = F.col("file_path").rlike("/[._]")
-        return reduce(DataFrame.unionByName, listings).where(~hidden & (F.col("size_bytes") > 0))
+        path = F.substr("path", F.lit(len(str(self.root).rstrip("/")) + 2))
+        return listing.where(~path.rlike("/[._]") & (F.col("length") > 0)).select(
+            F.substring_index(path, ".", 1).alias("table_name"),
+            path.alias("file_path"),
+            F.col("length").alias("size_bytes"),
+        )
+
+    def _glob(self, sources: Sequence[Source]) -> str:
+        return f"{self.root.pattern}/{{{','.join(source.name for source in sources)}}}.parquet"
 
     def _checked_schema(self, source: Source) -> StructType:
         """The declared schema, once the files are known to have its columns.

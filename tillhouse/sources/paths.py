@@ -56,9 +56,18 @@ class SharedPath:
         if target.exists() or not self._files.rename(draft._path, target._path):
             raise FileExistsError(f"{target} was written by another job")
 
-    def create_temporary_folder(self, prefix: str) -> SharedPath:
-        """Make a new, uniquely named folder in this one that goes when the application ends."""
-        folder = self / f"{prefix}-{uuid4().hex}"
-        self._files.mkdirs(folder._path)
-        self._files.deleteOnExit(folder._path)
-        return folder
+
+class TemporaryFolder(SharedPath):
+    """A new, uniquely named folder that goes when the application ends, or on `remove`.
+
+    These are the only paths that the library ever deletes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

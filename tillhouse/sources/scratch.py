@@ -1,32 +1,49 @@
 """Intermediate results on shared storage, where they survive the loss of any executor."""
 
 import tempfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from tillhouse.sources.paths import SharedPath
+from tillhouse.sources.paths import TemporaryFolder
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
-def scratch_folder(spark: SparkSession, purpose: str) -> SharedPath:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+
+def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    """A new folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     root = spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"Set {SCRATCH_SETTING} to a folder that all executors share")
         root = _single_machine_root()
-    return SharedPath(spark, root).create_temporary_folder(f"tillhouse-{purpose}")
+    folder = TemporaryFolder(spark, root, f"tillhouse-{purpose}")
+    if (made_in_scope := _scope.get()) is not None:
+        made_in_scope.append(folder)
+    return folder
 
 
 @cache
 def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="tillhouse-")
+    return f"file:{tempfile.mkdtemp(prefix='tillhouse-')}"
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the scratch folders made inside, so that a stream doesn't pile them up."""
+    made_in_scope: list[TemporaryFolder] = []
+    outer = _scope.set(made_in_scope)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in made_in_scope:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -41,11 +58,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.pattern)
 
 
-def small_table(
-    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
-) -> DataFrame:
-    """A few rows, such as rules or totals, as a table that runs without Python workers."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast `rows`: its size estimate is within the session's limit."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
+def store_if_large(rows: DataFrame) -> DataFrame:
+    """`materialize` a result that is used again or may prove broadcastable, unless it is small."""
+    return rows if is_small(rows) else materialize(rows)

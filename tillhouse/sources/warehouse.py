@@ -1,14 +1,14 @@
 """Stored Parquet tables that stay readable while they are rewritten.
 
-Overwriting Parquet in place deletes the old rows before the new ones are safe. Here each write
-goes to a new folder, and a small numbered file then names the folders that make up the table.
-A job that stops before that last step has changed nothing. One job writes a table at a time.
+Overwriting Parquet in place deletes the old rows before the new ones are safe. So each write goes
+to a new folder, and a small numbered file then names the folders that make up the table. A job
+that stops before that last step has changed nothing. One job writes a table at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
@@ -20,12 +20,13 @@ from pyspark.sql.types import StructType
 
 from tillhouse.session import run_together
 from tillhouse.sources.paths import SharedPath
-from tillhouse.sources.scratch import scratch_folder, small_table
+from tillhouse.sources.scratch import scratch_folder
 
 _PARTITION = "part"
+_ONLY_PARTITION = 0
 
 # Appending adds a folder to a partition; at this many, the partition is rewritten as one.
-MAX_FOLDERS_PER_PARTITION = 32
+MAX_FOLDERS_PER_PARTITION = 16
 
 
 class MissingTableError(Exception):
@@ -34,7 +35,7 @@ class MissingTableError(Exception):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A stored table's name and, if it is updated in parts, the SQL that names a row's part."""
+    """A stored table's name and, if it is updated in parts, the SQL that numbers a row's part."""
 
     namespace: str
     name: str
@@ -50,7 +51,7 @@ class Version:
 
     number: int = 0
     schema: dict[str, Any] = field(default_factory=dict)
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: dict[int, list[str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
 
@@ -69,6 +70,15 @@ class Warehouse:
     def table(self, spec: TableSpec) -> StoredTable:
         return StoredTable(self, spec)
 
+    def tables(self) -> list[StoredTable]:
+        """Every table that has been built here."""
+        found = (
+            self.table(TableSpec(namespace, name))
+            for namespace in self.root.children()
+            for name in (self.root / namespace).children()
+        )
+        return [table for table in found if table.exists]
+
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
@@ -78,13 +88,15 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
-    def publish_together(self, contents: Mapping[TableSpec, DataFrame]) -> list[DataFrame]:
-        """Like `publish` for several tables, none of which changes until all are written."""
+    def publish_together(
+        self, contents: Mapping[TableSpec, DataFrame], partitions: Collection[int] | None = None
+    ) -> list[DataFrame]:
+        """`publish` several tables, or those `partitions` of each, once all of them are written."""
         tables = [self.table(spec) for spec in contents]
-        writes = (partial(table.stage, contents[table.spec], table.partitions) for table in tables)
+        writes = (partial(table.stage, contents[table.spec], partitions) for table in tables)
         for table, version in zip(tables, run_together(self.spark, writes), strict=True):
             table.commit(version)
-        return [table.read() for table in tables]
+        return [table.read(partitions) for table in tables]
 
     def expose(self, spec: TableSpec, schema: StructType, files: str | None) -> None:
         """Point the catalog view `spec` at the Parquet files that match a glob."""
@@ -92,17 +104,17 @@ class Warehouse:
             return
         if files:
             columns = ", ".join(_quoted(name) for name in schema.names)
-            query = f"SELECT {columns} FROM parquet.{_quoted(files)} WITH (recursiveFileLookup TRUE)"
+            source = f"FROM parquet.{_quoted(files)} WITH (recursiveFileLookup TRUE)"
         else:
             nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) {_quoted(f.name)}" for f in schema)
-            query = f"SELECT {', '.join(nulls)} WHERE FALSE"
-        namespace = _quoted(spec.namespace)
+            columns, source = ", ".join(nulls), "WHERE FALSE"
+        namespace, name = _quoted(spec.namespace), _quoted(spec.name)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{_quoted(spec.name)} AS {query}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS SELECT {columns} {source}")
 
 
 class StoredTable:
-    """One table of a `Warehouse`."""
+    """One table of a `Warehouse`, at the version that was current when it was opened."""
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
         self.warehouse = warehouse
@@ -121,60 +133,46 @@ class StoredTable:
         return self.version.notes
 
     @property
-    def partitions(self) -> list[str]:
+    def partitions(self) -> list[int]:
         return sorted(self.version.folders)
 
     def notes_after(self, number: int) -> list[dict[str, Any]]:
         """The notes of every later version, for a job that follows this table's changes."""
         return [self._load(later).notes for later in range(number + 1, self.version.number + 1)]
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows of the whole table, or of some partitions. Later writes don't affect them."""
         if not self.exists:
             raise MissingTableError(f"Table {self.spec} has not been built in {self.folder}")
         spark, schema = self.warehouse.spark, StructType.fromJson(self.version.schema)
         paths = [f"{self.folder.pattern}/{name}" for name in self._folders(partitions)]
-        return spark.read.schema(schema).parquet(*paths) if paths else small_table(spark, [], schema)
+        if paths:
+            return spark.read.schema(schema).parquet(*paths)
+        return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
+    def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions in which `rows` belong."""
-        return [name for (name,) in rows.selectExpr(self.spec.partition_by).distinct().collect()]
+        return [part for (part,) in rows.selectExpr(self.spec.partition_by).distinct().collect()]
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
-        self.commit(self.stage(rows, self.partitions, **notes))
+        self.commit(self.stage(rows, **notes))
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         self.replace_partitions([], rows, **notes)
 
-    def replace_partitions(self, old: Collection[str], rows: DataFrame, **notes: Any) -> None:
+    def replace_partitions(self, old: Collection[int], rows: DataFrame, **notes: Any) -> None:
         """In one step, drop the `old` partitions and add `rows` wherever they belong."""
-        crowded = [
-            name
-            for name, folders in self.version.folders.items()
-            if len(folders) >= MAX_FOLDERS_PER_PARTITION and name not in old
-        ]
+        self.commit(self.stage(rows, old, **notes))
+
+    def stage(self, rows: DataFrame, old: Collection[int] | None = None, **notes: Any) -> Version:
+        """Write `rows` where no reader looks, to take the place of all partitions or the `old`."""
+        kept = [] if old is None else [part for part in self.partitions if part not in old]
+        crowded = [part for part in kept if len(self._folders([part])) >= MAX_FOLDERS_PER_PARTITION]
         if crowded:
             rows = rows.unionByName(self.read(crowded))
-        self.commit(self.stage(rows, [*old, *crowded], **notes))
-
-    def stage(self, rows: DataFrame, old: Collection[str], **notes: Any) -> Version:
-        """Write `rows` where no reader looks; `commit` puts them in place of partitions `old`."""
-        name = f"{self.version.number + 1:06d}-{uuid4().hex[:12]}"
-        target = self.folder / name
-        if self.spec.partition_by:
-            parted = rows.withColumn(_PARTITION, F.expr(self.spec.partition_by))
-            parted.write.partitionBy(_PARTITION).parquet(str(target))
-            written = {
-                child.removeprefix(f"{_PARTITION}="): f"{name}/{child}"
-                for child in target.children()
-                if child.startswith(f"{_PARTITION}=")
-            }
-        else:
-            rows.write.parquet(str(target))
-            written = {"all": name}
-        folders = {part: kept for part, kept in self.version.folders.items() if part not in old}
-        for part, folder in written.items():
-            folders[part] = [*folders.get(part, []), folder]
+        folders = {part: self._folders([part]) for part in kept if part not in crowded}
+        for part, folder in self._write(rows).items():
+            folders.setdefault(part, []).append(folder)
         schema = rows.schema.toNullable().jsonValue()
         return Version(self.version.number + 1, schema, folders, notes)
 
@@ -182,8 +180,9 @@ class StoredTable:
         """Make a staged version current. Fails if another job has written the table meanwhile."""
         self._versions.create_file(f"{version.number:06d}", json.dumps(asdict(version)))
         self.version = version
-        schema = StructType.fromJson(version.schema)
-        self.warehouse.expose(self.spec, schema, _glob(self.folder, self._folders()))
+        names = ",".join(self._folders())
+        files = f"{self.folder.pattern}/{{{names}}}" if names else None
+        self.warehouse.expose(self.spec, StructType.fromJson(version.schema), files)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions, which can be deleted once no reader is using them."""
@@ -196,18 +195,26 @@ class StoredTable:
             and int(name.partition("-")[0]) <= self.version.number
         ]
 
-    def _folders(self, partitions: Collection[str] | None = None) -> list[str]:
+    def _write(self, rows: DataFrame) -> dict[int, str]:
+        """Write to a new folder, and return where each partition went."""
+        name = f"{self.version.number + 1:06d}-{uuid4().hex[:12]}"
+        target, prefix = self.folder / name, f"{_PARTITION}="
+        if not self.spec.partition_by:
+            rows.write.parquet(str(target))
+            return {_ONLY_PARTITION: name}
+        parted = rows.withColumn(_PARTITION, F.expr(self.spec.partition_by))
+        parted.write.partitionBy(_PARTITION).parquet(str(target))
+        children = [child for child in target.children() if child.startswith(prefix)]
+        return {int(child.removeprefix(prefix)): f"{name}/{child}" for child in children}
+
+    def _folders(self, partitions: Collection[int] | None = None) -> list[str]:
         chosen = self.partitions if partitions is None else sorted(set(partitions))
         return [name for part in chosen for name in self.version.folders.get(part, [])]
 
     def _load(self, number: int) -> Version:
-        return Version(**json.loads((self._versions / f"{number:06d}").read_text()))
-
-
-def _glob(parent: SharedPath, names: Sequence[str]) -> str | None:
-    if len(names) > 1:
-        return f"{parent.pattern}/{{{','.join(names)}}}"
-    return f"{parent.pattern}/{names[0]}" if names else None
+        saved = json.loads((self._versions / f"{number:06d}").read_text())
+        saved["folders"] = {int(part): names for part, names in saved["folders"].items()}
+        return Version(**saved)
 
 
 def _quoted(identifier: str) -> str:

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.incremental import replace_keys
 from tillhouse.sources.paths import SharedPath
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.warehouse import StoredTable, TableSpec, Warehouse
 
 NAMESPACE = "streams"
@@ -47,28 +48,28 @@ class StreamTable(StoredTable):
     def follow(
         self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], pace: Pace
     ) -> DataFrame:
-        """Pass each batch and its id to `apply_batch`, and return this table when the stream ends."""
-        run_stream(stream.writeStream.outputMode("update").foreachBatch(apply_batch), self.folder, pace)
+        """Pass each batch and its id to `apply_batch`, and return this table at the end."""
+
+        def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                apply_batch(batch, batch_id)
+
+        writer = stream.writeStream.outputMode("update").foreachBatch(apply_and_tidy)
+        run_stream(writer, self.folder, pace)
         return self.read()
 
     def has_batch(self, batch_id: int) -> bool:
         return self.exists and self.notes["batch_id"] >= batch_id
 
-    def write_batch(self, batch_id: int, rows: DataFrame, replacing: Collection[str] = ()) -> None:
+    def write_batch(self, batch_id: int, rows: DataFrame, replacing: Collection[int] = ()) -> None:
         """Add a batch's rows, in place of the partitions that it is `replacing`."""
         if not self.has_batch(batch_id):
             self.replace_partitions(replacing, rows, batch_id=batch_id)
 
-    def replace_keys(
-        self, batch_id: int, keys: DataFrame, rows: DataFrame, partitions: Collection[str]
+    def upsert_batch(
+        self, batch_id: int, keys: DataFrame, rows: DataFrame, partitions: Collection[int]
     ) -> None:
         """Put `rows` in place of the stored rows with `keys`, all of which lie in `partitions`."""
         if self.exists:
-            rows = lookup(self.read(partitions), keys, keys.columns, "anti").unionByName(rows)
+            rows = replace_keys(self.read(partitions), keys, rows)
         self.write_batch(batch_id, rows, partitions)
-
-    def with_stored(self, rows: DataFrame, keys: DataFrame, partitions: Collection[str]) -> DataFrame:
-        """`rows` and the stored rows with `keys`, all of which lie in `partitions`."""
-        if not self.exists:
-            return rows
-        return rows.unionByName(lookup(self.read(partitions), keys, keys.columns, "semi"))

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import sum_or_zero
 from tillhouse.functions.calendar import event_date
 from tillhouse.operators.frames import present
-from tillhouse.operators.history import LISTING, latest_prices, price_versions, traceable
+from tillhouse.operators.history import latest_prices, price_versions, revise_versions, traceable
 from tillhouse.operators.market import current_alerts, usable_prices
-from tillhouse.operators.skew import lookup, measured
+from tillhouse.operators.skew import key_set, lookup
 from tillhouse.plans.tables import OPEN_VERSIONS, by_hash, by_month
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import COMPETITOR_PRICES, PRODUCTS, SALES
+from tillhouse.sources.scratch import store_if_large
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import CATCH_UP, Pace, StreamTable
 
@@ -24,40 +25,24 @@ def stream_price_history(
     """Keep price versions by observation time, putting late observations in their place.
 
     A late price can split a version at observations that changed nothing before, so all of them
-    are kept. A listing is rebuilt from the version in force at its earliest new observation.
+    are kept in a journal. Versions that closed before the batch's first month are not touched.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     history = StreamTable(warehouse, "price_history", by_month("valid_to", OPEN_VERSIONS))
     journal = StreamTable(warehouse, "price_observations", by_month("collected_at"))
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = traceable(batch)
+    def apply_batch(arrived: DataFrame, batch_id: int) -> None:
         journal.write_batch(batch_id, arrived)
         if not history.exists:
             history.write_batch(batch_id, price_versions(arrived))
-            return
-        first_month = min(journal.partitions_of(arrived), default=None)
-        if first_month is None or history.has_batch(batch_id):
-            return
-        months = [month for month in journal.partitions if month >= first_month]
-        reopened = [*months, OPEN_VERSIONS]
-
-        since = F.col("since")
-        starts = measured(arrived.groupBy(*LISTING).agg(F.min("collected_at").alias("since")))
-        versions = lookup(history.read(reopened), starts, LISTING)
-        is_settled = since.isNull() | (F.col("valid_to") < since).eqNullSafe(True)
-        in_force = versions.where(~is_settled & (F.col("valid_from") < since))
-        later = lookup(journal.read(months), starts, LISTING, "inner").where("collected_at >= since")
-        rebuilt = price_versions(
-            traceable(later).unionByName(
-                traceable(in_force.withColumnRenamed("valid_from", "collected_at"))
-            )
-        )
-        settled = versions.where(is_settled).drop("since")
-        history.write_batch(batch_id, settled.unionByName(rebuilt), replacing=reopened)
+        elif not history.has_batch(batch_id) and (touched := journal.partitions_of(arrived)):
+            months = [month for month in journal.partitions if month >= min(touched)]
+            reopened = [*months, OPEN_VERSIONS]
+            versions = revise_versions(history.read(reopened), journal.read(months), arrived)
+            history.write_batch(batch_id, versions, replacing=reopened)
 
     stream = Lake(spark, lake_dir).stream(COMPETITOR_PRICES, pace.files_per_batch)
-    return history.follow(stream, apply_batch, pace)
+    return history.follow(traceable(stream), apply_batch, pace)
 
 
 def stream_price_alerts(
@@ -71,12 +56,14 @@ def stream_price_alerts(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = usable_prices(batch)
-        ids = measured(arrived.select("product_id").distinct())
+        ids = key_set(arrived, ["product_id"])
         partitions = current.partitions_of(ids)
-        latest = measured(latest_prices(current.with_stored(arrived, ids, partitions)))
-        current.replace_keys(batch_id, ids, latest, partitions)
-        raised = current_alerts(lookup(products, ids, ["product_id"], "semi"), latest)
-        alerts.replace_keys(batch_id, ids, raised, partitions)
+        if current.exists:
+            known = lookup(current.read(partitions), ids, ["product_id"], "semi")
+            arrived = arrived.unionByName(known)
+        latest = store_if_large(latest_prices(arrived))
+        current.upsert_batch(batch_id, ids, latest, partitions)
+        alerts.upsert_batch(batch_id, ids, current_alerts(products, latest), partitions)
 
     return alerts.follow(lake.stream(COMPETITOR_PRICES, pace.files_per_batch), apply_batch, pace)
 
@@ -101,12 +88,13 @@ def stream_sales_vs_prices(
             F.min("competitor_price").alias("market_min"),
         )
         journal.write_batch(batch_id, entries)
-        months = journal.partitions_of(batch)
-        days, touched = batch.select(*_PRODUCT_DAY).distinct(), journal.read(months)
-        if matches.exists:
-            days = measured(days)
-            touched = lookup(touched, days, _PRODUCT_DAY, "semi")
-        matches.replace_keys(batch_id, days, _match_days(touched), months)
+        if not matches.exists:
+            matches.write_batch(batch_id, _match_days(journal.read()))
+            return
+        days = key_set(batch, _PRODUCT_DAY)
+        months = journal.partitions_of(days)
+        touched = store_if_large(lookup(journal.read(months), days, _PRODUCT_DAY, "semi"))
+        matches.upsert_batch(batch_id, days, _match_days(touched), months)
 
     sales = lake.stream(SALES, pace.files_per_batch)
     prices = lake.stream(COMPETITOR_PRICES, pace.files_per_batch).where("competitor_price > 0")

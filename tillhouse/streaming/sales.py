@@ -11,18 +11,26 @@ from tillhouse.operators.frames import present
 from tillhouse.operators.layers import silver_sales
 from tillhouse.operators.ordered import greatest_row
 from tillhouse.operators.sales_checks import delivery_faults, rate_deliveries
-from tillhouse.operators.skew import lookup, measured
+from tillhouse.operators.skew import key_set, lookup
 from tillhouse.plans.tables import by_hash, by_month
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import CUSTOMERS, PRODUCTS, SALES, SALES_ARRIVALS
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, store_if_large
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import CATCH_UP, NAMESPACE, Pace, StreamTable, run_stream
 
 # What decides between two rows of one sale, in order. It covers every column, so nothing ties.
-PRECEDENCE = ("load_no", "sold_at", "quantity", "unit_price", "customer_id", "product_id", "channel")
-
-_INITIAL_BATCH = -1
+PRECEDENCE = (
+    "load_no",
+    "sold_at",
+    "quantity",
+    "unit_price",
+    "customer_id",
+    "product_id",
+    "channel",
+)
+
+_BEFORE_FIRST_BATCH = -1
 _COUNTED_IDS = {"sale_count": "sale_id", "unique_customers": "customer_id"}
 
 
@@ -49,23 +57,27 @@ def stream_sales_upsert(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         quarantine.write_batch(batch_id, batch.where(F.isnull("sale_id")))
-        arrived = batch.where(present("sale_id")).withColumn(
-            "revenue", line_revenue(F.col("quantity"), F.col("unit_price"))
-        )
-        ids, months = arrived.select("sale_id").distinct(), []
-        if current.exists:
-            ids = measured(ids)
-            stored = current.read().select("sale_id", "sold_at")
-            months = current.partitions_of(lookup(stored, ids, ["sale_id"], "semi"))
-        contenders = current.with_stored(arrived, ids, months)
-        winners = greatest_row(contenders, ["sale_id"], [*PRECEDENCE, "revenue"])
-        current.replace_keys(batch_id, ids, winners.select(*arrived.columns), months)
+        arrived = batch.where(present("sale_id"))
+        if not current.exists:
+            current.write_batch(batch_id, _current_rows(arrived))
+            return
+        stored, key = current.read().select("sale_id", "sold_at"), ["sale_id"]
+        contested = store_if_large(lookup(stored, key_set(arrived, key), key, "semi"))
+        ids, months = contested.select(*key), current.partitions_of(contested)
+        rivals = lookup(current.read(months), ids, key, "semi").drop("revenue")
+        current.upsert_batch(batch_id, ids, _current_rows(arrived.unionByName(rivals)), months)
 
     if not current.exists:
-        apply_batch(lake.read(SALES).withColumn("load_no", F.lit(None).cast("int")), _INITIAL_BATCH)
+        initial = lake.read(SALES).withColumn("load_no", F.lit(None).cast("int"))
+        apply_batch(initial, _BEFORE_FIRST_BATCH)
     return current.follow(lake.stream(SALES_ARRIVALS, pace.files_per_batch), apply_batch, pace)
 
 
+def _current_rows(sales: DataFrame) -> DataFrame:
+    revenue = line_revenue(F.col("quantity"), F.col("unit_price")).alias("revenue")
+    return greatest_row(sales, ["sale_id"], PRECEDENCE).select(*sales.columns, revenue)
+
+
 def stream_hourly_sales(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -113,7 +125,7 @@ def _first_sightings(seen: StreamTable, sales: DataFrame, batch_id: int) -> Data
     ids = sales.unpivot("hour_start", list(_COUNTED_IDS.values()), "kind", "id")
     ids = ids.where(present("id")).distinct()
     if seen.exists:
-        ids = measured(ids)
+        ids = store_if_large(ids)
         known = lookup(seen.read(months).drop("batch_id"), ids, ids.columns, "semi")
         ids = ids.join(known, ids.columns, "anti")
     seen.write_batch(batch_id, ids.withColumn("batch_id", F.lit(batch_id)))
@@ -131,13 +143,14 @@ def stream_customer_segments(
 
     Spark holds one row of state per buyer and emits those that a batch has changed.
     """
-    buyers = StreamTable(Warehouse(spark, warehouse_dir), "customer_segments", by_hash("customer_id"))
+    warehouse = Warehouse(spark, warehouse_dir)
+    buyers = StreamTable(warehouse, "customer_segments", by_hash("customer_id"))
 
     def apply_batch(updates: DataFrame, batch_id: int) -> None:
         # The state only advances if the batch is computed, and it should be computed just once.
         updates = materialize(updates)
         changed = updates.select("customer_id")
-        buyers.replace_keys(batch_id, changed, updates, buyers.partitions_of(changed))
+        buyers.upsert_batch(batch_id, changed, updates, buyers.partitions_of(changed))
 
     sales = silver_sales(Lake(spark, lake_dir).stream(SALES, pace.files_per_batch))
     return buyers.follow(customer_totals(sales, thresholds), apply_batch, pace)
