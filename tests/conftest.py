@@ -7,8 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.corner_shop import CORNER_SHOP
 from tests.made_up_shop import made_up_tables
 from tests.support import AS_IF_LARGE, session_with, write_lake
+from tillhouse.plans.refresh import refresh_layers
 from tillhouse.session import build_session
 
 
@@ -68,6 +70,21 @@ def empty_lake(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_lake(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def corner_lake(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_lake(tmp_path_factory.mktemp("corner"), CORNER_SHOP)
+
+
+@pytest.fixture(scope="session")
+def corner_warehouse(
+    spark: SparkSession, corner_lake: str, tmp_path_factory: pytest.TempPathFactory
+) -> str:
+    """The corner shop's published layers, for tests that leave them as they are."""
+    folder = str(tmp_path_factory.mktemp("published"))
+    refresh_layers(spark, corner_lake, folder)
+    return folder
+
+
 @pytest.fixture
 def warehouse_dir(tmp_path: Path) -> str:
     return str(tmp_path / "warehouse")

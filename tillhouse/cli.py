@@ -68,18 +68,17 @@ _SETTING_GROUPS = (SegmentThresholds, Pace)
 
 def all_jobs() -> dict[str, Job]:
     """The public functions of `plans` and `streaming` that take a session and return a table."""
-    modules = [
-        import_module(found.name)
+    return {
+        name: function
         for package in (plans, streaming)
-        for found in iter_modules(package.__path__, f"{package.__name__}.")
-    ]
-    return {name: job for module in modules for name, job in inspect.getmembers(module, _is_job)}
+        for module in iter_modules(package.__path__, f"{package.__name__}.")
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
+        if function.__module__ == module.name and not name.startswith("_") and _is_job(function)
+    }
 
 
-def _is_job(member: object) -> bool:
-    if not inspect.isfunction(member) or member.__name__.startswith("_"):
-        return False
-    signature = inspect.signature(member)
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
     return list(signature.parameters)[:1] == ["spark"] and signature.return_annotation is DataFrame
 
 

@@ -13,7 +13,7 @@ from tillhouse.operators.skew import hot_keys, lookup, shuffle_partitions
 from tillhouse.sources.scratch import materialize, store_if_large
 
 # Everybody's taste is mixed with this many purchases' worth of the whole shop's.
-_PRIOR_PURCHASES = 3
+PRIOR_PURCHASES = 3
 
 _PLACES_PER_ROW = 10_000
 
@@ -36,7 +36,7 @@ def recommend_products(
 
     by_buyers = [F.desc("buyers"), "product_id"]
     popularity = owned.groupBy("product_id", "category").agg(F.count("*").alias("buyers"))
-    prior = F.col("buyers") * (_PRIOR_PURCHASES / max(owned.count(), 1))
+    prior = F.col("buyers") * (PRIOR_PURCHASES / max(owned.count(), 1))
     overall = rank_rows(popularity, by_buyers, "place").withColumn("prior", prior)
 
     listed = overall.where(present("category"))

@@ -34,7 +34,9 @@ _FORBIDDEN = {
 }
 
 _CONSOLE_SETTINGS = {
+    # Files, settings and environment variables are out of a statement's reach.
     "spark.sql.runSQLOnFiles": "false",
+    "spark.sql.variable.substitute": "false",
     # EXPLAIN must show the whole plan, and evaluate no rows on the way.
     "spark.sql.debug.maxToStringFields": "1000000000",
     "spark.sql.maxPlanStringLength": "1000000000",
