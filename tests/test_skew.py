@@ -76,7 +76,7 @@ def test_a_left_join_spreads_a_key_that_is_hot_on_the_right(wide, facts):
 def test_a_split_window_equals_the_plain_window(facts, keys):
     order = [F.desc("id")]
     plain = Window.partitionBy(*keys).orderBy(*order)
-    split = SplitWindow(keys, order, hot_keys(facts, keys) if keys else F.lit(True))
+    split = SplitWindow(keys, order, hot_keys(facts, keys)) if keys else SplitWindow.over_all(order)
     for scan, function in [
         (split.running_sum, F.sum("seldom")),
         (split.last_known, F.last("seldom", ignorenulls=True)),

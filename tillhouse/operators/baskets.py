@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.amounts import exact_mean
+from tillhouse.functions.calendar import event_date
 from tillhouse.operators.frames import present
 from tillhouse.operators.skew import lookup, shuffle_partitions
 from tillhouse.sources.scratch import materialize, store_if_large
@@ -87,6 +89,22 @@ class Checkouts:
         return _with_skipped_checkouts(candidates, skipped, self.bulk_items, min_together)
 
 
+def checkout_summary(sales: DataFrame) -> DataFrame:
+    """Per month and channel, the size and value of a checkout; the marts' ticket is per item."""
+    checkouts = (
+        sales.where(present(*CHECKOUT))
+        .groupBy(*CHECKOUT, "channel")
+        .agg(F.count("*").alias("items"), F.sum("revenue").alias("value"))
+    )
+    month = F.trunc(event_date(F.col("sold_at")), "month")
+    return checkouts.groupBy(month.alias("month_start"), "channel").agg(
+        F.count("*").alias("checkouts"),
+        F.count_if(F.col("items") > 1).alias("multi_item_checkouts"),
+        exact_mean("items").alias("avg_items"),
+        exact_mean("value").alias("avg_value"),
+    )
+
+
 def bought_together(checkouts: Checkouts, min_together: int = 3) -> DataFrame:
     """Pairs sharing `min_together` checkouts or more; ``lift`` is how far that exceeds chance."""
     products = store_if_large(checkouts.products())

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import is_small, materialize
+from tillhouse.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
@@ -58,9 +58,9 @@ class SplitWindow:
     is_hot: Column | None
 
     @classmethod
-    def over_all(cls, rows: DataFrame, order: Order) -> SplitWindow:
-        """The window in which all of `rows` are one group."""
-        return cls([], order, None if is_small(rows) else F.lit(True))
+    def over_all(cls, order: Order) -> SplitWindow:
+        """The window in which all rows are one group."""
+        return cls([], order, is_hot=F.lit(True))
 
     def running_sum(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Add each value summed over the group's rows so far."""

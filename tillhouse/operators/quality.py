@@ -117,8 +117,8 @@ def quality_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Da
     """
     declared = small_table(
         tables[rules[0].table].sparkSession,
-        [(rule.table, rule.column, rule.check, 0, rule.severity) for rule in rules],
-        "table_name string, column_name string, check_name string, failures long, severity string",
+        [(rule.table, rule.column, rule.check, 0, rule.severity == WARN) for rule in rules],
+        "table_name string, column_name string, check_name string, failures long, warns boolean",
     )
     findings = [
         labelled(
@@ -137,7 +137,7 @@ def quality_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Da
             findings.append(labelled(nulls, table_name=name, check_name=NOT_NULL, failures=1))
 
     total = F.sum("failures")
-    status = F.when(total == 0, PASS).otherwise(F.max("severity"))
+    status = F.when(total == 0, PASS).when(F.bool_or("warns"), WARN).otherwise(FAIL)
     return (
         declared.unionByName(union_all(findings), allowMissingColumns=True)
         .groupBy("table_name", "column_name", "check_name")

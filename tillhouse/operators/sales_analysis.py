@@ -159,7 +159,7 @@ def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
     earners = store_if_large(
         product_sales(sales).where(present("product_id") & (revenue > 0)).drop("units")
     )
-    by_revenue = SplitWindow.over_all(earners, [F.desc("revenue"), "product_id"])
+    by_revenue = SplitWindow.over_all([F.desc("revenue"), "product_id"])
     ranked = by_revenue.running_sum(earners, revenue_rank=F.lit(1), through=revenue)
     total, above = F.col("total"), F.col("through") - revenue
     abc_class = (

@@ -1,10 +1,10 @@
 """Jobs on competitor prices. They read stored silver if given a warehouse, else the lake."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import market, market_timeline
+from tillhouse.operators import assortment, market, market_timeline
 from tillhouse.plans import defaults
 from tillhouse.plans.models import Models
 from tillhouse.plans.rules import PRICE_FRESHNESS
@@ -57,3 +57,22 @@ def competitor_feed_freshness(
     """Show how much of each competitor's feed is fresh, stale or missing."""
     models = Models(spark, lake_dir, warehouse_dir)
     return market.feed_freshness(models.products, models.prices, PRICE_FRESHNESS, as_of)
+
+
+def catalogue_coverage(
+    spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Show per category which products never sell, and which have no competitor price."""
+    models = Models(spark, lake_dir, warehouse_dir)
+    return assortment.catalogue_coverage(models.products, models.prices, models.sales)
+
+
+def repricing_suggestions(
+    spark: SparkSession,
+    lake_dir: str,
+    warehouse_dir: str | None = None,
+    as_of: date = defaults.REPORT_DATE,
+) -> DataFrame:
+    """Suggest the cut that would end each price alert, and show what it would cost."""
+    models = Models(spark, lake_dir, warehouse_dir)
+    return assortment.repricing_suggestions(models.products, models.prices, models.sales, as_of)

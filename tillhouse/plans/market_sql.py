@@ -1,15 +1,16 @@
 """The competitor price analyses as DuckDB SQL over the lake tables."""
 
-from tillhouse.plans.layers_sql import BENCHMARKS, GAP_VS_AVERAGE, POSITION
+from tillhouse.plans.layers_sql import BENCHMARKS, GAP_VS_AVERAGE, POSITION, PRODUCT_SALES
 from tillhouse.plans.price_history_sql import TRACEABLE_PRICES
 
 USABLE_PRICES = f"{TRACEABLE_PRICES} AND competitor_price > 0"
 
-CURRENT_PRICES = f"""
-    {USABLE_PRICES}
+_LATEST = """
     QUALIFY row_number() OVER (PARTITION BY product_id, competitor
                                ORDER BY collected_at DESC, competitor_price DESC) = 1"""
 
+CURRENT_PRICES = f"{USABLE_PRICES} {_LATEST}"
+
 CATALOGUE = """
     SELECT product_id, max(list_price) AS list_price, min(category) AS category
     FROM shop_products WHERE product_id IS NOT NULL GROUP BY product_id"""
@@ -87,3 +88,28 @@ FEED_FRESHNESS = f"""
            count(*) FILTER (age > 48) AS products_error,
            (SELECT count(DISTINCT product_id) FROM shop_products) - count(*) AS products_unseen
     FROM ages GROUP BY competitor"""
+
+CATALOGUE_COVERAGE = f"""
+    SELECT category, count(*) AS products, count(*) FILTER (NOT is_sold) AS unsold_products,
+           count(*) FILTER (NOT is_priced) AS unpriced_products,
+           coalesce(sum(earned), 0) AS revenue,
+           coalesce(sum(earned) FILTER (NOT is_priced), 0) AS unpriced_revenue
+    FROM (
+        SELECT category, revenue AS earned, sold.product_id IS NOT NULL AS is_sold,
+               EXISTS (FROM competitor_prices
+                       WHERE product_id = listed.product_id AND competitor_price IS NOT NULL)
+                   AS is_priced
+        FROM ({CATALOGUE}) listed LEFT JOIN ({PRODUCT_SALES}) sold USING (product_id))
+    GROUP BY category"""
+
+REPRICING_SUGGESTIONS = f"""
+    SELECT *, (recent_units * (our_price - suggested_price))::DECIMAL(38,2) AS cost_of_cut
+    FROM (
+        SELECT product_id, list_price AS our_price, max(competitor_price) AS suggested_price,
+               100 * (suggested_price - list_price)::DOUBLE / list_price AS change_pct,
+               (SELECT coalesce(sum(quantity), 0)::BIGINT FROM shop_sales
+                WHERE product_id = listed.product_id
+                  AND sold_at::DATE BETWEEN '2025-06-03' AND '2025-06-30') AS recent_units
+        FROM ({CATALOGUE}) listed
+        JOIN ({USABLE_PRICES} AND collected_at < '2025-07-01' {_LATEST}) USING (product_id)
+        GROUP BY product_id, list_price HAVING list_price > suggested_price)"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import baskets, product_network, sales_analysis
+from tillhouse.operators import assortment, baskets, product_network, sales_analysis
 from tillhouse.plans.models import Models
 
 
@@ -40,6 +40,21 @@ def product_abc_classes(
     return sales_analysis.abc_classes(Models(spark, lake_dir, warehouse_dir).sales)
 
 
+def discounts_and_returns(
+    spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Follow each category's discounts from list price and its returns, month by month."""
+    models = Models(spark, lake_dir, warehouse_dir)
+    return assortment.discounts_and_returns(models.sales, models.products)
+
+
+def checkout_summary(
+    spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Give the number, mean size and mean value of the checkouts of each month and channel."""
+    return baskets.checkout_summary(Models(spark, lake_dir, warehouse_dir).sales)
+
+
 def _checkouts(spark: SparkSession, lake_dir: str, warehouse_dir: str | None) -> baskets.Checkouts:
     return baskets.Checkouts.from_sales(Models(spark, lake_dir, warehouse_dir).sales)
 

@@ -76,6 +76,29 @@ ABC_CLASSES = f"""
         FROM ({PRODUCT_SALES}) WHERE product_id IS NOT NULL AND revenue > 0
         WINDOW ranking AS (ORDER BY revenue DESC, product_id))"""
 
+DISCOUNTS_AND_RETURNS = f"""
+    SELECT date_trunc('month', sale_date)::DATE AS month_start, category,
+           sum(greatest(quantity, 0))::BIGINT AS units_sold,
+           coalesce(sum(revenue) FILTER (quantity > 0), 0) AS gross_revenue,
+           100 * (gross_revenue / sum(quantity * list_price) FILTER (quantity > 0) - 1)
+               AS gap_vs_list_pct,
+           -sum(least(quantity, 0))::BIGINT AS units_returned,
+           100 * units_returned / nullif(units_sold, 0) AS return_pct
+    FROM ({DATED_SALES}) JOIN ({CATALOGUE}) USING (product_id)
+    WHERE revenue IS NOT NULL AND list_price > 0
+    GROUP BY month_start, category"""
+
+CHECKOUT_SUMMARY = f"""
+    SELECT date_trunc('month', sale_date)::DATE AS month_start, channel,
+           count(DISTINCT checkout) AS checkouts,
+           count(DISTINCT checkout) FILTER (items > 1) AS multi_item_checkouts,
+           count(*) / checkouts AS avg_items,
+           sum(revenue) / count(DISTINCT checkout) FILTER (revenue IS NOT NULL) AS avg_value
+    FROM (SELECT *, (customer_id, sold_at) AS checkout,
+                 count(*) OVER (PARTITION BY customer_id, sold_at, channel) AS items
+          FROM ({DATED_SALES}) WHERE customer_id IS NOT NULL)
+    GROUP BY month_start, channel"""
+
 _CHECKOUTS = """
     WITH RECURSIVE items AS (
         SELECT DISTINCT customer_id, sold_at, product_id FROM shop_sales
