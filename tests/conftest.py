@@ -1,7 +1,8 @@
 """One local Spark session, and the lakes that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,9 +10,12 @@ from pyspark.sql import SparkSession
 
 from tests.corner_shop import CORNER_SHOP
 from tests.made_up_shop import made_up_tables
-from tests.support import AS_IF_LARGE, session_with, write_lake
+from tests.support import AS_IF_LARGE, session_with, stoppable, write_lake
 from tillhouse.plans.refresh import refresh_layers
 from tillhouse.session import build_session
+from tillhouse.sources.warehouse import StoredTable
+
+_RUNNING = pytest.StashKey[Future]()
 
 
 @pytest.fixture(scope="session")
@@ -27,10 +31,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs never repay the JVM's optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -38,6 +42,37 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_tables() -> Iterator[None]:
+    with pytest.MonkeyPatch.context() as patch:
+        for step in (StoredTable.stage, StoredTable.commit):
+            patch.setattr(StoredTable, step.__name__, stoppable(step))
+        yield
+
+
+@pytest.fixture(scope="session")
+def threads(spark: SparkSession) -> Iterator[ThreadPoolExecutor]:
+    pool = ThreadPoolExecutor(max_workers=8)
+    yield pool
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request: pytest.FixtureRequest, threads: ThreadPoolExecutor) -> Callable:
+    """Decorates the body of a parametrized test, to run its selected cases at the same time.
+
+    A job on tables this small keeps only one core busy. Each case still reports its own outcome.
+    """
+
+    def run(body: Callable) -> None:
+        for case in request.session.items:
+            if case.function is request.function and _RUNNING not in case.stash:
+                case.stash[_RUNNING] = threads.submit(body, **case.callspec.params)
+        request.node.stash[_RUNNING].result()
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def large(spark: SparkSession) -> SparkSession:
     """A session in which every table is handled as if it were large."""
@@ -75,6 +110,11 @@ def corner_lake(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_lake(tmp_path_factory.mktemp("corner"), CORNER_SHOP)
 
 
+@pytest.fixture(scope="session")
+def lakes(small_lake: str, odd_lake: str, corner_lake: str, empty_lake: str) -> dict[str, str]:
+    return {"small": small_lake, "odd": odd_lake, "corner": corner_lake, "empty": empty_lake}
+
+
 @pytest.fixture(scope="session")
 def corner_warehouse(
     spark: SparkSession, corner_lake: str, tmp_path_factory: pytest.TempPathFactory

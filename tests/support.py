@@ -1,12 +1,11 @@
-"""Building small lakes, and comparing results."""
+"""Building small lakes, comparing results, and stopping jobs halfway."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
-from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -128,18 +127,30 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return session
 
 
-@contextmanager
-def stopped_at(step: str, table_name: str, after: int = 0) -> Iterator[None]:
-    """Expect the job to be stopped where a table would "stage" or "commit", `after` some times."""
-    proceed, calls = getattr(StoredTable, step), []
+# For a step and table name, how many more times the step may succeed.
+_planned_stops: dict[tuple[str, str], int] = {}
+
+
+def stoppable(step: Callable) -> Callable:
+    """A method of `StoredTable` that heeds `stopped_at`."""
 
-    def stop_or_proceed(table: StoredTable, *args: object, **notes: object) -> object:
-        if table.spec.name == table_name:
-            calls.append(step)
-            if len(calls) > after:
+    def stop_or_proceed(table: StoredTable, *arguments: object, **notes: object) -> object:
+        place = step.__name__, table.spec.name
+        if place in _planned_stops:
+            if not _planned_stops[place]:
                 raise OSError("stopped by the test")
-        return proceed(table, *args, **notes)
+            _planned_stops[place] -= 1
+        return step(table, *arguments, **notes)
 
-    with patch.object(StoredTable, step, stop_or_proceed):
+    return stop_or_proceed
+
+
+@contextmanager
+def stopped_at(step: str, table_name: str, after: int = 0) -> Iterator[None]:
+    """Expect the job to be stopped where a table would "stage" or "commit", `after` some times."""
+    _planned_stops[step, table_name] = after
+    try:
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+    finally:
+        del _planned_stops[step, table_name]

@@ -155,12 +155,14 @@ def test_price_levels_solve_the_least_squares_problem(spark, direct_competitors)
     assert dict(tuples(levels.select("competitor", "price_index"))) == approx(expected)
 
 
-@pytest.mark.parametrize("lake", ["odd_lake", "corner_lake", "empty_lake"])
+@pytest.mark.parametrize("lake", ["odd", "corner", "empty"])
 @pytest.mark.parametrize("job", MODEL_RESULTS)
-def test_a_model_has_the_right_rows_and_a_prediction_for_each(request, spark, job, lake):
-    lake_dir, (known_columns, is_valid) = request.getfixturevalue(lake), MODEL_RESULTS[job]
-    result = job(spark, lake_dir)
-    *known, prediction = result.columns
-    rated = result.selectExpr(*known, f"{prediction} {is_valid} AS is_valid").toArrow()
-    assert all(values(rated, "is_valid"))
-    assert_same_rows(rated.drop_columns("is_valid"), run_sql(lake_dir, known_columns))
+def test_a_model_has_the_right_rows_and_predicts_each(spark, lakes, side_by_side, job, lake):
+    @side_by_side
+    def compare(job, lake):
+        known_columns, is_valid = MODEL_RESULTS[job]
+        result = job(spark, lakes[lake])
+        *known, prediction = result.columns
+        rated = result.selectExpr(*known, f"{prediction} {is_valid} AS is_valid").toArrow()
+        assert all(values(rated, "is_valid"))
+        assert_same_rows(rated.drop_columns("is_valid"), run_sql(lakes[lake], known_columns))

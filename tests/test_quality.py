@@ -7,7 +7,12 @@ import pytest
 from tests.corner_shop import CORNER_SHOP, SINCE, sale
 from tests.support import assert_same_rows, at, frame, tuples, values
 from tillhouse.operators.layers import silver_products, silver_sales
-from tillhouse.operators.quality import ChecksFailedError, quality_report, raise_on_failure
+from tillhouse.operators.quality import (
+    ChecksFailedError,
+    quality_report,
+    raise_on_failure,
+    unknown_ids,
+)
 from tillhouse.operators.sales_checks import reconcile_revenue
 from tillhouse.plans import quality, rules
 from tillhouse.plans.models import Models
@@ -47,6 +52,11 @@ def test_nulls_and_orphans_count_rows_while_repeats_and_strays_count_values(spar
         raise_on_failure(report)
 
 
+def test_a_small_batch_is_checked_against_a_large_parent(spark):
+    children, parent = spark.range(-2, 3), spark.range(2_000_000)
+    assert_same_rows(unknown_ids(children, "id", parent), [(-2, 1), (-1, 1)])
+
+
 def test_a_warning_is_no_failure(spark):
     report = report_on(spark, [sale(1, SINCE, product_id=99)])
     assert set(values(report, "status")) == {"pass", "warn"}

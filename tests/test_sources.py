@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.corner_shop import CORNER_SHOP
-from tests.support import arrow_table, assert_same_rows, tuples, values, write_lake
+from tests.support import arrow_table, assert_same_rows, session_with, values, write_lake
 from tillhouse.plans import ingest, layers
 from tillhouse.sources.database import Database, DatabaseNotConfiguredError
 from tillhouse.sources.lake import Lake, SourceError
@@ -90,8 +91,28 @@ def test_tables_come_back_from_a_database_unchanged(spark, corner_lake, odd_lake
         copy = database.read(source.name, split_by=source.id_column)
         assert copy.rdd.getNumPartitions() == database.connections
         assert_same_rows(copy, Lake(spark, odd_lake).read(source))
-    counted = database.query("SELECT COUNT(*) AS n FROM shop_sales")
-    assert tuples(counted) == [(Lake(spark, odd_lake).read(SALES).count(),)]
+
+
+def test_rows_that_a_repeated_task_committed_twice_are_loaded_anew(spark, monkeypatch):
+    save = DataFrameWriter.save
+
+    def save_twice_once(writer):
+        monkeypatch.undo()
+        save(writer)
+        save(writer, mode="append")
+
+    database = Database.embedded(spark)
+    monkeypatch.setattr(DataFrameWriter, "save", save_twice_once)
+    database.write(spark.range(3), "numbers")
+    assert sorted(values(database.read("numbers"), "id")) == [0, 1, 2]
+
+
+def test_the_database_and_its_options_come_from_settings(spark):
+    # The address and the account are made up for the test.
+    given = {"url": "jdbc:postgresql://db.invalid/shop", "user": "loader"}
+    settings = {f"spark.tillhouse.database.{name}": value for name, value in given.items()}
+    database = Database.from_settings(session_with(spark, settings))
+    assert {"url": database.url, **database.options} == given
 
 
 def test_the_database_load_needs_an_address(spark, corner_lake):

@@ -35,29 +35,34 @@ LAST_TABLES = {
 
 
 @pytest.mark.parametrize("job", LAST_TABLES)
-def test_a_batch_that_is_stopped_halfway_counts_once(spark, odd_lake, warehouse_dir, job):
-    with stopped_at("commit", LAST_TABLES[job], after=1):
-        job(spark, odd_lake, warehouse_dir, FILE_BY_FILE)
-    result = job(spark, odd_lake, warehouse_dir, FILE_BY_FILE)
-    assert_matches_sql(result, odd_lake, STATED_JOBS[job])
+def test_a_batch_that_is_stopped_halfway_counts_once(large, odd_lake, tmp_path, side_by_side, job):
+    @side_by_side
+    def stop_and_resume(job):
+        warehouse_dir = str(tmp_path / job.__name__)
+        with stopped_at("commit", LAST_TABLES[job], after=1):
+            job(large, odd_lake, warehouse_dir, FILE_BY_FILE)
+        result = job(large, odd_lake, warehouse_dir, FILE_BY_FILE)
+        assert_matches_sql(result, odd_lake, STATED_JOBS[job])
 
 
 @pytest.mark.parametrize("job", [sales.stream_silver_sales, *LAST_TABLES])
-def test_a_stored_batch_that_spark_hands_over_again_counts_once(spark, tmp_path, job):
-    tables = made_up_tables(seed=1)
-    follows_deliveries = job in (sales.stream_sales_upsert, sales.stream_quality_monitor)
-    streamed = [SALES_ARRIVALS] if follows_deliveries else [SALES, COMPETITOR_PRICES]
-    lake = write_lake(tmp_path / "lake", {**tables, **{s: tables[s][::2] for s in streamed}})
-    warehouse = tmp_path / "warehouse"
-    job(spark, lake, str(warehouse))
-
-    # As if the job had died after storing the batch but before Spark noted it as done.
-    (commits,) = warehouse.glob("*/*/_checkpoint/commits")
-    for record in commits.iterdir():
-        record.unlink()
-    for source in streamed:
-        add_file(lake, source, tables[source][1::2])
-    assert_matches_sql(job(spark, lake, str(warehouse)), lake, STATED_JOBS[job])
+def test_a_stored_batch_that_is_handed_over_again_counts_once(spark, tmp_path, side_by_side, job):
+    @side_by_side
+    def replay(job):
+        tables, folder = made_up_tables(seed=1), tmp_path / job.__name__
+        follows_deliveries = job in (sales.stream_sales_upsert, sales.stream_quality_monitor)
+        streamed = [SALES_ARRIVALS] if follows_deliveries else [SALES, COMPETITOR_PRICES]
+        lake = write_lake(folder / "lake", {**tables, **{s: tables[s][::2] for s in streamed}})
+        warehouse = folder / "warehouse"
+        job(spark, lake, str(warehouse))
+
+        # As if the job had died after storing the batch but before Spark noted it as done.
+        (commits,) = warehouse.glob("*/*/_checkpoint/commits")
+        for record in commits.iterdir():
+            record.unlink()
+        for source in streamed:
+            add_file(lake, source, tables[source][1::2])
+        assert_matches_sql(job(spark, lake, str(warehouse)), lake, STATED_JOBS[job])
 
 
 def test_sales_without_an_id_are_quarantined_once(spark, odd_lake, warehouse_dir):
@@ -66,7 +71,7 @@ def test_sales_without_an_id_are_quarantined_once(spark, odd_lake, warehouse_dir
     sales.stream_sales_upsert(spark, odd_lake, warehouse_dir)
     all_sales = "FROM shop_sales UNION ALL BY NAME FROM sales_arrivals"
     without_id = run_sql(odd_lake, f"FROM ({all_sales}) WHERE sale_id IS NULL")
-    assert_same_rows(spark.table("streams.sales_without_id"), without_id)
+    assert_same_rows(spark.table("quarantine.sales_without_id"), without_id)
 
 
 def test_an_alert_is_withdrawn_by_a_newer_price_only(spark, tmp_path, warehouse_dir):

@@ -3,6 +3,7 @@
 import argparse
 import dataclasses
 import inspect
+import logging
 import sys
 import traceback
 from collections.abc import Callable, Sequence
@@ -22,7 +23,7 @@ from tillhouse.plans.adhoc import StatementFailedError, StatementRefusedError
 from tillhouse.plans.quality import quality_report, source_freshness
 from tillhouse.plans.refresh import BuildError
 from tillhouse.session import build_session
-from tillhouse.sources.database import Database, DatabaseNotConfiguredError
+from tillhouse.sources.database import Database, DatabaseNotConfiguredError, IncompleteLoadError
 from tillhouse.sources.lake import SourceError
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import MissingTableError
@@ -38,6 +39,7 @@ _GATES = (quality_report, source_freshness)
 _EXPECTED_ERRORS = (
     BuildError,
     DatabaseNotConfiguredError,
+    IncompleteLoadError,
     MissingTableError,
     SourceError,
     StatementFailedError,
@@ -143,6 +145,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 1 if the data fails its checks, and 2 if the job fails."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         _run(build_session(), options)
     except ChecksFailedError as error:

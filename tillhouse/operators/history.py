@@ -70,11 +70,15 @@ def scd2_snapshot(
     new = candidates.select(*keys, version.alias("new"), checked.alias("new_values"))
 
     changed = present("new") & ~F.col("new_values").eqNullSafe(F.col("old_values"))
-    outcome = F.array(
-        F.col("old").withField("valid_to", F.when(changed, now)), F.when(changed, F.col("new"))
+    kept_or_closed = F.col("old").withField("valid_to", F.when(changed, now))
+    opened = F.when(changed, F.col("new"))
+    merged = (
+        old.join(new, list(keys), "full")
+        .select(*keys, F.explode(F.array(kept_or_closed, opened)).alias("version"))
+        .where(present("version"))
+        .select(*keys, "version.*")
     )
-    merged = old.join(new, list(keys), "full").select(*keys, F.inline(F.array_compact(outcome)))
-    return merged.select(*history.columns).unionByName(history.where(~is_open))
+    return history.where(~is_open).unionByName(merged)
 
 
 def daily_price_versions(prices: DataFrame) -> DataFrame:

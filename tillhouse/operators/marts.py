@@ -15,6 +15,7 @@ from tillhouse.functions.labels import (
     customer_segment,
     price_position,
 )
+from tillhouse.operators.bitmaps import count_ids
 from tillhouse.operators.frames import present
 from tillhouse.operators.ordered import rank_rows
 from tillhouse.operators.skew import hot_keys, key_set, lookup, many_to_many_join, salted_join
@@ -23,23 +24,32 @@ from tillhouse.operators.skew import hot_keys, key_set, lookup, many_to_many_joi
 CUSTOMER_IDENTITY = ("customer_id", "customer_name", "state")
 PRODUCT_IDENTITY = ("product_id", "product_name", "category", "brand", "our_price")
 
-HOURLY_FIGURES = ("revenue", "units", "sale_count", "unique_customers", "avg_ticket")
+# The hourly mart's distinct counts, and the ids that they count.
+HOURLY_ID_COUNTS = {"sale_count": "sale_id", "unique_customers": "customer_id"}
+
+# Stands for the hour of undated sales in a join, which would not match a null.
+_NO_HOUR = -(2**62)
+
 _BENCHMARKS = ("competitor_avg", "competitor_min", "competitor_max", "competitor_count")
 
 
 def hourly_sales(sales: DataFrame) -> DataFrame:
     """Revenue, units, sales, buyers and mean ticket per date and hour; undated sales form one row.
 
-    The distinct counts shuffle by hour and id together, which spreads a rush hour over all tasks.
+    The sums and the two distinct counts are taken apart, so that each reads and shuffles only its
+    own columns, and Spark skips a count that nobody selects. The counts shuffle by hour and id
+    together, which spreads a rush hour over all tasks.
     """
     day = F.col("sale_date")
-    hours = sales.groupBy("sale_date", "sale_hour").agg(
+    hour_no = F.unix_date(day).cast("long") * 24 + F.col("sale_hour")
+    sales = sales.withColumn("hour_no", F.coalesce(hour_no, F.lit(_NO_HOUR)))
+    hours = sales.groupBy("hour_no", day, "sale_hour").agg(
         F.sum("revenue").alias("revenue"),
         F.sum("quantity").alias("units"),
-        F.count_distinct("sale_id").alias("sale_count"),
-        F.count_distinct("customer_id").alias("unique_customers"),
         exact_mean("revenue").alias("avg_ticket"),
     )
+    for name, ids in HOURLY_ID_COUNTS.items():
+        hours = hours.join(count_ids(sales, ["hour_no"], ids, name), "hour_no", "left")
     return hours.select(
         day,
         F.year(day).alias("sale_year"),
@@ -47,7 +57,10 @@ def hourly_sales(sales: DataFrame) -> DataFrame:
         F.dayofmonth(day).alias("sale_day"),
         weekday_name(weekday_index(day)).alias("weekday_name"),
         "sale_hour",
-        *HOURLY_FIGURES,
+        "revenue",
+        "units",
+        *(zero_if_null(name).alias(name) for name in HOURLY_ID_COUNTS),
+        "avg_ticket",
     )
 
 

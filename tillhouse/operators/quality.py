@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import hours_between, local_time
 from tillhouse.operators.frames import labelled, present, small_table, union_all
 from tillhouse.operators.skew import lookup
-from tillhouse.sources.scratch import store_if_large
+from tillhouse.sources.scratch import is_small, store_if_large
 
 NOT_NULL, UNIQUE = "not_null", "unique"
 ACCEPTED_VALUES, RELATIONSHIPS = "accepted_values", "relationships"
@@ -85,7 +85,11 @@ def check_accepted_values(rows: DataFrame, column: str, values: Sequence[str]) -
 def unknown_ids(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
     """Each non-null id that the parent's column of that name lacks, with its ``occurrences``."""
     used = child.where(present(column)).groupBy(column).agg(F.count("*").alias("occurrences"))
-    return used.join(parent.select(column).distinct(), column, "anti")
+    known = parent.select(column)
+    if not is_small(known):
+        # A small batch of children picks out its parents, so that the others aren't shuffled.
+        known = (known.join(used, column, "semi") if is_small(used) else known).distinct()
+    return used.join(known, column, "anti")
 
 
 def check_relationship(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:

@@ -73,9 +73,10 @@ def _salt(
 ) -> tuple[DataFrame, DataFrame]:
     """Give each hot row of `spread` one salt, and each hot row of `copied` every salt."""
     salts = shuffle_partitions(spread)
-    # The input partition separates identical rows. Unlike a random number, it is the same when a
-    # lost task is repeated.
-    salt = F.pmod(F.hash(*spread.columns, F.spark_partition_id()), F.lit(salts))
+    # A repeated task must salt each row as before, which rules out random numbers and sums of
+    # floats. The input partition is what separates identical rows.
+    stable = [column for column, kind in spread.dtypes if kind not in ("float", "double")]
+    salt = F.pmod(F.hash(*stable, F.spark_partition_id()), F.lit(salts))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return (
         spread.withColumn(name, F.when(is_hot, salt).otherwise(0)),

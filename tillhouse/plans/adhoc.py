@@ -45,7 +45,7 @@ _CONSOLE_SETTINGS = {
     ),
 }
 
-_REQUESTS_AT_ONCE = 32
+_STATEMENTS_AT_ONCE = 32
 
 
 class StatementRefusedError(Exception):
@@ -117,11 +117,12 @@ def ask_marts(
 def query_marts(spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Answer each waiting request with its status and row count, whatever becomes of the others."""
     console = MartConsole(warehouse_with_marts(spark, lake_dir, warehouse_dir))
+    requests = Lake(spark, lake_dir).read(MART_REQUESTS).fillna({"sql_text": ""})
+    # Each different statement is a Spark query of its own; they are submitted a few at a time.
+    statements = (text for (text,) in requests.select("sql_text").distinct().toLocalIterator())
     answers = []
-    # Each request is a Spark query of its own, so they are fetched and submitted a few at a time.
-    for requests in batched(
-        Lake(spark, lake_dir).read(MART_REQUESTS).toLocalIterator(), _REQUESTS_AT_ONCE
-    ):
-        outcomes = run_together(spark, (partial(console.outcome, r.sql_text) for r in requests))
-        answers += [(r.request_id, *outcome) for r, outcome in zip(requests, outcomes, strict=True)]
-    return small_table(spark, answers, "request_id long, status string, row_count long")
+    for some in batched(statements, _STATEMENTS_AT_ONCE):
+        outcomes = run_together(spark, (partial(console.outcome, text) for text in some))
+        answers += [(text, *outcome) for text, outcome in zip(some, outcomes, strict=True)]
+    answered = small_table(spark, answers, "sql_text string, status string, row_count long")
+    return requests.join(answered, "sql_text").drop("sql_text")

@@ -4,6 +4,7 @@ Each run stores its rows and its progress in one step. A job that is stopped can
 be started again: it finds the previous table intact and continues with the first unfinished run.
 """
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from tillhouse.sources.schemas import SALES, SALES_ARRIVALS
 from tillhouse.sources.scratch import store_if_large
 from tillhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 class SalesLoader:
     """Loads the stored silver sales: first the whole sales table, then one delivery at a time."""
@@ -68,6 +71,7 @@ class SalesLoader:
             .collect()
         )
         months = {tables.month_of(day) for day, rows_lost in days if rows_lost}
+        log.info("Load %d changes %d dates and rewrites %d months", load_no, len(days), len(months))
         table.replace_partitions(
             months,
             replace_keys(table.read(months), key_set(replaced, ["sale_id"]), batch),
@@ -134,7 +138,7 @@ def incremental_hourly_sales(
         loader.apply(load_no)
         update_hourly_sales(warehouse)
     mart = warehouse.read(tables.HOURLY_SALES)
-    return mart.select("sale_date", "sale_hour", *marts.HOURLY_FIGURES)
+    return mart.drop("sale_year", "sale_month", "sale_day", "weekday_name")
 
 
 def incremental_load_audit(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.labels import STANDARD_THRESHOLDS, SegmentThresholds
 from tillhouse.operators import layers, marts
 from tillhouse.plans import tables
-from tillhouse.session import run_together
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import COMPETITOR_PRICES, CUSTOMERS, PRODUCTS, SALES
-from tillhouse.sources.warehouse import StoredTable, TableSpec, Version, Warehouse
+from tillhouse.sources.warehouse import TableSpec, Warehouse
 
 BRONZE_VIEWS = {
     SALES: TableSpec("bronze", "bronze_sales"),
@@ -64,15 +63,9 @@ def publish_marts(
     thresholds: SegmentThresholds = STANDARD_THRESHOLDS,
 ) -> list[DataFrame]:
     """Rebuild the three marts. The previous ones stay in place until all are complete."""
-    stored = [warehouse.table(spec) for spec in tables.MARTS]
-
-    def write(mart: StoredTable) -> Version:
-        return mart.stage(build_mart(mart.spec, silver, thresholds))
-
-    written = run_together(warehouse.spark, (partial(write, mart) for mart in stored))
-    for mart, version in zip(stored, written, strict=True):
-        mart.commit(version)
-    return [mart.read() for mart in stored]
+    return warehouse.publish_together(
+        {spec: partial(build_mart, spec, silver, thresholds) for spec in tables.MARTS}
+    )
 
 
 def warehouse_with_marts(

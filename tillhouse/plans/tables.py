@@ -42,6 +42,7 @@ DAILY_PRICE_HISTORY = TableSpec("snapshots", "daily_price_history")
 
 REJECTED_SALES = TableSpec("quarantine", "rejected_sales")
 UNREADABLE_SALES = TableSpec("quarantine", "unreadable_text_sales")
+SALES_WITHOUT_ID = TableSpec("quarantine", "sales_without_id")
 
 REPORT_SECTIONS = tuple(
     TableSpec("reports", name, "int(replace(string(report_date), '-'))")
@@ -49,5 +50,20 @@ REPORT_SECTIONS = tuple(
 )
 PRICING_EXPORT = TableSpec("exports", "formatted_pricing")
 
+STREAMED_SALES_FOLDER = "streams/silver_sales"
+CURRENT_SALES = TableSpec("streams", "current_sales", by_month("sold_at"))
+LIVE_HOURLY_SALES = TableSpec("streams", "hourly_sales")
+LIVE_SEGMENTS = TableSpec("streams", "customer_segments", by_hash("customer_id"))
+DELIVERY_CHECKS = TableSpec("streams", "delivery_checks")
+LIVE_PRICE_HISTORY = TableSpec("streams", "price_history", by_month("valid_to", OPEN_VERSIONS))
+PRICE_ALERTS = TableSpec("streams", "price_alerts", by_hash("product_id"))
+SALES_VS_PRICES = TableSpec("streams", "sales_vs_prices", by_month("sale_date"))
+
+# What the streams must remember in order to place a row that comes late.
+HOURLY_IDS = TableSpec("streams", "hourly_ids", by_month("hour_start"), internal=True)
+PRICE_JOURNAL = TableSpec("streams", "price_journal", by_month("collected_at"), internal=True)
+CURRENT_PRICES = TableSpec("streams", "current_prices", by_hash("product_id"), internal=True)
+PRODUCT_DAYS = TableSpec("streams", "product_days", by_month("sale_date"), internal=True)
+
 RUN_LOG = TableSpec("operations", "run_log")
 MART_CHECKS = TableSpec("operations", "mart_checks", "run_no")

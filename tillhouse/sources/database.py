@@ -9,13 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.scratch import scratch_folder
 
-URL_SETTING = "spark.tillhouse.database.url"
+SETTINGS_PREFIX = "spark.tillhouse.database."
+URL_SETTING = f"{SETTINGS_PREFIX}url"
+
+_WRITE_ATTEMPTS = 3
 
 
 class DatabaseNotConfiguredError(Exception):
     """No database address was given."""
 
 
+class IncompleteLoadError(Exception):
+    """A database table doesn't hold as many rows as were written to it."""
+
+
 @dataclass(frozen=True)
 class Database:
     """A database that executors write to and read from over at most `connections` connections.
@@ -30,11 +37,16 @@ class Database:
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database:
-        """The database named by the session's `URL_SETTING`."""
-        url = spark.conf.get(URL_SETTING, None)
+        """The database at `URL_SETTING`; other settings with the same prefix are its options."""
+        options = {
+            setting.removeprefix(SETTINGS_PREFIX): value
+            for setting, value in spark.conf.getAll.items()
+            if setting.startswith(SETTINGS_PREFIX)
+        }
+        url = options.pop("url", None)
         if not url:
             raise DatabaseNotConfiguredError(f"Set {URL_SETTING} to the database's JDBC address")
-        return cls(spark, url)
+        return cls(spark, url, options=options)
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
@@ -50,9 +62,23 @@ class Database:
         return cls(spark, f"jdbc:derby:{folder}/shop;create=true")
 
     def write(self, rows: DataFrame, table: str) -> None:
-        """Drop, create and fill a table. Each task commits its rows in one transaction."""
-        writer = rows.write.format("jdbc").options(**self._options(batchsize=10_000))
-        writer.option("dbtable", table).mode("overwrite").save()
+        """Drop, create and fill a table.
+
+        Each task commits its rows in one transaction, so a failed task leaves none behind. But one
+        that is lost just after its commit is run again, so the rows are counted, and a table that
+        has too many is loaded anew.
+        """
+        writer = rows.write.format("jdbc").options(**self._options(dbtable=table, batchsize=10_000))
+        expected = rows.count()
+        for _ in range(_WRITE_ATTEMPTS):
+            writer.mode("overwrite").save()
+            stored = self.count(table)
+            if stored == expected:
+                return
+        raise IncompleteLoadError(f"Table {table} has {stored} rows instead of {expected}")
+
+    def count(self, table: str) -> int:
+        return self.query(f"SELECT COUNT(*) AS row_count FROM {table}").first()[0]
 
     def query(self, sql: str) -> DataFrame:
         """Let the database answer a query. The result comes over one connection."""

@@ -8,7 +8,8 @@ that stops before that last step has changed nothing. One job writes a table at
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping
+import logging
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
@@ -20,7 +21,9 @@ from pyspark.sql.types import StructType
 
 from tillhouse.session import run_together
 from tillhouse.sources.paths import SharedPath
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import is_small, scratch_folder
+
+log = logging.getLogger(__name__)
 
 _PARTITION = "part"
 _ONLY_PARTITION = 0
@@ -35,11 +38,15 @@ class MissingTableError(Exception):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A stored table's name and, if it is updated in parts, the SQL that numbers a row's part."""
+    """A stored table's name and, if it is updated in parts, the SQL that numbers a row's part.
+
+    An `internal` table is a job's own working state, which the catalog doesn't show.
+    """
 
     namespace: str
     name: str
     partition_by: str | None = None
+    internal: bool = False
 
     def __str__(self) -> str:
         return f"{self.namespace}.{self.name}"
@@ -89,18 +96,28 @@ class Warehouse:
         return table.read()
 
     def publish_together(
-        self, contents: Mapping[TableSpec, DataFrame], partitions: Collection[int] | None = None
+        self,
+        contents: Mapping[TableSpec, DataFrame | Callable[[], DataFrame]],
+        partitions: Collection[int] | None = None,
     ) -> list[DataFrame]:
-        """`publish` several tables, or those `partitions` of each, once all of them are written."""
+        """`publish` several tables, or those `partitions` of each, once all of them are written.
+
+        They are written side by side. Rows that take Spark jobs to plan may be given as a function.
+        """
+
+        def stage(table: StoredTable) -> Version:
+            rows = contents[table.spec]
+            return table.stage(rows() if callable(rows) else rows, partitions)
+
         tables = [self.table(spec) for spec in contents]
-        writes = (partial(table.stage, contents[table.spec], partitions) for table in tables)
-        for table, version in zip(tables, run_together(self.spark, writes), strict=True):
+        staged = run_together(self.spark, (partial(stage, table) for table in tables))
+        for table, version in zip(tables, staged, strict=True):
             table.commit(version)
         return [table.read(partitions) for table in tables]
 
     def expose(self, spec: TableSpec, schema: StructType, files: str | None) -> None:
         """Point the catalog view `spec` at the Parquet files that match a glob."""
-        if not self._in_catalog:
+        if spec.internal or not self._in_catalog:
             return
         if files:
             columns = ", ".join(_quoted(name) for name in schema.names)
@@ -180,9 +197,8 @@ class StoredTable:
         """Make a staged version current. Fails if another job has written the table meanwhile."""
         self._versions.create_file(f"{version.number:06d}", json.dumps(asdict(version)))
         self.version = version
-        names = ",".join(self._folders())
-        files = f"{self.folder.pattern}/{{{names}}}" if names else None
-        self.warehouse.expose(self.spec, StructType.fromJson(version.schema), files)
+        log.info("Stored version %d of %s", version.number, self.spec)
+        self.warehouse.expose(self.spec, StructType.fromJson(version.schema), self._glob())
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions, which can be deleted once no reader is using them."""
@@ -203,6 +219,9 @@ class StoredTable:
             rows.write.parquet(str(target))
             return {_ONLY_PARTITION: name}
         parted = rows.withColumn(_PARTITION, F.expr(self.spec.partition_by))
+        if is_small(rows):
+            # Otherwise every task would write a tiny file to every partition.
+            parted = parted.repartition(_PARTITION)
         parted.write.partitionBy(_PARTITION).parquet(str(target))
         children = [child for child in target.children() if child.startswith(prefix)]
         return {int(child.removeprefix(prefix)): f"{name}/{child}" for child in children}
@@ -211,6 +230,12 @@ class StoredTable:
         chosen = self.partitions if partitions is None else sorted(set(partitions))
         return [name for part in chosen for name in self.version.folders.get(part, [])]
 
+    def _glob(self) -> str | None:
+        names = self._folders()
+        if len(names) > 1:
+            return f"{self.folder.pattern}/{{{','.join(names)}}}"
+        return f"{self.folder.pattern}/{names[0]}" if names else None
+
     def _load(self, number: int) -> Version:
         saved = json.loads((self._versions / f"{number:06d}").read_text())
         saved["folders"] = {int(part): names for part, names in saved["folders"].items()}

@@ -9,7 +9,7 @@ from tillhouse.operators.frames import present
 from tillhouse.operators.history import latest_prices, price_versions, revise_versions, traceable
 from tillhouse.operators.market import current_alerts, usable_prices
 from tillhouse.operators.skew import key_set, lookup
-from tillhouse.plans.tables import OPEN_VERSIONS, by_hash, by_month
+from tillhouse.plans import tables
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import COMPETITOR_PRICES, PRODUCTS, SALES
 from tillhouse.sources.scratch import store_if_large
@@ -28,8 +28,8 @@ def stream_price_history(
     are kept in a journal. Versions that closed before the batch's first month are not touched.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    history = StreamTable(warehouse, "price_history", by_month("valid_to", OPEN_VERSIONS))
-    journal = StreamTable(warehouse, "price_observations", by_month("collected_at"))
+    history = StreamTable(warehouse, tables.LIVE_PRICE_HISTORY)
+    journal = StreamTable(warehouse, tables.PRICE_JOURNAL)
 
     def apply_batch(arrived: DataFrame, batch_id: int) -> None:
         journal.write_batch(batch_id, arrived)
@@ -37,7 +37,7 @@ def stream_price_history(
             history.write_batch(batch_id, price_versions(arrived))
         elif not history.has_batch(batch_id) and (touched := journal.partitions_of(arrived)):
             months = [month for month in journal.partitions if month >= min(touched)]
-            reopened = [*months, OPEN_VERSIONS]
+            reopened = [*months, tables.OPEN_VERSIONS]
             versions = revise_versions(history.read(reopened), journal.read(months), arrived)
             history.write_batch(batch_id, versions, replacing=reopened)
 
@@ -50,8 +50,8 @@ def stream_price_alerts(
 ) -> DataFrame:
     """Keep a live list of the products that are dearer than every competitor's latest price."""
     lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
-    alerts = StreamTable(warehouse, "price_alerts", by_hash("product_id"))
-    current = StreamTable(warehouse, "current_prices", by_hash("product_id"))
+    alerts = StreamTable(warehouse, tables.PRICE_ALERTS)
+    current = StreamTable(warehouse, tables.CURRENT_PRICES)
     products = lake.read(PRODUCTS)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -63,7 +63,8 @@ def stream_price_alerts(
             arrived = arrived.unionByName(known)
         latest = store_if_large(latest_prices(arrived))
         current.upsert_batch(batch_id, ids, latest, partitions)
-        alerts.upsert_batch(batch_id, ids, current_alerts(products, latest), partitions)
+        raised = current_alerts(lookup(products, ids, ["product_id"], "semi"), latest)
+        alerts.upsert_batch(batch_id, ids, raised, partitions)
 
     return alerts.follow(lake.stream(COMPETITOR_PRICES, pace.files_per_batch), apply_batch, pace)
 
@@ -77,8 +78,8 @@ def stream_sales_vs_prices(
     units per price paid, since a late observation can still lower the day's market price.
     """
     lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
-    matches = StreamTable(warehouse, "sales_vs_prices", by_month("sale_date"))
-    journal = StreamTable(warehouse, "product_days", by_month("sale_date"))
+    matches = StreamTable(warehouse, tables.SALES_VS_PRICES)
+    journal = StreamTable(warehouse, tables.PRODUCT_DAYS)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         entries = batch.groupBy(*_PRODUCT_DAY, "unit_price").agg(

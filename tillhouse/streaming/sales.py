@@ -6,18 +6,20 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import line_revenue, ratio, sum_or_zero
 from tillhouse.functions.calendar import hour_start
 from tillhouse.functions.labels import STANDARD_THRESHOLDS, SegmentThresholds
+from tillhouse.operators.bitmaps import id_bitmaps, without_known
 from tillhouse.operators.customer_analysis import customer_totals
 from tillhouse.operators.frames import present
 from tillhouse.operators.layers import silver_sales
+from tillhouse.operators.marts import HOURLY_ID_COUNTS
 from tillhouse.operators.ordered import greatest_row
 from tillhouse.operators.sales_checks import delivery_faults, rate_deliveries
 from tillhouse.operators.skew import key_set, lookup
-from tillhouse.plans.tables import by_hash, by_month
+from tillhouse.plans import tables
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import CUSTOMERS, PRODUCTS, SALES, SALES_ARRIVALS
 from tillhouse.sources.scratch import materialize, store_if_large
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.batches import CATCH_UP, NAMESPACE, Pace, StreamTable, run_stream
+from tillhouse.streaming.batches import CATCH_UP, Pace, StreamTable, run_stream
 
 # What decides between two rows of one sale, in order. It covers every column, so nothing ties.
 PRECEDENCE = (
@@ -31,14 +33,13 @@ PRECEDENCE = (
 )
 
 _BEFORE_FIRST_BATCH = -1
-_COUNTED_IDS = {"sale_count": "sale_id", "unique_customers": "customer_id"}
 
 
 def stream_silver_sales(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append each arriving sale to a silver table, through Spark's exactly-once file sink."""
-    folder = Warehouse(spark, warehouse_dir).root / f"{NAMESPACE}/silver_sales"
+    folder = Warehouse(spark, warehouse_dir).root / tables.STREAMED_SALES_FOLDER
     rows = silver_sales(Lake(spark, lake_dir).stream(SALES, pace.files_per_batch))
     run_stream(rows.writeStream.format("parquet").option("path", str(folder)), folder, pace)
     return spark.read.schema(rows.schema).parquet(str(folder))
@@ -52,8 +53,8 @@ def stream_sales_upsert(
     The table starts from the sales table. Rows without a sale id go to a quarantine.
     """
     lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
-    current = StreamTable(warehouse, "current_sales", by_month("sold_at"))
-    quarantine = StreamTable(warehouse, "sales_without_id")
+    current = StreamTable(warehouse, tables.CURRENT_SALES)
+    quarantine = StreamTable(warehouse, tables.SALES_WITHOUT_ID)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         quarantine.write_batch(batch_id, batch.where(F.isnull("sale_id")))
@@ -87,8 +88,8 @@ def stream_hourly_sales(
     not seen, which a second table remembers.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    hours = StreamTable(warehouse, "hourly_sales")
-    seen = StreamTable(warehouse, "hourly_ids", by_month("hour_start"))
+    hours = StreamTable(warehouse, tables.LIVE_HOURLY_SALES)
+    seen = StreamTable(warehouse, tables.HOURLY_IDS)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         sales = silver_sales(batch.where(present("sold_at")))
@@ -99,17 +100,14 @@ def stream_hourly_sales(
             F.col("quantity").alias("units"),
             present("revenue").cast("long").alias("priced_rows"),
         )
-        counts = _first_sightings(seen, sales, batch_id).select(
-            "hour_start",
-            *((F.col("kind") == kind).cast("long").alias(n) for n, kind in _COUNTED_IDS.items()),
-        )
+        counts = _count_new_ids(seen, sales, batch_id)
         parts = amounts.unionByName(counts, allowMissingColumns=True)
         if hours.exists:
             parts = parts.unionByName(hours.read().drop("avg_ticket"))
         totals = parts.groupBy("hour_start").agg(
             F.sum("revenue").alias("revenue"),
             F.sum("units").alias("units"),
-            *(sum_or_zero(name).alias(name) for name in _COUNTED_IDS),
+            *(sum_or_zero(name).alias(name) for name in HOURLY_ID_COUNTS),
             ratio(F.sum("revenue"), F.sum("priced_rows")).alias("avg_ticket"),
             F.sum("priced_rows").alias("priced_rows"),
         )
@@ -119,17 +117,22 @@ def stream_hourly_sales(
     return hours.follow(stream, apply_batch, pace).drop("priced_rows")
 
 
-def _first_sightings(seen: StreamTable, sales: DataFrame, batch_id: int) -> DataFrame:
-    """Record, and return, the sale and customer ids that are new to their hour in this batch."""
-    months = seen.partitions_of(sales)
-    ids = sales.unpivot("hour_start", list(_COUNTED_IDS.values()), "kind", "id")
-    ids = ids.where(present("id")).distinct()
+def _count_new_ids(seen: StreamTable, sales: DataFrame, batch_id: int) -> DataFrame:
+    """Record the ids that are new to their hour, and return rows that add up to their numbers."""
+    keys, months = ["hour_start", "kind"], seen.partitions_of(sales)
+    ids = sales.unpivot("hour_start", list(HOURLY_ID_COUNTS.values()), "kind", "id")
+    new = id_bitmaps(ids, keys, "id")
     if seen.exists:
-        ids = store_if_large(ids)
-        known = lookup(seen.read(months).drop("batch_id"), ids, ids.columns, "semi")
-        ids = ids.join(known, ids.columns, "anti")
-    seen.write_batch(batch_id, ids.withColumn("batch_id", F.lit(batch_id)))
-    return seen.read(months).where(F.col("batch_id") == batch_id)
+        new = without_known(store_if_large(new), seen.read(months), keys)
+    seen.write_batch(batch_id, new.withColumn("batch_id", F.lit(batch_id)))
+
+    # Read back, because to a batch that is being repeated its own ids no longer look new.
+    recorded = seen.read(months).where(F.col("batch_id") == batch_id)
+    counts = (
+        F.when(F.col("kind") == kind, F.bit_count("bits")).alias(name)
+        for name, kind in HOURLY_ID_COUNTS.items()
+    )
+    return recorded.select("hour_start", *counts)
 
 
 def stream_customer_segments(
@@ -143,8 +146,7 @@ def stream_customer_segments(
 
     Spark holds one row of state per buyer and emits those that a batch has changed.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    buyers = StreamTable(warehouse, "customer_segments", by_hash("customer_id"))
+    buyers = StreamTable(Warehouse(spark, warehouse_dir), tables.LIVE_SEGMENTS)
 
     def apply_batch(updates: DataFrame, batch_id: int) -> None:
         # The state only advances if the batch is computed, and it should be computed just once.
@@ -161,7 +163,7 @@ def stream_quality_monitor(
 ) -> DataFrame:
     """Count the check failures of each sales delivery while it streams in."""
     lake = Lake(spark, lake_dir)
-    deliveries = StreamTable(Warehouse(spark, warehouse_dir), "delivery_checks")
+    deliveries = StreamTable(Warehouse(spark, warehouse_dir), tables.DELIVERY_CHECKS)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         faults = delivery_faults(batch, lake.read(CUSTOMERS), lake.read(PRODUCTS))
