@@ -52,12 +52,13 @@ def frame(spark: SparkSession, source: Source, rows: Iterable[Sequence]) -> Data
     return spark.createDataFrame(arrow_table(source, rows), source.schema)
 
 
-def add_file(lake: Path | str, source: Source, rows: Iterable[Sequence]) -> None:
+def add_file(lake: Path | str, source: Source, rows: Iterable[Sequence]) -> Path:
     """Add one Parquet file to a table's folder."""
     folder = Path(lake) / f"{source.name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    number = len(list(folder.iterdir()))
-    pq.write_table(arrow_table(source, rows), folder / f"part-{number:03d}.parquet")
+    file = folder / f"part-{len(list(folder.iterdir())):03d}.parquet"
+    pq.write_table(arrow_table(source, rows), file)
+    return file
 
 
 def write_lake(lake: Path, tables: Mapping[Source, Sequence[Sequence]], files: int = 1) -> str:

@@ -1,5 +1,6 @@
 """A stream ends at its SQL's result however it is cut into batches, stopped and resumed."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -85,6 +86,13 @@ def test_an_alert_is_withdrawn_by_a_newer_price_only(spark, tmp_path, warehouse_
     assert alerts_after((70, "x", 25, "2025-01-01"), (10, "y", 1000.01, "2025-01-01")) == [70]
 
 
+def test_a_file_counts_however_old_it_is_when_it_arrives(spark, tmp_path, warehouse_dir):
+    lake = write_lake(tmp_path / "lake", CORNER_SHOP)
+    sales.stream_silver_sales(spark, lake, warehouse_dir)
+    os.utime(add_file(lake, SALES, CORNER_SHOP[SALES][:1]), (86_400, 86_400))
+    assert sales.stream_silver_sales(spark, lake, warehouse_dir).count() == 7
+
+
 def test_batches_leave_no_scratch_folders(spark, odd_lake, warehouse_dir):
     scratch = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(scratch.iterdir())

@@ -12,14 +12,21 @@ from tillhouse.plans.models import Models
 def segment_migration(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Count, month by month, the buyers who enter, keep or leave each segment."""
+    """Count, month by month, the buyers who enter, keep or leave each segment.
+
+    The segment follows the revenue up to each month's end, so returns can lower it. A buyer counts
+    only in months in which they buy, and comes from NEW in the first.
+    """
     return customer_analysis.segment_migration(Models(spark, lake_dir, warehouse_dir).sales)
 
 
 def cohort_retention(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Show how many buyers of each first-purchase month come back, and what they spend."""
+    """Show how many buyers of each first-purchase month come back, and what they spend.
+
+    Comparing cohorts at the same age shows whether the shop is getting better at keeping buyers.
+    """
     return customer_analysis.cohort_retention(Models(spark, lake_dir, warehouse_dir).sales)
 
 
@@ -29,13 +36,21 @@ def vip_customers_at_risk(
     warehouse_dir: str | None = None,
     as_of: date = defaults.REPORT_DATE,
 ) -> DataFrame:
-    """List the VIP and top-tier customers who have been silent for unusually long."""
+    """List the VIP and top-tier customers who have been silent for unusually long.
+
+    That is, for over 90 days and for longer than between any two of their purchases. They are the
+    ones worth winning back.
+    """
     return customer_analysis.customers_at_risk(Models(spark, lake_dir, warehouse_dir).sales, as_of)
 
 
 def segment_by_price_position(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Show what each customer segment spends on products in each price position."""
+    """Show what each customer segment spends on products in each price position.
+
+    It shows whether the best customers pay above the market. Sales of products that have no
+    competitor price get a null position.
+    """
     models = Models(spark, lake_dir, warehouse_dir)
     return customer_analysis.segment_by_price_position(models.sales, models.products, models.prices)

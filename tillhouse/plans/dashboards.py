@@ -16,21 +16,32 @@ from tillhouse.plans.models import Models
 def available_months(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """List the choices of the sales page's month filter."""
+    """List the choices of the sales page's month filter.
+
+    A choice is a month number across all years, so January covers every January with sales.
+    """
     return sales_metrics.available_months(Models(spark, lake_dir, warehouse_dir).hourly)
 
 
 def sales_dashboard(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Give the sales page's headline figures for every choice of its month filter."""
+    """Give the sales page's headline figures for every choice of its month filter.
+
+    One row per month number, and one for month 0, which covers all sales including the undated. The
+    page can then switch months without asking again.
+    """
     return sales_metrics.sales_dashboard(Models(spark, lake_dir, warehouse_dir).hourly)
 
 
 def daily_revenue(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None, month: int = ALL_MONTHS
 ) -> DataFrame:
-    """Give the revenue of each date, in all months or in one."""
+    """Give the revenue of each date, in all months or in one.
+
+    This is the sales page's main series, oldest date first. Dates without sales have no row, and
+    undated sales are left out.
+    """
     hourly = Models(spark, lake_dir, warehouse_dir).hourly
     return sales_metrics.daily_revenue(sales_metrics.filter_month(hourly, month))
 
@@ -38,7 +49,10 @@ def daily_revenue(
 def weekday_revenue(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Give the revenue of each weekday for every choice of the month filter."""
+    """Give the revenue of each weekday for every choice of the month filter.
+
+    It shows which days of the week carry the shop. Month 0 stands for all months.
+    """
     choices = sales_metrics.with_month_choices(Models(spark, lake_dir, warehouse_dir).hourly)
     return sales_metrics.weekday_revenue(choices, "sale_month")
 
@@ -46,7 +60,10 @@ def weekday_revenue(
 def sales_by_hour(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Count the sales of each hour of the day for every choice of the month filter."""
+    """Count the sales of each hour of the day for every choice of the month filter.
+
+    It shows when the shop is busy. A sale id counts once in each hour in which it appears.
+    """
     choices = sales_metrics.with_month_choices(Models(spark, lake_dir, warehouse_dir).hourly)
     return sales_metrics.sales_by_hour(choices, "sale_month")
 
@@ -54,28 +71,41 @@ def sales_by_hour(
 def customer_dashboard(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Give the customer page's headline figures."""
+    """Give the customer page's headline figures.
+
+    Always one row: the buyers, how many are VIPs, what those spend, and the mean ticket.
+    """
     return customer_metrics.customer_kpis(Models(spark, lake_dir, warehouse_dir).segments)
 
 
 def segment_shares(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Give each segment's customers, share of customers and revenue."""
+    """Give each segment's customers, share of customers and revenue.
+
+    These are the customer page's charts of how few buyers bring how much of the revenue.
+    """
     return customer_metrics.segment_shares(Models(spark, lake_dir, warehouse_dir).segments)
 
 
 def customers_by_state(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Count the buyers of each state, largest first."""
+    """Count the buyers of each state, largest first.
+
+    It shows where the shop's customers live. States are compared as they are spelt, and buyers
+    without one are left out.
+    """
     return customer_metrics.customers_by_state(Models(spark, lake_dir, warehouse_dir).segments)
 
 
 def top_customers(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None, count: int = 10
 ) -> DataFrame:
-    """List the best-ranked customers by revenue."""
+    """List the best-ranked customers by revenue.
+
+    A tie never adds a row. As in the mart, a customer whose revenue is unknown ranks first.
+    """
     return customer_metrics.top_customers(Models(spark, lake_dir, warehouse_dir).segments, count)
 
 
@@ -85,7 +115,10 @@ def segment_customer_list(
     warehouse_dir: str | None = None,
     segment: str | None = TOP_TIER,
 ) -> DataFrame:
-    """List the customers of one segment, or of all for None, with their overall ranks."""
+    """List the customers of one segment, or of all for None, with their overall ranks.
+
+    This is the customer page's detail table, from which account managers pick whom to call.
+    """
     ranked = Models(spark, lake_dir, warehouse_dir).ranked_segments
     return customer_metrics.filter_segment(ranked, segment)
 
@@ -100,7 +133,10 @@ def _selected_products(
 def available_categories(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """List the choices of the pricing page's category filter."""
+    """List the choices of the pricing page's category filter.
+
+    Only categories with a product in the pricing mart are offered.
+    """
     return pricing_metrics.available_categories(Models(spark, lake_dir, warehouse_dir).pricing)
 
 
@@ -110,7 +146,11 @@ def pricing_dashboard(
     warehouse_dir: str | None = None,
     categories: Sequence[str] = (),
 ) -> DataFrame:
-    """Give the pricing page's headline figures for a selection of categories and for each one."""
+    """Give the pricing page's headline figures for a selection of categories and for each one.
+
+    The row with scope "all" covers the whole selection. An empty selection means every product,
+    those without a category too.
+    """
     products = _selected_products(spark, lake_dir, warehouse_dir, categories)
     return pricing_metrics.pricing_dashboard(products)
 
@@ -121,7 +161,10 @@ def products_by_position(
     warehouse_dir: str | None = None,
     categories: Sequence[str] = (),
 ) -> DataFrame:
-    """Count the products in each price position, for a selection of categories and for each one."""
+    """Count the products in each price position, for a selection of categories and for each one.
+
+    The shares of one scope add up to 1, and show whether the shop tends to be dear or cheap.
+    """
     products = _selected_products(spark, lake_dir, warehouse_dir, categories)
     choices = pricing_metrics.with_category_choices(products)
     return pricing_metrics.products_by_position(choices, *pricing_metrics.CATEGORY_CHOICE)
@@ -133,7 +176,10 @@ def category_price_gap(
     warehouse_dir: str | None = None,
     categories: Sequence[str] = (),
 ) -> DataFrame:
-    """Give each category's mean price gap to the competitors, dearest first."""
+    """Give each category's mean price gap to the competitors, dearest first.
+
+    It shows where to look first for overpricing. Every product weighs the same, whatever it sells.
+    """
     products = _selected_products(spark, lake_dir, warehouse_dir, categories)
     return pricing_metrics.category_price_gap(products)
 
@@ -144,7 +190,10 @@ def price_volume_points(
     warehouse_dir: str | None = None,
     categories: Sequence[str] = (),
 ) -> DataFrame:
-    """Give the points of the chart of price gap against units sold."""
+    """Give the points of the chart of price gap against units sold.
+
+    One row per product of the pricing mart. The chart shows whether dear products sell less.
+    """
     products = _selected_products(spark, lake_dir, warehouse_dir, categories)
     return pricing_metrics.price_volume_points(products)
 
@@ -155,6 +204,10 @@ def price_alerts(
     warehouse_dir: str | None = None,
     categories: Sequence[str] = (),
 ) -> DataFrame:
-    """List every product that is dearer than all its observed competitor prices."""
+    """List every product that is dearer than all its observed competitor prices.
+
+    These are the candidates for a price cut, widest gap first. Old observations count too;
+    `current_price_position` looks only at the latest.
+    """
     products = _selected_products(spark, lake_dir, warehouse_dir, categories)
     return pricing_metrics.price_alerts(products)

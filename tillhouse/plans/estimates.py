@@ -11,7 +11,11 @@ from tillhouse.sources.warehouse import Warehouse
 def approx_unique_customers(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch of each day's buyers, and estimate days, months and years from those."""
+    """Store a sketch of each day's buyers, and estimate days, months and years from those.
+
+    Exact distinct counts can't be added up, but sketches can be merged, so any period can be
+    answered without the sales. The typical error is below 1%.
+    """
     days = sketches.daily_customer_sketches(Models(spark, lake_dir, warehouse_dir).sales)
     stored = Warehouse(spark, warehouse_dir).publish(tables.CUSTOMER_SKETCHES, days)
     return sketches.approx_unique_customers(stored)
@@ -20,19 +24,30 @@ def approx_unique_customers(
 def approx_ticket_percentiles(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Estimate the median and upper percentiles of sale value per month and channel."""
+    """Estimate the median and upper percentiles of sale value per month and channel.
+
+    The mean ticket hides how much a few large sales matter. Each estimate is a value that occurs,
+    within 0.1% of the right rank.
+    """
     return sketches.approx_ticket_percentiles(Models(spark, lake_dir, warehouse_dir).sales)
 
 
 def approx_revenue_rank(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Estimate every buyer's standing by revenue without sorting the buyers."""
+    """Estimate every buyer's standing by revenue without sorting the buyers.
+
+    ``top_share`` is the place from the top as a share of all buyers, to within 0.01. Equal revenues
+    get the same standing.
+    """
     return sketches.approx_revenue_rank(Models(spark, lake_dir, warehouse_dir).sales)
 
 
 def approx_best_sellers(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Find each month's most frequently sold products, with approximate counts."""
+    """Find each month's most frequently sold products, with approximate counts.
+
+    Every product on at least 0.5% of the month's sale rows is listed, and none on fewer than 0.4%.
+    """
     return sketches.approx_best_sellers(Models(spark, lake_dir, warehouse_dir).sales)

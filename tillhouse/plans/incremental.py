@@ -2,6 +2,7 @@
 
 Each run stores its rows and its progress in one step. A job that is stopped can therefore simply
 be started again: it finds the previous table intact and continues with the first unfinished run.
+A delivery is applied once, so it must be complete when it appears in the lake.
 """
 
 import logging
@@ -129,7 +130,10 @@ def incremental_load_lookback(
 def incremental_hourly_sales(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Load each new delivery, update the hourly mart after it, and return the mart's figures."""
+    """Load each new delivery, update the hourly mart after it, and return the mart's figures.
+
+    Only the dates that gained or lost sales are recomputed; the result equals a full rebuild.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     loader = SalesLoader(Lake(spark, lake_dir), warehouse)
     loader.initialize()
@@ -142,6 +146,10 @@ def incremental_hourly_sales(
 
 
 def incremental_load_audit(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Account for every delivered row: what each run takes, replaces and loses to the mark."""
+    """Account for every delivered row: what each run takes, replaces and loses to the mark.
+
+    The strict mark drops late rows without a trace. This shows how many, and so whether a lookback
+    is needed. It stores nothing.
+    """
     lake = Lake(spark, lake_dir)
     return audit_loads(lake.read(SALES), lake.read(SALES_ARRIVALS))

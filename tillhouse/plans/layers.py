@@ -26,7 +26,10 @@ def publish_bronze_view(lake: Lake, warehouse: Warehouse, source: Source) -> Dat
 
 
 def bronze_views(spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Publish the four bronze views, and count the rows and nulls of each column through them."""
+    """Publish the four bronze views, and count the rows and nulls of each column through them.
+
+    The views fix the columns that later layers may rely on. They store and change nothing.
+    """
     lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
     return union_all(
         labelled(null_counts(publish_bronze_view(lake, warehouse, source)), view_name=view.name)
@@ -78,7 +81,10 @@ def _store_mart(
 
 
 def hourly_sales(spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace the mart of sales per date and hour, and return it newest date first."""
+    """Replace the mart of sales per date and hour, and return it newest date first.
+
+    It feeds the sales page and the daily report. Hours without sales have no row.
+    """
     return _store_mart(spark, lake_dir, warehouse_dir, tables.HOURLY_SALES)
 
 
@@ -88,21 +94,33 @@ def customer_segments(
     warehouse_dir: str | None = None,
     thresholds: SegmentThresholds = STANDARD_THRESHOLDS,
 ) -> DataFrame:
-    """Replace the mart of buyers with their segments, and return it in rank order."""
+    """Replace the mart of buyers with their segments, and return it in rank order.
+
+    It feeds the customer page and the daily report. Customers without sales don't appear; buyers
+    missing from the customer table do, without a name.
+    """
     return _store_mart(spark, lake_dir, warehouse_dir, tables.CUSTOMER_SEGMENTS, thresholds)
 
 
 def price_competitiveness(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replace the mart of our prices against the competitors', and return it widest gap first."""
+    """Replace the mart of our prices against the competitors', and return it widest gap first.
+
+    It feeds the pricing page and the daily report. Every price ever observed counts, and products
+    without any are left out.
+    """
     return _store_mart(spark, lake_dir, warehouse_dir, tables.PRICE_COMPETITIVENESS)
 
 
 def join_sales_customers(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Give every sale its buyer's name and state, keeping the sales of unknown buyers."""
+    """Give every sale its buyer's name and state, keeping the sales of unknown buyers.
+
+    These are the rows behind the customer mart. An id that the customer table repeats multiplies
+    its sales.
+    """
     models = Models(spark, lake_dir, warehouse_dir)
     sales = models.sales.select("sale_id", "sold_at", "customer_id", "product_id", "revenue")
     return marts.join_sales_customers(sales, models.customers)
@@ -111,7 +129,10 @@ def join_sales_customers(
 def join_products_competitors(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """List every observed price beside our own, keeping the products never observed."""
+    """List every observed price beside our own, keeping the products never observed.
+
+    These are the rows behind the pricing mart's benchmarks.
+    """
     models = Models(spark, lake_dir, warehouse_dir)
     return marts.join_products_competitors(
         models.products.select("product_id", "product_name", "category", "list_price"),

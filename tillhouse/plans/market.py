@@ -13,7 +13,11 @@ from tillhouse.plans.rules import PRICE_FRESHNESS
 def current_price_position(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Place each of our prices among the competitors' latest prices."""
+    """Place each of our prices among the competitors' latest prices.
+
+    In the pricing mart, old prices and often-visited competitors weigh most. Here each competitor
+    counts once, with its latest positive price.
+    """
     models = Models(spark, lake_dir, warehouse_dir)
     return market.current_price_position(models.products, models.prices)
 
@@ -21,7 +25,11 @@ def current_price_position(
 def sales_vs_market_price(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Compare the price paid in every sale with the lowest competitor price known then."""
+    """Compare the price paid in every sale with the lowest competitor price known then.
+
+    One row per sale row. A price collected after the sale never counts, so the gap is the one that
+    the buyer could have seen.
+    """
     models = Models(spark, lake_dir, warehouse_dir)
     return market_timeline.sales_vs_market_price(models.sales, models.prices)
 
@@ -29,14 +37,21 @@ def sales_vs_market_price(
 def competitor_price_moves(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Count and size each competitor's raises and cuts, month by month."""
+    """Count and size each competitor's raises and cuts, month by month.
+
+    It shows who reprices often and who leads a price war. Each observation is compared with the
+    previous one of the same product and competitor.
+    """
     return market.price_moves(Models(spark, lake_dir, warehouse_dir).prices)
 
 
 def competitor_undercutting(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Show which competitor undercuts the shop in which category, at current prices."""
+    """Show which competitor undercuts the shop in which category, at current prices.
+
+    One row per competitor and category. A price index below 100 means cheaper than the shop.
+    """
     models = Models(spark, lake_dir, warehouse_dir)
     return market.competitor_undercutting(models.products, models.prices)
 
@@ -44,7 +59,11 @@ def competitor_undercutting(
 def competitor_price_outliers(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """List the collected prices that are so far off that they distort a product's benchmark."""
+    """List the collected prices that are so far off that they distort a product's benchmark.
+
+    These are prices above three times, or below a third of, the product's median; usually slips of
+    the collector. Products with fewer than five positive prices are not judged.
+    """
     return market.price_outliers(Models(spark, lake_dir, warehouse_dir).prices)
 
 
@@ -54,7 +73,11 @@ def competitor_feed_freshness(
     warehouse_dir: str | None = None,
     as_of: datetime = defaults.REPORT_TIME,
 ) -> DataFrame:
-    """Show how much of each competitor's feed is fresh, stale or missing."""
+    """Show how much of each competitor's feed is fresh, stale or missing.
+
+    `source_freshness` passes as soon as one price is recent. This applies the same limits to every
+    catalogue product at every competitor.
+    """
     models = Models(spark, lake_dir, warehouse_dir)
     return market.feed_freshness(models.products, models.prices, PRICE_FRESHNESS, as_of)
 
@@ -62,7 +85,10 @@ def competitor_feed_freshness(
 def catalogue_coverage(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Show per category which products never sell, and which have no competitor price."""
+    """Show per category which products never sell, and which have no competitor price.
+
+    The pricing mart lists only products with a competitor price; this is what it leaves out.
+    """
     models = Models(spark, lake_dir, warehouse_dir)
     return assortment.catalogue_coverage(models.products, models.prices, models.sales)
 
@@ -73,6 +99,10 @@ def repricing_suggestions(
     warehouse_dir: str | None = None,
     as_of: date = defaults.REPORT_DATE,
 ) -> DataFrame:
-    """Suggest the cut that would end each price alert, and show what it would cost."""
+    """Suggest the cut that would end each price alert, and show what it would cost.
+
+    The suggested price is the highest current competitor price, and the cost assumes that the units
+    of the last four weeks sell again.
+    """
     models = Models(spark, lake_dir, warehouse_dir)
     return assortment.repricing_suggestions(models.products, models.prices, models.sales, as_of)

@@ -15,7 +15,11 @@ def revenue_forecast(
     warehouse_dir: str | None = None,
     cutoff: date = defaults.LAST_FOUR_WEEKS,
 ) -> DataFrame:
-    """Forecast the daily revenue of four weeks from the cutoff, beside what happened."""
+    """Forecast the daily revenue of four weeks from the cutoff, beside what happened.
+
+    Only earlier dates are learned from. With a cutoff in the past, the actual and baseline columns
+    show how far the forecast can be trusted.
+    """
     return forecasts.revenue_forecast(Models(spark, lake_dir, warehouse_dir).sales, cutoff)
 
 
@@ -25,7 +29,11 @@ def product_demand_forecast(
     warehouse_dir: str | None = None,
     cutoff: date = defaults.LAST_FOUR_WEEKS,
 ) -> DataFrame:
-    """Forecast each product's units in four weeks from the cutoff, beside what happened."""
+    """Forecast each product's units in four weeks from the cutoff, beside what happened.
+
+    It is meant for ordering stock, so returns are left out. Only products sold before the cutoff
+    get a forecast.
+    """
     return forecasts.product_demand_forecast(Models(spark, lake_dir, warehouse_dir).sales, cutoff)
 
 
@@ -35,7 +43,11 @@ def customer_churn_risk(
     warehouse_dir: str | None = None,
     cutoff: date = defaults.LAST_QUARTER,
 ) -> DataFrame:
-    """Predict which buyers will make no purchase in the quarter from the cutoff."""
+    """Predict which buyers will make no purchase in the quarter from the cutoff.
+
+    One row per buyer known at the cutoff. ``churned`` says what happened, and means something only
+    once that quarter is over.
+    """
     return customers.churn_risk(Models(spark, lake_dir, warehouse_dir).sales, cutoff)
 
 
@@ -45,7 +57,11 @@ def customer_clusters(
     warehouse_dir: str | None = None,
     as_of: date = defaults.REPORT_DATE,
 ) -> DataFrame:
-    """Learn five groups of buyers from recency, frequency and spend."""
+    """Learn five groups of buyers from recency, frequency and spend.
+
+    Unlike the fixed revenue thresholds, the groups tell lapsed big spenders from active ones. Their
+    numbers carry no order.
+    """
     return customers.customer_clusters(Models(spark, lake_dir, warehouse_dir).sales, as_of)
 
 
@@ -55,7 +71,10 @@ def product_recommendations(
     warehouse_dir: str | None = None,
     cutoff: date = defaults.LAST_QUARTER,
 ) -> DataFrame:
-    """Recommend ten products that each buyer had not bought before the cutoff."""
+    """Recommend ten products that each buyer had not bought before the cutoff.
+
+    The best come first: popular products from the categories that the buyer favours.
+    """
     models = Models(spark, lake_dir, warehouse_dir)
     return recommendations.recommend_products(models.sales, models.products, cutoff)
 
@@ -66,14 +85,22 @@ def product_category_prediction(
     warehouse_dir: str | None = None,
     cutoff: date = defaults.LAST_HALF_YEAR,
 ) -> DataFrame:
-    """Suggest a category for the products that lack one or were created from the cutoff on."""
+    """Suggest a category for the products that lack one or were created from the cutoff on.
+
+    Category reports miss such products. The suggestion uses only the name and the brand, so it can
+    also be held against a listed category.
+    """
     return categories.predict_categories(Models(spark, lake_dir, warehouse_dir).products, cutoff)
 
 
 def price_elasticity(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Learn per category how the quantity bought responds to the price paid."""
+    """Learn per category how the quantity bought responds to the price paid.
+
+    An elasticity of -0.5 means that a price 1% higher goes with 0.5% fewer units per sale. It is
+    null where no product was ever sold at two prices.
+    """
     models = Models(spark, lake_dir, warehouse_dir)
     return prices.price_elasticity(models.sales, models.products)
 
@@ -81,5 +108,9 @@ def price_elasticity(
 def competitor_price_levels(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Estimate each competitor's price level, corrected for the products that it lists."""
+    """Estimate each competitor's price level, corrected for the products that it lists.
+
+    A plain mean would make a seller of expensive goods look dear. An index of 95 means 5% below the
+    market for the same products.
+    """
     return prices.competitor_price_levels(Models(spark, lake_dir, warehouse_dir).prices)

@@ -39,7 +39,11 @@ def price_history_snapshot(
     warehouse_dir: str | None = None,
     run_at: Sequence[datetime] = defaults.SNAPSHOT_TIMES,
 ) -> DataFrame:
-    """Snapshot the competitor prices at each run time, and return the stored history."""
+    """Snapshot the competitor prices at each run time, and return the stored history.
+
+    A run sees each competitor's latest price from before it, and opens a version where that has
+    changed. The history then tells what was known at any of the runs.
+    """
     table = Warehouse(spark, warehouse_dir).table(tables.PRICE_HISTORY)
     prices = Lake(spark, lake_dir).read(COMPETITOR_PRICES)
     for moment in sorted(run_at):
@@ -50,6 +54,9 @@ def price_history_snapshot(
 def price_history_backfill(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the price history as if a snapshot had run at the end of every day."""
+    """Rebuild the price history as if a snapshot had run at the end of every day.
+
+    It recovers the changes from before snapshots began, and those that fell between two of them.
+    """
     versions = history.daily_price_versions(Lake(spark, lake_dir).read(COMPETITOR_PRICES))
     return Warehouse(spark, warehouse_dir).publish(tables.DAILY_PRICE_HISTORY, versions)

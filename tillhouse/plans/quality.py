@@ -40,14 +40,21 @@ def quality_report(
 def source_freshness(
     spark: SparkSession, lake_dir: str, as_of: datetime = defaults.REPORT_TIME
 ) -> DataFrame:
-    """Rate the age of each source's newest row against its warning and error limits."""
+    """Rate the age of each source's newest row against its warning and error limits.
+
+    A load can succeed on data that stopped arriving days ago; this catches it. A source without any
+    time is an error.
+    """
     lake = Lake(spark, lake_dir)
     sources = {source.name: lake.read(source) for source in CORE_SOURCES}
     return quality.source_freshness(sources, rules.FRESHNESS_RULES, as_of)
 
 
 def check_not_null(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """List every missing value in the four sources, with the id and time of its row."""
+    """List every missing value in the four sources, with the id and time of its row.
+
+    A row with three missing values is listed three times. Empty text is not missing.
+    """
     lake = Lake(spark, lake_dir)
     return union_all(
         quality.check_not_null(lake.read(source), *source.columns).select(
@@ -61,7 +68,10 @@ def check_not_null(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """List the sale, customer and product ids that stand on more than one row."""
+    """List the sale, customer and product ids that stand on more than one row.
+
+    One distinct row means plain copies; more mean versions that contradict each other.
+    """
     lake = Lake(spark, lake_dir)
     return union_all(
         labelled(
@@ -74,7 +84,10 @@ def check_unique(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def check_accepted_values(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """List the unknown channels in the sales and in their later deliveries."""
+    """List the unknown channels in the sales and in their later deliveries.
+
+    Each spelling is listed as it is, with its number of rows, so that it can be traced to a till.
+    """
     lake = Lake(spark, lake_dir)
     return union_all(
         labelled(
@@ -87,7 +100,10 @@ def check_accepted_values(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """List the source rows that refer to a customer or product that doesn't exist."""
+    """List the source rows that refer to a customer or product that doesn't exist.
+
+    Such rows lose their buyer's name, or drop out of the pricing mart. A missing id passes.
+    """
     lake = Lake(spark, lake_dir)
     source_of = {spec.name: source for spec, (source, _) in SILVER_MODELS.items()}
 
@@ -112,7 +128,11 @@ def check_relationships(spark: SparkSession, lake_dir: str) -> DataFrame:
 def sales_quarantine(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Split the sales into an accepted table and a quarantine with reasons, and return both."""
+    """Split the sales into an accepted table and a quarantine with reasons, and return both.
+
+    Unlike the quality report, this keeps bad rows from those who read the accepted table. Rows that
+    only earn a warning are accepted.
+    """
     lake = Lake(spark, lake_dir)
     rated = materialize(sales_checks.rate_sales(*map(lake.read, (SALES, CUSTOMERS, PRODUCTS))))
     fails = F.col("status") == FAIL
@@ -126,7 +146,11 @@ def sales_quarantine(
 def revenue_reconciliation(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Reconcile the revenue of silver sales with each stored mart, and explain the differences."""
+    """Reconcile the revenue of silver sales with each stored mart, and explain the differences.
+
+    The marts' totals differ because joins drop and multiply sales. Anything left ``unexplained``
+    means that a mart is stale or wrong.
+    """
     warehouse = warehouse_with_marts(spark, lake_dir, warehouse_dir)
     marts = {spec.name: warehouse.read(spec) for spec in tables.MARTS}
     silver = Models(spark, lake_dir, warehouse_dir)

@@ -15,7 +15,11 @@ from tillhouse.sources.warehouse import Warehouse
 def recent_sales_days(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None, days: int = 7
 ) -> DataFrame:
-    """Give the report's sales section: the latest dates that have sales."""
+    """Give the report's sales section: the latest dates that have sales.
+
+    Undated sales, if there are any, come first and take one of the places, so that they get
+    noticed.
+    """
     hourly = Models(spark, lake_dir, warehouse_dir).hourly
     return sales_metrics.recent_sales_days(hourly, days).drop("line_no")
 
@@ -23,28 +27,41 @@ def recent_sales_days(
 def daily_sales_summary(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Give the figures of the report's sales section for every date."""
+    """Give the figures of the report's sales section for every date.
+
+    Buyers are added up hour by hour, so someone who buys in two hours counts twice.
+    """
     return sales_metrics.daily_sales_summary(Models(spark, lake_dir, warehouse_dir).hourly)
 
 
 def segment_summary(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Give the report's customer section: the size and value of each segment."""
+    """Give the report's customer section: the size and value of each segment.
+
+    One row per segment, highest revenue first. Means weigh every customer the same.
+    """
     return customer_metrics.segment_summary(Models(spark, lake_dir, warehouse_dir).segments)
 
 
 def position_summary(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Give the report's pricing section: products, gap and revenue per price position."""
+    """Give the report's pricing section: products, gap and revenue per price position.
+
+    It shows how much revenue depends on prices above or below the market. The position with the
+    most products comes first.
+    """
     return pricing_metrics.position_summary(Models(spark, lake_dir, warehouse_dir).pricing)
 
 
 def critical_products(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None, count: int = 10
 ) -> DataFrame:
-    """Give the report's alert section: the most overpriced products."""
+    """Give the report's alert section: the most overpriced products.
+
+    Of the products that are dearer than all competitors, those with the widest gap to the mean.
+    """
     return pricing_metrics.critical_products(Models(spark, lake_dir, warehouse_dir).pricing, count)
 
 

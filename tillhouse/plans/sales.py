@@ -9,19 +9,31 @@ from tillhouse.plans.models import Models
 def hourly_sales_anomalies(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Find outages and rushes: hours with far fewer or more sales than usual."""
+    """Find outages and rushes: hours with far fewer or more sales than usual.
+
+    Each hour of each date with sales is compared with the same hour on the same weekday. An hour
+    without sales counts as zero.
+    """
     return sales_analysis.hourly_anomalies(Models(spark, lake_dir, warehouse_dir).sales)
 
 
 def unique_customers_rollup(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Count the distinct buyers of each day, month and year, beside the hourly stand-ins."""
+    """Count the distinct buyers of each day, month and year, beside the hourly stand-ins.
+
+    The sales page and the daily report can only add up hourly counts. This shows how far those
+    figures are from the true number.
+    """
     return sales_analysis.unique_customers_rollup(Models(spark, lake_dir, warehouse_dir).sales)
 
 
 def sales_cube(spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Total the sales by channel, category and price tier, with every subtotal."""
+    """Total the sales by channel, category and price tier, with every subtotal.
+
+    ``grouped_by`` names the columns that a row is grouped by, which tells a subtotal from a missing
+    value. Every sale counts once, and buyers are counted exactly.
+    """
     models = Models(spark, lake_dir, warehouse_dir)
     return sales_analysis.sales_cube(models.sales, models.products)
 
@@ -29,21 +41,33 @@ def sales_cube(spark: SparkSession, lake_dir: str, warehouse_dir: str | None = N
 def revenue_trend(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Follow each channel's daily revenue by week and by month to date."""
+    """Follow each channel's daily revenue by week and by month to date.
+
+    Seven-day totals smooth out the weekday pattern, so the weekly change shows real movement. Weeks
+    are counted in calendar days, with or without sales.
+    """
     return sales_analysis.revenue_trend(Models(spark, lake_dir, warehouse_dir).sales)
 
 
 def product_abc_classes(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Rank the products by revenue and mark those that bring the first 80% and 95% of it."""
+    """Rank the products by revenue and mark those that bring the first 80% and 95% of it.
+
+    Class A is where stock and prices deserve the most care. Products without positive revenue are
+    left out.
+    """
     return sales_analysis.abc_classes(Models(spark, lake_dir, warehouse_dir).sales)
 
 
 def discounts_and_returns(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Follow each category's discounts from list price and its returns, month by month."""
+    """Follow each category's discounts from list price and its returns, month by month.
+
+    Revenue alone hides both. Discounts are measured against today's list prices, the only ones that
+    the catalogue keeps.
+    """
     models = Models(spark, lake_dir, warehouse_dir)
     return assortment.discounts_and_returns(models.sales, models.products)
 
@@ -51,7 +75,10 @@ def discounts_and_returns(
 def checkout_summary(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Give the number, mean size and mean value of the checkouts of each month and channel."""
+    """Give the number, mean size and mean value of the checkouts of each month and channel.
+
+    A checkout is all that one customer bought in one channel at one instant.
+    """
     return baskets.checkout_summary(Models(spark, lake_dir, warehouse_dir).sales)
 
 
@@ -62,19 +89,29 @@ def _checkouts(spark: SparkSession, lake_dir: str, warehouse_dir: str | None) ->
 def products_bought_together(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None, min_together: int = 3
 ) -> DataFrame:
-    """List the pairs of products that share checkouts, and how far that exceeds chance."""
+    """List the pairs of products that share checkouts, and how far that exceeds chance.
+
+    A lift well above 1 marks candidates for a bundle. Checkouts of every size count.
+    """
     return baskets.bought_together(_checkouts(spark, lake_dir, warehouse_dir), min_together)
 
 
 def product_families(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Group the products that are bought together, directly or through others."""
+    """Group the products that are bought together, directly or through others.
+
+    A family can be priced as a whole. Every sold product is in exactly one, if need be on its own.
+    """
     return product_network.product_families(_checkouts(spark, lake_dir, warehouse_dir))
 
 
 def product_centrality(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Score how central each product is in joint purchases."""
+    """Score how central each product is in joint purchases.
+
+    The price of a central product affects the most other sales. Scores average 1, and products that
+    are only ever bought alone have none.
+    """
     return product_network.product_centrality(_checkouts(spark, lake_dir, warehouse_dir))

@@ -36,6 +36,8 @@ class Lake:
     def stream(self, source: Source, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files it holds now and those added later."""
         reader = self.spark.readStream.schema(self._checked_schema(source))
+        # By default Spark skips a file that was last modified a week before the newest one.
+        reader = reader.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream must be given a folder or a glob; as a glob, a one-file table works too.
