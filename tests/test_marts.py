@@ -89,7 +89,7 @@ def test_states_leave_out_unknown_buyers(published):
     assert tuples(states) == [(1, "SP", 2), (2, "MG", 1), (3, "RJ", 1)]
 
 
-@pytest.mark.parametrize(("segment", "ranks"), [("REGULAR", [4, 5]), (None, [1, 2, 3, 4, 5])])
+@pytest.mark.parametrize(("segment", "ranks"), [("REGULAR", [4, 5]), ("all", [1, 2, 3, 4, 5])])
 def test_the_segment_filter_keeps_the_overall_ranks(published, segment, ranks):
     listed = dashboards.segment_customer_list(*published, segment=segment)
     assert sorted(values(listed, "revenue_rank")) == ranks

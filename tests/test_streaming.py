@@ -1,11 +1,12 @@
 """A stream ends at its SQL's result however it is cut into batches, stopped and resumed."""
 
 import os
+import time
 from pathlib import Path
 
 import pytest
 
-from tests.corner_shop import CORNER_SHOP
+from tests.corner_shop import CORNER_SHOP, sale
 from tests.made_up_shop import made_up_tables
 from tests.stated_jobs import STATED_JOBS
 from tests.support import (
@@ -93,6 +94,23 @@ def test_a_file_counts_however_old_it_is_when_it_arrives(spark, tmp_path, wareho
     assert sales.stream_silver_sales(spark, lake, warehouse_dir).count() == 7
 
 
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, threads, tmp_path):
+    lake = write_lake(tmp_path, CORNER_SHOP)
+    running = threads.submit(sales.stream_hourly_sales, spark, lake, pace=Pace("1 second"))
+    while not (spark.streams.active or running.done()):
+        time.sleep(0.1)
+    (query,) = spark.streams.active
+    try:
+        query.processAllAvailable()
+        add_file(tmp_path / "landing", SALES, [sale(7, "2025-01-04 10:30")]).rename(
+            tmp_path / "shop_sales.parquet" / "later.parquet"
+        )
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sum(values(running.result(), "sale_count")) == 7
+
+
 def test_batches_leave_no_scratch_folders(spark, odd_lake, warehouse_dir):
     scratch = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(scratch.iterdir())

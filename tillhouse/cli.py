@@ -49,7 +49,7 @@ _EXPECTED_ERRORS = (
 # How an option is read, by the annotation of the parameter that it sets.
 _OPTION_KINDS: dict[Any, dict[str, Any]] = {
     str: {},
-    str | None: {"type": lambda text: text or None},
+    str | None: {},
     int: {"type": int},
     int | None: {"type": int},
     int | Decimal: {"type": Decimal, "metavar": "REVENUE"},

@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,24 +19,13 @@ def churn_risk(sales: DataFrame, cutoff: date, horizon: int = QUARTER_DAYS) -> D
     """Each buyer's probability of making no purchase in the `horizon` days from `cutoff`.
 
     A logistic regression learns from the same question asked one horizon earlier, whose answers
-    are all known at the cutoff. ``churned`` is what then happened, for judging the model.
+    are all known at the cutoff. ``churned`` is what then happened, for testing the model.
     """
     earlier = cutoff - timedelta(horizon)
     buyers = materialize(_buyers_at(sales, [earlier, cutoff], horizon))
-    buyers = buyers.withColumn("features", _churn_features())
-    examples = buyers.where(F.col("as_of") == earlier).withColumn("label", F.expr("int(churned)"))
+    risk = _learn_risk(buyers.where(F.col("as_of") == earlier))
     current = buyers.where(F.col("as_of") == cutoff)
-
-    count, churners = examples.agg(F.count("*"), F.count_if("churned")).first()
-    if 0 < churners < count:
-        model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples)
-        scored, risk = model.transform(current), vector_to_array(F.col("probability"))[1]
-    else:
-        # With one outcome only, nothing tells buyers apart; use the smoothed overall rate.
-        scored, risk = current, F.lit((churners + 1) / (count + 2))
-    return scored.select(
-        "customer_id", "days_silent", "churned", F.round(risk, 6).alias("churn_risk")
-    )
+    return current.select("customer_id", "days_silent", "churned", risk.alias("churn_risk"))
 
 
 def _buyers_at(sales: DataFrame, dates: list[date], horizon: int) -> DataFrame:
@@ -60,11 +49,26 @@ def _buyers_at(sales: DataFrame, dates: list[date], horizon: int) -> DataFrame:
     )
 
 
-def _churn_features() -> Column:
+def _learn_risk(examples: DataFrame) -> Column:
+    """The probability of churning, as an expression over the columns of `_buyers_at`."""
     silent, known, visits = F.col("days_silent"), F.col("days_known"), F.col("visits")
+    count, churners = examples.agg(F.count("*"), F.count_if("churned")).first()
+    if churners in (0, count):
+        # There is nothing to learn from, as in a new shop: a quarter's silence means even odds.
+        return silent / (silent + QUARTER_DAYS)
+
     visits_missed = silent * visits / (known - silent + QUARTER_DAYS)
     measures = (silent, known, visits, F.col("recent_visits"), visits_missed)
-    return array_to_vector(F.array(F.sqrt(silent), *map(F.log1p, measures)))
+    features = [F.sqrt(silent), *map(F.log1p, measures)]
+    training = examples.select(
+        array_to_vector(F.array(*features)).alias("features"),
+        F.col("churned").cast("int").alias("label"),
+    )
+    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(training)
+    # The last digits depend on the order in which tasks finish; without them, reruns agree.
+    intercept, *weights = (round(float(w), 6) for w in (model.intercept, *model.coefficients))
+    log_odds = intercept + sum(f * w for f, w in zip(features, weights, strict=True))
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def customer_clusters(sales: DataFrame, as_of: date, clusters: int = 5) -> DataFrame:

@@ -145,7 +145,7 @@ def _pairs_in_bulk(items: DataFrame) -> DataFrame:
         .select(*CHECKOUT, "block", F.explode(F.sequence(F.lit(0), last_block)), "products")
     )
     meeting = [*CHECKOUT, "block_a", "block_b"]
-    # Spark would judge these tasks by their few input bytes and merge them.
+    # Spark would size these tasks by their few input bytes and merge them.
     tasks = shuffle_partitions(items)
     firsts = blocks.toDF(*CHECKOUT, "block_a", "block_b", "firsts").repartition(tasks, *meeting)
     seconds = blocks.toDF(*CHECKOUT, "block_b", "block_a", "seconds").hint("merge")

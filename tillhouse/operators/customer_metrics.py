@@ -10,10 +10,12 @@ from tillhouse.operators.frames import present
 from tillhouse.operators.marts import CUSTOMER_IDENTITY, revenue_order
 from tillhouse.operators.ordered import first_rows, numbered_lines, rank_rows
 
+ALL_SEGMENTS = "all"
 
-def filter_segment(segments: DataFrame, segment: str | None) -> DataFrame:
-    """Keep the customers of one segment; None keeps them all."""
-    if segment is None:
+
+def filter_segment(segments: DataFrame, segment: str) -> DataFrame:
+    """Keep the customers of one segment, or of `ALL_SEGMENTS`."""
+    if segment == ALL_SEGMENTS:
         return segments
     if segment not in SEGMENTS:
         raise ValueError(f"Unknown segment {segment!r}; choose from {', '.join(SEGMENTS)}")

@@ -113,9 +113,9 @@ def segment_customer_list(
     spark: SparkSession,
     lake_dir: str,
     warehouse_dir: str | None = None,
-    segment: str | None = TOP_TIER,
+    segment: str = TOP_TIER,
 ) -> DataFrame:
-    """List the customers of one segment, or of all for None, with their overall ranks.
+    """List the customers of one segment, or of "all", with their overall ranks.
 
     This is the customer page's detail table, from which account managers pick whom to call.
     """

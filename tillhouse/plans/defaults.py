@@ -17,7 +17,7 @@ SNAPSHOT_TIMES = (
     datetime(2025, 7, 1),
 )
 
-# Models learn from before these dates, which leaves the rest of the period to judge them by.
+# Models learn from before these dates, which leaves the rest of the period to test them on.
 LAST_FOUR_WEEKS = date(2025, 6, 3)
 LAST_QUARTER = date(2025, 4, 1)
 LAST_HALF_YEAR = date(2025, 1, 1)
