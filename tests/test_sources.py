@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from tests.corner_shop import CORNER_SHOP
 from tests.support import arrow_table, assert_same_rows, session_with, values, write_lake
 from tillhouse.plans import ingest, layers
+from tillhouse.plans.tables import MARTS
 from tillhouse.sources.database import Database, DatabaseNotConfiguredError
 from tillhouse.sources.lake import Lake, SourceError
 from tillhouse.sources.schemas import CORE_SOURCES, CUSTOMERS, PRODUCTS, SALES
@@ -93,6 +94,14 @@ def test_tables_come_back_from_a_database_unchanged(spark, corner_lake, odd_lake
         assert_same_rows(copy, Lake(spark, odd_lake).read(source))
 
 
+def test_the_marts_can_be_served_from_a_database(spark, empty_lake, corner_warehouse):
+    database = Database.embedded(spark)
+    report = ingest.marts_to_database_load(spark, empty_lake, corner_warehouse, database)
+    assert values(report, "counts_match") == [True] * 3
+    for mart in MARTS:
+        assert_same_rows(database.read(mart.name), Warehouse(spark, corner_warehouse).read(mart))
+
+
 def test_rows_that_a_repeated_task_committed_twice_are_loaded_anew(spark, monkeypatch):
     save = DataFrameWriter.save
 

@@ -81,6 +81,13 @@ def scd2_snapshot(
     return history.where(~is_open).unionByName(merged)
 
 
+def in_force_at(history: DataFrame, moment: datetime) -> DataFrame:
+    """The one version of each key that held at `moment`, if the key was known by then."""
+    then = local_time(moment)
+    still_open = F.isnull("valid_to") | (F.col("valid_to") > then)
+    return history.where((F.col("valid_from") <= then) & still_open)
+
+
 def daily_price_versions(prices: DataFrame) -> DataFrame:
     """The history that a snapshot at the end of every day would have built, without running them.
 

@@ -8,6 +8,7 @@ from datetime import date, datetime
 
 REPORT_DATE = date(2025, 7, 1)
 REPORT_TIME = datetime(2025, 7, 1, 8)
+YEAR_START = datetime(2025, 1, 1)
 
 # The quarter starts at which competitor prices were snapshotted.
 SNAPSHOT_TIMES = (

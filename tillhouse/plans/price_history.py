@@ -60,3 +60,21 @@ def price_history_backfill(
     """
     versions = history.daily_price_versions(Lake(spark, lake_dir).read(COMPETITOR_PRICES))
     return Warehouse(spark, warehouse_dir).publish(tables.DAILY_PRICE_HISTORY, versions)
+
+
+def competitor_prices_as_of(
+    spark: SparkSession,
+    lake_dir: str,
+    warehouse_dir: str | None = None,
+    as_of: datetime = defaults.YEAR_START,
+) -> DataFrame:
+    """Look up in the daily price history what each competitor charged at a past moment.
+
+    It shows the market behind an earlier pricing decision: one row per product and competitor, with
+    the price at the last midnight. A trial run builds the history first.
+    """
+    if warehouse_dir:
+        versions = Warehouse(spark, warehouse_dir).read(tables.DAILY_PRICE_HISTORY)
+    else:
+        versions = price_history_backfill(spark, lake_dir)
+    return history.in_force_at(versions, as_of)

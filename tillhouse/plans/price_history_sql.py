@@ -38,3 +38,7 @@ _SEEN_DAILY = f"""
 DAILY_PRICE_HISTORY = f"""
     SELECT product_id, competitor, version_no, competitor_price, collected_at, valid_from, valid_to
     FROM ({versions_of(_SEEN_DAILY)})"""
+
+PRICES_AT_YEAR_START = f"""
+    SELECT * FROM ({DAILY_PRICE_HISTORY}) WHERE collected_at < '2025-01-01'
+    QUALIFY version_no = max(version_no) OVER (PARTITION BY product_id, competitor)"""

@@ -15,7 +15,6 @@ from tillhouse.plans.models import BRONZE_VIEWS, SILVER_MODELS, Models, warehous
 from tillhouse.plans.refresh import build_layers
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import CORE_SOURCES, CUSTOMERS, PRODUCTS, SALES, SALES_ARRIVALS
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -134,13 +133,11 @@ def sales_quarantine(
     only earn a warning are accepted.
     """
     lake = Lake(spark, lake_dir)
-    rated = materialize(sales_checks.rate_sales(*map(lake.read, (SALES, CUSTOMERS, PRODUCTS))))
-    fails = F.col("status") == FAIL
-    contents = {
-        tables.ACCEPTED_SALES: rated.where(~fails),
-        tables.REJECTED_SALES: rated.where(fails),
-    }
-    return union_all(Warehouse(spark, warehouse_dir).publish_together(contents))
+    rated = sales_checks.rate_sales(*map(lake.read, (SALES, CUSTOMERS, PRODUCTS)))
+    stored = Warehouse(spark, warehouse_dir).publish_split(
+        rated, tables.ACCEPTED_SALES, tables.REJECTED_SALES, f"status = '{FAIL}'"
+    )
+    return union_all(stored)
 
 
 def revenue_reconciliation(

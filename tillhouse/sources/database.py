@@ -6,12 +6,16 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DecimalType
 
 from tillhouse.sources.scratch import scratch_folder
 
 SETTINGS_PREFIX = "spark.tillhouse.database."
 URL_SETTING = f"{SETTINGS_PREFIX}url"
 
+# The widest decimal that all common databases have. Spark fits wider ones by dropping the cents.
+DECIMAL_DIGITS = 31
+
 _WRITE_ATTEMPTS = 3
 
 
@@ -68,6 +72,11 @@ class Database:
         that is lost just after its commit is run again, so the rows are counted, and a table that
         has too many is loaded anew.
         """
+        for column in rows.schema:
+            kind = column.dataType
+            if isinstance(kind, DecimalType) and kind.precision > DECIMAL_DIGITS:
+                narrowed = rows[column.name].cast(DecimalType(DECIMAL_DIGITS, kind.scale))
+                rows = rows.withColumn(column.name, narrowed)
         writer = rows.write.format("jdbc").options(**self._options(dbtable=table, batchsize=10_000))
         expected = rows.count()
         for _ in range(_WRITE_ATTEMPTS):

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
 from uuid import uuid4
@@ -61,6 +61,10 @@ class Version:
     folders: dict[int, list[str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    def folders_of(self, partitions: Collection[int] | None = None) -> list[str]:
+        chosen = self.folders if partitions is None else set(partitions)
+        return [name for part in sorted(chosen) for name in self.folders.get(part, [])]
+
 
 class Warehouse:
     """A folder of namespaces whose tables the catalog shows as ``namespace.name``.
@@ -115,6 +119,21 @@ class Warehouse:
             table.commit(version)
         return [table.read(partitions) for table in tables]
 
+    def publish_split(
+        self, rows: DataFrame, main: TableSpec, aside: TableSpec, goes_aside: str
+    ) -> list[DataFrame]:
+        """`publish_together` two tables that share out `rows` by an SQL condition, in one pass.
+
+        Only the rows that go aside, which should be the fewer, are written a second time.
+        """
+        first = self.table(replace(main, partition_by=f"if({goes_aside}, 1, 0)"))
+        second = self.table(aside)
+        both = first.stage(rows)
+        copied = second.stage(first.read_version(both, [1]))
+        first.commit(replace(both, folders={0: both.folders_of([0])}))
+        second.commit(copied)
+        return [first.read(), second.read()]
+
     def expose(self, spec: TableSpec, schema: StructType, files: str | None) -> None:
         """Point the catalog view `spec` at the Parquet files that match a glob."""
         if spec.internal or not self._in_catalog:
@@ -161,8 +180,11 @@ class StoredTable:
         """The rows of the whole table, or of some partitions. Later writes don't affect them."""
         if not self.exists:
             raise MissingTableError(f"Table {self.spec} has not been built in {self.folder}")
-        spark, schema = self.warehouse.spark, StructType.fromJson(self.version.schema)
-        paths = [f"{self.folder.pattern}/{name}" for name in self._folders(partitions)]
+        return self.read_version(self.version, partitions)
+
+    def read_version(self, version: Version, partitions: Collection[int] | None) -> DataFrame:
+        spark, schema = self.warehouse.spark, StructType.fromJson(version.schema)
+        paths = [f"{self.folder.pattern}/{name}" for name in version.folders_of(partitions)]
         if paths:
             return spark.read.schema(schema).parquet(*paths)
         return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
@@ -183,11 +205,12 @@ class StoredTable:
 
     def stage(self, rows: DataFrame, old: Collection[int] | None = None, **notes: Any) -> Version:
         """Write `rows` where no reader looks, to take the place of all partitions or the `old`."""
-        kept = [] if old is None else [part for part in self.partitions if part not in old]
-        crowded = [part for part in kept if len(self._folders([part])) >= MAX_FOLDERS_PER_PARTITION]
+        old = self.partitions if old is None else old
+        kept = {part: names for part, names in self.version.folders.items() if part not in old}
+        crowded = [part for part, names in kept.items() if len(names) >= MAX_FOLDERS_PER_PARTITION]
         if crowded:
             rows = rows.unionByName(self.read(crowded))
-        folders = {part: self._folders([part]) for part in kept if part not in crowded}
+        folders = {part: list(names) for part, names in kept.items() if part not in crowded}
         for part, folder in self._write(rows).items():
             folders.setdefault(part, []).append(folder)
         schema = rows.schema.toNullable().jsonValue()
@@ -202,7 +225,7 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions, which can be deleted once no reader is using them."""
-        used = {name.partition("/")[0] for name in self._folders()}
+        used = {name.partition("/")[0] for name in self.version.folders_of()}
         return [
             f"{self.folder}/{name}"
             for name in self.folder.children()
@@ -226,12 +249,8 @@ class StoredTable:
         children = [child for child in target.children() if child.startswith(prefix)]
         return {int(child.removeprefix(prefix)): f"{name}/{child}" for child in children}
 
-    def _folders(self, partitions: Collection[int] | None = None) -> list[str]:
-        chosen = self.partitions if partitions is None else sorted(set(partitions))
-        return [name for part in chosen for name in self.version.folders.get(part, [])]
-
     def _glob(self) -> str | None:
-        names = self._folders()
+        names = self.version.folders_of()
         if len(names) > 1:
             return f"{self.folder.pattern}/{{{','.join(names)}}}"
         return f"{self.folder.pattern}/{names[0]}" if names else None
