@@ -36,10 +36,14 @@ def test_only_a_source_beyond_its_error_limit_sets_the_status(corner_lake, as_of
     assert main(["source_freshness", "--lake", corner_lake, "--as-of", as_of]) == status
 
 
-def test_dates_must_be_given(capsys, corner_lake):
+@pytest.mark.parametrize(
+    ("options", "complaint"),
+    [([], "required: --report-date"), (["--warehouse", ""], "--warehouse: must not be empty")],
+)
+def test_a_forgotten_value_is_not_made_up(capsys, corner_lake, options, complaint):
     with pytest.raises(SystemExit):
-        main(["daily_report", "--lake", corner_lake])
-    assert "required: --report-date" in capsys.readouterr().err
+        main(["daily_report", "--lake", corner_lake, *options])
+    assert complaint in capsys.readouterr().err
 
 
 def test_a_job_that_cannot_run_says_why(capsys, tmp_path):

@@ -75,12 +75,21 @@ def test_the_slower_of_two_writers_fails(spark, warehouse):
 
 
 def test_replaced_folders_are_listed_as_unused_but_a_write_in_progress_is_not(spark, warehouse):
-    table = warehouse.table(WHOLE)
-    table.replace(spark.range(1))
-    table.replace(spark.range(2))
-    table.stage(spark.range(3))
-    (folder,) = values(unused_folders(spark, str(warehouse.root)), "folder")
-    assert Path(folder).name.startswith("000001-")
+    whole, by_tens = warehouse.table(WHOLE), warehouse.table(BY_TENS)
+    for table in (whole, by_tens):
+        table.replace(spark.range(20))
+    replaced = [f"{table.folder}/{table.version.folders[0][0]}" for table in (by_tens, whole)]
+    for table in (whole, by_tens):
+        table.replace_partitions([0], spark.range(2))
+        table.stage(spark.range(3))
+    assert sorted(values(unused_folders(spark, str(warehouse.root)), "folder")) == replaced
+
+
+def test_a_split_puts_each_row_in_one_table_even_if_the_other_stays_empty(spark, warehouse):
+    aside = TableSpec("testing", "aside")
+    for goes_aside, expected in [("nullif(id, 2) > 0", [[0, 2], [1]]), ("true", [[], [0, 1, 2]])]:
+        stored = warehouse.publish_split(spark.range(3), WHOLE, aside, goes_aside)
+        assert list(map(ids, stored)) == expected
 
 
 def test_a_trial_warehouse_stays_out_of_the_catalog(spark):

@@ -17,16 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import plans, streaming
+from tillhouse.errors import JobError
 from tillhouse.functions.labels import SegmentThresholds
 from tillhouse.operators.quality import PASS, ChecksFailedError, raise_on_failure
-from tillhouse.plans.adhoc import StatementFailedError, StatementRefusedError
 from tillhouse.plans.quality import quality_report, source_freshness
-from tillhouse.plans.refresh import BuildError
 from tillhouse.session import build_session
-from tillhouse.sources.database import Database, DatabaseNotConfiguredError, IncompleteLoadError
-from tillhouse.sources.lake import SourceError
+from tillhouse.sources.database import Database
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.warehouse import MissingTableError
 from tillhouse.streaming.batches import Pace
 
 Job = Callable[..., DataFrame]
@@ -36,20 +33,18 @@ CHECKS_FAILED, JOB_FAILED = 1, 2
 # Jobs that rate the data, and so decide whether whatever follows them should run.
 _GATES = (quality_report, source_freshness)
 
-_EXPECTED_ERRORS = (
-    BuildError,
-    DatabaseNotConfiguredError,
-    IncompleteLoadError,
-    MissingTableError,
-    SourceError,
-    StatementFailedError,
-    StatementRefusedError,
-)
+
+def _not_empty(text: str) -> str:
+    """Keeps an unset shell variable from turning a real run into a trial run."""
+    if not text:
+        raise argparse.ArgumentTypeError("must not be empty")
+    return text
+
 
 # How an option is read, by the annotation of the parameter that it sets.
 _OPTION_KINDS: dict[Any, dict[str, Any]] = {
-    str: {},
-    str | None: {},
+    str: {"type": _not_empty},
+    str | None: {"type": _not_empty},
     int: {"type": int},
     int | None: {"type": int},
     int | Decimal: {"type": Decimal, "metavar": "REVENUE"},
@@ -126,7 +121,7 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: dict[s
     if kind in _SETTING_GROUPS:
         return kind(**{field.name: options[field.name] for field in dataclasses.fields(kind)})
     value = options[parameter.name]
-    return Database(spark, value) if kind == Database | None and value else value
+    return Database.from_settings(spark, value) if kind == Database | None and value else value
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -152,7 +147,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except ChecksFailedError as error:
         print(f"{options.job.__name__}: {error}", file=sys.stderr)
         return CHECKS_FAILED
-    except _EXPECTED_ERRORS as error:
+    except JobError as error:
         print(f"{options.job.__name__}: {error}", file=sys.stderr)
         return JOB_FAILED
     except Exception:

@@ -1 +1,5 @@
-"""Functions from DataFrames to DataFrames. They know neither the lake nor the warehouse."""
+"""Functions from DataFrames to DataFrames. They know neither the lake nor the warehouse.
+
+Most only describe a result. Those that look for hot keys, rank, iterate or reuse a large result
+run Spark jobs when they are called, and may write to the scratch folder.
+"""

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.errors import JobError
 from tillhouse.functions.calendar import hours_between, local_time
 from tillhouse.operators.frames import labelled, present, small_table, union_all
 from tillhouse.operators.skew import lookup
@@ -17,7 +18,7 @@ ACCEPTED_VALUES, RELATIONSHIPS = "accepted_values", "relationships"
 PASS, WARN, FAIL, ERROR = "pass", "warn", "fail", "error"
 
 
-class ChecksFailedError(Exception):
+class ChecksFailedError(JobError):
     """The data failed checks, so whatever was to use it next should not run."""
 
 

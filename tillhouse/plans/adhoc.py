@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.errors import JobError
 from tillhouse.operators.frames import small_table
 from tillhouse.plans import tables
 from tillhouse.plans.models import warehouse_with_marts
@@ -48,11 +49,11 @@ _CONSOLE_SETTINGS = {
 _STATEMENTS_AT_ONCE = 32
 
 
-class StatementRefusedError(Exception):
+class StatementRefusedError(JobError):
     """The statement doesn't look read-only, and no part of it was run."""
 
 
-class StatementFailedError(Exception):
+class StatementFailedError(JobError):
     """The statement is not a single valid query on the marts."""
 
 

@@ -7,7 +7,7 @@ from tillhouse.sources.warehouse import Warehouse
 
 
 def unused_folders(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """List the folders of replaced or abandoned table versions, for a retention job to delete."""
+    """List the folders of replaced rows and abandoned writes, for a retention job to delete."""
     folders = [
         (str(table.spec), folder)
         for table in Warehouse(spark, warehouse_dir).tables()

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.errors import JobError
 from tillhouse.functions.amounts import MONEY
 from tillhouse.functions.labels import STANDARD_THRESHOLDS, SegmentThresholds
 from tillhouse.operators.customer_analysis import segment_changes
@@ -33,7 +34,7 @@ _INPUTS = {
 }
 
 
-class BuildError(Exception):
+class BuildError(JobError):
     """Some models were not built. They, and those skipped for it, keep their previous tables."""
 
     def __init__(self, failed: dict[TableSpec, Exception], skipped: list[TableSpec]):

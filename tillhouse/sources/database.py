@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType
 
+from tillhouse.errors import JobError
 from tillhouse.sources.scratch import scratch_folder
 
 SETTINGS_PREFIX = "spark.tillhouse.database."
@@ -19,11 +20,11 @@ DECIMAL_DIGITS = 31
 _WRITE_ATTEMPTS = 3
 
 
-class DatabaseNotConfiguredError(Exception):
+class DatabaseNotConfiguredError(JobError):
     """No database address was given."""
 
 
-class IncompleteLoadError(Exception):
+class IncompleteLoadError(JobError):
     """A database table doesn't hold as many rows as were written to it."""
 
 
@@ -40,14 +41,15 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> Database:
-        """The database at `URL_SETTING`; other settings with the same prefix are its options."""
+    def from_settings(cls, spark: SparkSession, url: str | None = None) -> Database:
+        """The database at `url` or `URL_SETTING`, with that prefix's other settings as options."""
         options = {
             setting.removeprefix(SETTINGS_PREFIX): value
             for setting, value in spark.conf.getAll.items()
             if setting.startswith(SETTINGS_PREFIX)
         }
-        url = options.pop("url", None)
+        configured_url = options.pop("url", None)
+        url = url or configured_url
         if not url:
             raise DatabaseNotConfiguredError(f"Set {URL_SETTING} to the database's JDBC address")
         return cls(spark, url, options=options)

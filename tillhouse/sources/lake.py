@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.errors import JobError
 from tillhouse.sources.paths import SharedPath
 from tillhouse.sources.schemas import CORE_SOURCES, ID, TEXT, Source
 
 
-class SourceError(Exception):
+class SourceError(JobError):
     """A lake table is missing, or lacks a declared column."""
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.errors import JobError
 from tillhouse.session import run_together
 from tillhouse.sources.paths import SharedPath
 from tillhouse.sources.scratch import is_small, scratch_folder
@@ -32,7 +33,7 @@ _ONLY_PARTITION = 0
 MAX_FOLDERS_PER_PARTITION = 16
 
 
-class MissingTableError(Exception):
+class MissingTableError(JobError):
     """A job needs a stored table that has not been built."""
 
 
@@ -224,20 +225,23 @@ class StoredTable:
         self.warehouse.expose(self.spec, StructType.fromJson(version.schema), self._glob())
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions, which can be deleted once no reader is using them."""
-        used = {name.partition("/")[0] for name in self.version.folders_of()}
-        return [
-            f"{self.folder}/{name}"
-            for name in self.folder.children()
-            if name[0].isdigit()
-            and name not in used
-            and int(name.partition("-")[0]) <= self.version.number
-        ]
+        """Folders of replaced rows, which can be deleted once no reader is using them."""
+        used = set(self.version.folders_of())
+        partly_used = {name.partition("/")[0] for name in used} - used
+        candidates = []
+        for name in self.folder.children():
+            number = name.partition("-")[0]
+            if name in partly_used:
+                candidates += self._partition_folders(name).values()
+            # A folder with a higher number belongs to a write that may still be under way.
+            elif number.isdigit() and int(number) <= self.version.number:
+                candidates.append(name)
+        return [f"{self.folder}/{name}" for name in candidates if name not in used]
 
     def _write(self, rows: DataFrame) -> dict[int, str]:
         """Write to a new folder, and return where each partition went."""
         name = f"{self.version.number + 1:06d}-{uuid4().hex[:12]}"
-        target, prefix = self.folder / name, f"{_PARTITION}="
+        target = self.folder / name
         if not self.spec.partition_by:
             rows.write.parquet(str(target))
             return {_ONLY_PARTITION: name}
@@ -246,7 +250,11 @@ class StoredTable:
             # Otherwise every task would write a tiny file to every partition.
             parted = parted.repartition(_PARTITION)
         parted.write.partitionBy(_PARTITION).parquet(str(target))
-        children = [child for child in target.children() if child.startswith(prefix)]
+        return self._partition_folders(name)
+
+    def _partition_folders(self, name: str) -> dict[int, str]:
+        prefix = f"{_PARTITION}="
+        children = [child for child in (self.folder / name).children() if child.startswith(prefix)]
         return {int(child.removeprefix(prefix)): f"{name}/{child}" for child in children}
 
     def _glob(self) -> str | None:
