@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tillhouse.operators.skew import MIN_TASK_ROWS_SETTING
 from tillhouse.sources.schemas import (
     CORE_SOURCES,
     MART_REQUESTS,
@@ -27,8 +28,8 @@ from tillhouse.sources.warehouse import StoredTable
 
 ALL_SOURCES = (*CORE_SOURCES, SALES_ARRIVALS, TEXT_SALES, MART_REQUESTS)
 
-# With broadcasts off nothing counts as small, so jobs take the paths meant for large tables.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Nothing counts as small and any key may be hot, so jobs take the paths meant for large tables.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_TASK_ROWS_SETTING: "1"}
 
 
 def at(text: str) -> datetime:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, assert_same_rows, session_with, values
 from tillhouse.operators.ordered import SplitWindow, rank_rows
-from tillhouse.operators.skew import hot_keys, lookup, many_to_many_join, salted_join
+from tillhouse.operators.skew import hot_keys, lookup, many_to_many_join, salt_counts, salted_join
 
 ROWS, TASKS = 30_000, 16
 
@@ -39,6 +39,27 @@ def test_hot_keys_are_found_and_null_can_be_one(facts):
     assert hot_keys(facts, ["id"]) is None
 
 
+@pytest.fixture(scope="module")
+def cluster(spark):
+    """A session with as many shuffle partitions as a large cluster uses."""
+    settings = {"spark.sql.shuffle.partitions": 20_000, "spark.sql.autoBroadcastJoinThreshold": -1}
+    return session_with(spark, settings)
+
+
+def test_no_unique_key_is_hot_however_many_partitions_there_are(cluster):
+    assert salt_counts(cluster.range(1_000_000), ["id"]) is None
+
+
+def test_salting_spreads_a_key_by_its_size_and_adds_few_rows(cluster):
+    keys = cluster.range(1_000_000).toDF("key")
+    skewed = keys.selectExpr("CASE WHEN key % 3 = 0 THEN 0 WHEN key < 9000 THEN 1 ELSE key END key")
+    spread = keys.withColumn("salts", salt_counts(skewed, ["key"]))
+    salts = dict(spread.where("salts > 1").collect())
+    assert salts.keys() == {0, 1}
+    assert 300 < salts[0] < 370 and salts[1] < 10
+    assert spread.agg(F.sum("salts")).first()[0] < 1_001_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_lookup_equals_the_plain_join(wide, facts, how):
     side = wide.range(600).selectExpr("int(id % 500) AS key", "id AS label")
@@ -62,8 +83,8 @@ def test_a_small_side_is_broadcast_and_a_large_one_is_not(spark, wide):
 def test_keys_may_be_hot_on_either_side_or_both(wide, how):
     left = wide.range(60).selectExpr("nullif(id % 6, 5) AS key", "id % 4 AS a")
     right = wide.range(15).selectExpr("nullif(id % 5, 4) AS key", "id % 2 AS b")
-    left_hot, right_hot = (F.expr(f"key IS NULL OR key IN {keys}") for keys in [(0, 1), (1, 2)])
-    salted = salted_join(left, right, ["key"], how, left_hot, right_hot)
+    salts = (F.expr(f"if(key IS NULL OR key IN {keys}, 7, 1)") for keys in [(0, 1), (1, 2)])
+    salted = salted_join(left, right, ["key"], how, *salts)
     assert_same_rows(salted, left.join(right, "key", how))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import LatestPass, materialize
 
 # Most graphs settle within this many plain PageRank steps; later steps use momentum.
 _PLAIN_STEPS = 4
@@ -21,13 +21,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     Beyond" (2014). Links never multiply, and a long chain takes a logarithmic number of passes.
     """
     first, second = links.columns
-    edges = materialize(
+    passes = LatestPass()
+    edges = passes.store(
         links.where(F.col(first) != F.col(second))
         .select(F.greatest(first, second).alias("high"), F.least(first, second).alias("low"))
         .distinct()
     )
     while not _is_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = passes.store(_small_star(passes.store(_large_star(edges))))
     centres = edges.select(F.col("low").alias("high"), "low").distinct()
     return edges.unionByName(centres).toDF("node", "component")
 
@@ -77,9 +78,9 @@ def weighted_pagerank(
     nodes = materialize(nodes)
     start = (1 - damping) / strength + damping / nodes.agg(F.avg(strength)).scalar()
     state = nodes.withColumns({"share": start, "before": start})
-    lowest_share = 0.0
+    lowest_share, passes = 0.0, LatestPass()
     for step in count(1):
-        state = materialize(
+        state = passes.store(
             state.unionByName(pass_on(state.select("node", "share")), allowMissingColumns=True)
             .groupBy("node")
             .agg(

@@ -12,7 +12,7 @@ from tillhouse.operators.history import LISTING, latest_prices, observations, tr
 from tillhouse.operators.marts import catalogue, compare_with_competitors, price_statistics
 from tillhouse.operators.ordered import SplitWindow
 from tillhouse.operators.quality import ERROR, PASS, WARN, FreshnessRule
-from tillhouse.operators.skew import hot_keys, lookup, salted_join
+from tillhouse.operators.skew import hot_keys, lookup, salt_counts, salted_join
 from tillhouse.sources.scratch import store_if_large
 
 
@@ -30,8 +30,8 @@ def current_price_position(products: DataFrame, prices: DataFrame) -> DataFrame:
     """Our price against `current_prices`, where each competitor counts once however often seen."""
     offers = products.select("product_id", F.col("list_price").alias("our_price")).distinct()
     statistics = price_statistics(current_prices(prices))
-    shared_ids = hot_keys(products, ["product_id"])
-    return compare_with_competitors(offers, statistics, is_hot=shared_ids).select(
+    shared_ids = salt_counts(products, ["product_id"])
+    return compare_with_competitors(offers, statistics, salts=shared_ids).select(
         "product_id",
         "our_price",
         "competitor_count",
@@ -99,10 +99,12 @@ def median_prices(prices: DataFrame, min_prices: int) -> DataFrame:
     positive = prices.where(present("product_id") & (F.col("competitor_price") > 0))
     counts = store_if_large(positive.groupBy("product_id", "competitor_price").count())
     totals = counts.groupBy("product_id").agg(F.sum("count").alias("total"))
-    by_price = SplitWindow(["product_id"], ["competitor_price"], hot_keys(counts, ["product_id"]))
+    salts = salt_counts(counts, ["product_id"])
+    is_hot = None if salts is None else salts > 1
+    by_price = SplitWindow(["product_id"], ["competitor_price"], is_hot)
     counted = by_price.running_sum(counts, through=F.col("count"))
     return (
-        salted_join(counted, totals, ["product_id"], "inner", by_price.is_hot)
+        salted_join(counted, totals, ["product_id"], "inner", salts)
         .where(F.col("total") >= min_prices)
         .where("2 * through >= total AND 2 * (through - count) <= total")
         .groupBy("product_id")

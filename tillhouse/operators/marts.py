@@ -18,7 +18,7 @@ from tillhouse.functions.labels import (
 from tillhouse.operators.bitmaps import count_ids
 from tillhouse.operators.frames import present
 from tillhouse.operators.ordered import rank_rows
-from tillhouse.operators.skew import hot_keys, key_set, lookup, many_to_many_join, salted_join
+from tillhouse.operators.skew import key_set, lookup, many_to_many_join, salt_counts, salted_join
 
 # Ids repeat in the sources, so a mart tells customers and products apart by all of these.
 CUSTOMER_IDENTITY = ("customer_id", "customer_name", "state")
@@ -83,8 +83,8 @@ def customer_revenue(sales: DataFrame, customers: DataFrame) -> DataFrame:
         F.max("sale_date").alias("last_purchase"),
     )
     known = customers.groupBy(*CUSTOMER_IDENTITY).agg(F.count("*").alias("copies"))
-    shared_ids = hot_keys(customers, ["customer_id"])
-    return salted_join(totals, known, ["customer_id"], "left", right_hot=shared_ids).select(
+    shared_ids = salt_counts(customers, ["customer_id"])
+    return salted_join(totals, known, ["customer_id"], "left", right_salts=shared_ids).select(
         *CUSTOMER_IDENTITY,
         (F.col("revenue") * F.coalesce("copies", F.lit(1))).cast(MONEY).alias("revenue"),
         "purchase_count",
@@ -161,12 +161,12 @@ def price_statistics(prices: DataFrame) -> DataFrame:
 
 
 def compare_with_competitors(
-    offers: DataFrame, statistics: DataFrame, how: str = "inner", is_hot: Column | None = None
+    offers: DataFrame, statistics: DataFrame, how: str = "inner", salts: Column | None = None
 ) -> DataFrame:
     """Add `price_statistics` to rows that have ``our_price``, with its gaps and its position."""
     ours, low, high = F.col("our_price"), F.col("competitor_min"), F.col("competitor_max")
     total, count = F.col("price_total"), F.col("price_count")
-    return salted_join(offers, statistics, ["product_id"], how, is_hot).withColumns(
+    return salted_join(offers, statistics, ["product_id"], how, salts).withColumns(
         {
             "competitor_avg": ratio(total, count),
             "competitor_count": zero_if_null("competitor_count"),
@@ -179,7 +179,7 @@ def compare_with_competitors(
 
 def _compare_products(products: DataFrame, statistics: DataFrame, how: str) -> DataFrame:
     offers = products.withColumnRenamed("list_price", "our_price").select(*PRODUCT_IDENTITY)
-    shared_ids = hot_keys(products, ["product_id"])
+    shared_ids = salt_counts(products, ["product_id"])
     return compare_with_competitors(offers.distinct(), statistics, how, shared_ids)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import zero_if_null
 from tillhouse.operators.baskets import CHECKOUT, PAIR, Checkouts, for_both
 from tillhouse.operators.graph import connected_components, weighted_pagerank
-from tillhouse.operators.skew import hot_keys, lookup, salted_join
+from tillhouse.operators.skew import lookup, salt_counts, salted_join
 from tillhouse.sources.scratch import materialize, store_if_large
 
 
@@ -54,24 +54,24 @@ class _Links:
 
     def __init__(self, checkouts: Checkouts):
         self.ordinary = materialize(_both_ways(checkouts.ordinary_pairs()))
-        self._is_hub = hot_keys(self.ordinary, ["node"])
+        self._hub_salts = salt_counts(self.ordinary, ["node"])
         self._bulk: DataFrame | None = None
-        self._is_bulk_hub: Column | None = None
-        self._is_giant: Column | None = None
+        self._bulk_hub_salts: Column | None = None
+        self._giant_salts: Column | None = None
         if checkouts.bulk_items is not None:
             self._bulk = checkouts.bulk_items.select(*CHECKOUT, F.col("product_id").alias("node"))
-            self._is_bulk_hub = hot_keys(self._bulk, ["node"])
-            self._is_giant = hot_keys(self._bulk, CHECKOUT)
+            self._bulk_hub_salts = salt_counts(self._bulk, ["node"])
+            self._giant_salts = salt_counts(self._bulk, CHECKOUT)
 
     def pass_on(self, shares: DataFrame) -> DataFrame:
         """The amounts that arrive if each product gives its ``share`` to all in its checkouts."""
-        given = salted_join(self.ordinary, shares, ["node"], "inner", self._is_hub)
+        given = salted_join(self.ordinary, shares, ["node"], "inner", self._hub_salts)
         received = given.selectExpr("neighbour AS node", "together * share AS amount")
         if self._bulk is None:
             return received
-        items = salted_join(self._bulk, shares, ["node"], "inner", self._is_bulk_hub)
+        items = salted_join(self._bulk, shares, ["node"], "inner", self._bulk_hub_salts)
         totals = items.groupBy(*CHECKOUT).agg(F.sum("share").alias("total"))
-        pooled = salted_join(items, totals, CHECKOUT, "inner", self._is_giant)
+        pooled = salted_join(items, totals, CHECKOUT, "inner", self._giant_salts)
         return received.unionByName(pooled.selectExpr("node", "total - share AS amount"))
 
 

@@ -1,9 +1,10 @@
 """Joins that stay balanced when one key, such as the walk-in account, holds much of a table.
 
 Spark's adaptive skew handling only splits a join whose two sides both come straight from a
-shuffle. Most sides here are aggregates, so hot keys are found and salted explicitly.
+shuffle, and never the right side of a left join. So hot keys are found and salted explicitly.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import present
 from tillhouse.sources.scratch import is_small, materialize
 
+# A key with no more rows than this is never split, however many tasks there are.
+MIN_TASK_ROWS_SETTING, MIN_TASK_ROWS = "spark.tillhouse.minRowsPerTask", 1000
+
 _LEFT_SALT, _RIGHT_SALT, _MATCHED = "_left_salt", "_right_salt", "_matched"
 
 # The share of rows that is counted to find hot keys. It steers the layout, never a result.
@@ -23,20 +27,32 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition for the keys that would fill over half a shuffle partition; None if none does.
+def salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Over how many tasks to spread each row's key; None if one task is enough for every key.
 
-    By that definition there are fewer hot keys than twice the number of partitions. Null counts
-    as a key. The condition also applies to any table derived from `rows` that has the `keys`, so
-    look for them where they are cheap to read: in a stored table.
+    A key gets one salt for each half shuffle partition that it fills, or for each `MIN_TASK_ROWS`
+    of its rows if that makes fewer. So all salts together are a small multiple of the partitions.
+    Null counts as a key. The column also applies to any table derived from `rows` that has the
+    `keys`, so look for them where they are cheap to read: in a stored table.
     """
     if is_small(rows):
         return None
     key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
     counts = rows.sample(_PROBE_SHARE, seed=0).groupBy(key.alias("key")).count()
-    partition_rows = counts.agg(F.sum("count")).scalar() / shuffle_partitions(rows)
-    hot = counts.where(F.col("count") > partition_rows / 2).collect()
-    return key.isin([row.key for row in hot]) if hot else None
+    fewest = int(rows.sparkSession.conf.get(MIN_TASK_ROWS_SETTING, str(MIN_TASK_ROWS)))
+    half_partition = counts.agg(F.sum("count")).scalar() / (2 * shuffle_partitions(rows))
+    salts = F.ceil(F.col("count") / F.greatest(half_partition, F.lit(fewest * _PROBE_SHARE)))
+    hot = dict(counts.where(salts > 1).select("key", salts).collect())
+    if not hot:
+        return None
+    by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    return F.when(key.isin(list(hot)), by_key[key]).otherwise(1)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition for the keys that `salt_counts` would spread; None if there are none."""
+    salts = salt_counts(rows, keys)
+    return None if salts is None else salts > 1
 
 
 def salted_join(
@@ -44,42 +60,43 @@ def salted_join(
     right: DataFrame,
     keys: Sequence[str],
     how: str,
-    left_hot: Column | None = None,
-    right_hot: Column | None = None,
+    left_salts: Column | None = None,
+    right_salts: Column | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join that spreads each side's `hot_keys` over all tasks.
+    """An inner, left, semi or anti join that spreads each side's keys by its `salt_counts`.
 
-    The left columns come first. `right_hot` is for inner and left joins only, and each of its keys
-    must occur on the right.
+    The left columns come first. `right_salts` is for inner and left joins only, and each key that
+    it spreads must occur on the right.
     """
     on, columns = list(keys), left.columns
     if how not in ("semi", "anti"):
         columns = [*columns, *(name for name in right.columns if name not in keys)]
-    if left_hot is not None:
-        left, right = _salt(left, right, left_hot, _LEFT_SALT)
+    if left_salts is not None:
+        left, right = _salt(left, right, keys, left_salts, _LEFT_SALT)
         on.append(_LEFT_SALT)
-    if right_hot is None:
+    if right_salts is None:
         return left.join(right, on, how).select(*columns)
 
-    right_hot = right_hot & present(*keys)
-    right, left = _salt(right.withColumn(_MATCHED, F.lit(True)), left, right_hot, _RIGHT_SALT)
+    right = right.withColumn(_MATCHED, F.lit(True))
+    right, left = _salt(right, left, keys, right_salts, _RIGHT_SALT)
+    is_copy = (right_salts > 1) & present(*keys)
     # A copy of a left row that found no partner under its salt has them under other salts.
-    joined = left.join(right, [*on, _RIGHT_SALT], how).where(~right_hot | F.col(_MATCHED))
+    joined = left.join(right, [*on, _RIGHT_SALT], how).where(~is_copy | F.col(_MATCHED))
     return joined.select(*columns)
 
 
 def _salt(
-    spread: DataFrame, copied: DataFrame, is_hot: Column, name: str
+    spread: DataFrame, copied: DataFrame, keys: Sequence[str], salts: Column, name: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Give each hot row of `spread` one salt, and each hot row of `copied` every salt."""
-    salts = shuffle_partitions(spread)
+    """Give each row of `spread` one of its key's salts, and each possible partner all of them."""
     # A repeated task must salt each row as before, which rules out random numbers and sums of
-    # floats. The input partition is what separates identical rows.
-    stable = [column for column, kind in spread.dtypes if kind not in ("float", "double")]
-    salt = F.pmod(F.hash(*stable, F.spark_partition_id()), F.lit(salts))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    # floats; maps and variants have no hash. The input partition separates identical rows.
+    unsuited = re.compile(r"\b(float|double|map|variant)\b")
+    stable = [column for column, kind in spread.dtypes if not unsuited.search(kind)]
+    salt = F.pmod(F.hash(*stable, F.spark_partition_id()), salts)
+    every_salt = F.sequence(F.lit(0), F.when(present(*keys), salts - 1).otherwise(0))
     return (
-        spread.withColumn(name, F.when(is_hot, salt).otherwise(0)),
+        spread.withColumn(name, F.when(salts > 1, salt).otherwise(0)),
         copied.withColumn(name, F.explode(every_salt)),
     )
 
@@ -99,8 +116,8 @@ def lookup(
     """
     if is_small(side):
         return salted_join(facts, side, keys, how)
-    is_hot = hot_keys(facts if skewed_like is None else skewed_like, keys)
-    return salted_join(facts, side, keys, how, is_hot)
+    salts = salt_counts(facts if skewed_like is None else skewed_like, keys)
+    return salted_join(facts, side, keys, how, salts)
 
 
 def many_to_many_join(
@@ -109,7 +126,7 @@ def many_to_many_join(
     """An inner or left join of two tables in either of which a key may repeat without limit."""
     if is_small(right):
         return salted_join(left, right, keys, how)
-    return salted_join(left, right, keys, how, hot_keys(left, keys), hot_keys(right, keys))
+    return salted_join(left, right, keys, how, salt_counts(left, keys), salt_counts(right, keys))
 
 
 def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

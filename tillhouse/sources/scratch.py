@@ -52,10 +52,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like ``checkpoint()``, but as Parquet: later readers skip the columns
     they don't need, and the optimizer sees the true size when it chooses how to join.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+class LatestPass:
+    """Stores the passes of an iteration, and releases each one as soon as the next is stored."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """`materialize` a pass. What this method returned before can no longer be read."""
+        earlier, self._folder = self._folder, scratch_folder(rows.sparkSession, "pass")
+        stored = _write_and_read(rows, self._folder)
+        if earlier:
+            earlier.remove()
+        return stored
+
+
+def _write_and_read(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
     rows.write.mode("append").parquet(str(folder))
-    return spark.read.schema(rows.schema).parquet(folder.pattern)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.pattern)
 
 
 def is_small(rows: DataFrame) -> bool:
