@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,6 +56,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
+def materialize_by(rows: DataFrame, key: str) -> DataFrame:
+    """`materialize` in buckets of `key`, so that joining or grouping by it needs no shuffle.
+
+    Each task writes a file per bucket that it meets, so this suits a few large rows per task.
+    """
+    spark, name = rows.sparkSession, f"tillhouse_scratch_{uuid4().hex}"
+    writer = rows.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+    writer.saveAsTable(name, "parquet", path=str(scratch_folder(spark, "buckets")))
+    try:
+        return spark.table(name)
+    finally:
+        # Only a catalog table can have buckets, but a DataFrame keeps them once it has been made.
+        spark.sql(f"DROP TABLE {name}")
+
+
 class LatestPass:
     """Stores the passes of an iteration, and releases each one as soon as the next is stored."""
 
