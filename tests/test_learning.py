@@ -1,5 +1,6 @@
 """The models beat their baselines on held-out data, never peek at it, and cope with odd tables."""
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -10,6 +11,7 @@ from pytest import approx
 from tests.corner_shop import SINCE
 from tests.made_up_shop import made_up_tables
 from tests.support import assert_same_rows, frame, run_sql, tuples, values
+from tillhouse.errors import JobError
 from tillhouse.learning.categories import predict_categories
 from tillhouse.learning.customers import churn_risk
 from tillhouse.learning.forecasts import product_demand_forecast, revenue_forecast
@@ -137,12 +139,24 @@ def test_a_new_product_is_not_predicted_from_its_own_category(spark, small_lake)
     assert_same_rows(blind, seeing)
 
 
-@pytest.mark.parametrize("direct_competitors", [64, 2])
-def test_price_levels_solve_the_least_squares_problem(spark, direct_competitors):
+def made_up_market(competitors: int) -> list[tuple]:
+    pick = random.Random(competitors)
+    return [
+        (pick.randrange(30), f"shop {n % competitors}", pick.randint(1, 900), SINCE)
+        for n in range(3000)
+    ]
+
+
+def test_price_levels_that_do_not_settle_are_an_error(spark):
+    with pytest.raises(JobError, match="did not settle"):
+        competitor_price_levels(frame(spark, COMPETITOR_PRICES, made_up_market(200)), max_steps=1)
+
+
+@pytest.mark.parametrize("competitors", [None, 4, 200])
+def test_price_levels_solve_the_least_squares_problem(spark, competitors):
     apart = [(900, "p", 10, SINCE), (900, "p", 10, None), (900, "q", 80, None), (901, "r", 5, None)]
-    market = made_up_tables()[COMPETITOR_PRICES]
-    prices = frame(spark, COMPETITOR_PRICES, market + apart)
-    levels = competitor_price_levels(prices, direct_competitors)
+    market = made_up_market(competitors) if competitors else made_up_tables()[COMPETITOR_PRICES]
+    levels = competitor_price_levels(frame(spark, COMPETITOR_PRICES, market + apart))
 
     usable = [row[:3] for row in market if None not in row[:3] and row[2] > 0]
     product, competitor, price = map(np.array, zip(*usable))

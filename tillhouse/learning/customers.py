@@ -1,5 +1,6 @@
 """Which buyers will stop buying, and which buyers are alike."""
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,6 +13,8 @@ from tillhouse.functions.calendar import local_time
 from tillhouse.operators.frames import present
 from tillhouse.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 QUARTER_DAYS = 91
 
 
@@ -55,6 +58,7 @@ def _learn_risk(examples: DataFrame) -> Column:
     count, churners = examples.agg(F.count("*"), F.count_if("churned")).first()
     if churners in (0, count):
         # There is nothing to learn from, as in a new shop: a quarter's silence means even odds.
+        log.warning("%d of %d earlier buyers churned; risk follows silence alone", churners, count)
         return silent / (silent + QUARTER_DAYS)
 
     visits_missed = silent * visits / (known - silent + QUARTER_DAYS)

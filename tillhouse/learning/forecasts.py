@@ -34,9 +34,8 @@ def revenue_forecast(sales: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS
     Each of the three is a median, so campaigns and outages don't leak into ordinary days. The
     baseline repeats the last week before the cutoff.
     """
-    first, end = cutoff - timedelta(_YEAR_DAYS + _LEVEL_DAYS), cutoff + timedelta(horizon)
     days = materialize(
-        sales.where(~_before(first) & _before(end))
+        sales.where(_before(cutoff + timedelta(horizon)))
         .groupBy("sale_date")
         .agg(sum_or_zero("revenue").alias("revenue"))
     )

@@ -4,18 +4,15 @@ Product levels are never estimated. Taking each product's mean out of its rows r
 the sales and prices are read once, into sums per product.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import present, small_table
+from tillhouse.errors import JobError
+from tillhouse.operators.frames import present
 from tillhouse.operators.history import LISTING
 from tillhouse.operators.marts import catalogue
 from tillhouse.operators.skew import lookup
-from tillhouse.sources.scratch import materialize, store_if_large
-
-# Up to this many competitors, their equations are few enough to collect and solve directly.
-DIRECT_COMPETITORS = 64
+from tillhouse.sources.scratch import LatestPass, materialize
 
 _TOLERANCE = 1e-10
 
@@ -42,13 +39,12 @@ def price_elasticity(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def competitor_price_levels(
-    prices: DataFrame, direct_competitors: int = DIRECT_COMPETITORS
-) -> DataFrame:
+def competitor_price_levels(prices: DataFrame, max_steps: int = 500) -> DataFrame:
     """Each competitor's price level, 100 being the market, corrected for what it chooses to list.
 
     A log price is explained by least squares as a product term plus a competitor term. Among
-    competitors connected by shared products, the terms average zero over their rows.
+    competitors connected by shared products, the terms average zero over their rows. If the
+    solution isn't reached in `max_steps`, the job fails rather than return a rough one.
     """
     listings = materialize(
         prices.where(present(*LISTING) & (F.col("competitor_price") > 0))
@@ -56,11 +52,7 @@ def competitor_price_levels(
         .agg(F.count("*").alias("rows"), F.avg(F.log("competitor_price")).alias("value"))
     )
     competitors = materialize(_excess_over_products(listings))
-    few = competitors.take(direct_competitors + 1)
-    if len(few) <= direct_competitors:
-        terms = _solve_directly(listings, few)
-    else:
-        terms = _solve_iteratively(listings, competitors)
+    terms = _solve(listings, competitors, max_steps)
     return competitors.join(terms, "competitor").select(
         "competitor", "observations", "products", (100 * F.exp("term")).alias("price_index")
     )
@@ -81,42 +73,16 @@ def _excess_over_products(listings: DataFrame) -> DataFrame:
     )
 
 
-def _solve_directly(listings: DataFrame, competitors: list) -> DataFrame:
-    """Solve the normal equations, one per competitor, from how much their listings overlap."""
-    sellers = listings.groupBy("product_id").agg(
-        F.collect_list(F.struct("competitor", "rows")).alias("sellers"),
-        F.sum("rows").alias("total"),
-    )
-    overlaps = (
-        sellers.select("*", F.explode("sellers").alias("a"))
-        .select("a", "total", F.explode("sellers").alias("b"))
-        .where("a.competitor < b.competitor")
-        .groupBy("a.competitor", "b.competitor")
-        .agg(F.sum(F.expr("a.rows / total * b.rows")))
-    )
-    index = {row.competitor: number for number, row in enumerate(competitors)}
-    overlap = np.zeros((len(index), len(index)))
-    for first, second, amount in overlaps.collect():
-        overlap[index[first], index[second]] = overlap[index[second], index[first]] = amount
-
-    # Scaled by the root of the row counts, the shortest solution is the one that averages zero.
-    scale = np.sqrt([row.observations for row in competitors])
-    equations = (np.diag(overlap.sum(axis=1)) - overlap) / np.outer(scale, scale)
-    excess = scale * [row.excess for row in competitors]
-    terms = np.linalg.lstsq(equations, excess, rcond=1e-13)[0] / scale
-    solved = zip(index, terms.tolist(), strict=True)
-    return small_table(listings.sparkSession, solved, "competitor string, term double")
-
-
-def _solve_iteratively(listings: DataFrame, competitors: DataFrame) -> DataFrame:
-    """Solve the same equations by conjugate gradients, with every vector a table.
+def _solve(listings: DataFrame, competitors: DataFrame, max_steps: int) -> DataFrame:
+    """Solve the normal equations by conjugate gradients, with every vector a table.
 
     Each step moves along excesses, which average zero among connected competitors, so the terms
     keep doing so too.
     """
 
     def dot(table: DataFrame, first: str, second: str) -> float:
-        return table.agg(F.sum(F.col("observations") * F.col(first) * F.col(second))).first()[0]
+        product = F.col("observations") * F.expr(first) * F.expr(second)
+        return table.agg(F.sum(product)).first()[0] or 0.0
 
     term, residual, direction = F.col("term"), F.col("residual"), F.col("direction")
     state = competitors.select(
@@ -127,12 +93,15 @@ def _solve_iteratively(listings: DataFrame, competitors: DataFrame) -> DataFrame
         F.col("excess").alias("direction"),
     )
     error = dot(state, "residual", "residual")
-    small_enough = _TOLERANCE**2 * state.agg(F.sum("observations")).first()[0]
-    while error > small_enough:
+    small_enough = _TOLERANCE**2 * dot(state, "1", "1")
+    trials, states, steps = LatestPass(), LatestPass(), 0
+    while not error <= small_enough:
+        if (steps := steps + 1) > max_steps:
+            raise JobError(f"The competitors' price levels did not settle in {max_steps} steps")
         values = state.select("competitor", direction.alias("value"))
-        trial = store_if_large(lookup(listings.drop("value"), values, ["competitor"], "inner"))
+        trial = trials.store(lookup(listings.drop("value"), values, ["competitor"], "inner"))
         effect = _excess_over_products(trial).select("competitor", "excess")
-        state = materialize(state.join(effect, "competitor"))
+        state = states.store(state.join(effect, "competitor"))
         length = error / dot(state, "direction", "excess")
         state = state.withColumns(
             {"term": term + length * direction, "residual": residual - length * F.col("excess")}
