@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, frame, tuples
 from tillhouse.operators.baskets import Checkouts
 from tillhouse.operators.frames import small_table
 from tillhouse.operators.graph import connected_components
-from tillhouse.operators.product_network import product_centrality
+from tillhouse.operators.product_network import product_centrality, product_families
 from tillhouse.sources.schemas import SALES
 
 
@@ -45,6 +45,28 @@ def test_the_billion_pairs_of_giant_checkouts_are_not_listed(spark):
     assert tuples(checkouts.pairs(3)) == [(5, 6, 3)]
 
 
+def test_families_and_neighbours_of_giant_checkouts_take_no_listing_of_pairs(spark):
+    giant = range(40_000)
+    # Product 0 is in so many checkouts that three shared ones are under 2% of them.
+    checkouts = checkouts_of(spark, [giant] * 3 + [[7, 50_000]] * 3 + [[5, 6]] + [[0]] * 148)
+    families = product_families(checkouts).groupBy("family_id", "family_size").count()
+    assert_same_rows(families, [(0, 1, 1), (1, 40_000, 40_000)])
+    neighbours = product_centrality(checkouts).groupBy("neighbours").count()
+    assert_same_rows(neighbours, [(1, 1), (39_999, 39_999), (40_000, 1)])
+
+
+@pytest.mark.parametrize(("min_together", "percent"), [(1, 34), (2, 45)])
+def test_families_are_exact_for_any_mix_of_checkouts(spark, min_together, percent):
+    baskets = [*random_baskets(), range(20, 70), range(35, 60), range(55, 90), [60, 61], [88]]
+    held = Counter(product for items in baskets for product in set(items))
+    family = {product: {product} for product in held}
+    for (a, b), n in pair_counts(baskets).items():
+        if n >= min_together and 100 * n >= percent * (held[a] + held[b] - n):
+            family |= dict.fromkeys(merged := family[a] | family[b], merged)
+    found = product_families(checkouts_of(spark, baskets), min_together, percent)
+    assert_same_rows(found, [(product, min(own), len(own)) for product, own in family.items()])
+
+
 def test_components_follow_chains_of_any_length(spark):
     chain = random.Random(2).sample(range(100, 400), 300)
     star = [(9, leaf) for leaf in range(1, 9)]

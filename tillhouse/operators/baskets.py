@@ -12,10 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.amounts import exact_mean
+from tillhouse.functions.amounts import exact_mean, zero_if_null
 from tillhouse.functions.calendar import event_date
 from tillhouse.operators.frames import present
-from tillhouse.operators.skew import lookup, shuffle_partitions
+from tillhouse.operators.skew import lookup, many_to_many_join, shuffle_partitions
 from tillhouse.sources.scratch import materialize, store_if_large
 
 CHECKOUT = ("customer_id", "sold_at")
@@ -89,6 +89,73 @@ class Checkouts:
         return _with_skipped_checkouts(candidates, skipped, self.bulk_items, min_together)
 
 
+class BulkGroups:
+    """The products of bulk checkouts, grouped by exactly which of those they are in.
+
+    The members of a group share as many bulk checkouts with any product, so one ``leader`` stands
+    for them all: the member with the fewest ``checkouts``. `members` has a row per product, and
+    `leaders` one per group, with its ``members`` and ``bulk_checkouts``.
+    """
+
+    def __init__(self, checkouts: Checkouts, products: DataFrame):
+        # Two 64-bit digests stand for a set of checkouts, which may be too large to list.
+        digests = ("first_digest", "second_digest")
+        digested = (F.bit_xor(F.xxhash64(F.lit(name), *CHECKOUT)).alias(name) for name in digests)
+        signed = store_if_large(
+            checkouts.bulk_items.groupBy("product_id")
+            .agg(F.count("*").alias("bulk_checkouts"), *digested)
+            .join(products.select("product_id", "checkouts"), "product_id")
+        )
+        signature = ["bulk_checkouts", *digests]
+        self.leaders = materialize(
+            signed.groupBy(*signature).agg(
+                F.min(F.struct("checkouts", "product_id"))["product_id"].alias("leader"),
+                F.count("*").alias("members"),
+            )
+        )
+        self.members = materialize(lookup(signed, self.leaders, signature, "inner").drop(*digests))
+        leading = self.leaders.select(F.col("leader").alias("product_id"))
+        items = store_if_large(lookup(checkouts.bulk_items, leading, ["product_id"], "semi"))
+        sizes = items.groupBy(*CHECKOUT).agg(F.count("*").alias("size"))
+        sized = materialize(lookup(items.drop("size"), sizes, CHECKOUT, "inner"))
+        self._of_leaders = Checkouts(checkouts.baskets.limit(0), sized)
+
+    def partners(self, min_together: int) -> DataFrame:
+        """Each ``leader`` and ``partner``, itself too, in enough bulk checkouts ``together``."""
+        own = self.leaders.selectExpr("leader", "leader AS partner", "bulk_checkouts AS together")
+        others = both_ways(self._of_leaders.pairs(min_together))
+        return own.where(F.col("together") >= min_together).union(others)
+
+    def with_shared(self, pairs: DataFrame) -> DataFrame:
+        """Add to pairs of products the number of bulk checkouts that hold both, as ``in_bulk``."""
+        group = F.struct("bulk_checkouts", "leader").alias("group")
+        grouped = for_both(pairs, self.members.select("product_id", group), "group")
+        rarer, other = (pick("group_a", "group_b")["leader"] for pick in (F.least, F.greatest))
+        asked = materialize(
+            grouped.where(present("group_a", "group_b")).select(
+                *PAIR, rarer.alias("rarer"), other.alias("product_id")
+            )
+        )
+        # The checkouts of the group that has fewer are looked up among those of the other.
+        groups, items = ["rarer", "product_id"], self._of_leaders.bulk_items.select(*ITEM)
+        of_rarer = items.withColumnRenamed("product_id", "rarer")
+        probes = many_to_many_join(asked.select(*groups).distinct(), of_rarer, ["rarer"], "inner")
+        shared = lookup(probes, items, ITEM, "semi").groupBy(*groups).count()
+        counted = lookup(asked, store_if_large(shared), groups, "inner")
+        return pairs.join(counted, list(PAIR), "left").select(
+            *pairs.columns, zero_if_null("count").alias("in_bulk")
+        )
+
+
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each pair once from either end, as ``node`` and ``neighbour``, with its other columns."""
+    ends = (
+        F.struct(F.col(own).alias("node"), F.col(other).alias("neighbour"))
+        for own, other in (PAIR, PAIR[::-1])
+    )
+    return pairs.select(F.inline(F.array(*ends)), *pairs.drop(*PAIR).columns)
+
+
 def checkout_summary(sales: DataFrame) -> DataFrame:
     """Per month and channel, the size and value of a checkout; the marts' ticket is per item."""
     checkouts = (

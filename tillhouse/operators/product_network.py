@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import zero_if_null
-from tillhouse.operators.baskets import CHECKOUT, PAIR, Checkouts, for_both
+from tillhouse.operators.baskets import CHECKOUT, PAIR, BulkGroups, Checkouts, both_ways, for_both
 from tillhouse.operators.graph import connected_components, weighted_pagerank
 from tillhouse.operators.skew import lookup, salt_counts, salted_join
 from tillhouse.sources.scratch import materialize, store_if_large
@@ -19,7 +19,13 @@ def product_families(
     `min_overlap_percent` of those holding either. A family is named after its smallest id.
     """
     products = materialize(checkouts.products())
-    pairs = for_both(store_if_large(checkouts.pairs(min_together)), products, "checkouts")
+    candidates = checkouts.ordinary_pairs()
+    if checkouts.bulk_items is not None:
+        groups = BulkGroups(checkouts, products)
+        in_all = groups.with_shared(materialize(candidates)).selectExpr(*PAIR, "together + in_bulk")
+        candidates = _spanning_pairs(groups, min_together, min_overlap_percent).union(in_all)
+    frequent = store_if_large(candidates.where(F.col("together") >= min_together))
+    pairs = for_both(frequent, products, "checkouts")
     either = F.col("checkouts_a") + F.col("checkouts_b") - F.col("together")
     links = pairs.where(F.col("together") * 100 >= either * min_overlap_percent)
     members = connected_components(links.select(*PAIR)).toDF("product_id", "family_id")
@@ -31,6 +37,26 @@ def product_families(
     )
 
 
+def _spanning_pairs(groups: BulkGroups, min_together: int, min_overlap_percent: int) -> DataFrame:
+    """A few pairs that connect all products which bulk checkouts alone would link.
+
+    A leader has the fewest checkouts of its group, so it is linked to whatever a member is. It is
+    enough to pair the leaders, and each member with the leader that is easiest for it to reach.
+    """
+    partners = materialize(groups.partners(min_together))
+    sizes = groups.members.selectExpr("product_id AS partner", "checkouts")
+    together = F.col("together")
+    room = together * (100 + min_overlap_percent) - F.col("checkouts") * min_overlap_percent
+    easiest = (
+        lookup(partners, sizes, ["partner"], "inner")
+        .groupBy("leader")
+        .agg(F.max(F.struct(room, "partner", together)).alias("best"))
+    )
+    reached = lookup(groups.members, store_if_large(easiest), ["leader"], "inner")
+    of_members = reached.select("product_id", "best.partner", "best.together")
+    return partners.union(of_members).toDF(*PAIR, "together")
+
+
 def product_centrality(checkouts: Checkouts) -> DataFrame:
     """Each product's neighbours, strength and PageRank score, with shared checkouts as weights."""
     products = checkouts.products().where(F.col("strength") > 0)
@@ -39,8 +65,10 @@ def product_centrality(checkouts: Checkouts) -> DataFrame:
     scores = weighted_pagerank(nodes, links.pass_on)
 
     # Strength counts a neighbour once per shared checkout; take the repeats away again.
-    repeated = links.ordinary if checkouts.bulk_items is None else _both_ways(checkouts.pairs(2))
-    repeats = repeated.groupBy("node").agg(F.sum(F.col("together") - 1).alias("repeats"))
+    repeated = links.ordinary.selectExpr("node", "together - 1 AS repeats")
+    if checkouts.bulk_items is not None:
+        repeated = _repeats_with_bulk(BulkGroups(checkouts, products), links.ordinary)
+    repeats = repeated.groupBy("node").agg(F.sum("repeats").alias("repeats"))
     return scores.join(repeats, "node", "left").select(
         F.col("node").alias("product_id"),
         (F.col("strength") - zero_if_null("repeats")).alias("neighbours"),
@@ -49,11 +77,30 @@ def product_centrality(checkouts: Checkouts) -> DataFrame:
     )
 
 
+def _repeats_with_bulk(groups: BulkGroups, ordinary: DataFrame) -> DataFrame:
+    """Rows that add up to how often each ``node`` meets a neighbour after the first time.
+
+    Within bulk checkouts that is counted group by group. Each ordinary meeting is then one more,
+    but for the first of two products that share no bulk checkout.
+    """
+    sizes = groups.leaders.selectExpr("leader AS partner", "members")
+    others = F.col("members") - (F.col("leader") == F.col("partner")).cast("int")
+    per_group = (
+        lookup(store_if_large(groups.partners(2)), sizes, ["partner"], "inner")
+        .groupBy("leader")
+        .agg(F.sum((F.col("together") - 1) * others).alias("repeats"))
+    )
+    in_bulk = lookup(groups.members, store_if_large(per_group), ["leader"], "inner")
+    pairs = groups.with_shared(ordinary.where("node < neighbour").toDF(*PAIR, "together"))
+    elsewhere = both_ways(pairs).selectExpr("node", "together - int(in_bulk = 0) AS repeats")
+    return elsewhere.union(in_bulk.select("product_id", "repeats"))
+
+
 class _Links:
     """Who shares checkouts with whom. A bulk checkout stands for its pairs without listing them."""
 
     def __init__(self, checkouts: Checkouts):
-        self.ordinary = materialize(_both_ways(checkouts.ordinary_pairs()))
+        self.ordinary = materialize(both_ways(checkouts.ordinary_pairs()))
         self._hub_salts = salt_counts(self.ordinary, ["node"])
         self._bulk: DataFrame | None = None
         self._bulk_hub_salts: Column | None = None
@@ -73,11 +120,3 @@ class _Links:
         totals = items.groupBy(*CHECKOUT).agg(F.sum("share").alias("total"))
         pooled = salted_join(items, totals, CHECKOUT, "inner", self._giant_salts)
         return received.unionByName(pooled.selectExpr("node", "total - share AS amount"))
-
-
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    ends = (
-        F.struct(F.col(own).alias("node"), F.col(other).alias("neighbour"))
-        for own, other in (PAIR, PAIR[::-1])
-    )
-    return pairs.select(F.inline(F.array(*ends)), "together")
