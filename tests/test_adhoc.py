@@ -26,6 +26,10 @@ def console(spark, corner_warehouse) -> MartConsole:
         ("WITH p AS (SELECT * FROM price_competitiveness) SELECT 1 FROM p WHERE units > 0; --", 3),
         ("SELECT a.units, b.units FROM hourly_sales a JOIN hourly_sales b USING (sale_hour)", 7),
         ("SELECT 1 FROM hourly_sales WHERE units > (SELECT max(units) FROM hourly_sales `a.b`)", 0),
+        ("SELECT 1 FROM price_competitiveness WHERE product_name <> 'Espelho Reflect(2)'", 6),
+        ("SELECT '\nSubqueryAlias a.b\nScriptTransformation ' AS `java_method(`", 1),
+        ("SELECT * FROM hourly_sales WHERE 1 = 0", 0),
+        ("SELECT * FROM hourly_sales ORDER BY units LIMIT 2", 2),
         ("SELECT ';', map(1, 2), INTERVAL 1 DAY, NULL, '{braces}'", 1),
     ],
 )
@@ -62,6 +66,7 @@ def test_what_does_not_look_read_only_is_refused(console, statement):
         "SELECT (SELECT max(id) FROM salaries) FROM hourly_sales",
         "SELECT * FROM IDENTIFIER('sala' || 'ries')",
         "SELECT java_method('java.lang.Math', 'abs', -1)",
+        "WITH a AS (SELECT try_reflect('java.lang.Math', 'abs', -1) b) SELECT (SELECT b FROM a)",
         "SELECT IDENTIFIER('ref' || 'lect')('java.lang.Math', 'abs', -1) AS one",
         "SELECT TRANSFORM (units) USING 'cat' FROM hourly_sales",
     ],

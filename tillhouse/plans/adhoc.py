@@ -1,20 +1,25 @@
 """Read-only SQL on the three marts, for statements that come from people or tools."""
 
 import re
+from collections.abc import Iterator
 from functools import partial
 from itertools import batched
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.errors import JobError
 from tillhouse.operators.frames import small_table
+from tillhouse.operators.skew import lookup
 from tillhouse.plans import tables
 from tillhouse.plans.models import warehouse_with_marts
 from tillhouse.session import run_together
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import MART_REQUESTS
+from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.warehouse import Warehouse
 
 OK, REFUSED, FAILED = "ok", "refused", "failed"
@@ -26,25 +31,14 @@ WRITING_WORDS = frozenset(
     " MERGE INTO".split()
 )
 
-# What a statement may not do, and how EXPLAIN shows it. Every table or view outside the console's
-# own session appears there under a qualified name, however the statement spells it.
+# What a statement may not do, by the operators and expressions of Spark that would do it.
 _FORBIDDEN = {
-    "read other tables": re.compile(r"^[ :+-]*SubqueryAlias (\w+|`[^`]+`)\.", re.MULTILINE),
-    "run programs": re.compile(r"^[ :+-]*ScriptTransformation ", re.MULTILINE),
-    "call Java methods": re.compile(r"\b(reflect|try_reflect|java_method)\(", re.IGNORECASE),
+    "ScriptTransformation": "run programs",
+    "CallMethodViaReflection": "call Java methods",
 }
 
-_CONSOLE_SETTINGS = {
-    # Files, settings and environment variables are out of a statement's reach.
-    "spark.sql.runSQLOnFiles": "false",
-    "spark.sql.variable.substitute": "false",
-    # EXPLAIN must show the whole plan, and evaluate no rows on the way.
-    "spark.sql.debug.maxToStringFields": "1000000000",
-    "spark.sql.maxPlanStringLength": "1000000000",
-    "spark.sql.optimizer.excludedRules": (
-        "org.apache.spark.sql.catalyst.optimizer.ConvertToLocalRelation"
-    ),
-}
+# Files, settings and environment variables are out of a statement's reach.
+_CONSOLE_SETTINGS = {"spark.sql.runSQLOnFiles": "false", "spark.sql.variable.substitute": "false"}
 
 _STATEMENTS_AT_ONCE = 32
 
@@ -67,6 +61,29 @@ def screen(statement: str | None) -> None:
         raise StatementRefusedError(f"A statement may not contain {', '.join(sorted(writing))}")
 
 
+def _forbidden_actions(result: DataFrame) -> Iterator[str]:
+    """What the analyzed plan of a result would do beyond querying the marts."""
+
+    def items(sequence: JavaObject) -> list[JavaObject]:
+        return [sequence.apply(index) for index in range(sequence.size())]
+
+    operators, expressions = [result._jdf.queryExecution().analyzed()], []
+    while operators or expressions:
+        if operators:
+            node = operators.pop()
+            operators += items(node.children()) + items(node.subqueries())
+            expressions += items(node.expressions())
+        else:
+            node = expressions.pop()
+            expressions += items(node.children())
+        kind = node.nodeName()
+        if kind in _FORBIDDEN:
+            yield _FORBIDDEN[kind]
+        # Every table or view from outside the console's own session gets a qualified name.
+        if kind == "SubqueryAlias" and node.identifier().qualifier().nonEmpty():
+            yield "read other tables"
+
+
 class MartConsole:
     """Answers statements in a session of its own, in which the marts go by their plain names.
 
@@ -87,21 +104,20 @@ class MartConsole:
         screen(statement)
         try:
             result = self._session.sql(statement)
-            (plan,) = self._session.sql(f"EXPLAIN EXTENDED {statement}").first()
         except (PySparkException, Py4JJavaError) as error:
             raise StatementFailedError(str(error)) from error
-        for action, trace in _FORBIDDEN.items():
-            if trace.search(plan):
-                raise StatementFailedError(f"A statement may not {action}")
+        if action := next(_forbidden_actions(result), None):
+            raise StatementFailedError(f"A statement may not {action}")
         return result
 
     def outcome(self, statement: str | None) -> tuple[str, int | None]:
         """A statement's status and, if it ran, its number of rows."""
         try:
-            result = self.ask(statement)
+            seen = Observation()
+            counted = self.ask(statement).observe(seen, F.count(F.lit(1)).alias("rows"))
             # Counting alone would skip the selected expressions, and with them their errors.
-            result.write.format("noop").mode("append").save()
-            return OK, result.count()
+            counted.write.format("noop").mode("append").save()
+            return OK, seen.get["rows"]
         except StatementRefusedError:
             return REFUSED, None
         except (StatementFailedError, PySparkException, Py4JJavaError):
@@ -119,11 +135,15 @@ def query_marts(spark: SparkSession, lake_dir: str, warehouse_dir: str | None =
     """Answer each waiting request with its status and row count, whatever becomes of the others."""
     console = MartConsole(warehouse_with_marts(spark, lake_dir, warehouse_dir))
     requests = Lake(spark, lake_dir).read(MART_REQUESTS).fillna({"sql_text": ""})
-    # Each different statement is a Spark query of its own; they are submitted a few at a time.
-    statements = (text for (text,) in requests.select("sql_text").distinct().toLocalIterator())
-    answers = []
+    requests = requests.withColumn("digest", F.sha2("sql_text", 256))
+    # Each different statement is a Spark query of its own. A few at a time are submitted, and
+    # their answers stored before the next are fetched.
+    statements = requests.select("digest", "sql_text").distinct().toLocalIterator()
+    folder = scratch_folder(spark, "answers")
+    columns = "digest string, status string, row_count long"
     for some in batched(statements, _STATEMENTS_AT_ONCE):
-        outcomes = run_together(spark, (partial(console.outcome, text) for text in some))
-        answers += [(text, *outcome) for text, outcome in zip(some, outcomes, strict=True)]
-    answered = small_table(spark, answers, "sql_text string, status string, row_count long")
-    return requests.join(answered, "sql_text").drop("sql_text")
+        outcomes = run_together(spark, (partial(console.outcome, text) for _, text in some))
+        answers = [(digest, *outcome) for (digest, _), outcome in zip(some, outcomes, strict=True)]
+        small_table(spark, answers, columns).coalesce(1).write.parquet(str(folder), mode="append")
+    answered = spark.read.schema(columns).parquet(folder.pattern)
+    return lookup(requests.drop("sql_text"), answered, ["digest"], "inner").drop("digest")
