@@ -45,7 +45,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session", autouse=True)
 def stoppable_tables() -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch:
-        for step in (StoredTable.stage, StoredTable.commit):
+        for step in (StoredTable.stage, StoredTable.commit, StoredTable.expose):
             patch.setattr(StoredTable, step.__name__, stoppable(step))
         yield
 

@@ -1,5 +1,6 @@
 """Building small lakes, comparing results, and stopping jobs halfway."""
 
+import json
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -17,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tillhouse.operators.skew import MIN_TASK_ROWS_SETTING
 from tillhouse.sources.schemas import (
     CORE_SOURCES,
+    LIST_PRICE_HISTORY,
     MART_REQUESTS,
     PRICE,
     SALES_ARRIVALS,
@@ -26,7 +28,7 @@ from tillhouse.sources.schemas import (
 )
 from tillhouse.sources.warehouse import StoredTable
 
-ALL_SOURCES = (*CORE_SOURCES, SALES_ARRIVALS, TEXT_SALES, MART_REQUESTS)
+ALL_SOURCES = (*CORE_SOURCES, SALES_ARRIVALS, TEXT_SALES, LIST_PRICE_HISTORY, MART_REQUESTS)
 
 # Nothing counts as small and any key may be hot, so jobs take the paths meant for large tables.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_TASK_ROWS_SETTING: "1"}
@@ -121,6 +123,17 @@ def assert_matches_sql(result: DataFrame, lake: str, sql: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def rows_on_disk(folder: object) -> int:
+    """All rows that were ever written below a folder, whether or not a table still uses them."""
+    files = Path(str(folder).removeprefix("file:")).rglob("part-*.parquet")
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+def writes_per_table(warehouse_dir: str) -> dict[str, int]:
+    pointers = Path(warehouse_dir).glob("*/*/_current")
+    return {".".join(own.parts[-3:-1]): json.loads(own.read_text())["writes"] for own in pointers}
+
+
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session of its own, with other settings."""
     session = spark.newSession()
@@ -149,7 +162,7 @@ def stoppable(step: Callable) -> Callable:
 
 @contextmanager
 def stopped_at(step: str, table_name: str, after: int = 0) -> Iterator[None]:
-    """Expect the job to be stopped where a table would "stage" or "commit", `after` some times."""
+    """Expect a stop where a table would "stage", "commit" or "expose", `after` some times."""
     _planned_stops[step, table_name] = after
     try:
         with pytest.raises(Exception, match="stopped by the test"):

@@ -1,6 +1,6 @@
 """The high-water mark, and loads that are stopped, restarted and repeated."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
@@ -10,13 +10,18 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     frame,
+    rows_on_disk,
     stopped_at,
+    tuples,
     values,
     write_lake,
+    writes_per_table,
 )
+from tillhouse.operators import marts
 from tillhouse.operators.incremental import incremental_upsert
 from tillhouse.plans import incremental, incremental_sql, scheduled, scheduled_sql, tables
-from tillhouse.sources.schemas import SALES, SALES_ARRIVALS
+from tillhouse.plans.routine import routine_run
+from tillhouse.sources.schemas import COMPETITOR_PRICES, SALES, SALES_ARRIVALS
 from tillhouse.sources.warehouse import Warehouse
 
 STORED, OFFERED = 1, 2
@@ -72,16 +77,76 @@ def test_a_stopped_load_leaves_the_table_and_its_restart_finishes(spark, lake, w
         stored = incremental.incremental_sales_load(spark, lake, warehouse_dir)
     assert_matches_sql(stored, lake, incremental_sql.SALES_AFTER_LOADS)
     after = warehouse.table(tables.SILVER_SALES)
-    assert after.version.number == 3
-    assert after.partitions == [202401, 202501, 202502]
-    assert after.version.folders[202401] == before.version.folders[202401]
+    assert (after.pointer.writes, after.notes["loads"]) == (3, [1, 4])
+    assert after.pointer.folders[0] == before.pointer.folders[0]
+
+
+def test_a_restart_repoints_a_view_that_the_last_load_did_not_reach(spark, lake, warehouse_dir):
+    with stopped_at("expose", "silver_sales", after=3):
+        incremental.incremental_sales_load(spark, lake, warehouse_dir)
+    assert spark.table("silver.silver_sales").count() == 6
+    incremental.incremental_sales_load(spark, lake, warehouse_dir)
+    assert_matches_sql(spark.table("silver.silver_sales"), lake, incremental_sql.SALES_AFTER_LOADS)
+
+
+def test_a_delivery_that_comes_after_a_later_one_is_applied(spark, lake, warehouse_dir, caplog):
+    incremental.incremental_sales_load(spark, lake, warehouse_dir)
+    add_file(lake, SALES_ARRIVALS, [(*sale(9, "2025-03-01"), 2), (*sale(10, "2025-01-20"), 2)])
+    stored = incremental.incremental_sales_load(spark, lake, warehouse_dir)
+    assert sorted(values(stored, "sale_id")) == [1, 2, 3, 4, 5, 6, 8, 9]
+    assert "Load 2 came late" in caplog.text
+
+
+def test_correcting_a_sale_in_every_month_writes_only_the_batch(spark, tmp_path, warehouse_dir):
+    history = [sale(n, f"2024-{n % 12 + 1:02}-05") for n in range(1200)]
+    corrections = [(*sale(n, "2025-01-01", quantity=2), 1) for n in range(12)]
+    lake = write_lake(tmp_path / "lake", {SALES: history, SALES_ARRIVALS: corrections})
+    stored = incremental.incremental_sales_load(spark, lake, warehouse_dir)
+    assert sum(values(stored, "quantity")) == 1212
+    assert rows_on_disk(warehouse_dir) == len(history) + 2 * len(corrections)
+
+
+def test_a_repair_survives_stops_and_a_second_changes_nothing(spark, lake, warehouse_dir):
+    moved_and_unnamed = [sale(1, "2024-01-08", 1, 10, 10, 900), *[sale(None, None)] * 2]
+    add_file(lake, SALES_ARRIVALS, [(*row, 4) for row in moved_and_unnamed])
+    incremental.incremental_hourly_sales(spark, lake, warehouse_dir)
+    for name in ("silver_sales", "hourly_sales"):
+        with stopped_at("commit", name):
+            incremental.sales_restatement(spark, lake, warehouse_dir)
+    restated = incremental.sales_restatement(spark, lake, warehouse_dir)
+    assert_same_rows(
+        restated.where("rows_before <> rows_after"),
+        [
+            (None, 0, 2, 0, 20, 0),
+            (date(2024, 1, 7), 4, 3, 20_000, 10_000, 0),
+            (date(2024, 1, 8), 0, 1, 0, 9000, 0),
+            (date(2025, 1, 4), 1, 2, 20, 30, 1),
+        ],
+    )
+    rebuilt = marts.hourly_sales(spark.table("silver.silver_sales"))
+    assert_same_rows(spark.table("gold_sales.hourly_sales"), rebuilt)
+    written = rows_on_disk(f"{warehouse_dir}/silver")
+    again = incremental.sales_restatement(spark, lake, warehouse_dir)
+    assert again.where("rows_before <> rows_after").isEmpty()
+    assert rows_on_disk(f"{warehouse_dir}/silver") == written
+
+
+def test_a_routine_run_picks_up_a_price_and_keeps_the_delivered_sales(spark, lake, warehouse_dir):
+    before = set(tuples(routine_run(spark, lake, warehouse_dir)))
+    add_file(lake, COMPETITOR_PRICES, [(70, "x", 19, "2025-02-02")])
+    after = set(tuples(routine_run(spark, lake, warehouse_dir)))
+    changed = {row[:2] for row in after - before}
+    assert changed == {("silver_competitor_prices", 12), ("price_competitiveness", 7)}
+    assert 8 in values(spark.table("silver.silver_sales"), "sale_id")
+    assert writes_per_table(warehouse_dir)["silver.silver_sales"] == 3
+    assert all("/raw/" in file for file in spark.table("bronze.bronze_sales").inputFiles())
 
 
 def test_the_hourly_mart_catches_up_with_a_load_that_it_missed(spark, lake, warehouse_dir):
     with stopped_at("commit", "hourly_sales", after=1):
         incremental.incremental_hourly_sales(spark, lake, warehouse_dir)
     sales = Warehouse(spark, warehouse_dir).table(tables.SILVER_SALES)
-    assert sorted(sales.notes["changed_dates"]) == ["2024-02-06", "2025-02-01"]
+    assert sorted(sales.notes["changed"]) == ["2024-02-06", "2025-02-01"]
     hourly = incremental.incremental_hourly_sales(spark, lake, warehouse_dir)
     assert_matches_sql(hourly, lake, incremental_sql.HOURLY_SALES_AFTER_LOADS)
 
@@ -93,7 +158,7 @@ def test_the_recurring_job_survives_a_stop_at_each_step(spark, tmp_path, warehou
     add_file(lake, SALES_ARRIVALS, ARRIVALS[2:])
     with stopped_at("stage", "price_competitiveness"):
         scheduled.process_deliveries(spark, lake, warehouse_dir)
-    assert [warehouse.table(mart).version.number for mart in tables.MARTS] == [1, 1, 1]
+    assert [warehouse.table(mart).pointer.writes for mart in tables.MARTS] == [1, 1, 1]
     with stopped_at("commit", "run_log"):
         scheduled.process_deliveries(spark, lake, warehouse_dir)
 

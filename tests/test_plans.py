@@ -1,10 +1,12 @@
 """The physical plans keep the shape that large tables need."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from tillhouse.plans import customers, dashboards, layers, market, quality, reports, sales
+from tillhouse.sources.schemas import CUSTOMERS
 
 
 @pytest.fixture
@@ -67,3 +69,12 @@ def test_a_filter_reaches_the_scan(spark, small_lake, plan_of, job, condition):
 def test_large_tables_are_not_broadcast_paired_or_sent_to_one_task(large, odd_lake, plan_of, job):
     plan = plan_of(job(large, odd_lake))
     assert not re.search("Broadcast|Cartesian|SinglePartition|EvalPython", plan)
+
+
+def test_the_quality_report_reads_each_table_twice_at_most(spark, corner_lake, corner_warehouse):
+    plan = quality.quality_report(spark, corner_lake, corner_warehouse)._jdf.queryExecution()
+    scans = re.findall(r"Relation \[(.*)\] parquet", plan.optimizedPlan().toString())
+    readings = Counter(re.sub(r"#\d+L?", "", columns) for columns in scans)
+    # Raw and silver customers have the same columns.
+    assert readings.pop(",".join(CUSTOMERS.columns)) == 4
+    assert len(readings) == 9 and max(readings.values()) == 2

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from tests.corner_shop import CORNER_SHOP, SINCE, sale
-from tests.support import assert_same_rows, at, frame, tuples, values
+from tests.support import assert_same_rows, at, frame, tuples, values, writes_per_table
 from tillhouse.operators.layers import silver_products, silver_sales
 from tillhouse.operators.quality import (
     ChecksFailedError,
@@ -17,7 +17,6 @@ from tillhouse.operators.sales_checks import reconcile_revenue
 from tillhouse.plans import quality, rules
 from tillhouse.plans.models import Models
 from tillhouse.sources.schemas import CUSTOMERS, PRODUCTS, SALES
-from tillhouse.sources.warehouse import Warehouse
 
 
 def report_on(spark, sales):
@@ -64,12 +63,11 @@ def test_a_warning_is_no_failure(spark):
 
 
 def test_all_declared_checks_run_without_changing_a_table(spark, corner_lake, corner_warehouse):
-    warehouse = Warehouse(spark, corner_warehouse)
-    before = [table.version for table in warehouse.tables()]
+    before = writes_per_table(corner_warehouse)
     report = quality.quality_report(spark, corner_lake, corner_warehouse)
     kinds = Counter(values(report, "check_name"))
     assert kinds == {"not_null": 108, "unique": 11, "accepted_values": 7, "relationships": 3}
-    assert [table.version for table in warehouse.tables()] == before
+    assert writes_per_table(corner_warehouse) == before
 
 
 @pytest.mark.parametrize(

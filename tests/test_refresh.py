@@ -2,15 +2,14 @@
 
 import pytest
 
-from tests.support import assert_same_rows, stopped_at
+from tests.support import assert_same_rows, stopped_at, writes_per_table
 from tillhouse.functions.labels import SegmentThresholds
 from tillhouse.plans.refresh import BuildError, refresh_gold_only, refresh_layers
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import MissingTableError
 
 
-def rebuilt(spark, warehouse_dir) -> set[str]:
-    stored = Warehouse(spark, warehouse_dir).tables()
-    return {str(table.spec) for table in stored if table.version.number > 1}
+def rebuilt(warehouse_dir) -> set[str]:
+    return {name for name, writes in writes_per_table(warehouse_dir).items() if writes > 1}
 
 
 def test_gold_is_rebuilt_from_stored_silver_alone(spark, corner_lake, tmp_path, warehouse_dir):
@@ -21,7 +20,7 @@ def test_gold_is_rebuilt_from_stored_silver_alone(spark, corner_lake, tmp_path,
         changes.drop("revenue"),
         [("VIP", "TOP_TIER", 1), ("TOP_TIER", "TOP_TIER", 2), ("REGULAR", "TOP_TIER", 2)],
     )
-    assert rebuilt(spark, warehouse_dir) == {
+    assert rebuilt(warehouse_dir) == {
         "gold_sales.hourly_sales",
         "gold_cs.customer_segments",
         "gold_pricing.price_competitiveness",
@@ -31,13 +30,15 @@ def test_gold_is_rebuilt_from_stored_silver_alone(spark, corner_lake, tmp_path,
 def test_gold_without_silver_says_what_is_missing(spark, corner_lake, warehouse_dir):
     with pytest.raises(BuildError, match="silver.silver_sales has not been built"):
         refresh_layers(spark, corner_lake, warehouse_dir, layers=["gold"])
+    with pytest.raises(MissingTableError, match="silver.silver_sales has not been built"):
+        refresh_gold_only(spark, corner_lake, warehouse_dir)
 
 
 def test_a_failed_model_stops_only_those_that_depend_on_it(spark, corner_lake, warehouse_dir):
     refresh_layers(spark, corner_lake, warehouse_dir)
     with stopped_at("stage", "silver_customers"):
         refresh_layers(spark, corner_lake, warehouse_dir)
-    assert rebuilt(spark, warehouse_dir) == {
+    assert rebuilt(warehouse_dir) == {
         "silver.silver_sales",
         "silver.silver_products",
         "silver.silver_competitor_prices",

@@ -15,12 +15,17 @@ def test_each_date_has_one_report_and_only_a_whole_one(spark, empty_lake, corner
     for report_date in (MONDAY, TUESDAY, MONDAY):
         lines = reports.daily_report(spark, empty_lake, corner_warehouse, report_date)
     assert lines.count() == 3 + 3 + 5 + 2
-    with stopped_at("stage", "critical_products"):
-        reports.daily_report(spark, empty_lake, corner_warehouse, WEDNESDAY)
-
-    for section, rows in zip(tables.REPORT_SECTIONS, (3, 3, 5, 2), strict=True):
-        stored = Warehouse(spark, corner_warehouse).read(section)
-        assert_same_rows(stored.groupBy("report_date").count(), [(MONDAY, rows), (TUESDAY, rows)])
+    warehouse, unpublished = Warehouse(spark, corner_warehouse), tables.report_of(WEDNESDAY)
+    for step in ("stage", "commit"):
+        with stopped_at(step, unpublished.name):
+            reports.daily_report(spark, empty_lake, corner_warehouse, WEDNESDAY)
+        assert not warehouse.table(unpublished).exists
+        assert not spark.catalog.tableExists(str(unpublished))
+
+    sections = ("recent_sales_days", "segment_summary", "position_summary", "critical_products")
+    for day in (MONDAY, TUESDAY):
+        stored = spark.table(str(tables.report_of(day))).groupBy("report_date", "section").count()
+        assert_same_rows(stored, list(zip([day] * 4, sections, (3, 3, 5, 2))))
 
 
 def test_the_export_files_hold_the_widest_gap_first(spark, corner_lake):

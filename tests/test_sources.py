@@ -9,14 +9,21 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.corner_shop import CORNER_SHOP
-from tests.support import arrow_table, assert_same_rows, session_with, values, write_lake
+from tests.support import add_file, arrow_table, assert_same_rows, session_with, values, write_lake
 from tillhouse.plans import ingest, layers
 from tillhouse.plans.tables import MARTS
 from tillhouse.sources.database import Database, DatabaseNotConfiguredError
 from tillhouse.sources.lake import Lake, SourceError
-from tillhouse.sources.schemas import CORE_SOURCES, CUSTOMERS, PRODUCTS, SALES
-from tillhouse.sources.scratch import materialize, scratch_folder, scratch_scope
+from tillhouse.sources.schemas import CORE_SOURCES, CUSTOMERS, PRODUCTS, SALES, SALES_ARRIVALS
+from tillhouse.sources.scratch import (
+    LatestPass,
+    materialize,
+    materialize_by,
+    scratch_folder,
+    scratch_scope,
+)
 from tillhouse.sources.warehouse import TableSpec, Warehouse
+from tillhouse.streaming.sales import stream_hourly_sales, stream_quality_monitor
 
 
 def altered_lake(folder: Path, sources, alter) -> str:
@@ -44,6 +51,7 @@ def test_ids_may_be_text(spark, tmp_path):
 
     lake = altered_lake(tmp_path, [SALES, CUSTOMERS], with_text_ids)
     assert values(layers.customer_segments(spark, lake), "customer_id") == list("12349")
+    assert sorted(values(stream_hourly_sales(spark, lake), "unique_customers")) == [1, 1, 1, 1, 2]
 
 
 def test_a_missing_table_is_named(spark, tmp_path):
@@ -67,6 +75,29 @@ def test_a_missing_column_stops_the_raw_load_before_it_writes(spark, tmp_path, w
     assert not Path(warehouse_dir).exists()
 
 
+@pytest.mark.parametrize("column", ["sale_id", "sold_at", "channel", "quantity", "unit_price"])
+def test_a_column_missing_from_any_one_file_stops_a_job(spark, tmp_path, warehouse_dir, column):
+    lake = write_lake(tmp_path / "lake", CORNER_SHOP, files=2)
+    file = add_file(lake, SALES, CORNER_SHOP[SALES])
+    pq.write_table(pq.read_table(file).drop_columns(column), file)
+    for job in (ingest.lake_to_raw_load, layers.bronze_views):
+        with pytest.raises(SourceError, match=f"lacks the columns {column} in .*{file.name}"):
+            job(spark, lake, warehouse_dir)
+    assert not Path(warehouse_dir).exists()
+
+
+def test_a_partitioned_table_is_read_pruned_and_streamed(spark, tmp_path):
+    for source in (CUSTOMERS, PRODUCTS):
+        add_file(tmp_path, source, CORNER_SHOP[source])
+    rows = [(*sold, number % 2) for number, sold in enumerate(CORNER_SHOP[SALES])]
+    folder = tmp_path / "sales_arrivals.parquet"
+    pq.write_to_dataset(arrow_table(SALES_ARRIVALS, rows), folder, partition_cols=["load_no"])
+    second = Lake(spark, str(tmp_path)).read(SALES_ARRIVALS).where("load_no = 1")
+    assert_same_rows(second, rows[1::2])
+    assert "PartitionFilters: [isnotnull(load_no" in second._jdf.queryExecution().toString()
+    assert values(stream_quality_monitor(spark, str(tmp_path)), "sale_rows") == [3, 3]
+
+
 def test_the_file_list_has_only_data_files_at_any_depth(spark, tmp_path):
     lake = tmp_path / "_a lake [50%] {é}"
     listed = {"shop_sales.parquet/day=1/a b%20.bin": 3, "shop_products.parquet": 5}
@@ -138,6 +169,22 @@ def test_scratch_rows_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert lasting.count() == 5
 
 
+def test_a_pass_is_released_once_the_next_is_stored(spark):
+    passes = LatestPass()
+    first = passes.store(spark.range(5))
+    file = Path(first.inputFiles()[0].removeprefix("file:"))
+    assert passes.store(first.where("id > 1")).count() == 3
+    assert not file.parent.exists()
+
+
+def test_rows_stored_by_a_key_are_grouped_by_it_without_a_shuffle(spark):
+    stored = materialize_by(spark.range(9).selectExpr("id % 3 AS key"), "key")
+    counts = stored.groupBy("key").count()
+    assert "Exchange" not in counts._jdf.queryExecution().toString()
+    assert values(counts, "count") == [3, 3, 3]
+    assert not spark.catalog.listTables(pattern="tillhouse_scratch*")
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -13,12 +13,13 @@ from tests.support import (
     add_file,
     assert_matches_sql,
     assert_same_rows,
+    rows_on_disk,
     run_sql,
     stopped_at,
     values,
     write_lake,
 )
-from tillhouse.sources.schemas import COMPETITOR_PRICES, SALES, SALES_ARRIVALS
+from tillhouse.sources.schemas import COMPETITOR_PRICES, PRODUCTS, SALES, SALES_ARRIVALS
 from tillhouse.streaming import prices, sales
 from tillhouse.streaming.batches import Pace
 
@@ -67,6 +68,30 @@ def test_a_stored_batch_that_is_handed_over_again_counts_once(spark, tmp_path, s
         assert_matches_sql(job(spark, lake, str(warehouse)), lake, STATED_JOBS[job])
 
 
+@pytest.mark.parametrize("job", LAST_TABLES)
+def test_a_batch_writes_what_it_changes_and_not_the_state(spark, tmp_path, side_by_side, job):
+    @side_by_side
+    def follow(job):
+        def day(number: int) -> str:
+            return f"2024-{number % 12 + 1:02}-{number % 23 + 1:02}"
+
+        sold = [sale(n, day(n), customer_id=n, product_id=n) for n in range(1000)]
+        seen = [(n, "x", 5, day(n)) for n in range(1000)]
+        catalogue = [(n, "Produto", "Sala", "Marca", 10, day(n)) for n in range(1000)]
+        folder = tmp_path / job.__name__
+        lake = write_lake(folder, {SALES: sold, COMPETITOR_PRICES: seen, PRODUCTS: catalogue})
+        warehouse_dir = str(folder / "warehouse")
+        job(spark, lake, warehouse_dir)
+        before = rows_on_disk(warehouse_dir)
+
+        # Twelve late rows, one for every month.
+        add_file(lake, SALES, sold[:12])
+        add_file(lake, SALES_ARRIVALS, [(*row, 1) for row in sold[:12]])
+        add_file(lake, COMPETITOR_PRICES, [(n, "x", 6, f"{day(n)} 08:00") for n in range(12)])
+        assert_matches_sql(job(spark, lake, warehouse_dir), lake, STATED_JOBS[job])
+        assert rows_on_disk(warehouse_dir) - before <= 4 * 12
+
+
 def test_sales_without_an_id_are_quarantined_once(spark, odd_lake, warehouse_dir):
     with stopped_at("commit", "current_sales", after=1):
         sales.stream_sales_upsert(spark, odd_lake, warehouse_dir)

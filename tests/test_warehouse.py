@@ -1,21 +1,16 @@
 """Stored tables change in one step or not at all."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import values
-from tillhouse.plans.maintenance import unused_folders
-from tillhouse.sources.warehouse import (
-    MAX_FOLDERS_PER_PARTITION,
-    MissingTableError,
-    TableSpec,
-    Warehouse,
-)
+from tests.support import assert_same_rows, rows_on_disk, tuples, values
+from tillhouse.operators.frames import small_table
+from tillhouse.plans.maintenance import fold_batches
+from tillhouse.plans.tables import LIVE_SEGMENTS
+from tillhouse.sources.warehouse import MissingTableError, TableSpec, Warehouse
 
 WHOLE = TableSpec("testing", "whole")
-BY_TENS = TableSpec("testing", "by_tens", "id div 10")
+BY_TENS = TableSpec("testing", "by_tens", key=("id",), partition_by=("tens",))
 
 
 @pytest.fixture
@@ -36,7 +31,7 @@ def test_a_table_can_be_rebuilt_from_itself_while_a_reader_keeps_its_rows(spark,
 
 def test_nothing_is_published_if_one_of_several_writes_fails(spark, warehouse):
     warehouse.publish(WHOLE, spark.range(1))
-    failing = spark.range(1).where(F.raise_error(F.lit("failed by the test")).isNull())
+    failing = spark.range(1).withColumn("tens", F.raise_error("failed by the test").cast("int"))
     with pytest.raises(Exception, match="failed by the test"):
         warehouse.publish_together({WHOLE: spark.range(5), BY_TENS: failing})
     assert ids(warehouse.read(WHOLE)) == [0]
@@ -44,45 +39,39 @@ def test_nothing_is_published_if_one_of_several_writes_fails(spark, warehouse):
         warehouse.read(BY_TENS)
 
 
-def test_replacing_a_partition_leaves_the_files_of_the_others(spark, warehouse):
-    table = warehouse.table(BY_TENS)
-    table.replace(spark.range(8, 22))
-    untouched = set(table.read([0]).inputFiles())
-    table.replace_partitions([1], spark.range(19, 21))
-    assert set(table.read([0]).inputFiles()) == untouched
-    assert ids(warehouse.read(BY_TENS)) == ids(spark.table(str(BY_TENS))) == [8, 9, 19, 20, 20, 21]
-
-
-def test_an_emptied_table_keeps_its_columns(spark, warehouse):
-    for rows in (warehouse.publish(BY_TENS, spark.range(0)), spark.table(str(BY_TENS))):
-        assert rows.dtypes == [("id", "bigint")] and rows.isEmpty()
-
-
-def test_many_appends_are_merged(spark, warehouse):
-    table, appends = warehouse.table(WHOLE), MAX_FOLDERS_PER_PARTITION + 1
-    for number in range(appends):
-        table.append(spark.range(number, number + 1, numPartitions=1))
-    assert ids(table.read()) == list(range(appends))
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+def test_batches_replace_earlier_rows_by_key_and_rewrite_none(either_size, warehouse):
+    def rows(*pairs):
+        return small_table(either_size, pairs, "tens long, id long")
 
+    table = Warehouse(either_size, str(warehouse.root)).table(BY_TENS)
+    table.append(rows((0, 1), (0, 1), (0, 2), (None, 3), (0, None)))
+    second = rows((1, 1), (1, 4), (1, 4), (1, 5), (1, None))
+    table.append(second, replacing=second)
+    table.append(rows((2, 2)), replacing=rows((0, 3), (0, 5)))
 
-def test_the_slower_of_two_writers_fails(spark, warehouse):
-    first, second = warehouse.table(WHOLE), warehouse.table(WHOLE)
-    first.replace(spark.range(1))
-    with pytest.raises(FileExistsError):
-        second.replace(spark.range(2))
-    assert ids(warehouse.read(WHOLE)) == [0]
+    expected = [(0, 2), (0, None), (1, 1), (1, 4), (1, 4), (1, None), (2, 2)]
+    for stored in (table.read(), warehouse.read(BY_TENS), either_size.table(str(BY_TENS))):
+        assert stored.dtypes == [("tens", "bigint"), ("id", "bigint")]
+        assert_same_rows(stored, expected)
+    assert rows_on_disk(warehouse.root) == 5 + (5 + 4) + (1 + 2)
 
 
-def test_replaced_folders_are_listed_as_unused_but_a_write_in_progress_is_not(spark, warehouse):
-    whole, by_tens = warehouse.table(WHOLE), warehouse.table(BY_TENS)
-    for table in (whole, by_tens):
-        table.replace(spark.range(20))
-    replaced = [f"{table.folder}/{table.version.folders[0][0]}" for table in (by_tens, whole)]
-    for table in (whole, by_tens):
-        table.replace_partitions([0], spark.range(2))
-        table.stage(spark.range(3))
-    assert sorted(values(unused_folders(spark, str(warehouse.root)), "folder")) == replaced
+def test_an_emptied_table_keeps_its_columns(spark, warehouse):
+    nothing = spark.range(0).selectExpr("id", "id div 10 AS tens")
+    for rows in (warehouse.publish(BY_TENS, nothing), spark.table(str(BY_TENS))):
+        assert rows.dtypes == nothing.dtypes and rows.isEmpty()
+
+
+def test_folding_leaves_one_folder_with_the_same_rows_and_progress(spark, warehouse):
+    table = warehouse.table(LIVE_SEGMENTS)
+    for number in range(3):
+        batch = spark.range(number, 4).selectExpr("id AS customer_id", f"{number} AS batch")
+        table.append(batch, replacing=batch, batch_id=number)
+    assert tuples(fold_batches(spark, str(warehouse.root))) == [(str(LIVE_SEGMENTS), 2)]
+    folded = warehouse.table(LIVE_SEGMENTS)
+    assert (len(folded.pointer.folders), folded.pointer.writes) == (1, 3)
+    assert folded.notes == {"batch_id": 2}
+    assert_same_rows(folded.read(), [(0, 0), (1, 1), (2, 2), (3, 2)])
 
 
 def test_a_split_puts_each_row_in_one_table_even_if_the_other_stays_empty(spark, warehouse):

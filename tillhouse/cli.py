@@ -69,6 +69,7 @@ def all_jobs() -> dict[str, Job]:
         name: function
         for package in (plans, streaming)
         for module in iter_modules(package.__path__, f"{package.__name__}.")
+        if not module.name.endswith("_sql")
         for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
         if function.__module__ == module.name and not name.startswith("_") and _is_job(function)
     }

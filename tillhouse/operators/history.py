@@ -123,18 +123,20 @@ def price_versions(prices: DataFrame) -> DataFrame:
     return backwards.previous(openings, valid_to=F.col("valid_from"))
 
 
-def revise_versions(versions: DataFrame, prices: DataFrame, arrived: DataFrame) -> DataFrame:
-    """`price_versions` after some of the `prices` have newly `arrived`, however late.
+def revise_versions(
+    versions: DataFrame, prices: DataFrame, arrived: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The `price_versions` that newly `arrived` prices outdate, and those that take their place.
 
     Each of their listings is rebuilt from the version in force at its earliest new observation,
-    so `versions` and `prices` needn't reach further back than that.
+    however late that came, so `prices` needn't reach further back than that.
     """
     since = F.col("since")
     starts = store_if_large(arrived.groupBy(*LISTING).agg(F.min("collected_at").alias("since")))
-    stored = lookup(versions, starts, LISTING)
-    is_settled = since.isNull() | (F.col("valid_to") < since).eqNullSafe(True)
-    in_force = stored.where(~is_settled & (F.col("valid_from") < since))
+    reaches_it = F.isnull("valid_to") | (F.col("valid_to") >= since)
+    outdated = store_if_large(lookup(versions, starts, LISTING, "inner").where(reaches_it))
+    in_force = outdated.where(F.col("valid_from") < since)
     later = lookup(prices, starts, LISTING, "inner").where(F.col("collected_at") >= since)
     opening = in_force.withColumnRenamed("valid_from", "collected_at")
     rebuilt = price_versions(store_if_large(traceable(opening).unionByName(traceable(later))))
-    return stored.where(is_settled).drop("since").unionByName(rebuilt)
+    return outdated.drop("since"), rebuilt

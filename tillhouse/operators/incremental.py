@@ -28,17 +28,12 @@ def after_high_water_mark(
     return source if mark is None else source.where(F.col(time) > local_time(mark) - lookback)
 
 
-def replace_keys(target: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
-    """The target without its rows that match a row of `keys`, and with all of `rows`."""
-    return lookup(target, keys, keys.columns, "anti").unionByName(rows)
-
-
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Remove the target rows whose key is in the batch, then add all of the batch.
 
     A null key matches nothing, and keys that the batch repeats stay repeated.
     """
-    return replace_keys(target, key_set(batch, keys), batch)
+    return lookup(target, key_set(batch, keys), keys, "anti").unionByName(batch)
 
 
 def incremental_upsert(

@@ -1,13 +1,16 @@
 """Data checks. Each ``check_`` function returns what fails it; no rows means a pass."""
 
+import operator
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import JobError
+from tillhouse.functions.amounts import zero_if_null
 from tillhouse.functions.calendar import hours_between, local_time
 from tillhouse.operators.frames import labelled, present, small_table, union_all
 from tillhouse.operators.skew import lookup
@@ -17,6 +20,8 @@ NOT_NULL, UNIQUE = "not_null", "unique"
 ACCEPTED_VALUES, RELATIONSHIPS = "accepted_values", "relationships"
 PASS, WARN, FAIL, ERROR = "pass", "warn", "fail", "error"
 
+_VALUE_CHECKS, _KEY_CHECKS = (NOT_NULL, ACCEPTED_VALUES), (UNIQUE, RELATIONSHIPS)
+
 
 class ChecksFailedError(JobError):
     """The data failed checks, so whatever was to use it next should not run."""
@@ -118,37 +123,101 @@ def null_counts(rows: DataFrame) -> DataFrame:
 def quality_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
     """The number of failures and the status of every rule.
 
-    A table's null checks share one scan, which Parquet's statistics cut short on clean data.
+    A table is read twice at most: once for its nulls and labels, and once for its keys. The same
+    DataFrame given under several names is read for one of them only.
     """
+    first_name = {name: next(n for n in tables if tables[n] is tables[name]) for name in tables}
+    plain = [
+        replace(rule, table=first_name[rule.table], parent=first_name.get(rule.parent))
+        for rule in rules
+    ]
+    numbers = {rule: number for number, rule in enumerate(plain)}
+    if strange := {rule.check for rule in rules} - {*_VALUE_CHECKS, *_KEY_CHECKS}:
+        raise ValueError(f"Unknown checks: {', '.join(sorted(strange))}")
+    findings = (
+        find(tables, chosen)
+        for find, checks in [(_value_failures, _VALUE_CHECKS), (_key_failures, _KEY_CHECKS)]
+        if (chosen := {rule: number for rule, number in numbers.items() if rule.check in checks})
+    )
     declared = small_table(
         tables[rules[0].table].sparkSession,
-        [(rule.table, rule.column, rule.check, 0, rule.severity == WARN) for rule in rules],
-        "table_name string, column_name string, check_name string, failures long, warns boolean",
+        [(numbers[own], r.table, r.column, r.check, r.severity) for r, own in zip(rules, plain)],
+        "rule_no int, table_name string, column_name string, check_name string, severity string",
     )
-    findings = [
-        labelled(
-            _failures(tables, rule),
-            table_name=rule.table,
-            column_name=rule.column,
-            check_name=rule.check,
-        )
-        for rule in rules
-        if rule.check != NOT_NULL
-    ]
-    for name, rows in tables.items():
-        required = [rule.column for rule in rules if (rule.table, rule.check) == (name, NOT_NULL)]
-        if required:
-            nulls = check_not_null(rows, *required).select("column_name")
-            findings.append(labelled(nulls, table_name=name, check_name=NOT_NULL, failures=1))
-
-    total = F.sum("failures")
-    status = F.when(total == 0, PASS).when(F.bool_or("warns"), WARN).otherwise(FAIL)
+    totals = union_all(findings).groupBy("rule_no").agg(F.sum("failures").alias("failures"))
+    failures = zero_if_null("failures")
+    return declared.join(totals, "rule_no", "left").select(
+        "table_name",
+        "column_name",
+        "check_name",
+        failures.alias("failures"),
+        F.when(failures == 0, PASS).otherwise(F.col("severity")).alias("status"),
+    )
+
+
+def _value_failures(tables: Mapping[str, DataFrame], rules: Mapping[Rule, int]) -> DataFrame:
+    """Nulls count by row and stray labels by value. Parquet's statistics skip most clean rows."""
+
+    def faults(name: str) -> DataFrame:
+        conditions, found = [], []
+        for rule, number in rules.items():
+            if rule.table == name:
+                value = F.col(rule.column)
+                fails = value.isNull() if rule.check == NOT_NULL else ~value.isin(*rule.values)
+                text = value.cast("string").alias("value")
+                conditions.append(fails)
+                found.append(F.when(fails, F.struct(F.lit(number).alias("rule_no"), text)))
+        faulty = tables[name].where(reduce(operator.or_, conditions))
+        return faulty.select(F.inline(F.array(*found))).where(present("rule_no"))
+
     return (
-        declared.unionByName(union_all(findings), allowMissingColumns=True)
-        .groupBy("table_name", "column_name", "check_name")
-        .agg(total.alias("failures"), status.alias("status"))
+        union_all(map(faults, dict.fromkeys(rule.table for rule in rules)))
+        .groupBy("rule_no", "value")
+        .agg(F.when(F.isnull("value"), F.count("*")).otherwise(1).alias("failures"))
+        .drop("value")
+    )
+
+
+def _key_failures(tables: Mapping[str, DataFrame], rules: Mapping[Rule, int]) -> DataFrame:
+    """Count each key in the table that owns it and in those that refer to it, in one shuffle."""
+    users: dict[tuple[str, str], list[str]] = {}
+    for rule in rules:
+        owner = rule.parent or rule.table
+        users.setdefault((owner, rule.column), [owner]).extend([rule.table] if rule.parent else [])
+    uses = [
+        (table, column, key_no, place)
+        for key_no, ((_, column), names) in enumerate(users.items())
+        for place, table in enumerate(names)
+    ]
+    types = {tables[table].schema[column].dataType for table, column, _, _ in uses}
+    common_type = types.pop() if len(types) == 1 else "string"
+
+    def keys_in(name: str) -> DataFrame:
+        keys = (
+            F.struct(F.lit(key_no), F.lit(place), F.col(column).cast(common_type).alias("value"))
+            for table, column, key_no, place in uses
+            if table == name
+        )
+        return tables[name].select(F.inline(F.array(*keys))).toDF("key_no", "place", "value")
+
+    places = range(max(map(len, users.values())))
+    counts = (
+        union_all(map(keys_in, dict.fromkeys(table for table, _, _, _ in uses)))
+        .where(present("value"))
+        .groupBy("key_no", "value")
+        .agg(*(F.count_if(F.col("place") == place).alias(f"rows_{place}") for place in places))
     )
 
+    def total(rule: Rule) -> Column:
+        key, owned = (rule.parent or rule.table, rule.column), F.col("rows_0")
+        is_key = F.col("key_no") == list(users).index(key)
+        orphans = F.when(is_key & (owned == 0), F.col(f"rows_{users[key].index(rule.table)}"))
+        failures = F.sum(orphans) if rule.parent else F.count_if(is_key & (owned > 1))
+        return F.struct(F.lit(rules[rule]).alias("rule_no"), failures.alias("failures"))
+
+    suspects = counts.where(F.col("rows_0") != 1)
+    return suspects.agg(F.array(*map(total, rules)).alias("totals")).select(F.inline("totals"))
+
 
 def raise_on_failure(report: DataFrame) -> None:
     """Stop if a quality or freshness report has a row rated fail or error. Warnings pass."""
@@ -157,19 +226,6 @@ def raise_on_failure(report: DataFrame) -> None:
         raise ChecksFailedError(f"{failed} of the checks failed")
 
 
-def _failures(tables: Mapping[str, DataFrame], rule: Rule) -> DataFrame:
-    """Rows whose ``failures`` add up to the rule's: values, or rows for a relationship."""
-    rows, one = tables[rule.table], F.lit(1).alias("failures")
-    if rule.check == UNIQUE:
-        return check_unique(rows, rule.column).select(one)
-    if rule.check == ACCEPTED_VALUES:
-        return check_accepted_values(rows, rule.column, rule.values).select(one)
-    if rule.check == RELATIONSHIPS:
-        orphans = unknown_ids(rows, rule.column, tables[rule.parent])
-        return orphans.select(F.col("occurrences").alias("failures"))
-    raise ValueError(f"Unknown check {rule.check!r} on {rule.table}.{rule.column}")
-
-
 def source_freshness(
     tables: Mapping[str, DataFrame], rules: Sequence[FreshnessRule], as_of: datetime
 ) -> DataFrame:

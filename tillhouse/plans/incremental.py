@@ -6,97 +6,135 @@ A delivery is applied once, so it must be complete when it appears in the lake.
 """
 
 import logging
+from collections.abc import Collection
+from dataclasses import replace
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import marts
-from tillhouse.operators.incremental import (
-    NO_LOOKBACK,
-    after_high_water_mark,
-    audit_loads,
-    replace_keys,
-)
+from tillhouse.operators.incremental import NO_LOOKBACK, after_high_water_mark, audit_loads
 from tillhouse.operators.layers import silver_sales
+from tillhouse.operators.restatement import missed_rows, restated_days
 from tillhouse.operators.skew import key_set, lookup
 from tillhouse.plans import tables
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import SALES, SALES_ARRIVALS
-from tillhouse.sources.scratch import store_if_large
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_UNDATED = "undated"
+
 
 class SalesLoader:
-    """Loads the stored silver sales: first the whole sales table, then one delivery at a time."""
+    """Loads the stored silver sales: first the whole sales table, then one delivery at a time.
+
+    The table's notes hold the ``loads`` applied, a day that its sales have ``reached``, and the
+    last write that ``changed`` each date, for the writes after number ``tracked_from``.
+    """
 
     def __init__(self, lake: Lake, warehouse: Warehouse, lookback: timedelta = NO_LOOKBACK):
         self.lake = lake
-        self.table = warehouse.table(tables.SILVER_SALES)
+        self.table = warehouse.resume(tables.SILVER_SALES)
         self.lookback = lookback
         self.arrivals = silver_sales(lake.read(SALES_ARRIVALS), "load_no")
 
+    @property
+    def applied(self) -> list[int]:
+        return self.table.notes.get("loads", [])
+
     def pending(self) -> list[int]:
-        """The numbers of the deliveries still to apply, in order."""
-        numbers = self.arrivals.select("load_no")
-        if "load_no" in self.table.notes:
-            numbers = numbers.where(F.col("load_no") > self.table.notes["load_no"])
+        """The numbers of all deliveries not yet applied, in order, however late they came."""
+        numbers = self.arrivals.select("load_no").where(~F.col("load_no").isin(self.applied))
         return sorted(number for (number,) in numbers.distinct().collect())
 
-    def initialize(self) -> None:
-        """Create the table from all of the sales, unless it exists."""
+    def initialize(self, source: Lake | None = None) -> None:
+        """Create the table from all sales of the lake or another `source`, unless it exists."""
         if not self.table.exists:
-            self.table.replace(silver_sales(self.lake.read(SALES)))
+            self.table.replace(silver_sales((source or self.lake).read(SALES)))
+
+    def catch_up(self) -> DataFrame:
+        """Apply every pending delivery, and return the table."""
+        for load_no in self.pending():
+            self.apply(load_no)
+        return self.table.read()
 
     def apply(self, load_no: int) -> None:
-        """Upsert a delivery's rows that pass the high-water mark, by sale id.
+        """Upsert a delivery's rows that pass the high-water mark, by sale id."""
+        if load_no < max(self.applied, default=load_no):
+            log.warning("Load %d came late; sales_restatement finds what the mark drops", load_no)
+        newest = self.table.read()
+        if reached := self.table.notes.get("reached"):
+            day = date.fromisoformat(reached)
+            newest = newest.where(_month_number() >= day.year * 100 + day.month)
+            newest = newest.where(F.col("sale_date") >= day)
+        delivery = self.arrivals.where(F.col("load_no") == load_no).drop("load_no")
+        self._upsert(after_high_water_mark(delivery, newest, "sold_at", self.lookback), [load_no])
+
+    def repair(self) -> None:
+        """Upsert whatever the table lacks of all deliveries, which then count as applied."""
+        initial = silver_sales(self.lake.read(SALES))
+        missed = materialize(missed_rows(self.table.read(), initial, self.arrivals))
+        self._upsert(missed, self.pending(), before_repair=self.table.pointer.folders)
 
-        New sales are appended. Only the months that hold a replaced sale are rewritten. The
-        replaced sales are found from the id and date columns alone, and as long as their ids can
-        be broadcast, no whole row is shuffled.
+    def _upsert(self, batch: DataFrame, loads: Collection[int], **notes: object) -> None:
+        """Append a batch, with the stored ids that it replaces. No stored row is rewritten.
+
+        Those ids are few, so readers can broadcast them even when the batches are large.
         """
-        table = self.table
-        delivery = self.arrivals.where(F.col("load_no") == load_no).drop("load_no")
-        newest_month = table.read(table.partitions[-1:])
-        batch = after_high_water_mark(delivery, newest_month, "sold_at", self.lookback)
+        table, writes = self.table, self.table.pointer.writes
         stored = table.read().select("sale_id", "sale_date")
-        replaced = store_if_large(lookup(stored, key_set(batch, ["sale_id"]), ["sale_id"], "semi"))
-
+        replaced = materialize(lookup(stored, key_set(batch, ["sale_id"]), ["sale_id"], "semi"))
         # One row per day of the calendar.
         days = (
             replaced.unionByName(batch.select("sale_date"), allowMissingColumns=True)
-            .groupBy("sale_date")
-            .agg(F.count("sale_id"))
+            .groupBy(F.col("sale_date").cast("string"))
+            .agg(F.bool_or(F.isnull("sale_id")))
             .collect()
         )
-        months = {tables.month_of(day) for day, rows_lost in days if rows_lost}
-        log.info("Load %d changes %d dates and rewrites %d months", load_no, len(days), len(months))
-        table.replace_partitions(
-            months,
-            replace_keys(table.read(months), key_set(replaced, ["sale_id"]), batch),
-            load_no=load_no,
-            changed_dates=[day and day.isoformat() for day, _ in days],
+        changed = {day or _UNDATED: writes + 1 for day, _ in days}
+        table.append(
+            batch,
+            replacing=replaced,
+            loads=[*self.applied, *loads],
+            reached=max((day for day, gains_rows in days if day and gains_rows), default=None),
+            changed=table.notes.get("changed", {}) | changed,
+            tracked_from=table.notes.get("tracked_from", writes),
+            **notes,
         )
 
 
+def _month_number() -> Column:
+    """Like 202506, from the partition columns, so that a filter on it skips other months."""
+    return F.col("sale_year") * 100 + F.col("sale_month")
+
+
+def _is_hourly_mart_current(warehouse: Warehouse) -> bool:
+    sales, mart = warehouse.table(tables.SILVER_SALES), warehouse.table(tables.HOURLY_SALES)
+    return mart.notes.get("sales_writes") == sales.pointer.writes
+
+
 def update_hourly_sales(warehouse: Warehouse) -> None:
     """Bring the hourly mart up to the stored sales, recomputing only the dates that changed."""
-    sales, mart = warehouse.table(tables.SILVER_SALES), warehouse.table(tables.HOURLY_SALES)
-    missed = sales.notes_after(mart.notes.get("sales_version", 0))
-    if not missed:
+    sales, mart = warehouse.table(tables.SILVER_SALES), warehouse.resume(tables.HOURLY_SALES)
+    if _is_hourly_mart_current(warehouse):
         return
-    if all("changed_dates" in notes for notes in missed):
-        days = {day and date.fromisoformat(day) for run in missed for day in run["changed_dates"]}
-        changed = F.coalesce(F.col("sale_date").isin(sorted(days - {None})), F.lit(False))
-        if None in days:
-            changed |= F.isnull("sale_date")
-        changed_sales = sales.read({tables.month_of(day) for day in days}).where(changed)
-        rows = mart.read().where(~changed).unionByName(marts.hourly_sales(changed_sales))
+    seen = mart.notes.get("sales_writes", 0)
+    if seen >= sales.notes.get("tracked_from", sales.pointer.writes):
+        stale = {day for day, write in sales.notes["changed"].items() if write > seen}
+        days = sorted(map(date.fromisoformat, stale - {_UNDATED}))
+        months = sorted({day.year * 100 + day.month for day in days})
+        is_stale, in_month = F.col("sale_date").isin(days), _month_number().isin(months)
+        if _UNDATED in stale:
+            is_stale, in_month = is_stale | F.isnull("sale_date"), in_month | F.isnull("sale_year")
+        recomputed = marts.hourly_sales(sales.read().where(in_month & is_stale))
+        rows = mart.read().where(~is_stale.eqNullSafe(True)).unionByName(recomputed)
     else:
         rows = marts.hourly_sales(sales.read())
-    mart.replace(rows, sales_version=sales.version.number)
+    mart.replace(rows, sales_writes=sales.pointer.writes)
 
 
 def incremental_sales_load(
@@ -111,9 +149,7 @@ def incremental_sales_load(
     """
     loader = SalesLoader(Lake(spark, lake_dir), Warehouse(spark, warehouse_dir), lookback)
     loader.initialize()
-    for load_no in loader.pending():
-        loader.apply(load_no)
-    return loader.table.read()
+    return loader.catch_up()
 
 
 def incremental_load_lookback(
@@ -153,3 +189,25 @@ def incremental_load_audit(spark: SparkSession, lake_dir: str) -> DataFrame:
     """
     lake = Lake(spark, lake_dir)
     return audit_loads(lake.read(SALES), lake.read(SALES_ARRIVALS))
+
+
+def sales_restatement(
+    spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Repair silver sales with what the high-water mark dropped, and restate each date's revenue.
+
+    Afterwards every sale has the rows of the last delivery that holds it, and the hourly mart
+    agrees. A given warehouse must hold silver sales; a trial run loads them first.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    loader = SalesLoader(Lake(spark, lake_dir), warehouse)
+    if not warehouse_dir:
+        loader.initialize()
+        loader.catch_up()
+    sales = loader.table
+    # A repair that is stored but hasn't reached the mart was stopped, and only needs finishing.
+    if "before_repair" not in sales.notes or _is_hourly_mart_current(warehouse) or loader.pending():
+        loader.repair()
+    update_hourly_sales(warehouse)
+    before = replace(sales.pointer, folders=sales.notes["before_repair"])
+    return restated_days(sales.read(before), sales.read())

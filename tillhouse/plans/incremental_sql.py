@@ -1,6 +1,6 @@
 """The incremental loads as DuckDB SQL that replays one delivery after the other."""
 
-from tillhouse.plans.layers_sql import hourly_sales_from, silver_sales_from
+from tillhouse.plans.layers_sql import REVENUE, hourly_sales_from, silver_sales_from
 
 
 def replayed_runs(lookback_hours: int = 0) -> str:
@@ -63,3 +63,19 @@ LOAD_AUDIT = f"""
     FROM sales_arrivals JOIN runs USING (load_no)
     LEFT JOIN (SELECT DISTINCT run_no, sale_id, is_sale FROM states) USING (run_no, sale_id)
     GROUP BY load_no, mark, rows_before, rows_stored"""
+
+RESTATED_DAYS = f"""
+    {replayed_runs()}, repaired AS (
+        FROM (FROM sales_arrivals UNION ALL BY NAME FROM shop_sales)
+        QUALIFY sale_id IS NULL
+             OR load_no IS NOT DISTINCT FROM max(load_no) OVER (PARTITION BY sale_id)
+    )
+    SELECT sold_at::DATE AS sale_date,
+           count(*) FILTER (NOT is_after) AS rows_before, count(*) FILTER (is_after) AS rows_after,
+           coalesce(sum({REVENUE}) FILTER (NOT is_after), 0) AS revenue_before,
+           coalesce(sum({REVENUE}) FILTER (is_after), 0) AS revenue_after,
+           count(DISTINCT sale_id) FILTER (was_stored IS NULL) AS sales_recovered
+    FROM (SELECT false AS is_after, * FROM stored
+          UNION ALL BY NAME SELECT true AS is_after, * FROM repaired)
+    LEFT JOIN (SELECT DISTINCT sale_id, true AS was_stored FROM stored) USING (sale_id)
+    GROUP BY sale_date"""

@@ -21,7 +21,7 @@ def publish_bronze_view(lake: Lake, warehouse: Warehouse, source: Source) -> Dat
     """Show a source under its bronze name, in the session and in the warehouse's catalog."""
     view, rows = BRONZE_VIEWS[source], bronze(lake.read(source), source)
     rows.createOrReplaceTempView(view.name)
-    warehouse.expose(view, rows.schema, lake.location(source).pattern)
+    warehouse.expose(view, rows.schema, lake.as_sql(source))
     return lake.spark.table(view.name)
 
 

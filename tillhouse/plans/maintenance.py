@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.frames import small_table
+from tillhouse.plans import tables
 from tillhouse.sources.warehouse import Warehouse
 
 
-def unused_folders(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """List the folders of replaced rows and abandoned writes, for a retention job to delete."""
-    folders = [
-        (str(table.spec), folder)
-        for table in Warehouse(spark, warehouse_dir).tables()
-        for folder in table.unused_folders()
-    ]
-    return small_table(spark, folders, "table_name string, folder string")
+def fold_batches(spark: SparkSession, warehouse_dir: str, min_batches: int = 1) -> DataFrame:
+    """Rewrite each table that loads or streams have appended to as one folder, and list them.
+
+    Every batch makes reading a little dearer, so run this now and then, while those jobs pause.
+    """
+    warehouse, folded = Warehouse(spark, warehouse_dir), []
+    for table in map(warehouse.resume, tables.APPENDED_TO):
+        batches = len(table.pointer.folders) - 1
+        if batches >= max(min_batches, 1):
+            table.fold()
+            folded.append((str(table.spec), batches))
+    return small_table(spark, folded, "table_name string, batches_folded int")

@@ -11,26 +11,29 @@ from tillhouse.operators import history
 from tillhouse.plans import defaults, tables
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import COMPETITOR_PRICES
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import StoredTable, Warehouse
 
 
 def take_snapshot(table: StoredTable, prices: DataFrame, run_at: datetime) -> None:
     """Merge the latest prices collected before `run_at` into the stored history.
 
-    Only the open versions are read and rewritten. A run that the history has already reached
-    changes nothing, so a stopped series of runs can be repeated from its start.
+    Only the versions that it opens or closes are written. A run that the history has already
+    reached changes nothing, so a stopped series of runs can be repeated from its start.
     """
     if table.exists and run_at <= datetime.fromisoformat(table.notes["run_at"]):
         return
     seen = history.traceable(prices).where(F.col("collected_at") < local_time(run_at))
     versions = history.scd2_snapshot(
-        table.read([tables.OPEN_VERSIONS]) if table.exists else None,
+        table.read().where(F.isnull("valid_to")) if table.exists else None,
         history.latest_prices(seen),
         keys=history.LISTING,
         check_columns=["competitor_price"],
         run_at=run_at,
     )
-    table.replace_partitions([tables.OPEN_VERSIONS], versions, run_at=run_at.isoformat())
+    is_closed, is_new = F.isnotnull("valid_to"), F.col("valid_from") == local_time(run_at)
+    changed = materialize(versions.where(is_closed | is_new)) if table.exists else versions
+    table.append(changed, replacing=changed.where(is_closed), run_at=run_at.isoformat())
 
 
 def price_history_snapshot(
@@ -44,7 +47,7 @@ def price_history_snapshot(
     A run sees each competitor's latest price from before it, and opens a version where that has
     changed. The history then tells what was known at any of the runs.
     """
-    table = Warehouse(spark, warehouse_dir).table(tables.PRICE_HISTORY)
+    table = Warehouse(spark, warehouse_dir).resume(tables.PRICE_HISTORY)
     prices = Lake(spark, lake_dir).read(COMPETITOR_PRICES)
     for moment in sorted(run_at):
         take_snapshot(table, prices, moment)

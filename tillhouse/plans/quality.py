@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.labels import CHANNELS
 from tillhouse.operators import quality, sales_checks
 from tillhouse.operators.frames import labelled, union_all
-from tillhouse.operators.layers import bronze
 from tillhouse.operators.quality import FAIL, RELATIONSHIPS
 from tillhouse.plans import defaults, rules, tables
 from tillhouse.plans.models import BRONZE_VIEWS, SILVER_MODELS, Models, warehouse_with_marts
@@ -31,8 +30,8 @@ def quality_report(
         build_layers(lake, warehouse)
     checked = {spec.name: warehouse.read(spec) for spec in (*SILVER_MODELS, *tables.MARTS)}
     for source, view in BRONZE_VIEWS.items():
-        checked[source.name] = lake.read(source)
-        checked[view.name] = bronze(checked[source.name], source)
+        # A bronze view is its source's declared columns, so one reading answers for both.
+        checked[source.name] = checked[view.name] = lake.read(source)
     return quality.quality_report(checked, rules.rules_for(checked))
 
 

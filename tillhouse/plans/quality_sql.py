@@ -5,7 +5,7 @@ from tillhouse.plans import layers_sql as layers
 from tillhouse.plans.rules import KEY_AND_VALUE_RULES
 from tillhouse.sources.schemas import CORE_SOURCES, CUSTOMERS, PRODUCTS, SALES
 
-_MODELS = {
+MODELS = {
     "bronze_sales": "FROM shop_sales",
     "bronze_customers": "FROM shop_customers",
     "bronze_products": "FROM shop_products",
@@ -49,12 +49,12 @@ def _other_check(rule: Rule) -> str:
 
 
 _CHECKS = [
-    *map(_null_checks, [*(source.name for source in CORE_SOURCES), *_MODELS]),
+    *map(_null_checks, [*(source.name for source in CORE_SOURCES), *MODELS]),
     *map(_other_check, KEY_AND_VALUE_RULES),
 ]
 
 QUALITY_REPORT = f"""
-    WITH {", ".join(f"{name} AS ({rows})" for name, rows in _MODELS.items())}
+    WITH {", ".join(f"{name} AS ({rows})" for name, rows in MODELS.items())}
     SELECT * EXCLUDE (severity), if(failures = 0, 'pass', severity) AS status
     FROM ({" UNION ALL ".join(_CHECKS)})
          checks(table_name, column_name, check_name, failures, severity)"""
@@ -136,7 +136,7 @@ REVENUE_RECONCILIATION = " UNION ALL ".join(
                       AS unexplained
         FROM (
             SELECT '{mart}' AS mart, coalesce(sum(revenue), 0) AS silver_revenue,
-                   (SELECT coalesce(sum(revenue), 0) FROM ({_MODELS[mart]})) AS mart_revenue,
+                   (SELECT coalesce(sum(revenue), 0) FROM ({MODELS[mart]})) AS mart_revenue,
                    coalesce(sum(revenue) FILTER (n = 0), 0) AS dropped_revenue,
                    coalesce(sum(revenue * (n - 1)) FILTER (n > 1), 0) AS multiplied_revenue
             FROM (SELECT {layers.REVENUE} AS revenue, {entries} AS n FROM shop_sales s))"""

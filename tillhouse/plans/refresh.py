@@ -1,6 +1,6 @@
 """The end-to-end build: bronze views, then silver tables, then the gold marts."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,17 +49,21 @@ def build_layers(
     warehouse: Warehouse,
     layers: Sequence[str] = LAYERS,
     thresholds: SegmentThresholds = STANDARD_THRESHOLDS,
+    publishers: Mapping[TableSpec, Callable[[], DataFrame]] | None = None,
 ) -> dict[TableSpec, DataFrame]:
     """Publish the models of the chosen layers, those of one layer side by side.
 
     Marts are built from stored silver. A failure only stops the models that depend on it, and is
-    raised as `BuildError` once the others are done.
+    raised as `BuildError` once the others are done. A model in `publishers` is left to that
+    function instead of being rebuilt.
     """
     if not layers or not set(layers) <= set(LAYERS):
         raise ValueError(f"Choose layers from {', '.join(LAYERS)}, not {list(layers)}")
     published, failed, skipped = {}, {}, []
 
     def publish(spec: TableSpec) -> DataFrame:
+        if publishers and spec in publishers:
+            return publishers[spec]()
         if spec in _SOURCES:
             return publish_bronze_view(lake, warehouse, _SOURCES[spec])
         if spec in SILVER_MODELS:
@@ -120,6 +124,8 @@ def refresh_gold_only(
     lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
     if not warehouse_dir:
         build_layers(lake, warehouse)
+    for spec in SILVER_MODELS:
+        warehouse.table(spec).require()
     before = warehouse.read(tables.CUSTOMER_SEGMENTS)
     after = build_layers(lake, warehouse, [GOLD], thresholds)[tables.CUSTOMER_SEGMENTS]
     return segment_changes(before, after)

@@ -1,6 +1,7 @@
 """The data of the daily executive report, section by section and as a whole, and the export."""
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,34 +74,34 @@ def daily_report(
 ) -> DataFrame:
     """Store the report's four sections under its date, and return one line for each of their rows.
 
-    The date only names the report. A rerun replaces it, and nothing is published unless every
-    section is complete.
+    The date only names the report, and a rerun replaces it. All sections are one table, with the
+    columns of all, so they are published in one step or not at all.
     """
     warehouse = warehouse_with_marts(spark, lake_dir, warehouse_dir)
     hourly, segments, pricing = map(warehouse.read, tables.MARTS)
-    sections = [
-        sales_metrics.recent_sales_days(hourly),
-        customer_metrics.segment_summary(segments),
-        pricing_metrics.position_summary(pricing),
-        pricing_metrics.critical_products(pricing),
-    ]
-    dated = [labelled(rows, report_date=report_date) for rows in sections]
-    days, customers, positions, alerts = warehouse.publish_together(
-        dict(zip(tables.REPORT_SECTIONS, dated, strict=True)),
-        partitions=[int(f"{report_date:%Y%m%d}")],
+    sections = {
+        "recent_sales_days": sales_metrics.recent_sales_days(hourly),
+        "segment_summary": customer_metrics.segment_summary(segments),
+        "position_summary": pricing_metrics.position_summary(pricing),
+        "critical_products": pricing_metrics.critical_products(pricing),
+    }
+    named = (labelled(rows, report_date=report_date, section=s) for s, rows in sections.items())
+    whole = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+    report = warehouse.publish(tables.report_of(report_date), whole)
+    days, customers, positions, alerts = (report.where(F.col("section") == s) for s in sections)
+    return union_all(
+        [
+            _lines(days, "sale_date", F.col("sale_count"), "avg_ticket"),
+            _lines(customers, "segment", F.col("customers"), "avg_ticket"),
+            _lines(positions, "price_position", F.col("products"), "avg_gap_pct"),
+            _lines(alerts, "product_name", F.lit(None), "gap_vs_avg_pct"),
+        ]
     )
-    lines = [
-        _lines(days, "sale_date", F.col("sale_count"), "avg_ticket"),
-        _lines(customers, "segment", F.col("customers"), "avg_ticket"),
-        _lines(positions, "price_position", F.col("products"), "avg_gap_pct"),
-        _lines(alerts, "product_name", F.lit(None), "gap_vs_avg_pct"),
-    ]
-    named = zip(tables.REPORT_SECTIONS, lines, strict=True)
-    return union_all(labelled(rows, section=spec.name) for spec, rows in named)
 
 
 def _lines(section: DataFrame, label: str, item_count: Column, measure: str) -> DataFrame:
     return section.select(
+        "section",
         "line_no",
         F.col(label).cast("string").alias("label"),
         item_count.cast("long").alias("item_count"),

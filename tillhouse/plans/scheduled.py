@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import STANDARD_THRESHOLDS, VIP, SegmentThresholds
-from tillhouse.operators.frames import labelled
+from tillhouse.operators.frames import labelled, small_table
 from tillhouse.operators.quality import quality_report
 from tillhouse.plans import tables
 from tillhouse.plans.incremental import SalesLoader
 from tillhouse.plans.models import build_silver, publish_marts
 from tillhouse.plans.rules import rules_for
-from tillhouse.session import run_together
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.warehouse import Version, Warehouse
+from tillhouse.sources.warehouse import Warehouse
 
 _RELOADED_WHOLE = (tables.SILVER_CUSTOMERS, tables.SILVER_PRODUCTS, tables.SILVER_PRICES)
 
@@ -32,7 +31,7 @@ class DeliveryRuns:
         self.warehouse = warehouse
         self.thresholds = thresholds
         self.loader = SalesLoader(lake, warehouse)
-        self.log = warehouse.table(tables.RUN_LOG)
+        self.log = warehouse.resume(tables.RUN_LOG)
         self._silver_is_reloaded = False
 
     def catch_up(self) -> DataFrame:
@@ -50,26 +49,21 @@ class DeliveryRuns:
 
     def finish_run(self) -> None:
         """Publish, check and log the marts of the stored sales, unless that has been done."""
-        warehouse, sales, run_no = self.warehouse, self.loader.table, self.log.version.number
-        if self.log.notes.get("sales_version") == sales.version.number:
+        warehouse, sales, run_no = self.warehouse, self.loader.table, self.log.pointer.writes
+        if self.log.notes.get("sales_writes") == sales.pointer.writes:
             return
         if not self._silver_is_reloaded:
             warehouse.publish_together({s: build_silver(s, self.lake) for s in _RELOADED_WHOLE})
             self._silver_is_reloaded = True
         marts = publish_marts(warehouse, warehouse.read, self.thresholds)
 
-        def record_checks() -> None:
-            """Failing checks are for people to follow up; they never hold a delivery back."""
-            checked = {spec.name: rows for spec, rows in zip(tables.MARTS, marts, strict=True)}
-            outcome = labelled(quality_report(checked, rules_for(checked)), run_no=run_no)
-            warehouse.table(tables.MART_CHECKS).replace_partitions([run_no], outcome)
-
-        def draft_entry() -> Version:
-            entry = labelled(_run_totals(sales.read(), *marts), run_no=run_no)
-            return self.log.stage(entry, old=[], sales_version=sales.version.number)
-
-        _, entry = run_together(warehouse.spark, [record_checks, draft_entry])
-        self.log.commit(entry)
+        # Failing checks are for people to follow up; they never hold a delivery back.
+        checked = {spec.name: rows for spec, rows in zip(tables.MARTS, marts, strict=True)}
+        outcome = labelled(quality_report(checked, rules_for(checked)), run_no=run_no)
+        this_run = small_table(warehouse.spark, [(run_no,)], "run_no int")
+        warehouse.table(tables.MART_CHECKS).append(outcome, replacing=this_run)
+        entry = labelled(_run_totals(sales.read(), *marts), run_no=run_no)
+        self.log.append(entry, sales_writes=sales.pointer.writes)
 
 
 def _run_totals(

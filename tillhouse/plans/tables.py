@@ -2,29 +2,14 @@
 
 from datetime import date
 
+from tillhouse.operators.history import LISTING
 from tillhouse.sources.warehouse import TableSpec
 
-# The partitions of rows without a date, before every month, and of open versions, after them all.
-UNDATED = 0
-OPEN_VERSIONS = 999_999_999
+RAW = "raw"
 
+_PRICE_VERSION = (*LISTING, "valid_from")
 
-def by_month(column: str, missing: int = UNDATED) -> str:
-    """Partitions numbered like 202506, and `missing` for rows without a time."""
-    return f"coalesce(year({column}) * 100 + month({column}), {missing})"
-
-
-def month_of(day: date | None) -> int:
-    """The partition `by_month` that holds a date."""
-    return day.year * 100 + day.month if day else UNDATED
-
-
-def by_hash(column: str, partitions: int = 8) -> str:
-    """Partitions of about equal size, so that a few changed keys rewrite only a few of them."""
-    return f"pmod(hash({column}), {partitions})"
-
-
-SILVER_SALES = TableSpec("silver", "silver_sales", by_month("sale_date"))
+SILVER_SALES = TableSpec("silver", "silver_sales", ("sale_id",), ("sale_year", "sale_month"))
 SILVER_CUSTOMERS = TableSpec("silver", "silver_customers")
 SILVER_PRODUCTS = TableSpec("silver", "silver_products")
 SILVER_PRICES = TableSpec("silver", "silver_competitor_prices")
@@ -37,33 +22,58 @@ PRICE_COMPETITIVENESS = TableSpec("gold_pricing", "price_competitiveness")
 MARTS = (HOURLY_SALES, CUSTOMER_SEGMENTS, PRICE_COMPETITIVENESS)
 CUSTOMER_SKETCHES = TableSpec("gold_sales", "daily_customer_sketches")
 
-PRICE_HISTORY = TableSpec("snapshots", "price_history", by_month("valid_to", OPEN_VERSIONS))
+PRICE_HISTORY = TableSpec("snapshots", "price_history", _PRICE_VERSION)
 DAILY_PRICE_HISTORY = TableSpec("snapshots", "daily_price_history")
 
 REJECTED_SALES = TableSpec("quarantine", "rejected_sales")
 UNREADABLE_SALES = TableSpec("quarantine", "unreadable_text_sales")
 SALES_WITHOUT_ID = TableSpec("quarantine", "sales_without_id")
 
-REPORT_SECTIONS = tuple(
-    TableSpec("reports", name, "int(replace(string(report_date), '-'))")
-    for name in ("recent_sales_days", "segment_summary", "position_summary", "critical_products")
-)
 PRICING_EXPORT = TableSpec("exports", "formatted_pricing")
 
 STREAMED_SALES_FOLDER = "streams/silver_sales"
-CURRENT_SALES = TableSpec("streams", "current_sales", by_month("sold_at"))
-LIVE_HOURLY_SALES = TableSpec("streams", "hourly_sales")
-LIVE_SEGMENTS = TableSpec("streams", "customer_segments", by_hash("customer_id"))
-DELIVERY_CHECKS = TableSpec("streams", "delivery_checks")
-LIVE_PRICE_HISTORY = TableSpec("streams", "price_history", by_month("valid_to", OPEN_VERSIONS))
-PRICE_ALERTS = TableSpec("streams", "price_alerts", by_hash("product_id"))
-SALES_VS_PRICES = TableSpec("streams", "sales_vs_prices", by_month("sale_date"))
+CURRENT_SALES = TableSpec("streams", "current_sales", ("sale_id",))
+LIVE_HOURLY_SALES = TableSpec("streams", "hourly_sales", ("hour_start",))
+LIVE_SEGMENTS = TableSpec("streams", "customer_segments", ("customer_id",))
+DELIVERY_CHECKS = TableSpec("streams", "delivery_checks", ("load_no",))
+LIVE_PRICE_HISTORY = TableSpec("streams", "price_history", _PRICE_VERSION)
+PRICE_ALERTS = TableSpec("streams", "price_alerts", ("product_id",))
+SALES_VS_PRICES = TableSpec("streams", "sales_vs_prices", ("product_id", "sale_date"))
 
 # What the streams must remember in order to place a row that comes late.
-HOURLY_IDS = TableSpec("streams", "hourly_ids", by_month("hour_start"), internal=True)
-PRICE_JOURNAL = TableSpec("streams", "price_journal", by_month("collected_at"), internal=True)
-CURRENT_PRICES = TableSpec("streams", "current_prices", by_hash("product_id"), internal=True)
-PRODUCT_DAYS = TableSpec("streams", "product_days", by_month("sale_date"), internal=True)
+HOURLY_IDS = {
+    column: TableSpec("streams", f"hourly_{column}s", internal=True)
+    for column in ("sale_id", "customer_id")
+}
+PRICE_JOURNAL = TableSpec("streams", "price_journal", internal=True)
+CURRENT_PRICES = TableSpec("streams", "current_prices", LISTING, internal=True)
+PRODUCT_DAYS = TableSpec("streams", "product_days", internal=True)
 
 RUN_LOG = TableSpec("operations", "run_log")
-MART_CHECKS = TableSpec("operations", "mart_checks", "run_no")
+MART_CHECKS = TableSpec("operations", "mart_checks", ("run_no",))
+ROUTINE_CHECKS = TableSpec("operations", "routine_checks")
+
+# The tables that grow by batches.
+APPENDED_TO = (
+    SILVER_SALES,
+    PRICE_HISTORY,
+    SALES_WITHOUT_ID,
+    CURRENT_SALES,
+    LIVE_HOURLY_SALES,
+    LIVE_SEGMENTS,
+    DELIVERY_CHECKS,
+    LIVE_PRICE_HISTORY,
+    PRICE_ALERTS,
+    SALES_VS_PRICES,
+    *HOURLY_IDS.values(),
+    PRICE_JOURNAL,
+    CURRENT_PRICES,
+    PRODUCT_DAYS,
+    RUN_LOG,
+    MART_CHECKS,
+)
+
+
+def report_of(report_date: date) -> TableSpec:
+    """The daily report of one date, with a partition for each section."""
+    return TableSpec("reports", f"daily_{report_date:%Y_%m_%d}", partition_by=("section",))

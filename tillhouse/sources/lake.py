@@ -1,14 +1,25 @@
 """The lake: a folder holding each source table as ``<name>.parquet``, a file or a folder."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tillhouse.errors import JobError
-from tillhouse.sources.paths import SharedPath
-from tillhouse.sources.schemas import CORE_SOURCES, ID, TEXT, Source
+from tillhouse.sources.paths import SharedPath, quoted
+from tillhouse.sources.schemas import CORE_SOURCES, ID, INTEGER, PRICE, TEXT, TIME, Source
+
+# For each type, a value far outside all real data, which stands in for a column that a file lacks.
+_ABSENT = {
+    ID: "-9223372036854775783L",
+    INTEGER: "-2147483629",
+    PRICE: "-9999999999999937.17BD",
+    TEXT: "'\U0010ffff absent'",
+    TIME: "TIMESTAMP_NTZ '0007-07-07 07:07:07.000007'",
+}
 
 
 class SourceError(JobError):
@@ -31,18 +42,23 @@ class Lake:
 
     def read(self, source: Source) -> DataFrame:
         """The table with its declared columns, in their declared order, and no others."""
-        reader = self.spark.read.schema(self._checked_schema(source))
-        return reader.parquet(self.location(source).pattern, recursiveFileLookup=True)
+        return self._scan(source, self._checked_schema(source)).select(*source.columns)
+
+    def as_sql(self, source: Source) -> str:
+        """The table as it can follow ``FROM`` in a view."""
+        path = self.location(source)
+        options = "" if path.is_partitioned() else " WITH (recursiveFileLookup TRUE)"
+        return f"parquet.{quoted(path.pattern)}{options}"
 
     def stream(self, source: Source, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files it holds now and those added later."""
         reader = self.spark.readStream.schema(self._checked_schema(source))
         # By default Spark skips a file that was last modified a week before the newest one.
-        reader = reader.option("maxFileAge", "36500d")
+        reader = reader.option("maxFileAge", "36500d").options(**self._layout(source))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream must be given a folder or a glob; as a glob, a one-file table works too.
-        return reader.parquet(self._glob([source]), recursiveFileLookup=True)
+        return reader.parquet(self._glob([source])).select(*source.columns)
 
     def files(self, sources: Sequence[Source] = CORE_SOURCES) -> DataFrame:
         """The tables' data files with their sizes, from the listing alone: none is opened."""
@@ -59,20 +75,54 @@ class Lake:
     def _glob(self, sources: Sequence[Source]) -> str:
         return f"{self.root.pattern}/{{{','.join(source.name for source in sources)}}}.parquet"
 
+    def _layout(self, source: Source) -> dict[str, str]:
+        """Folders named ``column=value`` are partitions that filters can skip; others only nest."""
+        path = self.location(source)
+        return {"basePath": str(path)} if path.is_partitioned() else {"recursiveFileLookup": "true"}
+
+    def _scan(self, source: Source, schema: StructType | None = None) -> DataFrame:
+        path = self.location(source).pattern
+        return self.spark.read.load(path, "parquet", schema, **self._layout(source))
+
     def _checked_schema(self, source: Source) -> StructType:
-        """The declared schema, once the files are known to have its columns.
+        """The declared schema, once every file is known to have its columns.
 
         Spark would fill a missing column with nulls. Ids that the files hold as text stay text.
         """
         if source not in self._schemas:
-            path = self.location(source).pattern
-            found = self.spark.read.parquet(path, recursiveFileLookup=True).schema
-            missing = [name for name in source.columns if name not in found.names]
+            first = self._scan(source)
+            missing = [name for name in source.columns if name not in first.columns]
             if missing:
                 raise SourceError(f"Table {source.name} lacks the columns {', '.join(missing)}")
             types = {
-                name: TEXT if kind == ID and found[name].dataType == TEXT else kind
+                name: TEXT if kind == ID and first.schema[name].dataType == TEXT else kind
                 for name, kind in source.types.items()
             }
-            self._schemas[source] = Source(source.name, types).schema
+            schema = Source(source.name, types).schema
+            if self.location(source).is_folder():
+                self._check_every_file(source, schema)
+            self._schemas[source] = schema
         return self._schemas[source]
+
+    def _check_every_file(self, source: Source, schema: StructType) -> None:
+        """Have the executors look for rows in which Spark had to put a column's default.
+
+        A complete file's statistics rule the defaults out, so its rows are skipped. Spark doesn't
+        use those of zoneless times, so they have a scan of their own that reads nothing else.
+        """
+
+        def gaps(fields: Sequence[StructField]) -> DataFrame:
+            defaults = [
+                StructField(f.name, f.dataType, metadata={"EXISTS_DEFAULT": _ABSENT[f.dataType]})
+                for f in fields
+            ]
+            is_absent = {f.name: F.col(f.name) == F.expr(_ABSENT[f.dataType]) for f in fields}
+            names = F.concat_ws(", ", *(F.when(absent, name) for name, absent in is_absent.items()))
+            rows = self._scan(source, StructType(defaults))
+            incomplete = rows.where(reduce(operator.or_, is_absent.values()))
+            return incomplete.select(names, "_metadata.file_path")
+
+        groups = ([f for f in schema if (f.dataType == TIME) == times] for times in (False, True))
+        found = reduce(DataFrame.union, (gaps(fields) for fields in groups if fields))
+        if gap := found.agg(F.min(F.struct("*"))).first()[0]:
+            raise SourceError(f"Table {source.name} lacks the columns {gap[0]} in {gap[1]}")

@@ -32,11 +32,13 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def children(self) -> list[str]:
-        """The names inside this folder; none if it doesn't exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+    def is_folder(self) -> bool:
+        return self._files.getFileStatus(self._path).isDirectory()
+
+    def is_partitioned(self) -> bool:
+        """Whether this is a folder of partitions named like ``column=value``."""
+        partitions = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.pattern}/[!._]*=*")
+        return any(entry.isDirectory() for entry in self._files.globStatus(partitions) or [])
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -45,16 +47,26 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create_file(self, name: str, text: str) -> None:
-        """Add a file to this folder. It appears whole or not at all, and never replaces one."""
-        draft, target = self / f".{name}.{uuid4().hex}", self / name
-        stream = self._files.create(draft._path)
+    def replace_text(self, text: str) -> None:
+        """Write this file in one step: a reader finds the old text or the new, never a part."""
+        files, hadoop = self._files, self.spark._jvm.org.apache.hadoop.fs
+        if self._location.startswith("file:"):
+            # A checksum in a second file could not be replaced in the same step.
+            files = files.getRawFileSystem()
+        # An object store shows an upload only when it is complete, but can't rename.
+        is_upload = files.hasPathCapability(self._path, "fs.capability.outputstream.abortable")
+        draft = self._path if is_upload else self._path.suffix(f".{uuid4().hex}")
+        stream = files.create(draft)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if target.exists() or not self._files.rename(draft._path, target._path):
-            raise FileExistsError(f"{target} was written by another job")
+        if not (is_upload or files.rename(draft, self._path)):
+            # HDFS renames onto an existing file only when it is told to.
+            options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(files.getUri(), files.getConf())
+            context.rename(draft, self._path, options)
 
 
 class TemporaryFolder(SharedPath):
@@ -71,3 +83,8 @@ class TemporaryFolder(SharedPath):
     def remove(self) -> None:
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
+
+
+def quoted(identifier: str) -> str:
+    """A name or a path as an SQL identifier."""
+    return "`" + identifier.replace("`", "``") + "`"

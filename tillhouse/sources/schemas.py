@@ -104,5 +104,10 @@ TEXT_SALES = Source(
     {**SALES.types, "sale_id": TEXT, "sold_at": TEXT, "customer_id": TEXT, "product_id": TEXT},
 )
 
+# Our own list prices over time. Each holds until the product's next one.
+LIST_PRICE_HISTORY = Source(
+    "list_price_history", {"product_id": ID, "list_price": PRICE, "valid_from": TIME}
+)
+
 # Ad hoc SQL statements sent for the marts.
 MART_REQUESTS = Source("mart_requests", {"request_id": ID, "sql_text": TEXT})

@@ -1,15 +1,15 @@
 """Stored Parquet tables that stay readable while they are rewritten.
 
 Overwriting Parquet in place deletes the old rows before the new ones are safe. So each write goes
-to a new folder, and a small numbered file then names the folders that make up the table. A job
-that stops before that last step has changed nothing. One job writes a table at a time.
+to a new folder, and the table's one pointer file is then switched to name it. A job that stops
+before that last step has changed nothing. One job writes a table at a time.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
@@ -21,16 +21,14 @@ from pyspark.sql.types import StructType
 
 from tillhouse.errors import JobError
 from tillhouse.session import run_together
-from tillhouse.sources.paths import SharedPath
+from tillhouse.sources.paths import SharedPath, quoted
 from tillhouse.sources.scratch import is_small, scratch_folder
 
 log = logging.getLogger(__name__)
 
-_PARTITION = "part"
-_ONLY_PARTITION = 0
-
-# Appending adds a folder to a partition; at this many, the partition is rewritten as one.
-MAX_FOLDERS_PER_PARTITION = 16
+# An appended batch has its number on every row, and a row that retires each key that it replaces.
+_BATCH, _RETIRES = "_batch", "_retires"
+_ASIDE = "goes_aside"
 
 
 class MissingTableError(JobError):
@@ -39,14 +37,15 @@ class MissingTableError(JobError):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A stored table's name and, if it is updated in parts, the SQL that numbers a row's part.
+    """A stored table's name, the `key` by which batches replace rows, and its partition columns.
 
     An `internal` table is a job's own working state, which the catalog doesn't show.
     """
 
     namespace: str
     name: str
-    partition_by: str | None = None
+    key: tuple[str, ...] = ()
+    partition_by: tuple[str, ...] = ()
     internal: bool = False
 
     def __str__(self) -> str:
@@ -54,18 +53,17 @@ class TableSpec:
 
 
 @dataclass(frozen=True)
-class Version:
-    """One state of a table. `notes` records a job's progress along with the rows it describes."""
+class Pointer:
+    """A table's `folders`: the last full write, and then the batches appended to it.
+
+    `writes` counts the changes so far, and `notes` records a job's progress along with its rows.
+    """
 
-    number: int = 0
+    writes: int = 0
     schema: dict[str, Any] = field(default_factory=dict)
-    folders: dict[int, list[str]] = field(default_factory=dict)
+    folders: Sequence[str] = ()
     notes: dict[str, Any] = field(default_factory=dict)
 
-    def folders_of(self, partitions: Collection[int] | None = None) -> list[str]:
-        chosen = self.folders if partitions is None else set(partitions)
-        return [name for part in sorted(chosen) for name in self.folders.get(part, [])]
-
 
 class Warehouse:
     """A folder of namespaces whose tables the catalog shows as ``namespace.name``.
@@ -82,14 +80,11 @@ class Warehouse:
     def table(self, spec: TableSpec) -> StoredTable:
         return StoredTable(self, spec)
 
-    def tables(self) -> list[StoredTable]:
-        """Every table that has been built here."""
-        found = (
-            self.table(TableSpec(namespace, name))
-            for namespace in self.root.children()
-            for name in (self.root / namespace).children()
-        )
-        return [table for table in found if table.exists]
+    def resume(self, spec: TableSpec) -> StoredTable:
+        """A table to go on writing. Its view is set anew, in case a job stopped short of that."""
+        table = self.table(spec)
+        table.expose()
+        return table
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
@@ -101,24 +96,22 @@ class Warehouse:
         return table.read()
 
     def publish_together(
-        self,
-        contents: Mapping[TableSpec, DataFrame | Callable[[], DataFrame]],
-        partitions: Collection[int] | None = None,
+        self, contents: Mapping[TableSpec, DataFrame | Callable[[], DataFrame]]
     ) -> list[DataFrame]:
-        """`publish` several tables, or those `partitions` of each, once all of them are written.
+        """`publish` several tables, one after the other, once all of them are written.
 
         They are written side by side. Rows that take Spark jobs to plan may be given as a function.
         """
 
-        def stage(table: StoredTable) -> Version:
+        def stage(table: StoredTable) -> Pointer:
             rows = contents[table.spec]
-            return table.stage(rows() if callable(rows) else rows, partitions)
+            return table.stage(rows() if callable(rows) else rows)
 
         tables = [self.table(spec) for spec in contents]
         staged = run_together(self.spark, (partial(stage, table) for table in tables))
-        for table, version in zip(tables, staged, strict=True):
-            table.commit(version)
-        return [table.read(partitions) for table in tables]
+        for table, pointer in zip(tables, staged, strict=True):
+            table.commit(pointer)
+        return [table.read() for table in tables]
 
     def publish_split(
         self, rows: DataFrame, main: TableSpec, aside: TableSpec, goes_aside: str
@@ -127,147 +120,134 @@ class Warehouse:
 
         Only the rows that go aside, which should be the fewer, are written a second time.
         """
-        first = self.table(replace(main, partition_by=f"if({goes_aside}, 1, 0)"))
-        second = self.table(aside)
-        both = first.stage(rows)
-        copied = second.stage(first.read_version(both, [1]))
-        first.commit(replace(both, folders={0: both.folders_of([0])}))
+        first, second = self.table(main), self.table(aside)
+        flagged = rows.withColumn(_ASIDE, F.expr(goes_aside).eqNullSafe(True))
+        both = self.table(replace(main, partition_by=(_ASIDE,))).stage(flagged)
+        copied = second.stage(first.read(both).where(_ASIDE).drop(_ASIDE))
+        kept = replace(both, schema=copied.schema, folders=[f"{both.folders[0]}/{_ASIDE}=false"])
+        is_any_kept = (first.folder / kept.folders[0]).exists()
+        first.commit(kept if is_any_kept else first.stage(rows.limit(0)))
         second.commit(copied)
         return [first.read(), second.read()]
 
-    def expose(self, spec: TableSpec, schema: StructType, files: str | None) -> None:
-        """Point the catalog view `spec` at the Parquet files that match a glob."""
+    def expose(self, spec: TableSpec, schema: StructType, source: str) -> None:
+        """Make the catalog view `spec` show these columns of an SQL `source`."""
         if spec.internal or not self._in_catalog:
             return
-        if files:
-            columns = ", ".join(_quoted(name) for name in schema.names)
-            source = f"FROM parquet.{_quoted(files)} WITH (recursiveFileLookup TRUE)"
-        else:
-            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) {_quoted(f.name)}" for f in schema)
-            columns, source = ", ".join(nulls), "WHERE FALSE"
-        namespace, name = _quoted(spec.namespace), _quoted(spec.name)
+        namespace, name = quoted(spec.namespace), quoted(spec.name)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS SELECT {columns} {source}")
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {namespace}.{name} AS SELECT {_typed(schema)} FROM {source}"
+        )
 
 
 class StoredTable:
-    """One table of a `Warehouse`, at the version that was current when it was opened."""
+    """One table of a `Warehouse`, as it was when it was opened or last written."""
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
         self.warehouse = warehouse
         self.spec = spec
         self.folder = warehouse.root / f"{spec.namespace}/{spec.name}"
-        self._versions = self.folder / "_versions"
-        numbers = [int(name) for name in self._versions.children() if name.isdigit()]
-        self.version = self._load(max(numbers)) if numbers else Version()
+        self._pointer_file = self.folder / "_current"
+        saved = self._pointer_file.read_text() if self._pointer_file.exists() else "{}"
+        self.pointer = Pointer(**json.loads(saved))
 
     @property
     def exists(self) -> bool:
-        return self.version.number > 0
+        return self.pointer.writes > 0
 
     @property
     def notes(self) -> dict[str, Any]:
-        return self.version.notes
-
-    @property
-    def partitions(self) -> list[int]:
-        return sorted(self.version.folders)
+        return self.pointer.notes
 
-    def notes_after(self, number: int) -> list[dict[str, Any]]:
-        """The notes of every later version, for a job that follows this table's changes."""
-        return [self._load(later).notes for later in range(number + 1, self.version.number + 1)]
-
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The rows of the whole table, or of some partitions. Later writes don't affect them."""
+    def require(self) -> Pointer:
+        """The pointer of a table that must have been built."""
         if not self.exists:
             raise MissingTableError(f"Table {self.spec} has not been built in {self.folder}")
-        return self.read_version(self.version, partitions)
-
-    def read_version(self, version: Version, partitions: Collection[int] | None) -> DataFrame:
-        spark, schema = self.warehouse.spark, StructType.fromJson(version.schema)
-        paths = [f"{self.folder.pattern}/{name}" for name in version.folders_of(partitions)]
-        if paths:
-            return spark.read.schema(schema).parquet(*paths)
-        return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions in which `rows` belong."""
-        return [part for (part,) in rows.selectExpr(self.spec.partition_by).distinct().collect()]
+        return self.pointer
+
+    def read(self, pointer: Pointer | None = None) -> DataFrame:
+        """The table's rows: those of all its folders, less the ones that a later batch replaced."""
+        pointer = pointer or self.require()
+        spark, schema = self.warehouse.spark, StructType.fromJson(pointer.schema)
+        base, *appended = (f"{self.folder.pattern}/{name}" for name in pointer.folders)
+        rows = spark.read.schema(schema).parquet(base)
+        if appended:
+            numbered = StructType(schema.fields[:]).add(_BATCH, "integer").add(_RETIRES, "boolean")
+            batches = spark.read.schema(numbered).parquet(*appended)
+            added = batches.where(~F.col(_RETIRES)).drop(_RETIRES)
+            rows = rows.withColumn(_BATCH, F.lit(0)).unionByName(added).alias("stored")
+            rows = rows.join(batches.alias("later"), F.expr(self._is_replaced), "anti")
+        return rows.select(*schema.names)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         self.commit(self.stage(rows, **notes))
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        self.replace_partitions([], rows, **notes)
-
-    def replace_partitions(self, old: Collection[int], rows: DataFrame, **notes: Any) -> None:
-        """In one step, drop the `old` partitions and add `rows` wherever they belong."""
-        self.commit(self.stage(rows, old, **notes))
-
-    def stage(self, rows: DataFrame, old: Collection[int] | None = None, **notes: Any) -> Version:
-        """Write `rows` where no reader looks, to take the place of all partitions or the `old`."""
-        old = self.partitions if old is None else old
-        kept = {part: names for part, names in self.version.folders.items() if part not in old}
-        crowded = [part for part, names in kept.items() if len(names) >= MAX_FOLDERS_PER_PARTITION]
-        if crowded:
-            rows = rows.unionByName(self.read(crowded))
-        folders = {part: list(names) for part, names in kept.items() if part not in crowded}
-        for part, folder in self._write(rows).items():
-            folders.setdefault(part, []).append(folder)
+    def append(self, rows: DataFrame, replacing: DataFrame | None = None, **notes: Any) -> None:
+        """Add `rows`, in place of the stored rows whose key is in `replacing`.
+
+        Only those rows and keys are written, however large the table is.
+        """
+        if not self.exists:
+            self.replace(rows, **notes)
+            return
+        batch = rows.withColumn(_RETIRES, F.lit(False))
+        if replacing is not None:
+            keys = replacing.select(*self.spec.key).distinct().withColumn(_RETIRES, F.lit(True))
+            batch = batch.unionByName(keys, allowMissingColumns=True)
+        writes, schema, folders = self.pointer.writes, self.pointer.schema, self.pointer.folders
+        folder = self._write(batch.withColumn(_BATCH, F.lit(len(folders))))
+        self.commit(Pointer(writes + 1, schema, [*folders, folder], notes))
+
+    def fold(self) -> None:
+        """Rewrite the table and its batches as one folder. Its rows and progress stay the same."""
+        self.commit(replace(self.pointer, folders=self.stage(self.read()).folders))
+
+    def stage(self, rows: DataFrame, **notes: Any) -> Pointer:
+        """Write `rows` where no reader looks, and return the pointer that would publish them."""
+        folder = self._write(rows, self.spec.partition_by)
         schema = rows.schema.toNullable().jsonValue()
-        return Version(self.version.number + 1, schema, folders, notes)
-
-    def commit(self, version: Version) -> None:
-        """Make a staged version current. Fails if another job has written the table meanwhile."""
-        self._versions.create_file(f"{version.number:06d}", json.dumps(asdict(version)))
-        self.version = version
-        log.info("Stored version %d of %s", version.number, self.spec)
-        self.warehouse.expose(self.spec, StructType.fromJson(version.schema), self._glob())
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced rows, which can be deleted once no reader is using them."""
-        used = set(self.version.folders_of())
-        partly_used = {name.partition("/")[0] for name in used} - used
-        candidates = []
-        for name in self.folder.children():
-            number = name.partition("-")[0]
-            if name in partly_used:
-                candidates += self._partition_folders(name).values()
-            # A folder with a higher number belongs to a write that may still be under way.
-            elif number.isdigit() and int(number) <= self.version.number:
-                candidates.append(name)
-        return [f"{self.folder}/{name}" for name in candidates if name not in used]
-
-    def _write(self, rows: DataFrame) -> dict[int, str]:
-        """Write to a new folder, and return where each partition went."""
-        name = f"{self.version.number + 1:06d}-{uuid4().hex[:12]}"
+        return Pointer(self.pointer.writes + 1, schema, [folder], notes)
+
+    def commit(self, pointer: Pointer) -> None:
+        """Switch the pointer, and then the table's view."""
+        self._pointer_file.replace_text(json.dumps(asdict(pointer)))
+        self.pointer = pointer
+        log.info("Stored %s in %s", self.spec, pointer.folders[-1])
+        self.expose()
+
+    def expose(self) -> None:
+        """Make the table's view in the catalog show what `read` does."""
+        if not self.exists:
+            return
+        schema, (base, *appended) = StructType.fromJson(self.pointer.schema), self.pointer.folders
+        source = f"parquet.{quoted(f'{self.folder.pattern}/{base}')}"
+        if appended:
+            batches = "parquet." + quoted(f"{self.folder.pattern}/{{{','.join(appended)}}}")
+            source = f"""(
+                SELECT {_typed(schema)}, 0 AS {_BATCH} FROM {source}
+                UNION ALL SELECT {_typed(schema)}, {_BATCH} FROM {batches} WHERE NOT {_RETIRES}
+            ) stored ANTI JOIN {batches} later ON {self._is_replaced}"""
+        self.warehouse.expose(self.spec, schema, source)
+
+    @property
+    def _is_replaced(self) -> str:
+        same_key = [f"stored.{name} = later.{name}" for name in self.spec.key] or ["FALSE"]
+        return " AND ".join([*same_key, f"later.{_RETIRES}", f"later.{_BATCH} > stored.{_BATCH}"])
+
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        name = f"{self.pointer.writes + 1:06d}-{uuid4().hex[:12]}"
         target = self.folder / name
-        if not self.spec.partition_by:
-            rows.write.parquet(str(target))
-            return {_ONLY_PARTITION: name}
-        parted = rows.withColumn(_PARTITION, F.expr(self.spec.partition_by))
-        if is_small(rows):
-            # Otherwise every task would write a tiny file to every partition.
-            parted = parted.repartition(_PARTITION)
-        parted.write.partitionBy(_PARTITION).parquet(str(target))
-        return self._partition_folders(name)
-
-    def _partition_folders(self, name: str) -> dict[int, str]:
-        prefix = f"{_PARTITION}="
-        children = [child for child in (self.folder / name).children() if child.startswith(prefix)]
-        return {int(child.removeprefix(prefix)): f"{name}/{child}" for child in children}
-
-    def _glob(self) -> str | None:
-        names = self.version.folders_of()
-        if len(names) > 1:
-            return f"{self.folder.pattern}/{{{','.join(names)}}}"
-        return f"{self.folder.pattern}/{names[0]}" if names else None
-
-    def _load(self, number: int) -> Version:
-        saved = json.loads((self._versions / f"{number:06d}").read_text())
-        saved["folders"] = {int(part): names for part, names in saved["folders"].items()}
-        return Version(**saved)
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+        # Otherwise every task would write a tiny file to every partition.
+        gathered = rows.repartition(*partition_by) if partition_by and is_small(rows) else rows
+        gathered.write.parquet(str(target), partitionBy=list(partition_by))
+        if partition_by and not target.is_partitioned():
+            # Spark writes no partition for no rows, and a view needs a file to find its columns.
+            rows.limit(0).write.parquet(str(target), mode="append")
+        return name
+
+
+def _typed(schema: StructType) -> str:
+    """A select list that also gives partition columns their types, which Spark would guess."""
+    casts = ((quoted(column.name), column.dataType.simpleString()) for column in schema)
+    return ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in casts)

@@ -1,15 +1,16 @@
 """Running a stream into stored tables so that every batch takes effect exactly once."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.operators.incremental import replace_keys
+from tillhouse.operators.skew import key_set, lookup
 from tillhouse.sources.paths import SharedPath
-from tillhouse.sources.scratch import scratch_scope
-from tillhouse.sources.warehouse import StoredTable
+from tillhouse.sources.scratch import scratch_scope, store_if_large
+from tillhouse.sources.warehouse import StoredTable, TableSpec, Warehouse
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,10 @@ class StreamTable(StoredTable):
     the write, so a job may update several tables one after the other.
     """
 
+    def __init__(self, warehouse: Warehouse, spec: TableSpec):
+        super().__init__(warehouse, spec)
+        self.expose()
+
     def follow(
         self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], pace: Pace
     ) -> DataFrame:
@@ -56,15 +61,33 @@ class StreamTable(StoredTable):
     def has_batch(self, batch_id: int) -> bool:
         return self.exists and self.notes["batch_id"] >= batch_id
 
-    def write_batch(self, batch_id: int, rows: DataFrame, replacing: Collection[int] = ()) -> None:
-        """Add a batch's rows, in place of the partitions that it is `replacing`."""
-        if not self.has_batch(batch_id):
-            self.replace_partitions(replacing, rows, batch_id=batch_id)
+    def rows_like(self, batch: DataFrame, *columns: str) -> DataFrame:
+        """The stored rows that agree with a row of `batch` in `columns`, by default the key."""
+        keys = columns or self.spec.key
+        return store_if_large(lookup(self.read(), key_set(batch, keys), keys, "semi"))
 
-    def upsert_batch(
-        self, batch_id: int, keys: DataFrame, rows: DataFrame, partitions: Collection[int]
+    def write_batch(
+        self, batch_id: int, rows: DataFrame, replacing: DataFrame | None = None
     ) -> None:
-        """Put `rows` in place of the stored rows with `keys`, all of which lie in `partitions`."""
-        if self.exists:
-            rows = replace_keys(self.read(partitions), keys, rows)
-        self.write_batch(batch_id, rows, partitions)
+        """`append` a batch's rows, unless the table already has them."""
+        if not self.has_batch(batch_id):
+            self.append(rows, replacing, batch_id=batch_id)
+
+
+class Journal(StreamTable):
+    """A stream's memory: rows that are only ever added, and are read back by their `day` column.
+
+    Each batch is stored in the order of its days, so Parquet's statistics skip all the others.
+    """
+
+    def __init__(self, warehouse: Warehouse, spec: TableSpec, day: str):
+        super().__init__(warehouse, spec)
+        self._day = day
+
+    def record(self, batch_id: int, rows: DataFrame) -> None:
+        self.write_batch(batch_id, rows.sortWithinPartitions(self._day))
+
+    def days_of(self, rows: DataFrame) -> Column:
+        """A condition for the days on which `rows` lie; the calendar bounds their number."""
+        days = [day for (day,) in rows.select(self._day).distinct().collect()]
+        return F.col(self._day).isin(days)

@@ -7,14 +7,15 @@ from tillhouse.functions.amounts import sum_or_zero
 from tillhouse.functions.calendar import event_date
 from tillhouse.operators.frames import present
 from tillhouse.operators.history import latest_prices, price_versions, revise_versions, traceable
+from tillhouse.operators.layers import silver_competitor_prices
 from tillhouse.operators.market import current_alerts, usable_prices
 from tillhouse.operators.skew import key_set, lookup
 from tillhouse.plans import tables
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import COMPETITOR_PRICES, PRODUCTS, SALES
-from tillhouse.sources.scratch import store_if_large
+from tillhouse.sources.scratch import materialize, store_if_large
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.batches import CATCH_UP, Pace, StreamTable
+from tillhouse.streaming.batches import CATCH_UP, Journal, Pace, StreamTable
 
 _PRODUCT_DAY = ("product_id", "sale_date")
 
@@ -25,21 +26,22 @@ def stream_price_history(
     """Keep price versions by observation time, putting late observations in their place.
 
     A late price can split a version at observations that changed nothing before, so all of them
-    are kept in a journal. Versions that closed before the batch's first month are not touched.
+    are kept in a journal. A batch rewrites only its own listings, from their new prices on.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     history = StreamTable(warehouse, tables.LIVE_PRICE_HISTORY)
-    journal = StreamTable(warehouse, tables.PRICE_JOURNAL)
+    journal = Journal(warehouse, tables.PRICE_JOURNAL, "collected_date")
 
-    def apply_batch(arrived: DataFrame, batch_id: int) -> None:
-        journal.write_batch(batch_id, arrived)
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        arrived = silver_competitor_prices(batch)
+        journal.record(batch_id, arrived)
         if not history.exists:
             history.write_batch(batch_id, price_versions(arrived))
-        elif not history.has_batch(batch_id) and (touched := journal.partitions_of(arrived)):
-            months = [month for month in journal.partitions if month >= min(touched)]
-            reopened = [*months, tables.OPEN_VERSIONS]
-            versions = revise_versions(history.read(reopened), journal.read(months), arrived)
-            history.write_batch(batch_id, versions, replacing=reopened)
+        elif not history.has_batch(batch_id):
+            (first_day,) = arrived.agg(F.min("collected_date")).first()
+            recent = journal.read().where(F.col("collected_date") >= first_day)
+            outdated, rebuilt = revise_versions(history.read(), recent, arrived)
+            history.write_batch(batch_id, rebuilt, replacing=outdated)
 
     stream = Lake(spark, lake_dir).stream(COMPETITOR_PRICES, pace.files_per_batch)
     return history.follow(traceable(stream), apply_batch, pace)
@@ -57,14 +59,14 @@ def stream_price_alerts(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = usable_prices(batch)
         ids = key_set(arrived, ["product_id"])
-        partitions = current.partitions_of(ids)
+        newest, rivals = latest_prices(arrived), None
         if current.exists:
-            known = lookup(current.read(partitions), ids, ["product_id"], "semi")
-            arrived = arrived.unionByName(known)
-        latest = store_if_large(latest_prices(arrived))
-        current.upsert_batch(batch_id, ids, latest, partitions)
-        raised = current_alerts(lookup(products, ids, ["product_id"], "semi"), latest)
-        alerts.upsert_batch(batch_id, ids, raised, partitions)
+            rivals = current.rows_like(arrived)
+            newest = latest_prices(arrived.unionByName(rivals))
+        current.write_batch(batch_id, newest, replacing=rivals)
+        market = current.rows_like(ids, "product_id")
+        raised = current_alerts(lookup(products, ids, ["product_id"], "semi"), market)
+        alerts.write_batch(batch_id, raised, replacing=ids)
 
     return alerts.follow(lake.stream(COMPETITOR_PRICES, pace.files_per_batch), apply_batch, pace)
 
@@ -79,7 +81,7 @@ def stream_sales_vs_prices(
     """
     lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
     matches = StreamTable(warehouse, tables.SALES_VS_PRICES)
-    journal = StreamTable(warehouse, tables.PRODUCT_DAYS)
+    journal = Journal(warehouse, tables.PRODUCT_DAYS, "sale_date")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         entries = batch.groupBy(*_PRODUCT_DAY, "unit_price").agg(
@@ -88,14 +90,16 @@ def stream_sales_vs_prices(
             F.count("competitor_price").alias("observations"),
             F.min("competitor_price").alias("market_min"),
         )
-        journal.write_batch(batch_id, entries)
+        journal.record(batch_id, entries)
         if not matches.exists:
             matches.write_batch(batch_id, _match_days(journal.read()))
             return
         days = key_set(batch, _PRODUCT_DAY)
-        months = journal.partitions_of(days)
-        touched = store_if_large(lookup(journal.read(months), days, _PRODUCT_DAY, "semi"))
-        matches.upsert_batch(batch_id, days, _match_days(touched), months)
+        recorded = journal.read().where(journal.days_of(days))
+        touched = store_if_large(lookup(recorded, days, _PRODUCT_DAY, "semi"))
+        # A day that has both sales and prices keeps them, so no row is ever withdrawn.
+        matched = materialize(_match_days(touched))
+        matches.write_batch(batch_id, matched, replacing=matched)
 
     sales = lake.stream(SALES, pace.files_per_batch)
     prices = lake.stream(COMPETITOR_PRICES, pace.files_per_batch).where("competitor_price > 0")

@@ -13,13 +13,12 @@ from tillhouse.operators.layers import silver_sales
 from tillhouse.operators.marts import HOURLY_ID_COUNTS
 from tillhouse.operators.ordered import greatest_row
 from tillhouse.operators.sales_checks import delivery_faults, rate_deliveries
-from tillhouse.operators.skew import key_set, lookup
 from tillhouse.plans import tables
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import CUSTOMERS, PRODUCTS, SALES, SALES_ARRIVALS
 from tillhouse.sources.scratch import materialize, store_if_large
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.batches import CATCH_UP, Pace, StreamTable, run_stream
+from tillhouse.streaming.batches import CATCH_UP, Journal, Pace, StreamTable, run_stream
 
 # What decides between two rows of one sale, in order. It covers every column, so nothing ties.
 PRECEDENCE = (
@@ -62,11 +61,8 @@ def stream_sales_upsert(
         if not current.exists:
             current.write_batch(batch_id, _current_rows(arrived))
             return
-        stored, key = current.read().select("sale_id", "sold_at"), ["sale_id"]
-        contested = store_if_large(lookup(stored, key_set(arrived, key), key, "semi"))
-        ids, months = contested.select(*key), current.partitions_of(contested)
-        rivals = lookup(current.read(months), ids, key, "semi").drop("revenue")
-        current.upsert_batch(batch_id, ids, _current_rows(arrived.unionByName(rivals)), months)
+        rivals = current.rows_like(arrived).drop("revenue")
+        current.write_batch(batch_id, _current_rows(arrived.unionByName(rivals)), rivals)
 
     if not current.exists:
         initial = lake.read(SALES).withColumn("load_no", F.lit(None).cast("int"))
@@ -85,25 +81,27 @@ def stream_hourly_sales(
     """Keep revenue, units, exact distinct counts and mean ticket per clock hour up to date.
 
     Sums are added to the stored ones. A distinct count only grows by the ids that its hour has
-    not seen, which a second table remembers.
+    not seen, which a journal for each kind of id remembers.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     hours = StreamTable(warehouse, tables.LIVE_HOURLY_SALES)
-    seen = StreamTable(warehouse, tables.HOURLY_IDS)
+    seen = {ids: Journal(warehouse, spec, "sale_date") for ids, spec in tables.HOURLY_IDS.items()}
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         sales = silver_sales(batch.where(present("sold_at")))
         sales = sales.withColumn("hour_start", hour_start(F.col("sale_date"), F.col("sale_hour")))
-        amounts = sales.select(
+        parts = sales.select(
             "hour_start",
             "revenue",
             F.col("quantity").alias("units"),
             present("revenue").cast("long").alias("priced_rows"),
         )
-        counts = _count_new_ids(seen, sales, batch_id)
-        parts = amounts.unionByName(counts, allowMissingColumns=True)
-        if hours.exists:
-            parts = parts.unionByName(hours.read().drop("avg_ticket"))
+        for name, ids in HOURLY_ID_COUNTS.items():
+            counts = _count_new_ids(seen[ids], sales, ids, batch_id).toDF("hour_start", name)
+            parts = parts.unionByName(counts, allowMissingColumns=True)
+        earlier = hours.rows_like(sales) if hours.exists else None
+        if earlier is not None:
+            parts = parts.unionByName(earlier.drop("avg_ticket"))
         totals = parts.groupBy("hour_start").agg(
             F.sum("revenue").alias("revenue"),
             F.sum("units").alias("units"),
@@ -111,28 +109,23 @@ def stream_hourly_sales(
             ratio(F.sum("revenue"), F.sum("priced_rows")).alias("avg_ticket"),
             F.sum("priced_rows").alias("priced_rows"),
         )
-        hours.write_batch(batch_id, totals, replacing=hours.partitions)
+        hours.write_batch(batch_id, totals, replacing=earlier)
 
     stream = Lake(spark, lake_dir).stream(SALES, pace.files_per_batch)
     return hours.follow(stream, apply_batch, pace).drop("priced_rows")
 
 
-def _count_new_ids(seen: StreamTable, sales: DataFrame, batch_id: int) -> DataFrame:
-    """Record the ids that are new to their hour, and return rows that add up to their numbers."""
-    keys, months = ["hour_start", "kind"], seen.partitions_of(sales)
-    ids = sales.unpivot("hour_start", list(HOURLY_ID_COUNTS.values()), "kind", "id")
-    new = id_bitmaps(ids, keys, "id")
+def _count_new_ids(seen: Journal, sales: DataFrame, ids: str, batch_id: int) -> DataFrame:
+    """Record the `ids` that are new to their hour, and return rows that add up to their numbers."""
+    keys = ["sale_date", "hour_start"]
+    new = id_bitmaps(sales, keys, ids)
     if seen.exists:
-        new = without_known(store_if_large(new), seen.read(months), keys)
-    seen.write_batch(batch_id, new.withColumn("batch_id", F.lit(batch_id)))
+        new = without_known(store_if_large(new), seen.read().where(seen.days_of(sales)), keys)
+    seen.record(batch_id, new.withColumn("batch_id", F.lit(batch_id)))
 
     # Read back, because to a batch that is being repeated its own ids no longer look new.
-    recorded = seen.read(months).where(F.col("batch_id") == batch_id)
-    counts = (
-        F.when(F.col("kind") == kind, F.bit_count("bits")).alias(name)
-        for name, kind in HOURLY_ID_COUNTS.items()
-    )
-    return recorded.select("hour_start", *counts)
+    recorded = seen.read().where(F.col("batch_id") == batch_id)
+    return recorded.select("hour_start", F.bit_count("bits"))
 
 
 def stream_customer_segments(
@@ -151,8 +144,7 @@ def stream_customer_segments(
     def apply_batch(updates: DataFrame, batch_id: int) -> None:
         # The state only advances if the batch is computed, and it should be computed just once.
         updates = materialize(updates)
-        changed = updates.select("customer_id")
-        buyers.upsert_batch(batch_id, changed, updates, buyers.partitions_of(changed))
+        buyers.write_batch(batch_id, updates, replacing=updates)
 
     sales = silver_sales(Lake(spark, lake_dir).stream(SALES, pace.files_per_batch))
     return buyers.follow(customer_totals(sales, thresholds), apply_batch, pace)
@@ -168,7 +160,7 @@ def stream_quality_monitor(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         faults = delivery_faults(batch, lake.read(CUSTOMERS), lake.read(PRODUCTS))
         if deliveries.exists:
-            faults = faults.unionByName(deliveries.read().drop("status"))
-        deliveries.write_batch(batch_id, rate_deliveries(faults), replacing=deliveries.partitions)
+            faults = faults.unionByName(deliveries.rows_like(batch).drop("status"))
+        deliveries.write_batch(batch_id, rate_deliveries(faults), replacing=batch)
 
     return deliveries.follow(lake.stream(SALES_ARRIVALS, pace.files_per_batch), apply_batch, pace)
