@@ -10,6 +10,7 @@ from datetime import datetime, timedelta
 from tillhouse.sources.schemas import (
     COMPETITOR_PRICES,
     CUSTOMERS,
+    LIST_PRICE_HISTORY,
     PRODUCTS,
     SALES,
     SALES_ARRIVALS,
@@ -104,4 +105,7 @@ def made_up_tables(seed: int = 0) -> dict[Source, list[tuple]]:
         PRODUCTS: spoiled(products),
         COMPETITOR_PRICES: spoiled(prices),
         TEXT_SALES: spoiled(export),
+        LIST_PRICE_HISTORY: spoiled(
+            [(key(3, 75), pick.choice(PRICES), time()) for _ in range(400)]
+        ),
     }

@@ -48,6 +48,17 @@ def percent_gap(price: Column, base: Column) -> Column:
     return F.when(base > 0, ratio((price - base) * 10_000, base * 100))
 
 
+def scaled_to_cents(amount: Column, part: Column, whole: Column) -> Column:
+    """`amount` * `part` / `whole` as money, halves away from zero, for a positive count `whole`.
+
+    Spark would round the quotient to six places first, which can turn nearly half into half.
+    """
+    cents = (amount * 100).cast("decimal(38,0)") * part
+    doubled = 2 * F.abs(cents) + whole
+    rounded = ((doubled - doubled % (2 * whole)) / (200 * whole)).cast(MONEY)
+    return F.when(cents < 0, -rounded).otherwise(rounded)
+
+
 def clip_lower(value: Column, floor: int | float = 1) -> Column:
     """Raise a value to `floor`. Unlike ``greatest``, a missing value stays missing."""
     return F.when(value < floor, floor).otherwise(value)

@@ -8,11 +8,19 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.amounts import MONEY, percent_gap, ratio, sum_or_zero, zero_if_null
+from tillhouse.functions.amounts import (
+    MONEY,
+    percent_gap,
+    ratio,
+    scaled_to_cents,
+    sum_or_zero,
+    zero_if_null,
+)
 from tillhouse.functions.calendar import local_time
 from tillhouse.operators.frames import present
 from tillhouse.operators.market import current_alerts, current_prices
 from tillhouse.operators.marts import catalogue, product_sales
+from tillhouse.sources.scratch import materialize
 
 
 def catalogue_coverage(products: DataFrame, prices: DataFrame, sales: DataFrame) -> DataFrame:
@@ -88,3 +96,55 @@ def discounts_and_returns(sales: DataFrame, products: DataFrame) -> DataFrame:
             ratio(100 * F.sum("returned"), F.sum("sold")).alias("return_pct"),
         )
     )
+
+
+def revenue_bridge(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Per month and category, the change from the month before as four effects that add up to it.
+
+    For a product sold in both months, ``volume_effect`` values the change in units at the earlier
+    mean price, and ``price_effect`` is the rest. Products sold in only one make ``range_effect``.
+    Returns are kept apart, as ``returns_effect``. Incomplete sale rows are left out.
+    """
+    quantity, revenue, month = F.col("quantity"), F.col("revenue"), F.col("month_start")
+    figures = {
+        "units": F.when(quantity > 0, quantity),
+        "sold": F.when(quantity > 0, revenue),
+        "returned": F.when(quantity < 0, revenue),
+    }
+    months = materialize(
+        sales.where(present("product_id", "sold_at", "revenue"))
+        .groupBy("product_id", F.trunc("sale_date", "month").alias("month_start"))
+        .agg(*(F.sum(value).alias(name) for name, value in figures.items()))
+    )
+    first, last = (months.agg(end(month)).scalar() for end in (F.min, F.max))
+    # Each month is used twice: as itself, and as the one before the next.
+    side_by_side = (
+        months.withColumn("ago", F.explode(F.lit([0, 1])))
+        .withColumn("month_start", F.add_months(month, "ago"))
+        .where((month > first) & (month <= last))
+        .groupBy("product_id", month)
+        .agg(
+            *(
+                sum_or_zero(F.when(F.col("ago") == ago, F.col(name))).alias(name + suffix)
+                for name in figures
+                for ago, suffix in enumerate(["", "_before"])
+            )
+        )
+    )
+    units, sold, returned = map(F.col, figures)
+    units_before, sold_before, returned_before = (F.col(f"{name}_before") for name in figures)
+    in_both, growth = (units > 0) & (units_before > 0), sold - sold_before
+    volume = scaled_to_cents(sold_before, units - units_before, units_before)
+    effects = {
+        "previous_revenue": sold_before + returned_before,
+        "revenue": sold + returned,
+        "volume_effect": F.when(in_both, volume),
+        "price_effect": F.when(in_both, growth - volume),
+        "range_effect": F.when(~in_both, growth),
+        "returns_effect": returned - returned_before,
+    }
+    return (
+        side_by_side.join(catalogue(products), "product_id", "left")
+        .groupBy(month, "category")
+        .agg(*(sum_or_zero(effect).alias(name) for name, effect in effects.items()))
+    )

@@ -8,36 +8,121 @@ stays linear for a best seller.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.amounts import percent_gap, zero_if_null
+from tillhouse.functions.amounts import MONEY, percent_gap, sum_or_zero, zero_if_null
+from tillhouse.functions.labels import price_position
+from tillhouse.operators.frames import present
 from tillhouse.operators.market import usable_prices
 from tillhouse.operators.ordered import SplitWindow, rank_rows
 from tillhouse.operators.skew import hot_keys, lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, store_if_large
 
 FEEDS_PER_PASS = 16
 
+_PRODUCT = ["product_id"]
+
+
+def _total(*values: str) -> Column:
+    return sum(map(zero_if_null, values))
+
+
+# The figures that a feed can quote: their value for one price, and how several feeds' combine.
+_FIGURES = {
+    "competitor_count": ("1L", _total),
+    "market_min": ("competitor_price", F.least),
+    "market_max": ("competitor_price", F.greatest),
+    "market_total": (f"CAST(competitor_price AS {MONEY})", _total),
+}
+
 
 def sales_vs_market_price(
     sales: DataFrame, prices: DataFrame, feeds_per_pass: int = FEEDS_PER_PASS
 ) -> DataFrame:
-    """Each sale with the number of competitors whose price was known then, and the lowest price.
+    """Each sale with the number of competitors whose price was known then, and the lowest price."""
+    sold = sales.select("sale_id", F.col("sold_at").alias("moment"), "product_id", "sale_price")
+    return (
+        _with_market(sold, prices, ["competitor_count", "market_min"], feeds_per_pass)
+        .withColumnRenamed("moment", "sold_at")
+        .withColumn("gap_vs_min_pct", percent_gap(F.col("sale_price"), F.col("market_min")))
+    )
+
+
+def position_periods(
+    list_prices: DataFrame, prices: DataFrame, feeds_per_pass: int = FEEDS_PER_PASS
+) -> DataFrame:
+    """Each unbroken period that a product spent in one price position, at the prices then in force.
+
+    The first begins when the product has both a list price and a competitor's price, and the last
+    has no ``valid_to``. Of two prices set at one instant, the higher counts.
+    """
+    ours = list_prices.where(present("product_id", "valid_from") & (F.col("list_price") > 0))
+    events = ours.withColumnRenamed("valid_from", "moment").unionByName(
+        usable_prices(prices).selectExpr("product_id", "collected_at AS moment"),
+        allowMissingColumns=True,
+    )
+    is_hot = hot_keys(events, _PRODUCT)
+    forwards = SplitWindow(_PRODUCT, ["moment"], is_hot)
+    backwards = SplitWindow(_PRODUCT, [F.desc("moment")], is_hot)
+
+    moments = events.groupBy("product_id", "moment").agg(F.max("list_price").alias("list_price"))
+    markets = store_if_large(_with_market(moments, prices, list(_FIGURES), feeds_per_pass))
+    compared = ("our_price", "market_min", "market_total", "market_max", "competitor_count")
+    position = F.col("price_position")
+    positions = store_if_large(
+        forwards.last_known(markets, our_price=F.col("list_price"))
+        .where(present("our_price", "market_min"))
+        .withColumn("price_position", price_position(*map(F.col, compared)))
+        .select("product_id", "moment", position)
+    )
+    is_change = ~position.eqNullSafe(F.col("before"))
+    changes = forwards.previous(positions, before=position).where(is_change)
+    return backwards.previous(changes, valid_to=F.col("moment")).select(
+        "product_id", F.col("moment").alias("valid_from"), "valid_to", position
+    )
+
+
+def with_period_sales(periods: DataFrame, sales: DataFrame) -> DataFrame:
+    """Add to `position_periods` the ``units`` and ``revenue`` sold in each.
+
+    A sale is sorted in behind the start of its period, so it is never paired with the others.
+    """
+    sold = sales.where(present("product_id", "sold_at"))
+    timeline = (
+        store_if_large(periods)
+        .withColumn("sold_at", F.col("valid_from"))
+        .unionByName(sold.select("product_id", "sold_at", "quantity", "revenue"), True)
+    )
+    order = ["sold_at", F.asc_nulls_last("valid_from")]
+    return (
+        SplitWindow(_PRODUCT, order, hot_keys(timeline, _PRODUCT))
+        .last_known(timeline, period=F.col("valid_from"))
+        .where(present("period"))
+        .groupBy("product_id", F.col("period").alias("valid_from"))
+        .agg(
+            F.max("valid_to").alias("valid_to"),
+            F.max("price_position").alias("price_position"),
+            sum_or_zero("quantity").alias("units"),
+            sum_or_zero("revenue").alias("revenue"),
+        )
+    )
+
+
+def _with_market(
+    rows: DataFrame, prices: DataFrame, figures: Sequence[str], feeds_per_pass: int
+) -> DataFrame:
+    """Add to each row some `_FIGURES` of its product's market at its ``moment``.
 
     More than `feeds_per_pass` competitors are first merged in groups. A merged group is a feed
     again, so any number of them takes only a few passes of bounded width.
     """
     quotes, feeds = _numbered_quotes(usable_prices(prices), feeds_per_pass)
+    quotes = quotes.drop(*(_FIGURES.keys() - figures))
     while feeds > feeds_per_pass:
         quotes = materialize(_merge_feeds(quotes, feeds_per_pass))
         feeds = math.ceil(feeds / feeds_per_pass)
-    sold = sales.select("sale_id", F.col("sold_at").alias("moment"), "product_id", "sale_price")
-    return (
-        _market_at(sold, quotes, ["product_id"], width=max(feeds, 2))
-        .withColumnRenamed("moment", "sold_at")
-        .withColumn("gap_vs_min_pct", percent_gap(F.col("sale_price"), F.col("market_min")))
-    )
+    return _market_at(rows, quotes, _PRODUCT, width=max(feeds, 2))
 
 
 def _numbered_quotes(prices: DataFrame, few: int) -> tuple[DataFrame, int]:
@@ -54,8 +139,7 @@ def _numbered_quotes(prices: DataFrame, few: int) -> tuple[DataFrame, int]:
         "product_id",
         (F.col("position") - 1).alias("feed"),
         F.col("collected_at").alias("moment"),
-        F.lit(1).cast("long").alias("competitor_count"),
-        F.col("competitor_price").alias("market_min"),
+        *(F.expr(value).alias(name) for name, (value, _) in _FIGURES.items()),
     )
     return quotes, feeds
 
@@ -73,11 +157,9 @@ def _market_at(rows: DataFrame, quotes: DataFrame, keys: Sequence[str], width: i
     timeline = rows.unionByName(quotes, allowMissingColumns=True)
     # At one moment the quotes come first, and among them the highest comes last, so it counts.
     order = [F.asc_nulls_first("moment"), F.asc_nulls_last("market_min")]
-    quote = F.struct("competitor_count", "market_min")
+    figures = {name: combine for name, (_, combine) in _FIGURES.items() if name in quotes.columns}
+    quote = F.struct(*figures)
     feeds = {f"feed_{n}": F.when(F.col("feed") % width == n, quote) for n in range(width)}
     known = SplitWindow(keys, order, hot_keys(timeline, keys)).last_known(timeline, **feeds)
-    return known.where(F.isnull("feed")).select(
-        *rows.columns,
-        sum(zero_if_null(f"{feed}.competitor_count") for feed in feeds).alias("competitor_count"),
-        F.least(*(f"{feed}.market_min" for feed in feeds)).alias("market_min"),
-    )
+    market = {name: combine(*(f"{f}.{name}" for f in feeds)) for name, combine in figures.items()}
+    return known.where(F.isnull("feed")).withColumns(market).select(*rows.columns, *market)

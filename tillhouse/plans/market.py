@@ -8,6 +8,7 @@ from tillhouse.operators import assortment, market, market_timeline
 from tillhouse.plans import defaults
 from tillhouse.plans.models import Models
 from tillhouse.plans.rules import PRICE_FRESHNESS
+from tillhouse.sources.schemas import LIST_PRICE_HISTORY
 
 
 def current_price_position(
@@ -34,6 +35,19 @@ def sales_vs_market_price(
     return market_timeline.sales_vs_market_price(models.sales, models.prices)
 
 
+def price_position_history(
+    spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Trace the periods that each product spent in each price position, and what it sold in them.
+
+    It shows whether a product sells less while it is dearer than the market. Our own past prices
+    come from the lake's list price history.
+    """
+    models = Models(spark, lake_dir, warehouse_dir)
+    periods = market_timeline.position_periods(models.lake.read(LIST_PRICE_HISTORY), models.prices)
+    return market_timeline.with_period_sales(periods, models.sales)
+
+
 def competitor_price_moves(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The competitor price analyses as DuckDB SQL over the lake tables."""
 
-from tillhouse.plans.layers_sql import BENCHMARKS, GAP_VS_AVERAGE, POSITION, PRODUCT_SALES
+from tillhouse.plans.layers_sql import BENCHMARKS, GAP_VS_AVERAGE, POSITION, PRODUCT_SALES, REVENUE
 from tillhouse.plans.price_history_sql import TRACEABLE_PRICES
 
 USABLE_PRICES = f"{TRACEABLE_PRICES} AND competitor_price > 0"
@@ -113,3 +113,34 @@ REPRICING_SUGGESTIONS = f"""
         FROM ({CATALOGUE}) listed
         JOIN ({USABLE_PRICES} AND collected_at < '2025-07-01' {_LATEST}) USING (product_id)
         GROUP BY product_id, list_price HAVING list_price > suggested_price)"""
+
+POSITION_PERIODS = f"""
+    WITH ours AS (
+        FROM list_price_history WHERE COLUMNS(*) IS NOT NULL AND list_price > 0
+    ), theirs AS (
+        FROM competitor_prices WHERE COLUMNS(*) IS NOT NULL AND competitor_price > 0
+    ), positions AS (
+        SELECT product_id, moment, {POSITION} AS price_position
+        FROM (SELECT product_id, valid_from AS moment FROM ours
+              UNION SELECT product_id, collected_at FROM theirs)
+        JOIN (SELECT DISTINCT product_id, competitor FROM theirs) USING (product_id)
+        ASOF JOIN (SELECT product_id, valid_from AS moment, max(list_price) AS list_price
+                   FROM ours GROUP BY ALL) USING (product_id, moment)
+        ASOF JOIN (SELECT product_id, competitor, collected_at AS moment,
+                          max(competitor_price) AS competitor_price
+                   FROM theirs GROUP BY ALL) USING (product_id, competitor, moment)
+        GROUP BY product_id, moment, list_price
+    ), periods AS (
+        SELECT product_id, moment AS valid_from,
+               lead(moment) OVER (PARTITION BY product_id ORDER BY moment) AS valid_to,
+               price_position
+        FROM (FROM positions
+              QUALIFY price_position IS DISTINCT FROM
+                      lag(price_position) OVER (PARTITION BY product_id ORDER BY moment))
+    )
+    SELECT periods.*, coalesce(sum(quantity), 0)::BIGINT AS units,
+           coalesce(sum({REVENUE}), 0) AS revenue
+    FROM periods LEFT JOIN shop_sales
+         ON shop_sales.product_id = periods.product_id
+        AND sold_at >= valid_from AND sold_at < coalesce(valid_to, 'infinity')
+    GROUP BY ALL"""

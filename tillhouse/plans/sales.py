@@ -17,6 +17,17 @@ def hourly_sales_anomalies(
     return sales_analysis.hourly_anomalies(Models(spark, lake_dir, warehouse_dir).sales)
 
 
+def revenue_bridge(
+    spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Explain each category's monthly change in revenue by volume, price, range and returns.
+
+    It tells growth that came from selling more apart from growth that came from charging more.
+    """
+    models = Models(spark, lake_dir, warehouse_dir)
+    return assortment.revenue_bridge(models.sales, models.products)
+
+
 def unique_customers_rollup(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

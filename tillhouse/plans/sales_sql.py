@@ -1,6 +1,6 @@
 """The sales and basket analyses as DuckDB SQL over the lake tables."""
 
-from tillhouse.plans.layers_sql import HOURLY_SALES, PRODUCT_SALES, SILVER_SALES, tier_of
+from tillhouse.plans.layers_sql import HOURLY_SALES, PRODUCT_SALES, REVENUE, SILVER_SALES, tier_of
 from tillhouse.plans.market_sql import CATALOGUE
 
 DATED_SALES = f"{SILVER_SALES} WHERE sold_at IS NOT NULL"
@@ -132,3 +132,36 @@ PRODUCT_FAMILIES = f"""
     SELECT product_id, min(origin) AS family_id,
            count(*) OVER (PARTITION BY min(origin)) AS family_size
     FROM reached GROUP BY product_id"""
+
+REVENUE_BRIDGE = f"""
+    WITH months AS (
+        SELECT product_id, date_trunc('month', sold_at)::DATE AS month_start,
+               coalesce(sum(quantity) FILTER (quantity > 0), 0) AS q,
+               coalesce(sum({REVENUE}) FILTER (quantity > 0), 0) AS r,
+               coalesce(sum({REVENUE}) FILTER (quantity < 0), 0) AS back
+        FROM shop_sales
+        WHERE COLUMNS(['sold_at', 'product_id', 'quantity', 'unit_price']) IS NOT NULL
+        GROUP BY ALL
+    ), compared AS (
+        SELECT product_id, month_start, old.r + old.back AS before, new.r + new.back AS now,
+               coalesce(new.r, 0) - coalesce(old.r, 0) AS growth,
+               coalesce(new.back, 0) - coalesce(old.back, 0) AS returns,
+               (new.q - old.q) * (100 * old.r)::HUGEINT AS cents,
+               CASE WHEN old.q > 0 AND new.q > 0
+                    THEN (sign(cents) * ((2 * abs(cents) + old.q) // (2 * old.q)))::DECIMAL(36,0)
+                         * 0.01 END AS volume
+        FROM months new
+        FULL JOIN (SELECT * REPLACE ((month_start + INTERVAL 1 MONTH)::DATE AS month_start)
+                   FROM months) old USING (product_id, month_start)
+    )
+    SELECT month_start, category, coalesce(sum(before), 0) AS previous_revenue,
+           coalesce(sum(now), 0) AS revenue, coalesce(sum(volume), 0) AS volume_effect,
+           coalesce(sum(growth - volume), 0) AS price_effect,
+           coalesce(sum(growth) FILTER (volume IS NULL), 0) AS range_effect,
+           sum(returns) AS returns_effect
+    FROM compared
+    LEFT JOIN (SELECT product_id, min(category) AS category FROM shop_products GROUP BY ALL)
+         USING (product_id)
+    WHERE month_start > (SELECT min(month_start) FROM months)
+      AND month_start <= (SELECT max(month_start) FROM months)
+    GROUP BY ALL"""
