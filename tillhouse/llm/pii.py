@@ -64,7 +64,7 @@ _MIN_LENGTH = 6
 # What may be an identifier: a number in groups, or a word with a mark, with whatever is attached.
 # A space continues a number only before a short group, so that two in a row stay apart.
 _NUMBER = r"[+(]?[0-9](?:[()./:-]{0,2}+[0-9]|\)?\x20\(?[0-9]{1,6}+(?!\.?[0-9]))*+"
-_MARKED_WORD = rf"(?=(?:[\p{{L}}_]++[.%+-]?+)++{_MARK})(?<![\p{{L}}_][.%+-])[\p{{L}}_]"
+_MARKED_WORD = rf"(?<![\p{{L}}_][.%+-])(?=(?:[\p{{L}}_]++[.%+-]?+)++{_MARK})[\p{{L}}_]"
 _CANDIDATE = rf"(?<![\p{{L}}0-9_])(?:{_NUMBER}|{_MARKED_WORD})(?:[.@%+-]?+[\p{{L}}0-9_])*+"
 
 # Patterns are made of words that lie this close to an identifier, on the same line.
