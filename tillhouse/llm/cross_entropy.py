@@ -7,39 +7,33 @@ the background model's (Moore and Lewis, "Intelligent Selection of Language Mode
 2010). The lower that is, the more it resembles the target.
 
 Vocabulary and counts grow with the corpus, so neither is collected, broadcast or pruned. Texts
-are tokenized once, into blocks. A block sends each of its different n-grams, with its counts, to
-the shard that owns the n-gram's 64-bit hash, and gets back the counts of the whole corpus. So
-even the most frequent n-gram makes one entry per block.
+are tokenized once, into stored blocks that never move. A block sends each of its different
+n-grams, with its counts, to the shard that owns the n-gram's 64-bit hash, and gets back the counts
+of the whole corpus. So even the most frequent n-gram makes one entry per block.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.texts import (
-    equal_runs,
-    list_array,
-    readable_text,
-    runs_of_size,
-    scramble,
-)
-from tillhouse.operators.skew import shuffle_partitions
-from tillhouse.sources.scratch import materialize
+from tillhouse.llm.texts import equal_runs, list_array, readable_text, runs_of_size, scramble
+from tillhouse.operators.skew import key_set, lookup, shuffle_partitions
+from tillhouse.sources.scratch import materialize, materialize_by
 
 _MODELS = ("target", "background")
-_END, _UNKNOWN = 0, 1
+_MARKS = _END, _UNKNOWN = 0, 1
 
 # Blocks and shards exchange arrays of numbers, made small by `_pack`.
 _QUESTIONS = "block long, shard long, keys binary, counts binary"
-_ANSWERS = "block long, shard long, totals binary, recurring long"
 
 
 @dataclass(frozen=True)
@@ -59,207 +53,215 @@ class NgramSettings:
 
 
 def cross_entropy_difference(
-    docs: DataFrame, target: Column | DataFrame, settings: NgramSettings = NgramSettings()
+    docs: DataFrame, target: DataFrame, settings: NgramSettings = NgramSettings()
 ) -> DataFrame:
-    """Score every row against a `target`: a condition on `docs`, or a table of other texts.
+    """Score every row against a `target`: a table of other ``text``, or else of some ``doc_id``.
 
     Returns ``doc_id``, ``n_words``, ``target_entropy`` and ``background_entropy`` in bits per
     token, and their difference ``score``. Tokens are the lower-cased words between white space
     and an end mark, which is all that a null or empty text has.
 
     A token is left out of the counts that predict it, so no model rewards a text for having been
-    counted. A repeated row counts each time. A null condition is false. With an empty target all
-    words are unknown, and the scores say nothing about them.
+    counted. A repeated row counts each time, and a null id is never in the target. With an empty
+    target all words are unknown, and the scores say nothing about them.
     """
-    blocks = _tokenized_blocks(_with_membership(docs, target), settings.block_bytes)
-    sums = blocks.agg(*(F.sum(F.col("sizes")[i]) for i, _ in enumerate(_MODELS))).first()
-    sizes = [total or 0 for total in sums]
-    keys_per_token = max(settings.order - 1, 1)
-    needed = math.ceil(sum(sizes) * keys_per_token / settings.shard_tokens)
-    shards = max(needed, shuffle_partitions(blocks))
-
-    def ask_about_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_struct_array():
-                words, counts = (_unpack(row[name]) for name in ("words", "word_counts"))
-                yield from _questions(row["block"], words, counts, shards).to_batches()
-
-    def ask_about_ngrams(block: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, places = _ngrams(block, answers, settings)
-        return _questions(block["block"][0], keys, _counts(places, _membership(block)), shards)
-
-    def answered(questions: DataFrame, about: str) -> DataFrame:
-        totals = questions.groupBy("shard").applyInArrow(
-            lambda asked: _answers(asked, settings.min_count), _ANSWERS
+    blocks = _tokenized_blocks(docs, target, settings.block_bytes)
+    named = materialize(_named_documents(blocks, target))
+    tokens, background_size = blocks.agg(F.sum("n_tokens"), F.sum("n_background")).first()
+    keys = (tokens or 0) * max(settings.order - 1, 1)
+    shards = max(math.ceil(keys / settings.shard_tokens), shuffle_partitions(blocks))
+
+    def per_block(work: Callable[[_Block], pa.Table], returns: str, *mail: DataFrame) -> DataFrame:
+        messages = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), mail)
+        delivered = blocks.groupBy("block").cogroup(messages.groupBy("block"))
+        return delivered.applyInArrow(lambda row, own: work(_Block(row, own, settings)), returns)
+
+    vocabulary = materialize(
+        per_block(lambda block: block.word_questions(shards), _QUESTIONS, named)
+        .groupBy("shard")
+        .applyInArrow(
+            lambda asked: _answer_words(asked, settings.min_count),
+            "block long, shard long, known binary, n_known long, n_target long",
         )
-        return totals.withColumn("about", F.lit(about))
-
-    asked = blocks.select("block", "words", "word_counts").mapInArrow(ask_about_words, _QUESTIONS)
-    word_totals = materialize(answered(asked, "words"))
-    vocabulary_size = (word_totals.agg(F.sum("recurring")).first()[0] or 0) + len((_END, _UNKNOWN))
-
-    by_block = blocks.drop("word_counts", "sizes").groupBy("block")
-    with_vocabulary = by_block.cogroup(word_totals.groupBy("block"))
-    asked = with_vocabulary.applyInArrow(ask_about_ngrams, _QUESTIONS)
-    all_totals = word_totals.unionByName(answered(asked, "ngrams"))
-    scored = by_block.cogroup(all_totals.groupBy("block")).applyInArrow(
-        lambda block, answers: _entropies(block, answers, sizes, vocabulary_size, settings),
+    )
+    known, target_size = vocabulary.agg(F.sum("n_known"), F.sum("n_target")).first()
+    totals = (
+        per_block(lambda block: block.ngram_questions(shards), _QUESTIONS, named, vocabulary)
+        .groupBy("shard")
+        .applyInArrow(_answer_ngrams, "block long, shard long, totals binary")
+    )
+    scored = per_block(
+        lambda block: block.entropies([target_size, background_size], known + len(_MARKS)),
         f"doc_id {dict(docs.dtypes)['doc_id']}, n_words long, "
         "target_entropy double, background_entropy double",
+        named,
+        vocabulary,
+        totals,
     )
     return scored.withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
 
 
-def _with_membership(docs: DataFrame, target: Column | DataFrame) -> DataFrame:
-    """All texts, each with whether it counts for the ``target`` and for the ``background``."""
-    text = readable_text().alias("text")
-    is_target = target.eqNullSafe(True) if isinstance(target, Column) else F.lit(False)
-    rows = docs.select("doc_id", text, is_target.alias("target"), F.lit(True).alias("background"))
-    if isinstance(target, Column):
-        return rows
-    return rows.union(target.select(F.lit(None), text, F.lit(True), F.lit(False)))
-
-
-def _tokenized_blocks(rows: DataFrame, block_bytes: int) -> DataFrame:
+def _tokenized_blocks(docs: DataFrame, target: DataFrame, block_bytes: int) -> DataFrame:
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = pc.binary_length(batch["text"]).to_numpy()
             for start, stop in runs_of_size(sizes, block_bytes):
-                yield _block(batch[start:stop])
+                yield _tokenize(batch[start:stop])
 
+    rows = docs.select("doc_id", readable_text().alias("text"), F.lit(False).alias("is_outside"))
+    if "text" in target.columns:
+        rows = rows.union(target.select(F.lit(None), readable_text(), F.lit(True)))
     blocks = rows.mapInArrow(
         tokenize,
-        f"doc_ids array<{dict(rows.dtypes)['doc_id']}>, lengths binary, membership binary, "
-        "words binary, tokens binary, word_counts binary, sizes array<long>",
+        f"doc_ids array<{dict(rows.dtypes)['doc_id']}>, lengths binary, is_outside binary, "
+        "words binary, tokens binary, n_tokens long, n_background long",
     )
-    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+    return materialize_by(blocks.withColumn("block", F.monotonically_increasing_id()), "block")
+
+
+def _named_documents(blocks: DataFrame, target: DataFrame) -> DataFrame:
+    """Per block, the places of the documents that the target has ``named`` by their ids."""
+    places = blocks.select("block", F.posexplode("doc_ids").alias("place", "doc_id"))
+    if "text" in target.columns:
+        places = places.limit(0)
+    else:
+        places = lookup(places, key_set(target, ["doc_id"]), ["doc_id"], "semi")
+    return places.groupBy("block").agg(F.collect_list("place").alias("named"))
 
 
-def _block(docs: pa.RecordBatch) -> pa.RecordBatch:
+def _tokenize(docs: pa.RecordBatch) -> pa.RecordBatch:
     """Documents as one row: their ``words`` as sorted hashes, and ``tokens`` as places there."""
     split = pc.utf8_split_whitespace(pc.utf8_lower(docs["text"]))
     is_word = pc.not_equal(split.flatten(), "")
     owners = pc.list_parent_indices(split).filter(is_word).to_numpy()
     word_counts = np.bincount(owners, minlength=len(docs))
     encoded = split.flatten().filter(is_word).cast(pa.binary()).dictionary_encode()
-    hashes = [*map(xxhash.xxh64_intdigest, encoded.dictionary.to_pylist()), _END]
-    words, places = np.unique(np.array(hashes, np.uint64), return_inverse=True)
+    spellings = encoded.dictionary.to_numpy(zero_copy_only=False)
+    hashes = np.array([*map(xxhash.xxh64_intdigest, spellings), _END], np.uint64)
+    words, places = np.unique(hashes, return_inverse=True)
     tokens = np.insert(places[encoded.indices.to_numpy()], np.cumsum(word_counts), places[-1])
 
-    lengths = word_counts + 1
-    membership = np.array([docs[model].to_numpy(zero_copy_only=False) for model in _MODELS])
-    counts = _counts(tokens[None], membership.repeat(lengths, axis=1))
-    arrays = dict(lengths=lengths, membership=membership, words=words, tokens=tokens)
+    lengths, is_outside = word_counts + 1, docs["is_outside"].to_numpy(zero_copy_only=False)
+    arrays = {"lengths": lengths, "is_outside": is_outside, "words": words, "tokens": tokens}
     return pa.record_batch(
         {
             "doc_ids": list_array(np.array([0, len(docs)]), docs["doc_id"]),
             **{name: [_pack(array)] for name, array in arrays.items()},
-            "word_counts": [_pack(counts)],
-            "sizes": [counts.sum(axis=1)],
+            "n_tokens": [len(tokens)],
+            "n_background": [lengths[~is_outside].sum()],
         }
     )
 
 
-def _membership(block: pa.Table) -> np.ndarray:
-    """For each model and token, whether the model counts it."""
-    per_document = _unpack(block["membership"][0]).reshape(len(_MODELS), -1).astype(bool)
-    return per_document.repeat(_unpack(block["lengths"][0]), axis=1)
-
-
-def _counts(places: np.ndarray, membership: np.ndarray) -> np.ndarray:
-    """For each model, how often each key occurs. `places` has a column of keys for each token."""
-    keys = places.max() + 1
-    return np.array([np.bincount(places[:, own].ravel(), minlength=keys) for own in membership])
-
-
-def _ngrams(
-    block: pa.Table, answers: pa.Table, settings: NgramSettings
-) -> tuple[np.ndarray, np.ndarray]:
-    """A block's n-grams over the vocabulary as sorted hashes, and which one ends at each token.
-
-    The second array has a row for each order. No n-gram reaches back into another document.
-    """
-    words, lengths = _unpack(block["words"][0]).view(np.uint64), _unpack(block["lengths"][0])
-    is_known = (_totals(answers, "words")[0] >= settings.min_count) | (words == _END)
-    tokens = np.where(is_known, words, _UNKNOWN)[_unpack(block["tokens"][0])]
-    hashes = [scramble(tokens)]
-    for order in range(2, settings.order + 1):
-        contexts = np.roll(hashes[-1], 1)
-        contexts[np.cumsum(lengths) - lengths] = _END
-        hashes.append(scramble(scramble(contexts + order) + tokens))
-    encoded = pa.array(np.concatenate(hashes)).dictionary_encode()
-    keys, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-    return keys, places.astype(np.int32)[encoded.indices.to_numpy()].reshape(settings.order, -1)
-
-
-def _questions(block: pa.Scalar, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.Table:
-    """A block's sorted keys and their counts, cut into the hash ranges of the shards."""
-    keys, counts = keys.view(np.uint64), counts.reshape(len(_MODELS), -1)
-    owners = ((keys >> 32) * shards >> 32).view(np.int64)
-    ranges = [slice(*ends) for ends in equal_runs(owners)]
-    return pa.table(
-        {
-            "block": pa.repeat(block, len(ranges)),
-            "shard": [owners[part.start] for part in ranges],
-            "keys": [_pack(keys[part]) for part in ranges],
-            "counts": [_pack(counts[:, part]) for part in ranges],
-        }
-    )
+class _Block:
+    """A stored block in a task, with the `messages` that have been sent to it."""
+
+    def __init__(self, row: pa.Table, messages: pa.Table, settings: NgramSettings):
+        self._row, self._messages, self._settings = row, messages, settings
+        self._words, self._tokens = _unpack(row["words"][0]), _unpack(row["tokens"][0])
+        self._lengths = _unpack(row["lengths"][0])
+        self._starts = np.cumsum(self._lengths) - self._lengths
+        self._is_scored = _unpack(row["is_outside"][0]) == 0
+        is_target = ~self._is_scored
+        is_target[pc.list_flatten(messages["named"]).to_numpy()] = True
+        # For each model and token, whether the model counts it.
+        self._is_counted = np.array([is_target, self._is_scored]).repeat(self._lengths, axis=1)
+
+    def word_questions(self, shards: int) -> pa.Table:
+        in_target = np.bincount(self._tokens[self._is_counted[0]], minlength=len(self._words))
+        return self._questions(self._words.view(np.uint64), in_target[None], shards)
+
+    def ngram_questions(self, shards: int) -> pa.Table:
+        keys, places = self._ngrams()
+        counted = (places[:, own].ravel() for own in self._is_counted)
+        counts = np.array([np.bincount(own, minlength=len(keys)) for own in counted])
+        return self._questions(keys, counts, shards)
+
+    def entropies(self, sizes: list[int], vocabulary_size: int) -> pa.Table:
+        """Each document's mean loss under both models, given how many tokens each has counted."""
+        starts, lengths, (_, places) = self._starts, self._lengths, self._ngrams()
+        scored = {"doc_id": self._row["doc_ids"][0].values, "n_words": lengths - 1}
+        all_totals = self._received("totals", len(_MODELS))
+        for model, totals, size, own in zip(_MODELS, all_totals, sizes, self._is_counted):
+            counts = totals[places[0]] - own
+            likelihood = (counts + 1) / (size - own + vocabulary_size)
+            other_documents = counts[starts + lengths - 1]
+            for ngrams in places[1:]:
+                # An n-gram's context is the n-gram of the order below that ends one token earlier.
+                contexts = np.roll(counts, 1)
+                contexts[starts] = other_documents
+                counts = totals[ngrams] - own
+                weight = self._settings.weight * (contexts > 0)
+                likelihood = weight * counts / contexts.clip(1) + (1 - weight) * likelihood
+            scored[f"{model}_entropy"] = np.add.reduceat(-np.log2(likelihood), starts) / lengths
+        return pa.table(scored).filter(self._is_scored)
+
+    def _ngrams(self) -> tuple[np.ndarray, np.ndarray]:
+        """The n-grams over the vocabulary as sorted hashes, and which one ends at each token.
+
+        The second array has a row for each order. No n-gram reaches back into another document.
+        """
+        is_known = (self._received("known", 1)[0] > 0) | (self._words == _END)
+        tokens = np.where(is_known, self._words, _UNKNOWN).view(np.uint64)[self._tokens]
+        hashes = [scramble(tokens)]
+        for order in range(2, self._settings.order + 1):
+            contexts = np.roll(hashes[-1], 1)
+            contexts[self._starts] = _END
+            hashes.append(scramble(scramble(contexts + order) + tokens))
+        encoded = pa.array(np.concatenate(hashes)).dictionary_encode()
+        keys, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+        return keys, places.astype(np.int32)[encoded.indices.to_numpy()].reshape(len(hashes), -1)
+
+    def _questions(self, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.Table:
+        """Sorted keys, as their gaps, and their counts, cut into the hash ranges of the shards."""
+        owners = ((keys >> 32) * shards >> 32).view(np.int64)
+        ranges = [slice(*ends) for ends in equal_runs(owners)]
+        return pa.table(
+            {
+                "block": pa.repeat(self._row["block"][0], len(ranges)),
+                "shard": [owners[part.start] for part in ranges],
+                "keys": [_pack(np.diff(keys[part].view(np.int64), prepend=0)) for part in ranges],
+                "counts": [_pack(counts[:, part]) for part in ranges],
+            }
+        )
 
+    def _received(self, column: str, rows: int) -> np.ndarray:
+        """The shards' answers about the keys that the block asked about, in their order."""
+        answers = self._messages.select(["shard", column]).drop_null().sort_by("shard")[column]
+        return np.hstack([_unpack(answer).reshape(rows, -1) for answer in answers])
 
-def _answers(questions: pa.Table, min_count: int) -> pa.Table:
-    """Total the counts that a shard was sent, and tell each block those of its own keys.
 
-    ``recurring`` adds up to the number of words that the target has `min_count` times.
-    """
-    asked = [_unpack(keys) for keys in questions["keys"]]
+def _totals(questions: pa.Table, rows: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """A shard's keys, the sums of their counts, and the places of each question's keys."""
+    asked = [np.cumsum(_unpack(gaps)) for gaps in questions["keys"]]
     keys, places = np.unique(np.concatenate(asked), return_inverse=True)
     by_block = np.split(places, np.cumsum([len(own) for own in asked])[:-1])
-    totals = np.zeros((len(_MODELS), len(keys)), np.int64)
+    totals = np.zeros((rows, len(keys)), np.int64)
     for own, counts in zip(by_block, questions["counts"]):
-        totals[:, own] += _unpack(counts).reshape(len(_MODELS), -1)
-    recurring = np.zeros(len(questions), np.int64)
-    recurring[0] = np.count_nonzero((totals[0] >= min_count) & (keys != _END))
+        totals[:, own] += _unpack(counts).reshape(rows, -1)
+    return keys, totals, by_block
+
+
+def _answer_words(questions: pa.Table, min_count: int) -> pa.Table:
+    """Tell each block which of its words are known. The first row also sums up the shard."""
+    words, (totals,), by_block = _totals(questions, 1)
+    is_known, is_first = (totals >= min_count) & (words != _END), np.arange(len(questions)) == 0
     return pa.table(
         {
             "block": questions["block"],
             "shard": questions["shard"],
-            "totals": [_pack(totals[:, own]) for own in by_block],
-            "recurring": recurring,
+            "known": [_pack(is_known[own]) for own in by_block],
+            "n_known": is_first * is_known.sum(),
+            "n_target": is_first * totals.sum(),
         }
     )
 
 
-def _totals(answers: pa.Table, about: str) -> np.ndarray:
-    """For each model, the corpus counts of the keys that a block asked about, in their order."""
-    parts = answers.filter(pc.equal(answers["about"], about)).sort_by("shard")["totals"]
-    return np.hstack([_unpack(part).reshape(len(_MODELS), -1) for part in parts])
-
-
-def _entropies(
-    block: pa.Table,
-    answers: pa.Table,
-    sizes: list[int],
-    vocabulary_size: int,
-    settings: NgramSettings,
-) -> pa.Table:
-    lengths, membership = _unpack(block["lengths"][0]), _membership(block)
-    starts = np.cumsum(lengths) - lengths
-    _, places = _ngrams(block, answers, settings)
-    scored = {"doc_id": block["doc_ids"][0].values, "n_words": lengths - 1}
-    for model, totals, size, own in zip(_MODELS, _totals(answers, "ngrams"), sizes, membership):
-        counts = totals[places[0]] - own
-        likelihood = (counts + 1) / (size - own + vocabulary_size)
-        other_documents = counts[starts + lengths - 1]
-        for ngrams in places[1:]:
-            # An n-gram's context is the n-gram of the order below that ends one token earlier.
-            contexts = np.roll(counts, 1)
-            contexts[starts] = other_documents
-            counts = totals[ngrams] - own
-            weight = settings.weight * (contexts > 0)
-            likelihood = weight * counts / contexts.clip(1) + (1 - weight) * likelihood
-        scored[f"{model}_entropy"] = np.add.reduceat(-np.log2(likelihood), starts) / lengths
-    return pa.table(scored).filter(membership[_MODELS.index("background"), starts])
+def _answer_ngrams(questions: pa.Table) -> pa.Table:
+    """Tell each block how often both models have seen each of its n-grams."""
+    _, totals, by_block = _totals(questions, len(_MODELS))
+    answers = pa.array([_pack(totals[:, own]) for own in by_block])
+    return questions.select(["block", "shard"]).append_column("totals", answers)
 
 
 def _pack(numbers: np.ndarray) -> bytes:

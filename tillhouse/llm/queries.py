@@ -14,9 +14,7 @@ from tillhouse.llm.crf import ChainField
 from tillhouse.llm.cross_entropy import cross_entropy_difference
 from tillhouse.llm.language_id import fit_languages, identify_languages
 from tillhouse.llm.spans import Rule, listed
-from tillhouse.operators.skew import lookup
 from tillhouse.sources.paths import SharedPath
-from tillhouse.sources.scratch import materialize
 
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -69,10 +67,8 @@ def document_quality(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def likeness_to_good_text(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Each document's cross-entropy difference, with the documents labelled good as the target."""
-    docs = read_table(spark, lake_dir, "documents").select("doc_id", "text")
-    good = read_table(spark, lake_dir, "labels").where(F.col("quality") == 1)
-    labelled = lookup(docs, materialize(good.select("doc_id", "quality").distinct()), ["doc_id"])
-    return cross_entropy_difference(labelled, F.col("quality") == 1)
+    good = read_table(spark, lake_dir, "labels").where(F.col("quality") == 1).select("doc_id")
+    return cross_entropy_difference(read_table(spark, lake_dir, "documents"), good)
 
 
 def source_mix(spark: SparkSession, lake_dir: str) -> DataFrame:
