@@ -50,5 +50,5 @@ def test_redaction_keeps_rows_and_columns_and_copes_with_long_runs(spark):
     rows = [(7, text, 0, "x") for text in cases] + [(None, CARD, 0, "x"), (1, None, 0, "x")] * 2
     docs = small_table(spark, rows, "doc_id long, text string, n_chars long, text_hash string")
     expected = [(7, text, len(text), "x") for text in cases.values()]
-    expected += [(None, "<CARD>", 6, "x"), (1, None, None, "x")] * 2
+    expected += [(None, "<CARD>", 6, "x"), (1, None, 0, "x")] * 2
     assert_same_rows(redact_personal_data(docs), expected)

@@ -114,8 +114,11 @@ def redact_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) ->
 
     A text in which nothing is found is unchanged, and a null text stays null.
     """
-    found = lookup(with_content_key(docs), bootstrap(docs, settings).documents, CONTENT_KEY)
-    return rewritten(found, redact(F.col("row.text"), F.col("spans")))
+    # Texts that can't hold an identifier stay out of the join, and so are never shuffled.
+    marked = with_content_key(docs.where(_is_marked()))
+    found = lookup(marked, bootstrap(docs, settings).documents, CONTENT_KEY)
+    redacted = rewritten(found, redact(F.col("row.text"), F.col("spans")))
+    return redacted.union(docs.where(~_is_marked()))
 
 
 def bootstrap(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Findings:
@@ -153,6 +156,10 @@ def bootstrap(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Findings:
     return Findings(patterns, materialize(documents))
 
 
+def _is_marked() -> Column:
+    return whole_text().rlike(_MARK)
+
+
 def _extract(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The one pass over the texts: their ``base_spans``, and their ``mentions`` of candidates."""
 
@@ -170,7 +177,7 @@ def _extract(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     text = whole_text("row.text")
     candidates = F.filter(matches(text, _CANDIDATE), lambda m: F.length(m["value"]) >= _MIN_LENGTH)
-    return with_content_key(docs.select("doc_id", "text").where(F.col("text").rlike(_MARK))).select(
+    return with_content_key(docs.select("doc_id", "text").where(_is_marked())).select(
         *CONTENT_KEY,
         rule_spans(text).alias("base_spans"),
         F.transform(candidates, mention).alias("mentions"),

@@ -39,11 +39,14 @@ def with_content_key(docs: DataFrame) -> DataFrame:
 
 
 def rewritten(rows: DataFrame, text: Column) -> DataFrame:
-    """The documents in the struct ``row``, with another text and the ``n_chars`` of that text."""
-    docs = rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
-    if "n_chars" not in docs.columns:
-        return docs
-    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """The documents in the struct ``row`` with another text. If it differs, ``n_chars`` follows."""
+    row, new = F.col("row"), F.col("new")
+    columns, changed = rows.schema["row"].dataType, row.withField("text", new)
+    if "n_chars" in columns.names:
+        length = F.length(new).cast(columns["n_chars"].dataType)
+        length = F.when(new != row["text"], length).otherwise(row["n_chars"])
+        changed = changed.withField("n_chars", length)
+    return rows.select(row, text.alias("new")).select(changed.alias("row")).select("row.*")
 
 
 def chunked_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
