@@ -34,7 +34,8 @@ def test_marginals_loss_and_gradient_equal_those_from_all_labellings():
         return -np.log(chances(parameters)[(labellings == labels).all(axis=1)].item())
 
     field = ChainField(parameters[:6].reshape(2, 3), parameters[6])
-    slopes = [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in np.eye(7) / 1e6]
+    steps = np.eye(7) / 1e6
+    slopes = [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in steps]
     assert field.marginals(chains) == approx(chances(parameters) @ labellings)
     assert field.loss(chains, labels) == (approx(loss(parameters)), approx(slopes, abs=1e-6))
 

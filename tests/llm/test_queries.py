@@ -1,7 +1,6 @@
 """The reports and the pipeline on the sample corpus, on an awkward one and on an empty one."""
 
 import hashlib
-import math
 import random
 from collections import Counter
 from pathlib import Path
@@ -10,12 +9,13 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 import corpus_pipeline
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, junk, prose
 from tests.support import assert_same_rows, tuples, values
-from tillhouse.llm import bpe, queries
+from tillhouse.llm import bpe, queries, queries_sql
 from tillhouse.sources.scratch import materialize
 
 TABLES = ("documents", "labels", "embeddings")
@@ -35,10 +35,12 @@ def read(lake: str, name: str) -> pa.Table:
     return pq.read_table(Path(lake) / f"{name}.parquet")
 
 
-def ask(lake: str, result, sql: str) -> list[tuple]:
+def ask(lake: str, sql: str, **results: DataFrame) -> list[tuple]:
     with duckdb.connect() as database:
-        for name, table in {"result": result.toArrow(), **{t: read(lake, t) for t in TABLES}}.items():
-            database.register(name, table)
+        for name in TABLES:
+            database.register(name, read(lake, name))
+        for name, rows in results.items():
+            database.register(name, rows.toArrow())
         return database.sql(sql).fetchall()
 
 
@@ -53,7 +55,10 @@ def corpora(small_lake, tmp_path_factory) -> dict[str, str]:
         for n, text in enumerate(texts)
     ]
     labels = [{"doc_id": n or None, "quality": 1 - n % 2} for n in range(20)]
-    awkward = {"documents": pa.Table.from_pylist(rows * 2), "labels": pa.Table.from_pylist(labels * 2)}
+    awkward = {
+        "documents": pa.Table.from_pylist(rows * 2),
+        "labels": pa.Table.from_pylist(labels * 2),
+    }
     lakes = {}
     for kind, tables in {"empty": {}, "awkward": awkward}.items():
         lakes[kind] = str(tmp_path_factory.mktemp(kind))
@@ -73,30 +78,30 @@ def test_a_report_has_a_row_for_every_row(spark, corpora, side_by_side, report,
 
 
 def test_nearest_vectors_are_the_best_of_all_pairs(spark, small_lake, corpora):
-    rows = tuples(read(small_lake, "embeddings"))
-    vectors = {n: [math.floor(256 * x) for x in vector] for n, vector, _ in rows}
-    asked = {n: vector for n, vector in vectors.items() if n % 50 == 0}
-    assert_same_rows(queries.nearest_vectors(spark, small_lake), brute_force.top_k(asked, vectors, 5))
+    expected = ask(small_lake, queries_sql.NEAREST_VECTORS)
+    assert_same_rows(queries.nearest_vectors(spark, small_lake), expected)
     assert queries.nearest_vectors(spark, corpora["empty"]).isEmpty()
 
 
 def test_held_out_quality_is_recognized_in_both_classes(spark, medium_lake):
     sql = """SELECT avg((predicted = quality)::INT) FROM result JOIN labels USING (doc_id)
              WHERE held_out GROUP BY quality ORDER BY quality"""
-    (bad,), (good,) = ask(medium_lake, queries.document_quality(spark, medium_lake), sql)
+    (bad,), (good,) = ask(medium_lake, sql, result=queries.document_quality(spark, medium_lake))
     assert bad >= 0.9 and good >= 0.98
 
 
 def test_held_out_languages_are_recognized(spark, medium_lake):
     sql = """SELECT avg((lang_pred = lang)::INT) FROM result JOIN documents USING (doc_id)
              WHERE held_out"""
-    assert ask(medium_lake, queries.document_languages(spark, medium_lake), sql)[0][0] >= 0.98
+    ((accuracy,),) = ask(medium_lake, sql, result=queries.document_languages(spark, medium_lake))
+    assert accuracy >= 0.98
 
 
 def test_bad_documents_are_less_like_the_target_than_unlabelled_ones(spark, medium_lake):
     sql = """SELECT avg(score) FILTER (quality = 0) > avg(score) FILTER (quality IS NULL)
              FROM result LEFT JOIN labels USING (doc_id)"""
-    assert ask(medium_lake, queries.likeness_to_good_text(spark, medium_lake), sql) == [(True,)]
+    scored = queries.likeness_to_good_text(spark, medium_lake)
+    assert ask(medium_lake, sql, result=scored) == [(True,)]
 
 
 @pytest.mark.parametrize(
