@@ -26,7 +26,7 @@ def midnight(day: int):
     return at("2024-12-31") + timedelta(day)
 
 
-# On three Mondays: the sales at nine and at ten. Usual is 6 and 2, and both spreads are raised to 1.
+# On three Mondays: the sales at nine and at ten. Usual is 6 and 2, with spreads raised to 1.
 MONDAYS = {"2025-01-06": (6, 2), "2025-01-13": (6, 2), "2025-01-20": (0, 7)}
 
 CLOSING_PRICES = [
@@ -61,7 +61,12 @@ CASES = {
     ),
     sales.product_abc_classes: (
         {SALES: [sold(SINCE, n, price=p) for n, p in enumerate([80, 15, 2.5, 2.5, 0], start=1)]},
-        [(1, 80, 1, 0.8, "A"), (2, 15, 2, 0.95, "B"), (3, 2.5, 3, 0.975, "C"), (4, 2.5, 4, 1.0, "C")],
+        [
+            (1, 80, 1, 0.8, "A"),
+            (2, 15, 2, 0.95, "B"),
+            (3, 2.5, 3, 0.975, "C"),
+            (4, 2.5, 4, 1.0, "C"),
+        ],
     ),
     customers.segment_migration: (
         {
@@ -148,19 +153,24 @@ CASES = {
                 (1, "y", 150, "2025-07-01"),
                 (2, "x", 100, JANUARY),
             ],
-            SALES: [sold("2025-06-02 23:59:59"), sold("2025-06-03", quantity=3), sold("2025-07-01")],
+            SALES: [sold("2025-06-02 23:59"), sold("2025-06-03", quantity=3), sold("2025-07-01")],
         },
         [(1, 100, 90, -10.0, 3, 30)],
     ),
     sales.discounts_and_returns: (
         {
             PRODUCTS: [product(1, 10), product(2, 0)],
-            SALES: [sold(JANUARY, 1, 4, 9), sold(JANUARY, 1, -1), sold(MARCH, 1, -2), sold(APRIL, 2)],
+            SALES: [
+                sold(JANUARY, quantity=4, price=9),
+                sold(JANUARY, quantity=-1),
+                sold(MARCH, quantity=-2),
+                sold(APRIL, product_id=2),
+            ],
         },
         [(JANUARY, "Sala", 4, 36, -10.0, 1, 25.0), (MARCH, "Sala", 0, 0, None, 2, None)],
     ),
     sales.checkout_summary: (
-        {SALES: [*[sold(JANUARY)] * 2, sold("2025-01-01 00:00:01"), sold(JANUARY, customer_id=None)]},
+        {SALES: [*[sold(JANUARY)] * 2, sold("2025-01-01 00:01"), sold(JANUARY, customer_id=None)]},
         [(JANUARY, "ecommerce", 2, 1, 1.5, 15.0)],
     ),
     market.price_position_history: (

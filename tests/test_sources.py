@@ -93,7 +93,7 @@ def test_a_partitioned_table_is_read_pruned_and_streamed(spark, tmp_path):
     folder = tmp_path / "sales_arrivals.parquet"
     pq.write_to_dataset(arrow_table(SALES_ARRIVALS, rows), folder, partition_cols=["load_no"])
     second = Lake(spark, str(tmp_path)).read(SALES_ARRIVALS).where("load_no = 1")
-    assert_same_rows(second, rows[1::2])
+    assert_same_rows(second, arrow_table(SALES_ARRIVALS, rows[1::2]))
     assert "PartitionFilters: [isnotnull(load_no" in second._jdf.queryExecution().toString()
     assert values(stream_quality_monitor(spark, str(tmp_path)), "sale_rows") == [3, 3]
 

@@ -7,7 +7,7 @@ A delivery is applied once, so it must be complete when it appears in the lake.
 
 import logging
 from collections.abc import Collection
-from dataclasses import replace
+from dataclasses import asdict, replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +22,7 @@ from tillhouse.plans import tables
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import SALES, SALES_ARRIVALS
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Pointer, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -78,7 +78,8 @@ class SalesLoader:
         """Upsert whatever the table lacks of all deliveries, which then count as applied."""
         initial = silver_sales(self.lake.read(SALES))
         missed = materialize(missed_rows(self.table.read(), initial, self.arrivals))
-        self._upsert(missed, self.pending(), before_repair=self.table.pointer.folders)
+        before = asdict(replace(self.table.pointer, notes={}))
+        self._upsert(missed, self.pending(), before_repair=before)
 
     def _upsert(self, batch: DataFrame, loads: Collection[int], **notes: object) -> None:
         """Append a batch, with the stored ids that it replaces. No stored row is rewritten.
@@ -209,5 +210,4 @@ def sales_restatement(
     if "before_repair" not in sales.notes or _is_hourly_mart_current(warehouse) or loader.pending():
         loader.repair()
     update_hourly_sales(warehouse)
-    before = replace(sales.pointer, folders=sales.notes["before_repair"])
-    return restated_days(sales.read(before), sales.read())
+    return restated_days(sales.read(Pointer(**sales.notes["before_repair"])), sales.read())

@@ -14,7 +14,7 @@ def fold_batches(spark: SparkSession, warehouse_dir: str, min_batches: int = 1)
     """
     warehouse, folded = Warehouse(spark, warehouse_dir), []
     for table in map(warehouse.resume, tables.APPENDED_TO):
-        batches = len(table.pointer.folders) - 1
+        batches = max(len(table.pointer.folders) - 1, len(table.pointer.key_folders))
         if batches >= max(min_batches, 1):
             table.fold()
             folded.append((str(table.spec), batches))

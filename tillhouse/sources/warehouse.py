@@ -26,9 +26,10 @@ from tillhouse.sources.scratch import is_small, scratch_folder
 
 log = logging.getLogger(__name__)
 
-# An appended batch has its number on every row, and a row that retires each key that it replaces.
-_BATCH, _RETIRES = "_batch", "_retires"
-_ASIDE = "goes_aside"
+# Every row and replaced key of an appended batch carries the batch's number.
+_BATCH = "_batch"
+# Flags by which one write is parted into two folders.
+_IS_KEY, _ASIDE = "is_replaced_key", "goes_aside"
 
 
 class MissingTableError(JobError):
@@ -56,12 +57,14 @@ class TableSpec:
 class Pointer:
     """A table's `folders`: the last full write, and then the batches appended to it.
 
-    `writes` counts the changes so far, and `notes` records a job's progress along with its rows.
+    `key_folders` hold the keys that those batches replace. `writes` counts the changes so far, and
+    `notes` records a job's progress along with its rows.
     """
 
     writes: int = 0
     schema: dict[str, Any] = field(default_factory=dict)
     folders: Sequence[str] = ()
+    key_folders: Sequence[str] = ()
     notes: dict[str, Any] = field(default_factory=dict)
 
 
@@ -124,9 +127,9 @@ class Warehouse:
         flagged = rows.withColumn(_ASIDE, F.expr(goes_aside).eqNullSafe(True))
         both = self.table(replace(main, partition_by=(_ASIDE,))).stage(flagged)
         copied = second.stage(first.read(both).where(_ASIDE).drop(_ASIDE))
-        kept = replace(both, schema=copied.schema, folders=[f"{both.folders[0]}/{_ASIDE}=false"])
-        is_any_kept = (first.folder / kept.folders[0]).exists()
-        first.commit(kept if is_any_kept else first.stage(rows.limit(0)))
+        kept = replace(both, folders=first.existing(f"{both.folders[0]}/{_ASIDE}=false"))
+        kept = kept if kept.folders else first.stage(rows.limit(0))
+        first.commit(replace(kept, schema=copied.schema))
         second.commit(copied)
         return [first.read(), second.read()]
 
@@ -169,15 +172,20 @@ class StoredTable:
     def read(self, pointer: Pointer | None = None) -> DataFrame:
         """The table's rows: those of all its folders, less the ones that a later batch replaced."""
         pointer = pointer or self.require()
-        spark, schema = self.warehouse.spark, StructType.fromJson(pointer.schema)
-        base, *appended = (f"{self.folder.pattern}/{name}" for name in pointer.folders)
-        rows = spark.read.schema(schema).parquet(base)
-        if appended:
-            numbered = StructType(schema.fields[:]).add(_BATCH, "integer").add(_RETIRES, "boolean")
-            batches = spark.read.schema(numbered).parquet(*appended)
-            added = batches.where(~F.col(_RETIRES)).drop(_RETIRES)
-            rows = rows.withColumn(_BATCH, F.lit(0)).unionByName(added).alias("stored")
-            rows = rows.join(batches.alias("later"), F.expr(self._is_replaced), "anti")
+        schema, (base, *batches) = StructType.fromJson(pointer.schema), pointer.folders
+
+        def scan(columns: StructType, folders: Sequence[str]) -> DataFrame:
+            paths = (f"{self.folder.pattern}/{name}" for name in folders)
+            return self.warehouse.spark.read.schema(columns).parquet(*paths)
+
+        rows, numbered = scan(schema, [base]), StructType(schema.fields[:]).add(_BATCH, "integer")
+        if batches or pointer.key_folders:
+            rows = rows.withColumn(_BATCH, F.lit(0))
+        if batches:
+            rows = rows.unionByName(scan(numbered, batches))
+        if pointer.key_folders:
+            keys = scan(numbered, pointer.key_folders).alias("later")
+            rows = rows.alias("stored").join(keys, F.expr(self._is_replaced), "anti")
         return rows.select(*schema.names)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
@@ -191,23 +199,29 @@ class StoredTable:
         if not self.exists:
             self.replace(rows, **notes)
             return
-        batch = rows.withColumn(_RETIRES, F.lit(False))
+        old, batch = self.pointer, rows.withColumn(_IS_KEY, F.lit(False))
         if replacing is not None:
-            keys = replacing.select(*self.spec.key).distinct().withColumn(_RETIRES, F.lit(True))
+            keys = replacing.select(*self.spec.key).distinct().withColumn(_IS_KEY, F.lit(True))
             batch = batch.unionByName(keys, allowMissingColumns=True)
-        writes, schema, folders = self.pointer.writes, self.pointer.schema, self.pointer.folders
-        folder = self._write(batch.withColumn(_BATCH, F.lit(len(folders))))
-        self.commit(Pointer(writes + 1, schema, [*folders, folder], notes))
+        # In a folder of their own, Spark sees how few the keys are, and may broadcast them.
+        name = self._write(batch.withColumn(_BATCH, F.lit(old.writes + 1)), [_IS_KEY])
+        added, replaced = (self.existing(f"{name}/{_IS_KEY}={flag}") for flag in ("false", "true"))
+        folders, key_folders = [*old.folders, *added], [*old.key_folders, *replaced]
+        self.commit(Pointer(old.writes + 1, old.schema, folders, key_folders, notes))
+
+    def existing(self, *folders: str) -> list[str]:
+        """Those of the `folders` that exist; Spark writes no partition for no rows."""
+        return [name for name in folders if (self.folder / name).exists()]
 
     def fold(self) -> None:
         """Rewrite the table and its batches as one folder. Its rows and progress stay the same."""
-        self.commit(replace(self.pointer, folders=self.stage(self.read()).folders))
+        self.commit(replace(self.stage(self.read(), **self.notes), writes=self.pointer.writes))
 
     def stage(self, rows: DataFrame, **notes: Any) -> Pointer:
         """Write `rows` where no reader looks, and return the pointer that would publish them."""
         folder = self._write(rows, self.spec.partition_by)
         schema = rows.schema.toNullable().jsonValue()
-        return Pointer(self.pointer.writes + 1, schema, [folder], notes)
+        return Pointer(self.pointer.writes + 1, schema, [folder], notes=notes)
 
     def commit(self, pointer: Pointer) -> None:
         """Switch the pointer, and then the table's view."""
@@ -220,20 +234,24 @@ class StoredTable:
         """Make the table's view in the catalog show what `read` does."""
         if not self.exists:
             return
-        schema, (base, *appended) = StructType.fromJson(self.pointer.schema), self.pointer.folders
-        source = f"parquet.{quoted(f'{self.folder.pattern}/{base}')}"
-        if appended:
-            batches = "parquet." + quoted(f"{self.folder.pattern}/{{{','.join(appended)}}}")
-            source = f"""(
-                SELECT {_typed(schema)}, 0 AS {_BATCH} FROM {source}
-                UNION ALL SELECT {_typed(schema)}, {_BATCH} FROM {batches} WHERE NOT {_RETIRES}
-            ) stored ANTI JOIN {batches} later ON {self._is_replaced}"""
+        schema, (base, *batches) = StructType.fromJson(self.pointer.schema), self.pointer.folders
+
+        def files(folders: Sequence[str]) -> str:
+            names = f"{{{','.join(folders)}}}" if len(folders) > 1 else folders[0]
+            return f"parquet.{quoted(f'{self.folder.pattern}/{names}')}"
+
+        rows = f"SELECT {_typed(schema)}, 0 AS {_BATCH} FROM {files([base])}"
+        if batches:
+            rows += f" UNION ALL SELECT {_typed(schema)}, {_BATCH} FROM {files(batches)}"
+        source = f"({rows}) stored"
+        if self.pointer.key_folders:
+            source += f" ANTI JOIN {files(self.pointer.key_folders)} later ON {self._is_replaced}"
         self.warehouse.expose(self.spec, schema, source)
 
     @property
     def _is_replaced(self) -> str:
-        same_key = [f"stored.{name} = later.{name}" for name in self.spec.key] or ["FALSE"]
-        return " AND ".join([*same_key, f"later.{_RETIRES}", f"later.{_BATCH} > stored.{_BATCH}"])
+        same_key = (f"stored.{name} = later.{name}" for name in self.spec.key)
+        return " AND ".join([*same_key, f"later.{_BATCH} > stored.{_BATCH}"])
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         name = f"{self.pointer.writes + 1:06d}-{uuid4().hex[:12]}"
@@ -242,7 +260,7 @@ class StoredTable:
         gathered = rows.repartition(*partition_by) if partition_by and is_small(rows) else rows
         gathered.write.parquet(str(target), partitionBy=list(partition_by))
         if partition_by and not target.is_partitioned():
-            # Spark writes no partition for no rows, and a view needs a file to find its columns.
+            # There were no rows, but a view needs a file to find its columns in.
             rows.limit(0).write.parquet(str(target), mode="append")
         return name
 
