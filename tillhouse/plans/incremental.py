@@ -74,12 +74,12 @@ class SalesLoader:
         delivery = self.arrivals.where(F.col("load_no") == load_no).drop("load_no")
         self._upsert(after_high_water_mark(delivery, newest, "sold_at", self.lookback), [load_no])
 
-    def repair(self) -> None:
+    def repair(self, **notes: object) -> None:
         """Upsert whatever the table lacks of all deliveries, which then count as applied."""
         initial = silver_sales(self.lake.read(SALES))
         missed = materialize(missed_rows(self.table.read(), initial, self.arrivals))
         before = asdict(replace(self.table.pointer, notes={}))
-        self._upsert(missed, self.pending(), before_repair=before)
+        self._upsert(missed, self.pending(), before_repair=before, **notes)
 
     def _upsert(self, batch: DataFrame, loads: Collection[int], **notes: object) -> None:
         """Append a batch, with the stored ids that it replaces. No stored row is rewritten.
@@ -113,17 +113,12 @@ def _month_number() -> Column:
     return F.col("sale_year") * 100 + F.col("sale_month")
 
 
-def _is_hourly_mart_current(warehouse: Warehouse) -> bool:
-    sales, mart = warehouse.table(tables.SILVER_SALES), warehouse.table(tables.HOURLY_SALES)
-    return mart.notes.get("sales_writes") == sales.pointer.writes
-
-
 def update_hourly_sales(warehouse: Warehouse) -> None:
     """Bring the hourly mart up to the stored sales, recomputing only the dates that changed."""
     sales, mart = warehouse.table(tables.SILVER_SALES), warehouse.resume(tables.HOURLY_SALES)
-    if _is_hourly_mart_current(warehouse):
-        return
     seen = mart.notes.get("sales_writes", 0)
+    if seen == sales.pointer.writes:
+        return
     if seen >= sales.notes.get("tracked_from", sales.pointer.writes):
         stale = {day for day, write in sales.notes["changed"].items() if write > seen}
         days = sorted(map(date.fromisoformat, stale - {_UNDATED}))
@@ -205,9 +200,9 @@ def sales_restatement(
     if not warehouse_dir:
         loader.initialize()
         loader.catch_up()
-    sales = loader.table
-    # A repair that is stored but hasn't reached the mart was stopped, and only needs finishing.
-    if "before_repair" not in sales.notes or _is_hourly_mart_current(warehouse) or loader.pending():
-        loader.repair()
+    sales, mart_writes = loader.table, warehouse.table(tables.HOURLY_SALES).pointer.writes
+    # If the mart hasn't been written since a repair, that was stopped and only needs finishing.
+    if sales.notes.get("mart_writes") != mart_writes or loader.pending():
+        loader.repair(mart_writes=mart_writes)
     update_hourly_sales(warehouse)
     return restated_days(sales.read(Pointer(**sales.notes["before_repair"])), sales.read())
