@@ -47,9 +47,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, token ``ids`` and ``n_tokens``; none for a null or empty text."""
-    encoded = bpe.encode_documents(docs, queries.standard_merges())
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    """Each row's ``doc_id``, token ``ids`` and ``n_tokens``; none for a null or empty text.
+
+    ``decoded_sha256`` is the digest of the ids decoded again, and so that of the row's text.
+    """
+    return bpe.encode_documents(docs, queries.standard_merges(), round_trip=True).select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [
