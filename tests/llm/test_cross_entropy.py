@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, corpus, prose
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows
 from tillhouse.llm.cross_entropy import NgramSettings, cross_entropy_difference
 from tillhouse.operators.frames import small_table
 
@@ -41,12 +41,11 @@ def test_documents_like_an_outside_target_score_lowest(spark):
 
 
 def test_null_and_repeated_ids_and_a_very_long_text_keep_their_rows(spark):
-    rows = [(None, "a b"), (1, "a b"), (1, "a b"), (2, "a b " * 500_000)]
-    docs = small_table(spark, rows, "doc_id long, text string")
-    scored = tuples(cross_entropy_difference(docs, docs.select("doc_id")).orderBy("doc_id"))
-    assert [row[:2] for row in scored] == [(None, 2), (1, 2), (1, 2), (2, 1_000_000)]
-    assert scored[0][2:] != scored[1][2:] == scored[2][2:]
-    assert [row[-1] for row in scored] == pytest.approx([0] * 4, abs=1e-5)
+    ids, texts = [None, 1, 1, 2], ["a b", "a b", "a b", "a b " * 500_000]
+    docs = small_table(spark, zip(ids, texts), "doc_id long, text string")
+    entropies = brute_force.cross_entropies(texts, texts[1:], [False, True, True, True], order=2)
+    expected = [(n, len(text.split()), *own) for n, text, own in zip(ids, texts, entropies)]
+    assert_same_rows(cross_entropy_difference(docs, docs.select("doc_id")).drop("score"), expected)
 
 
 def test_an_empty_target_knows_no_word(spark):

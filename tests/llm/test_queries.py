@@ -31,6 +31,10 @@ DOCUMENT_REPORTS = [
 ]
 
 
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def read(lake: str, name: str) -> pa.Table:
     return pq.read_table(Path(lake) / f"{name}.parquet")
 
@@ -117,7 +121,7 @@ def test_span_reports_count_and_digest_the_base_spans(spark, small_lake, report,
         spans = find(texts[row["doc_id"]])
         counts = {name[2:]: n for name, n in row.items() if name.startswith("n_") and n}
         assert counts == Counter(kind for *_, kind in spans)
-        assert row["base_sha256"] == hashlib.sha256(brute_force.listed(spans).encode()).hexdigest()
+        assert row["base_sha256"] == sha256(brute_force.listed(spans))
 
 
 @pytest.mark.parametrize("kind", ["sample", "awkward", "empty"])
@@ -144,5 +148,5 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, small_lake, corpora, s
         before, after = (sum(len(brute_force.WORD.findall(r[1])) for r in s) for s in states[3:5])
         assert after == pytest.approx(before, abs=10) and Counter(mixed) != Counter(redacted)
         decoder = bpe.Decoder(queries.standard_merges())
-        decoded = Counter((doc_id, decoder.decode(ids)) for doc_id, ids, _ in encoded)
-        assert decoded == Counter(row[:2] for row in mixed)
+        decoded = Counter((n, decoder.decode(ids), digest) for n, ids, _, digest in encoded)
+        assert decoded == Counter((n, text, sha256(text)) for n, text, *_ in mixed)
