@@ -11,7 +11,6 @@ from tillhouse.operators import history
 from tillhouse.plans import defaults, tables
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import COMPETITOR_PRICES
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import StoredTable, Warehouse
 
 
@@ -32,8 +31,7 @@ def take_snapshot(table: StoredTable, prices: DataFrame, run_at: datetime) -> No
         run_at=run_at,
     )
     is_closed, is_new = F.isnotnull("valid_to"), F.col("valid_from") == local_time(run_at)
-    changed = materialize(versions.where(is_closed | is_new)) if table.exists else versions
-    table.append(changed, replacing=changed.where(is_closed), run_at=run_at.isoformat())
+    table.append(versions.where(is_closed | is_new), replacing=is_closed, run_at=run_at.isoformat())
 
 
 def price_history_snapshot(

@@ -15,7 +15,7 @@ from functools import partial
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -191,16 +191,22 @@ class StoredTable:
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         self.commit(self.stage(rows, **notes))
 
-    def append(self, rows: DataFrame, replacing: DataFrame | None = None, **notes: Any) -> None:
+    def append(
+        self, rows: DataFrame, replacing: DataFrame | Column | None = None, **notes: Any
+    ) -> None:
         """Add `rows`, in place of the stored rows whose key is in `replacing`.
 
-        Only those rows and keys are written, however large the table is.
+        That is a table, or a condition on `rows`, which are then computed only once. Nothing but
+        the rows and those keys is written, however large the table is.
         """
         if not self.exists:
             self.replace(rows, **notes)
             return
         old, batch = self.pointer, rows.withColumn(_IS_KEY, F.lit(False))
-        if replacing is not None:
+        if isinstance(replacing, Column):
+            roles = F.when(replacing, F.lit([False, True])).otherwise(F.lit([False]))
+            batch = rows.withColumn(_IS_KEY, F.explode(roles))
+        elif replacing is not None:
             keys = replacing.select(*self.spec.key).distinct().withColumn(_IS_KEY, F.lit(True))
             batch = batch.unionByName(keys, allowMissingColumns=True)
         # In a folder of their own, Spark sees how few the keys are, and may broadcast them.

@@ -67,7 +67,7 @@ class StreamTable(StoredTable):
         return store_if_large(lookup(self.read(), key_set(batch, keys), keys, "semi"))
 
     def write_batch(
-        self, batch_id: int, rows: DataFrame, replacing: DataFrame | None = None
+        self, batch_id: int, rows: DataFrame, replacing: DataFrame | Column | None = None
     ) -> None:
         """`append` a batch's rows, unless the table already has them."""
         if not self.has_batch(batch_id):

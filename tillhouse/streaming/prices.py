@@ -13,7 +13,7 @@ from tillhouse.operators.skew import key_set, lookup
 from tillhouse.plans import tables
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import COMPETITOR_PRICES, PRODUCTS, SALES
-from tillhouse.sources.scratch import materialize, store_if_large
+from tillhouse.sources.scratch import store_if_large
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import CATCH_UP, Journal, Pace, StreamTable
 
@@ -98,8 +98,7 @@ def stream_sales_vs_prices(
         recorded = journal.read().where(journal.days_of(days))
         touched = store_if_large(lookup(recorded, days, _PRODUCT_DAY, "semi"))
         # A day that has both sales and prices keeps them, so no row is ever withdrawn.
-        matched = materialize(_match_days(touched))
-        matches.write_batch(batch_id, matched, replacing=matched)
+        matches.write_batch(batch_id, _match_days(touched), replacing=F.lit(True))
 
     sales = lake.stream(SALES, pace.files_per_batch)
     prices = lake.stream(COMPETITOR_PRICES, pace.files_per_batch).where("competitor_price > 0")
