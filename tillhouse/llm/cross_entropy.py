@@ -33,7 +33,7 @@ _MODELS = ("target", "background")
 _MARKS = _END, _UNKNOWN = 0, 1
 
 # Blocks and shards exchange arrays of numbers, made small by `_pack`.
-_QUESTIONS = "block long, shard long, keys binary, counts binary"
+_QUESTIONS = "block long, shard int, keys binary, counts binary"
 
 
 @dataclass(frozen=True)
@@ -76,20 +76,21 @@ def cross_entropy_difference(
         delivered = blocks.groupBy("block").cogroup(messages.groupBy("block"))
         return delivered.applyInArrow(lambda row, own: work(_Block(row, own, settings)), returns)
 
+    def per_shard(work: Callable[[pa.Table], pa.Table], returns: str, mail: DataFrame) -> DataFrame:
+        # One task for each shard; by their hashes, several would meet in some tasks.
+        dealt = mail.repartitionById(shards, "shard").groupBy("shard")
+        return dealt.applyInArrow(lambda own: work(own), f"block long, shard int, {returns}")
+
     vocabulary = materialize(
-        per_block(lambda block: block.word_questions(shards), _QUESTIONS, named)
-        .groupBy("shard")
-        .applyInArrow(
-            lambda asked: _answer_words(asked, settings.min_count),
-            "block long, shard long, known binary, n_known long, n_target long",
+        per_shard(
+            partial(_answer_words, min_count=settings.min_count),
+            "known binary, n_known long, n_target long",
+            per_block(lambda block: block.word_questions(shards), _QUESTIONS, named),
         )
     )
     known, target_size = vocabulary.agg(F.sum("n_known"), F.sum("n_target")).first()
-    totals = (
-        per_block(lambda block: block.ngram_questions(shards), _QUESTIONS, named, vocabulary)
-        .groupBy("shard")
-        .applyInArrow(_answer_ngrams, "block long, shard long, totals binary")
-    )
+    asked = per_block(lambda block: block.ngram_questions(shards), _QUESTIONS, named, vocabulary)
+    totals = per_shard(_answer_ngrams, "totals binary", asked)
     scored = per_block(
         lambda block: block.entropies([target_size, background_size], known + len(_MARKS)),
         f"doc_id {dict(docs.dtypes)['doc_id']}, n_words long, "
@@ -219,7 +220,7 @@ class _Block:
         return pa.table(
             {
                 "block": pa.repeat(self._row["block"][0], len(ranges)),
-                "shard": [owners[part.start] for part in ranges],
+                "shard": np.array([owners[part.start] for part in ranges], np.int32),
                 "keys": [_pack(np.diff(keys[part].view(np.int64), prepend=0)) for part in ranges],
                 "counts": [_pack(counts[:, part]) for part in ranges],
             }
