@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import ODD_TEXTS, corpus, jumbles
 from tests.support import tuples, values
 from tillhouse.llm import bpe
+from tillhouse.llm.pieces import split_pieces
 from tillhouse.llm.queries import TOKENIZER_FILE, standard_merges
 from tillhouse.operators.frames import small_table
 
@@ -43,6 +44,21 @@ def test_ids_do_not_depend_on_how_a_text_is_cut(merges, library, size):
         assert fed_in_parts(encoder, text, size)[0] == library.encode(text).ids, repr(text)
 
 
+def test_every_character_is_cut_as_in_the_library(library):
+    # Planes 4 to 13 are unassigned, and 15 and 16 are private.
+    points = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE0200), 0x10FFFF]
+    for some in batched(points, 64):
+        text = "".join(f"a{chr(point)}1{chr(point)}!" for point in some)
+        cuts = library.pre_tokenizer.pre_tokenize_str(text)
+        assert split_pieces(text) == [text[start:end] for _, (start, end) in cuts], hex(some[0])
+
+
+def test_letters_of_recent_unicode_versions_are_encoded_as_in_the_library(merges, library):
+    encoder = bpe.Encoder(merges)
+    for text in jumbles([*"\u1c89\u088f\U000105c0\U00010940\U00011de0 a1!", "'s", "'re"], 300):
+        assert fed_in_parts(encoder, text, 3)[0] == library.encode(text).ids, ascii(text)
+
+
 def test_an_endless_word_is_encoded_in_constant_memory(merges, library):
     word = "".join(random.Random(0).choices("etaoinshr", k=30_000))
     ids, held = fed_in_parts(bpe.Encoder(merges), word, 100)

@@ -17,14 +17,12 @@ from itertools import pairwise, repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.pieces import split_pieces
 from tillhouse.llm.texts import chunked_function, list_array, offsets, readable_text, struct_array
 
-# How byte-level tokenizers cut a text into the pieces within which they merge.
-_PIECES = regex.compile(r" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # A piece has ended once this many characters follow it.
 _PIECE_LOOKAHEAD = 2
 
@@ -165,14 +163,14 @@ class Encoder:
         ids = array("i")
         *closed, text = self._special.split(self._text + part)
         for plain, special in zip(closed[::2], closed[1::2]):
-            ids += self._finish_all(_pieces(plain))
+            ids += self._finish_all(split_pieces(plain))
             ids.append(self._merges.special[special])
         if is_last:
             self._text = ""
-            return ids + self._finish_all(_pieces(text))
+            return ids + self._finish_all(split_pieces(text))
 
         settled = horizon = max(len(text) - self._special_lookahead, 0)
-        pieces, unfinished = _pieces(text[:horizon]), ""
+        pieces, unfinished = split_pieces(text[:horizon]), ""
         while pieces and horizon - settled < _PIECE_LOOKAHEAD:
             unfinished = pieces.pop()
             settled -= len(unfinished)
@@ -207,10 +205,6 @@ class Encoder:
         return ids
 
 
-def _pieces(text: str) -> list[str]:
-    return _PIECES.findall(text, concurrent=False)
-
-
 class Decoder:
     """Turns ids that arrive in parts into text. Its state is the bytes of an unfinished character.
 
