@@ -1,7 +1,7 @@
 """The line field against enumeration, and the classifier on documents that it hasn't seen."""
 
 import random
-from itertools import pairwise, product
+from itertools import accumulate, pairwise, product
 
 import numpy as np
 import pytest
@@ -40,6 +40,24 @@ def test_marginals_loss_and_gradient_equal_those_from_all_labellings():
     assert field.loss(chains, labels) == (approx(loss(parameters)), approx(slopes, abs=1e-6))
 
 
+@pytest.mark.parametrize(("strength", "agreement"), [(0.1, 6.0), (1.0, -2.0), (500.0, 3.0)])
+def test_long_chains_have_the_marginals_of_one_step_at_a_time(strength, agreement):
+    bounds = np.cumsum([0, 0, 1, 2, 3, 64, 65, 0, 5000])
+    evidence = np.random.default_rng(0).normal(size=bounds[-1]) * strength
+
+    def forward(own):
+        def step(odds, item):
+            return item + np.logaddexp(odds + agreement, 0) - np.logaddexp(odds, agreement)
+
+        return np.array(list(accumulate(own, step)))
+
+    parts = np.split(evidence, bounds[1:-1])
+    odds = np.concatenate([forward(own) + forward(own[::-1])[::-1] - own for own in parts])
+    field = ChainField(np.array([[1.0, 0, 0]]), agreement)
+    found = field.marginals(Chains(evidence[:, None], bounds))
+    assert found == approx(np.exp(-np.logaddexp(0, -odds)), abs=1e-9)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     pick = random.Random(0)

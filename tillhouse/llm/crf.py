@@ -64,17 +64,30 @@ class ChainField:
         evidence[links + 1] += to_next[links]
         evidence[links] += to_previous[links + 1]
 
-        forward, backward = evidence.copy(), evidence.copy()
-        starts, stops = chains.bounds[:-1], chains.bounds[1:]
-        for step in range(1, (stops - starts).max(initial=0)):
-            goes_on = stops - starts > step
-            starts, stops = starts[goes_on], stops[goes_on]
-            forward[starts + step] += self._pass_on(forward[starts + (step - 1)])
-            backward[stops - (step + 1)] += self._pass_on(backward[stops - step])
-        return evidence, forward, backward
-
-    def _pass_on(self, odds: np.ndarray) -> np.ndarray:
-        return np.logaddexp(odds + self.agreement, 0) - np.logaddexp(odds, self.agreement)
+        lengths = np.diff(chains.bounds)
+        before = np.arange(len(evidence)) - np.repeat(chains.bounds[:-1], lengths)
+        after = np.repeat(lengths, lengths) - 1 - before
+        forward = self._forward(evidence, before)
+        return evidence, forward, self._forward(evidence[::-1], after[::-1])[::-1]
+
+    def _forward(self, evidence: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Each item's log-odds with the given number of items `before` it.
+
+        An item turns a belief about its label into one about the next label by a 2 x 2 matrix.
+        Every sweep doubles the number of items that a matrix stands for, so a chain of a million
+        takes twenty sweeps.
+        """
+        transition = np.exp(self.agreement * np.eye(2) - max(self.agreement, 0))
+        steps = transition[:, :, None] * _sigmoid(np.array([-evidence, evidence]))
+        items, reach = np.flatnonzero(before), 1
+        while len(items):
+            later, earlier = steps.take(items, axis=2), steps.take(items - reach, axis=2)
+            joined = later[:, :1] * earlier[0] + later[:, 1:] * earlier[1]
+            steps[:, :, items] = joined / joined.max(axis=(0, 1))
+            reach *= 2
+            items = items[before[items] >= reach]
+        for_zero, for_one = steps.sum(axis=1)
+        return evidence + np.where(before > 0, np.roll(np.log(for_one / for_zero), 1), 0)
 
 
 def fit_field(chains: Chains, labels: np.ndarray, penalty: float) -> ChainField:
@@ -112,7 +125,7 @@ def _minimize(
         for (move, turn), share in zip(history, reversed(shares)):
             step = step + (share - turn @ step / (move @ turn)) * move
 
-        while (reached := objective(point + step))[0] > value + 1e-4 * (gradient @ step):
+        while not (reached := objective(point + step))[0] <= value + 1e-4 * (gradient @ step):
             step = step / 2
         history.append((step, reached[1] - gradient))
         point, gain, (value, gradient) = point + step, value - reached[0], reached
