@@ -66,6 +66,12 @@ def test_an_endless_word_is_encoded_in_constant_memory(merges, library):
     assert held < merges.window + 20 < 300
 
 
+def test_ids_do_not_depend_on_how_many_pieces_are_remembered(merges, library, monkeypatch):
+    monkeypatch.setattr(bpe, "_CACHED_PIECES", 4)
+    text = " ".join(TEXTS)
+    assert bpe.Encoder(merges).encode(text).tolist() == library.encode(text).ids
+
+
 def test_the_lookahead_suffices_for_every_continuation_of_made_up_merge_lists():
     pick = random.Random(0)
     for _ in range(60):

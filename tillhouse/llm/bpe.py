@@ -12,7 +12,7 @@ import json
 import re
 from array import array
 from collections.abc import Callable, Mapping, Sequence
-from itertools import pairwise, repeat
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -52,21 +52,28 @@ class MergeList:
         self.window = self.lookahead + max(map(len, vocabulary))
         self._byte_ids = [vocabulary[bytes([byte])] for byte in range(256)]
         self._merged = [vocabulary[left + right] for left, right in merges]
-        self._ranks = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(merges)}
+        # The rank of each merge by its left and right token, and again by byte for the first step.
+        self._ranks: list[dict[int, int]] = [{} for _ in self.spelling]
+        for rank, (left, right) in enumerate(merges):
+            self._ranks[vocabulary[left]][vocabulary[right]] = rank
+        self._byte_ranks = [
+            [self._ranks[left].get(right, len(merges)) for right in self._byte_ids]
+            for left in self._byte_ids
+        ]
 
     def merge(self, window: bytes) -> list[int]:
         """The tokens of a few bytes: the best merge is applied, leftmost first, until none fits."""
-        rank_of, unranked = self._ranks.get, len(self._merged)
+        ranks_after, unranked = self._ranks, len(self._merged)
         ids = [self._byte_ids[byte] for byte in window]
-        ranks = list(map(rank_of, pairwise(ids), repeat(unranked)))
+        ranks = [self._byte_ranks[left][right] for left, right in pairwise(window)]
         while ranks and (best := min(ranks)) < unranked:
             at = ranks.index(best)
             ids[at] = token = self._merged[best]
             del ids[at + 1], ranks[at]
             if at:
-                ranks[at - 1] = rank_of((ids[at - 1], token), unranked)
+                ranks[at - 1] = ranks_after[ids[at - 1]].get(token, unranked)
             if at < len(ranks):
-                ranks[at] = rank_of((token, ids[at + 1]), unranked)
+                ranks[at] = ranks_after[token].get(ids[at + 1], unranked)
         return ids
 
 
@@ -120,7 +127,10 @@ def load_merge_list(path: str) -> MergeList:
 
 
 class _PieceCache(dict):
-    """The packed ids of recent short pieces. It is emptied when it is full."""
+    """The packed ids of short pieces. When it is full, the half that was first met last goes.
+
+    Frequent pieces are met early, so they are the ones that stay.
+    """
 
     def __init__(self, encode: Callable[[str], array]):
         self._encode = encode
@@ -129,7 +139,8 @@ class _PieceCache(dict):
         ids = self._encode(piece).tobytes()
         if len(piece) <= _CACHED_LENGTH:
             if len(self) >= _CACHED_PIECES:
-                self.clear()
+                for _ in range(_CACHED_PIECES // 2):
+                    self.popitem()
             self[piece] = ids
         return ids
 
