@@ -92,6 +92,19 @@ def test_a_batch_writes_what_it_changes_and_not_the_state(spark, tmp_path, side_
         assert rows_on_disk(warehouse_dir) - before <= 4 * 12
 
 
+def test_a_late_price_leaves_the_later_versions_unwritten(spark, tmp_path, warehouse_dir):
+    seen = [(1, "x", day if day % 5 else None, f"2024-03-{day:02}") for day in range(1, 31)]
+    lake = write_lake(tmp_path / "lake", {COMPETITOR_PRICES: seen})
+    job = prices.stream_price_history
+    job(spark, lake, warehouse_dir)
+    before = rows_on_disk(warehouse_dir)
+
+    add_file(lake, COMPETITOR_PRICES, [(1, "x", 99, "2024-03-01 12:00")])
+    assert_matches_sql(job(spark, lake, warehouse_dir), lake, STATED_JOBS[job])
+    # The observation, its version, the version that it cuts short, and that one's key.
+    assert rows_on_disk(warehouse_dir) - before == 4
+
+
 def test_sales_without_an_id_are_quarantined_once(spark, odd_lake, warehouse_dir):
     with stopped_at("commit", "current_sales", after=1):
         sales.stream_sales_upsert(spark, odd_lake, warehouse_dir)

@@ -129,7 +129,8 @@ def revise_versions(
     """The `price_versions` that newly `arrived` prices outdate, and those that take their place.
 
     Each of their listings is rebuilt from the version in force at its earliest new observation,
-    however late that came, so `prices` needn't reach further back than that.
+    however late that came, so `prices` needn't reach further back than that. Versions that come
+    out as they were are in neither result.
     """
     since = F.col("since")
     starts = store_if_large(arrived.groupBy(*LISTING).agg(F.min("collected_at").alias("since")))
@@ -138,5 +139,7 @@ def revise_versions(
     in_force = outdated.where(F.col("valid_from") < since)
     later = lookup(prices, starts, LISTING, "inner").where(F.col("collected_at") >= since)
     opening = in_force.withColumnRenamed("valid_from", "collected_at")
-    rebuilt = price_versions(store_if_large(traceable(opening).unionByName(traceable(later))))
-    return outdated.drop("since"), rebuilt
+    seen = store_if_large(traceable(opening).unionByName(traceable(later)))
+    rebuilt = store_if_large(price_versions(seen))
+    stored = outdated.select(*rebuilt.columns)
+    return stored.subtract(rebuilt), rebuilt.subtract(stored)

@@ -26,7 +26,7 @@ def stream_price_history(
     """Keep price versions by observation time, putting late observations in their place.
 
     A late price can split a version at observations that changed nothing before, so all of them
-    are kept in a journal. A batch rewrites only its own listings, from their new prices on.
+    are kept in a journal. A batch writes only the versions that it adds or changes.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     history = StreamTable(warehouse, tables.LIVE_PRICE_HISTORY)
