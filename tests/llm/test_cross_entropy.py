@@ -32,6 +32,15 @@ def test_scores_are_exact_however_the_work_is_cut_up(spark, order):
     assert_same_rows(scored, expected_rows(TEXTS[::3], is_in_target, order))
 
 
+@pytest.mark.parametrize("fan_out", [2, 4])
+def test_relays_between_blocks_and_shards_change_no_score(spark, fan_out):
+    settings = NgramSettings(block_bytes=500, shard_tokens=300, fan_out=fan_out)
+    docs = corpus(spark, TEXTS)
+    scored = cross_entropy_difference(docs, docs.select("doc_id").where("doc_id % 3 = 0"), settings)
+    is_in_target = [n % 3 == 0 for n in range(len(TEXTS))]
+    assert_same_rows(scored, expected_rows(TEXTS[::3], is_in_target, order=2))
+
+
 def test_documents_like_an_outside_target_score_lowest(spark):
     target = [prose(random.Random(1), 400), None]
     scored = cross_entropy_difference(corpus(spark, TEXTS), corpus(spark, target)).toArrow()

@@ -9,13 +9,16 @@ the background model's (Moore and Lewis, "Intelligent Selection of Language Mode
 Vocabulary and counts grow with the corpus, so neither is collected, broadcast or pruned. Texts
 are tokenized once, into stored blocks that never move. A block sends each of its different
 n-grams, with its counts, to the shard that owns the n-gram's 64-bit hash, and gets back the counts
-of the whole corpus. So even the most frequent n-gram makes one entry per block.
+of the whole corpus. Where there are more shards than a block should write to, the questions pass
+through relays, which add them up on the way out and share out the answers on the way back. So no
+task hears from every block, not even about the most frequent n-gram.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +35,8 @@ from tillhouse.sources.scratch import materialize, materialize_by
 _MODELS = ("target", "background")
 _MARKS = _END, _UNKNOWN = 0, 1
 
-# Blocks and shards exchange arrays of numbers, made small by `_pack`.
+# Blocks and shards exchange arrays of numbers, made small by `_pack`. A relay is the ``shard`` of
+# the questions that it gets, and the ``block`` of those that it sends on.
 _QUESTIONS = "block long, shard int, keys binary, counts binary"
 
 
@@ -42,7 +46,8 @@ class NgramSettings:
 
     A word belongs to the vocabulary if the target has it `min_count` times. Each order's relative
     frequency is interpolated with the order below it by `weight`. A task holds about `block_bytes`
-    of text, or the n-grams of `shard_tokens` tokens, at a time; neither changes a result.
+    of text, or the n-grams of `shard_tokens` tokens, at a time, and cuts them into at most
+    `fan_out` questions. None of those three changes a result.
     """
 
     order: int = 2
@@ -50,6 +55,32 @@ class NgramSettings:
     weight: float = 0.5
     block_bytes: int = 6 << 20
     shard_tokens: int = 2_000_000
+    fan_out: int = 4096
+
+    def __post_init__(self) -> None:
+        if self.order < 1 or self.fan_out < 2:
+            raise ValueError("An n-gram needs a word, and questions at least two ways to go")
+
+
+@dataclass(frozen=True)
+class _Hop:
+    """One step towards the shards: into how many hash `ranges`, with how many `receivers` each.
+
+    The next hop cuts each range into `fan_out` parts. At the last, a range has a single receiver.
+    """
+
+    fan_out: int
+    ranges: int
+    receivers: int
+
+    @classmethod
+    def first(cls, shards: int, max_fan_out: int) -> "_Hop":
+        hops = next(n for n in count(1) if max_fan_out**n >= shards)
+        fan_out = next(n for n in count(1) if n**hops >= shards)
+        return cls(fan_out, fan_out, fan_out ** (hops - 1))
+
+    def onward(self) -> "_Hop":
+        return _Hop(self.fan_out, self.ranges * self.fan_out, self.receivers // self.fan_out)
 
 
 def cross_entropy_difference(
@@ -70,27 +101,24 @@ def cross_entropy_difference(
     tokens, background_size = blocks.agg(F.sum("n_tokens"), F.sum("n_background")).first()
     keys = (tokens or 0) * max(settings.order - 1, 1)
     shards = max(math.ceil(keys / settings.shard_tokens), shuffle_partitions(blocks))
+    hop = _Hop.first(shards, settings.fan_out)
 
     def per_block(work: Callable[[_Block], pa.Table], returns: str, *mail: DataFrame) -> DataFrame:
         messages = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), mail)
         delivered = blocks.groupBy("block").cogroup(messages.groupBy("block"))
         return delivered.applyInArrow(lambda row, own: work(_Block(row, own, settings)), returns)
 
-    def per_shard(work: Callable[[pa.Table], pa.Table], returns: str, mail: DataFrame) -> DataFrame:
-        # One task for each shard; by their hashes, several would meet in some tasks.
-        dealt = mail.repartitionById(shards, "shard").groupBy("shard")
-        return dealt.applyInArrow(lambda own: work(own), f"block long, shard int, {returns}")
-
     vocabulary = materialize(
-        per_shard(
+        _ask_shards(
+            per_block(lambda block: block.word_questions(hop), _QUESTIONS, named),
+            hop,
             partial(_answer_words, min_count=settings.min_count),
             "known binary, n_known long, n_target long",
-            per_block(lambda block: block.word_questions(shards), _QUESTIONS, named),
         )
     )
     known, target_size = vocabulary.agg(F.sum("n_known"), F.sum("n_target")).first()
-    asked = per_block(lambda block: block.ngram_questions(shards), _QUESTIONS, named, vocabulary)
-    totals = per_shard(_answer_ngrams, "totals binary", asked)
+    asked = per_block(lambda block: block.ngram_questions(hop), _QUESTIONS, named, vocabulary)
+    totals = _ask_shards(asked, hop, _answer_ngrams, "totals binary")
     scored = per_block(
         lambda block: block.entropies([target_size, background_size], known + len(_MARKS)),
         f"doc_id {dict(docs.dtypes)['doc_id']}, n_words long, "
@@ -102,6 +130,28 @@ def cross_entropy_difference(
     return scored.withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
 
 
+def _ask_shards(
+    questions: DataFrame, hop: _Hop, answer: Callable[[pa.Table], pa.Table], returns: str
+) -> DataFrame:
+    """A row for each question, with the columns that a shard's `answer` `returns`."""
+    schema = f"block long, shard int, {returns}"
+    tasks = max(hop.fan_out, shuffle_partitions(questions))
+
+    def per_receiver(mail: DataFrame, work: Callable, gives: str) -> DataFrame:
+        # Receivers are dealt to the tasks in turn; by their hashes, several would meet in some.
+        dealt = mail.repartitionById(tasks, "shard").groupBy("shard")
+        return dealt.applyInArrow(lambda own: work(own), gives)
+
+    if hop.receivers == 1:
+        return per_receiver(questions, answer, schema)
+    questions, onward = materialize(questions), hop.onward()
+    merged = per_receiver(questions, partial(_relay_questions, hop=onward), _QUESTIONS)
+    answers = _ask_shards(merged, onward, answer, returns)
+    by_relay = answers.withColumn("block", F.col("block").cast("int")).groupBy("block")
+    both = questions.groupBy("shard").cogroup(by_relay)
+    return both.applyInArrow(lambda asked, told: _relay_answers(asked, told), schema)
+
+
 def _tokenized_blocks(docs: DataFrame, target: DataFrame, block_bytes: int) -> DataFrame:
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,21 +218,21 @@ class _Block:
         # For each model and token, whether the model counts it.
         self._is_counted = np.array([is_target, self._is_scored]).repeat(self._lengths, axis=1)
 
-    def word_questions(self, shards: int) -> pa.Table:
+    def word_questions(self, hop: _Hop) -> pa.Table:
         in_target = np.bincount(self._tokens[self._is_counted[0]], minlength=len(self._words))
-        return self._questions(self._words.view(np.uint64), in_target[None], shards)
+        return _questions(self._row["block"][0], self._words.view(np.uint64), in_target[None], hop)
 
-    def ngram_questions(self, shards: int) -> pa.Table:
+    def ngram_questions(self, hop: _Hop) -> pa.Table:
         keys, places = self._ngrams()
         counted = (places[:, own].ravel() for own in self._is_counted)
         counts = np.array([np.bincount(own, minlength=len(keys)) for own in counted])
-        return self._questions(keys, counts, shards)
+        return _questions(self._row["block"][0], keys, counts, hop)
 
     def entropies(self, sizes: list[int], vocabulary_size: int) -> pa.Table:
         """Each document's mean loss under both models, given how many tokens each has counted."""
-        starts, lengths, (_, places) = self._starts, self._lengths, self._ngrams()
+        starts, lengths, (keys, places) = self._starts, self._lengths, self._ngrams()
         scored = {"doc_id": self._row["doc_ids"][0].values, "n_words": lengths - 1}
-        all_totals = self._received("totals", len(_MODELS))
+        all_totals = _received(self._messages, "totals", len(keys))
         for model, totals, size, own in zip(_MODELS, all_totals, sizes, self._is_counted):
             counts = totals[places[0]] - own
             likelihood = (counts + 1) / (size - own + vocabulary_size)
@@ -202,7 +252,8 @@ class _Block:
 
         The second array has a row for each order. No n-gram reaches back into another document.
         """
-        is_known = (self._received("known", 1)[0] > 0) | (self._words == _END)
+        (known,) = _received(self._messages, "known", len(self._words))
+        is_known = (known > 0) | (self._words == _END)
         tokens = np.where(is_known, self._words, _UNKNOWN).view(np.uint64)[self._tokens]
         hashes = [scramble(tokens)]
         for order in range(2, self._settings.order + 1):
@@ -213,39 +264,66 @@ class _Block:
         keys, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
         return keys, places.astype(np.int32)[encoded.indices.to_numpy()].reshape(len(hashes), -1)
 
-    def _questions(self, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.Table:
-        """Sorted keys, as their gaps, and their counts, cut into the hash ranges of the shards."""
-        owners = ((keys >> 32) * shards >> 32).view(np.int64)
-        ranges = [slice(*ends) for ends in equal_runs(owners)]
-        return pa.table(
-            {
-                "block": pa.repeat(self._row["block"][0], len(ranges)),
-                "shard": np.array([owners[part.start] for part in ranges], np.int32),
-                "keys": [_pack(np.diff(keys[part].view(np.int64), prepend=0)) for part in ranges],
-                "counts": [_pack(counts[:, part]) for part in ranges],
-            }
-        )
 
-    def _received(self, column: str, rows: int) -> np.ndarray:
-        """The shards' answers about the keys that the block asked about, in their order."""
-        answers = self._messages.select(["shard", column]).drop_null().sort_by("shard")[column]
-        return np.hstack([_unpack(answer).reshape(rows, -1) for answer in answers])
+def _questions(sender: pa.Scalar, keys: np.ndarray, counts: np.ndarray, hop: _Hop) -> pa.Table:
+    """Sorted keys, as their gaps, and their counts, cut into the hash ranges of a hop."""
+    ranges = ((keys >> 32) * hop.ranges >> 32).view(np.int64)
+    parts = [slice(*ends) for ends in equal_runs(ranges)]
+    receiver = xxhash.xxh64_intdigest(str(sender).encode()) % hop.receivers
+    return pa.table(
+        {
+            "block": pa.repeat(sender.cast(pa.int64()), len(parts)),
+            "shard": np.int32([ranges[part.start] * hop.receivers + receiver for part in parts]),
+            "keys": [_pack(np.diff(keys[part].view(np.int64), prepend=0)) for part in parts],
+            "counts": [_pack(counts[:, part]) for part in parts],
+        }
+    )
 
 
-def _totals(questions: pa.Table, rows: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """A shard's keys, the sums of their counts, and the places of each question's keys."""
+def _received(messages: pa.Table, column: str, n_keys: int) -> np.ndarray:
+    """The answers to one sender's questions, with a column for each of its keys, in their order."""
+    packed = messages.select(["shard", column]).drop_null().sort_by("shard")[column]
+    answers = [_unpack(answer) for answer in packed]
+    rows = sum(map(len, answers)) // n_keys
+    return np.hstack([answer.reshape(rows, -1) for answer in answers])
+
+
+def _totals(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """A receiver's keys, the sums of their counts, and the places of each question's keys."""
     asked = [np.cumsum(_unpack(gaps)) for gaps in questions["keys"]]
-    keys, places = np.unique(np.concatenate(asked), return_inverse=True)
+    keys, places = np.unique(np.concatenate(asked).view(np.uint64), return_inverse=True)
     by_block = np.split(places, np.cumsum([len(own) for own in asked])[:-1])
+    rows = len(_unpack(questions["counts"][0])) // len(asked[0])
     totals = np.zeros((rows, len(keys)), np.int64)
     for own, counts in zip(by_block, questions["counts"]):
         totals[:, own] += _unpack(counts).reshape(rows, -1)
     return keys, totals, by_block
 
 
+def _relay_questions(questions: pa.Table, hop: _Hop) -> pa.Table:
+    """Add up the questions that a relay gets, and ask them as one sender."""
+    keys, totals, _ = _totals(questions)
+    return _questions(questions["shard"][0], keys, totals, hop)
+
+
+def _relay_answers(questions: pa.Table, answers: pa.Table) -> pa.Table:
+    """Give each question its part of a relay's answers. Sums beside them go to the first row."""
+    column, *sums = answers.drop_columns(["block", "shard"]).column_names
+    keys, _, by_block = _totals(questions)
+    received, is_first = _received(answers, column, len(keys)), np.arange(len(questions)) == 0
+    return pa.table(
+        {
+            "block": questions["block"],
+            "shard": questions["shard"],
+            column: [_pack(received[:, own]) for own in by_block],
+            **{name: is_first * pc.sum(answers[name]).as_py() for name in sums},
+        }
+    )
+
+
 def _answer_words(questions: pa.Table, min_count: int) -> pa.Table:
     """Tell each block which of its words are known. The first row also sums up the shard."""
-    words, (totals,), by_block = _totals(questions, 1)
+    words, (totals,), by_block = _totals(questions)
     is_known, is_first = (totals >= min_count) & (words != _END), np.arange(len(questions)) == 0
     return pa.table(
         {
@@ -260,7 +338,7 @@ def _answer_words(questions: pa.Table, min_count: int) -> pa.Table:
 
 def _answer_ngrams(questions: pa.Table) -> pa.Table:
     """Tell each block how often both models have seen each of its n-grams."""
-    _, totals, by_block = _totals(questions, len(_MODELS))
+    _, totals, by_block = _totals(questions)
     answers = pa.array([_pack(totals[:, own]) for own in by_block])
     return questions.select(["block", "shard"]).append_column("totals", answers)
 
