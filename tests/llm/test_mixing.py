@@ -11,6 +11,7 @@ from tests.support import assert_same_rows, tuples
 from tillhouse.llm.mixing import (
     MixSettings,
     cyclic_weights,
+    deal_draws,
     mix_sources,
     multinomial_counts,
     permute,
@@ -78,6 +79,24 @@ def test_repeated_rows_are_separate_documents_and_unweighted_sources_give_nothin
     assert_same_rows(mix_sources(docs, weights).documents(), rows[:3] * 2)
 
 
+@pytest.mark.parametrize("tasks", [1, 2, 7, 12])
+def test_the_draws_of_a_source_are_spread_evenly_over_the_tasks(spark, tasks):
+    owed = [(key, draws) for key in range(-13, 13) for draws in (1, 2, 6, 7, 8, 100)]
+    expected = []
+    for key, draws in owed:
+        for task in range(tasks):
+            first, stop = ((draws * n + key % tasks) // tasks for n in (task, task + 1))
+            expected += [(key, stop - first, task, first)] * (stop > first)
+    dealt = deal_draws(small_table(spark, owed, "source_key long, draws long"), tasks)
+    assert_same_rows(dealt, expected)
+
+
+def test_many_small_sources_are_not_paired_with_every_task(spark):
+    owed = spark.range(100_000).selectExpr("xxhash64(id) AS source_key", "2L AS draws")
+    totals = deal_draws(owed, tasks=10**7).selectExpr("count(*) AS rows", "sum(draws) AS draws")
+    assert tuples(totals) == [(200_000, 200_000)]
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 16, 17, 1000])
 def test_a_seed_selects_a_permutation(size):
     first, second = (

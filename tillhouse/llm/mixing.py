@@ -207,16 +207,8 @@ def _draw_slots(sources: DataFrame, settings: MixSettings) -> DataFrame:
     shards = max(1, math.ceil((owed.agg(F.sum("draws")).first()[0] or 0) / settings.shard_blocks))
     tasks = math.ceil(shards / _SHARDS_PER_TASK)
     shards_per_task = math.ceil(shards / tasks)
-
-    def drawn_before(task: Column) -> Column:
-        """Each source rounds differently, so that small sources don't all meet in one task."""
-        return _div(F.col("draws") * task + F.pmod("source_key", F.lit(tasks)), tasks)
-
     return (
-        owed.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
-        .withColumn("first_draw", drawn_before(F.col("task")))
-        .withColumn("draws", drawn_before(F.col("task") + 1) - F.col("first_draw"))
-        .where(F.col("draws") > 0)
+        deal_draws(owed, tasks)
         .groupBy("task")
         .applyInPandas(
             lambda part: _fill_shards(part, shards_per_task, settings),
@@ -225,6 +217,29 @@ def _draw_slots(sources: DataFrame, settings: MixSettings) -> DataFrame:
     )
 
 
+def deal_draws(owed: DataFrame, tasks: int) -> DataFrame:
+    """Spread each source's ``draws`` evenly: the ``first_draw`` and ``draws`` of each ``task``.
+
+    A source gets a row only in the tasks that draw from it, so the work follows the number of
+    draws, however many sources and tasks there are.
+    """
+    draws, turn, task = F.col("draws"), F.col("turn"), F.col("task")
+    # Each source rounds differently, so that small sources don't all meet in one task.
+    shift = F.pmod("source_key", F.lit(tasks))
+
+    def drawn_before(number: Column) -> Column:
+        return _div(draws * number + shift, tasks)
+
+    task_of_draw = _div((turn + 1) * tasks - shift - 1, draws)
+    return (
+        owed.withColumn("turn", F.explode(F.sequence(F.lit(0), F.least(draws, F.lit(tasks)) - 1)))
+        .withColumn("task", F.when(draws < tasks, task_of_draw).otherwise(turn))
+        .withColumn("first_draw", drawn_before(task))
+        .withColumn("draws", drawn_before(task + 1) - F.col("first_draw"))
+        .drop("turn")
+    )
+
+
 def _fill_shards(owed: pd.DataFrame, shards: int, settings: MixSettings) -> pd.DataFrame:
     """Deal one task's draws out to its shards, and find the block of each."""
     owed, task = owed.sort_values("source_key"), int(owed["task"].iloc[0])
