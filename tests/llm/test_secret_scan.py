@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, corpus, jumbles, spans_by_id
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, tuples, values
 from tillhouse.llm.secret_scan import BASE_RULES, RULES, find_secrets, redact_secrets
 from tillhouse.llm.spans import Rule
 from tillhouse.llm.trigram_index import EVERY_TEXT, build_index, doc_key, search, trigram_query
@@ -55,6 +55,13 @@ def test_a_full_index_serves_any_later_rule(spark):
     assert spans == [[], [], [], [(0, 4, "word")], [(0, 3, "word")], []]
 
 
+@pytest.mark.parametrize("rows", [1000, 100_000])
+def test_the_postings_of_a_trigram_in_every_text_stay_short(spark, rows):
+    docs = spark.range(rows).selectExpr("id AS doc_id", "'abc' AS text")
+    lengths = [len(own) for own in values(build_index(docs, segment_size=100), "postings")]
+    assert sum(lengths) == rows and max(lengths) < 200
+
+
 def test_spans_equal_those_of_a_full_scan_and_need_no_python(large):
     crowded = "😀token=abcdef " * 20_000 + "f" * 300_000
     texts = [*jumbles(PARTS, 1500), *ODD_TEXTS, "token: token: abcdefg", crowded]

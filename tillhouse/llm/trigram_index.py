@@ -10,6 +10,7 @@ and patterns that don't.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
@@ -22,7 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.texts import whole_text
-from tillhouse.operators.skew import shuffle_partitions
 
 # A character class, or a longer part of a pattern, is spelled out only up to this many choices.
 # Beyond that the query demands less, which admits more candidates and never fewer.
@@ -32,9 +32,6 @@ _MAX_CHARACTERS, _MAX_SPELLINGS = 6, 16
 # those for ASCII case, dots and lines.
 _JAVA_ONLY = re.compile(r"\[(?:\\.|[^]\\])*(?:\[|&&)|\\[v0-9]|\(\?[ims-]*[a-hj-ln-rt-zA-Z]")
 
-# A posting list is stored in this many segments per shuffle partition.
-_SEGMENTS_PER_TASK = 64
-
 
 @dataclass(frozen=True)
 class Query:
@@ -142,17 +139,19 @@ def doc_key(doc_id: Column | str = "doc_id") -> Column:
     return F.xxhash64(doc_id)
 
 
-def build_index(docs: DataFrame, trigrams: Iterable[str] | None = None) -> DataFrame:
+def build_index(
+    docs: DataFrame, trigrams: Iterable[str] | None = None, segment_size: int = 1024
+) -> DataFrame:
     """The ``postings`` of each ``trigram``: the sorted `doc_key` of the documents that hold it.
 
-    Every list is cut into the same ``segment`` ranges, so a frequent trigram burdens no one task,
-    and lists are intersected segment by segment. An index of all trigrams can be stored to serve
-    any later pattern; given `trigrams`, only those are indexed.
+    Documents are hashed into segments of about `segment_size`, and lists are stored and intersected
+    by ``segment``. So no list grows with the corpus, even if every text has its trigram. An index
+    of all trigrams can be stored to serve any later pattern; given `trigrams`, it holds only those.
     """
     wanted = r"\p{ASCII}{3}" if trigrams is None else _one_of(trigrams)
     as_written = F.regexp_extract_all(whole_text(), F.lit(f"(?i)(?=({wanted}))"))
     found = F.explode_outer(F.transform(F.array_distinct(as_written), lambda own: F.lower(own)))
-    segment = F.pmod("key", F.lit(_SEGMENTS_PER_TASK * shuffle_partitions(docs)))
+    segment = F.pmod("key", F.lit(max(1, math.ceil(docs.count() / segment_size))))
     return (
         docs.select(doc_key().alias("key"), found.alias("trigram"))
         .where(F.isnotnull("trigram"))
