@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, corpus, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, corpus, prose
 from tests.support import assert_same_rows, tuples
 from tillhouse.llm.simhash import (
     SimHash,
@@ -14,7 +14,9 @@ from tillhouse.llm.simhash import (
     drop_near_duplicates,
     fingerprint_links,
     near_duplicate_groups,
+    simhash,
 )
+from tillhouse.llm.texts import CHUNK_BYTES
 from tillhouse.operators.frames import small_table
 
 
@@ -56,6 +58,14 @@ def test_groups_follow_chains_of_near_copies(spark):
     assert sorted(found) == [(n, own, first[own]) for n, own in enumerate(prints)]
 
 
+def test_shingles_reach_across_the_chunks_of_a_long_text(spark):
+    gap, word = " " * (CHUNK_BYTES + 1), "É" * CHUNK_BYTES
+    texts = [gap.join("AbCdEf"[:count]) + gap for count in range(7)]
+    texts += [word, f"a {word} b\n{word}\tc d", prose(random.Random(2), 8000)]
+    prints = corpus(spark, texts).select("doc_id", simhash().alias("own"))
+    assert [own % 2**64 for own in by_id(prints, "own")] == list(map(brute_force.simhash, texts))
+
+
 def test_exactly_one_row_of_each_group_stays(large):
     kept = [(1, "a b c", "x"), (1, "other words", "x"), (None, "no id", "x"), (4, None, "x")]
     dropped = [(2, "A  b c", "y"), (None, "a b c", "y"), (5, "", "y"), *kept * 300]

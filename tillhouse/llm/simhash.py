@@ -9,6 +9,8 @@ again on the bits that its members may still differ in. A bucket passes on only
 connect its members, never all pairs.
 """
 
+import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, cycle, pairwise
 
@@ -19,7 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.texts import (
+    CHUNK_BYTES,
     CONTENT_KEY,
+    WHITE_SPACE,
     chunked_function,
     list_array,
     offsets,
@@ -33,6 +37,8 @@ from tillhouse.sources.scratch import materialize
 
 BITS, SEED = 64, 42
 
+_WORD_END = re.compile(rf"{WHITE_SPACE}|\Z".encode())
+
 
 @dataclass(frozen=True)
 class SimHash:
@@ -60,16 +66,30 @@ def simhash(text: Column | str = "text", shingle_words: int = 3) -> Column:
     def fingerprint_texts(texts: list[bytes]) -> pa.Array:
         majorities = np.zeros((len(texts), BITS), bool)
         for row, text in enumerate(texts):
-            words = text.lower().split()
-            shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
-            hashes = [xxhash.xxh64_digest(shingle, SEED) for shingle in map(b" ".join, shingles)]
-            bits = np.unpackbits(np.frombuffer(b"".join(hashes), np.uint8)).reshape(-1, BITS)
-            majorities[row] = bits.sum(axis=0, dtype=np.uint32) > len(hashes) // 2
+            votes = voters = 0
+            for shingles in _shingle_runs(text, shingle_words):
+                hashes = [xxhash.xxh64_digest(shingle, SEED) for shingle in shingles]
+                bits = np.unpackbits(np.frombuffer(b"".join(hashes), np.uint8)).reshape(-1, BITS)
+                votes, voters = votes + bits.sum(axis=0, dtype=np.uint32), voters + len(hashes)
+            majorities[row] = votes > voters // 2
         return pa.array(np.packbits(majorities).view(">i8").astype(np.int64))
 
     return chunked_function(fingerprint_texts, "long")(whole_text(text).cast("binary"))
 
 
+def _shingle_runs(text: bytes, size: int) -> Iterator[Iterable[bytes]]:
+    """All shingles of a text, from about `CHUNK_BYTES` of it at a time."""
+    words, start, is_short = [], 0, True
+    while start < len(text):
+        stop = _WORD_END.search(text, start + CHUNK_BYTES).end()
+        words, start = words + text[start:stop].lower().split(), stop
+        if len(words) >= size:
+            yield map(b" ".join, zip(*(words[skip:] for skip in range(size))))
+            words, is_short = words[len(words) - size + 1 :], False
+    if words and is_short:
+        yield [b" ".join(words)]
+
+
 def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Each row's ``doc_id``, its `simhash` as ``fingerprint``, and ``component_id``.
 
