@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.texts import whole_text
+from tillhouse.operators.skew import shuffle_partitions
 
 # A character class, or a longer part of a pattern, is spelled out only up to this many choices.
 # Beyond that the query demands less, which admits more candidates and never fewer.
@@ -32,6 +33,9 @@ _MAX_CHARACTERS, _MAX_SPELLINGS = 6, 16
 # those for ASCII case, dots and lines.
 _JAVA_ONLY = re.compile(r"\[(?:\\.|[^]\\])*(?:\[|&&)|\\[v0-9]|\(\?[ims-]*[a-hj-ln-rt-zA-Z]")
 
+# With fewer segments than this for each shuffle partition, the tasks would get uneven shares.
+_SEGMENTS_PER_TASK = 64
+
 
 @dataclass(frozen=True)
 class Query:
@@ -144,14 +148,15 @@ def build_index(
 ) -> DataFrame:
     """The ``postings`` of each ``trigram``: the sorted `doc_key` of the documents that hold it.
 
-    Documents are hashed into segments of about `segment_size`, and lists are stored and intersected
-    by ``segment``. So no list grows with the corpus, even if every text has its trigram. An index
+    Documents are hashed into segments that average at most `segment_size`, and lists are stored and
+    intersected by ``segment``. So a list stays short even if every text has its trigram. An index
     of all trigrams can be stored to serve any later pattern; given `trigrams`, it holds only those.
     """
     wanted = r"\p{ASCII}{3}" if trigrams is None else _one_of(trigrams)
     as_written = F.regexp_extract_all(whole_text(), F.lit(f"(?i)(?=({wanted}))"))
     found = F.explode_outer(F.transform(F.array_distinct(as_written), lambda own: F.lower(own)))
-    segment = F.pmod("key", F.lit(max(1, math.ceil(docs.count() / segment_size))))
+    fewest = _SEGMENTS_PER_TASK * shuffle_partitions(docs)
+    segment = F.pmod("key", F.lit(max(fewest, math.ceil(docs.count() / segment_size))))
     return (
         docs.select(doc_key().alias("key"), found.alias("trigram"))
         .where(F.isnotnull("trigram"))
