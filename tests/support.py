@@ -33,6 +33,9 @@ ALL_SOURCES = (*CORE_SOURCES, SALES_ARRIVALS, TEXT_SALES, LIST_PRICE_HISTORY, MA
 # Nothing counts as small and any key may be hot, so jobs take the paths meant for large tables.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_TASK_ROWS_SETTING: "1"}
 
+# No table counts as small either, but broadcasts are not switched off.
+TINY_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "1"}
+
 
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
@@ -129,6 +132,22 @@ def rows_on_disk(folder: object) -> int:
     return sum(pq.read_metadata(file).num_rows for file in files)
 
 
+def rows_shuffled(rows: DataFrame) -> int:
+    """Compute a result, and count the rows that the shuffles of its plan moved."""
+
+    def below(step) -> int:
+        name = step.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(step.plan())
+        own = step.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(below(step.children().apply(n)) for n in range(step.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def writes_per_table(warehouse_dir: str) -> dict[str, int]:
     pointers = Path(warehouse_dir).glob("*/*/_current")
     return {".".join(own.parts[-3:-1]): json.loads(own.read_text())["writes"] for own in pointers}

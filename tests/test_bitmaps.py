@@ -3,8 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows
-from tillhouse.operators.bitmaps import count_ids, id_bitmaps, without_known
+from tests.support import TINY_BROADCASTS, assert_same_rows, rows_shuffled, session_with
+from tillhouse.operators.bitmaps import (
+    count_ids,
+    count_labels,
+    id_bitmaps,
+    possible_repeats,
+    with_ids_of,
+    without_known,
+)
 from tillhouse.operators.frames import small_table
 
 IDS = [*range(-70, 130), 63, 64, -(2**63), 2**63 - 1, 2**32, None]
@@ -29,3 +36,35 @@ def test_known_ids_are_taken_away_however_they_were_recorded(rows):
     known = bitmaps("id % 3 = 0").union(bitmaps("id % 5 = 0"))
     new = without_known(bitmaps("id < 100"), known, ["key"])
     assert_same_rows(new, bitmaps("id < 100 AND id % 3 <> 0 AND id % 5 <> 0"))
+
+
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_no_repeat_is_missed_however_many_copies_it_has(large, kind):
+    copies = {-(2**63): 2, -1: 3, 0: 2, 1: 1, 63: 2, 64: 4, 65: 3, 200: 1, 2**63 - 1: 5, None: 2}
+    ids = [(number,) for number, times in copies.items() for _ in range(times)]
+    table = small_table(large, ids, "id long").select(F.col("id").cast(kind))
+    assert_same_rows(possible_repeats(table, "id"), table.where("id NOT IN (1, 200)"))
+
+
+@pytest.mark.parametrize("kinds", [("long", "long"), ("string", "string"), ("long", "string")])
+def test_rows_are_picked_by_id_as_a_semi_join_would(large, kinds):
+    table, wanted = (
+        small_table(large, zip(ids), "id long").select(F.col("id").cast(kind))
+        for ids, kind in zip([IDS, [*IDS[::3], 63, 63, -(2**63), 999, None]], kinds)
+    )
+    assert_same_rows(with_ids_of(table, wanted, "id"), table.join(wanted, "id", "semi"))
+
+
+def test_picking_rows_by_many_ids_does_not_shuffle_them(spark):
+    session = session_with(spark, TINY_BROADCASTS)
+    picked = with_ids_of(session.range(20_000), session.range(19_000, 25_000), "id")
+    assert (rows_shuffled(picked), picked.count()) == (0, 1000)
+
+
+@pytest.mark.parametrize("labels", [0, 1, 64, 65])
+def test_labels_are_counted_exactly_whether_or_not_each_has_a_bit(large, labels):
+    # The labels are made up for the test, of bytes that are no valid UTF-8.
+    label = f"if(id < {2 * labels}, string(unhex(hex(128 + id div 2))), NULL) AS label"
+    table = large.range(300).selectExpr("id div 129 AS key", label)
+    counts = table.groupBy("key").agg(count_labels(table, "label"))
+    assert_same_rows(counts, [(0, labels), (1, int(labels > 64)), (2, 0)])

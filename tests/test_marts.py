@@ -7,11 +7,19 @@ import pytest
 from pytest import approx
 
 from tests.corner_shop import CORNER_SHOP, SINCE, sale
-from tests.support import assert_same_rows, frame, tuples, values
+from tests.support import (
+    TINY_BROADCASTS,
+    assert_same_rows,
+    frame,
+    rows_shuffled,
+    session_with,
+    tuples,
+    values,
+)
 from tillhouse.operators import marts
 from tillhouse.operators.layers import silver_sales
 from tillhouse.plans import dashboards, layers, reports
-from tillhouse.sources.schemas import CUSTOMERS, SALES
+from tillhouse.sources.schemas import COMPETITOR_PRICES, CUSTOMERS, SALES
 
 
 @pytest.fixture
@@ -61,6 +69,28 @@ def test_a_customer_stored_twice_doubles_revenue_but_not_purchases(spark):
     assert tuples(buyers.select("revenue", "purchase_count", "avg_ticket")) == [(80, 2, 20)]
 
 
+def test_purchases_are_counted_exactly_without_shuffling_every_sale(spark):
+    session = session_with(spark, TINY_BROADCASTS)
+    once = [(number, 1) for number in range(5000)]
+    again = [(7, 1), (7, 2), (99, 1), (99, 1), (300, None), (300, None), (None, 3), (None, 3)]
+    rows = [sale(number, SINCE, customer_id=buyer, price=10) for number, buyer in once + again]
+    sales, customers = silver_sales(frame(session, SALES, rows)), frame(session, CUSTOMERS, [])
+    buyers = marts.customer_revenue(sales, customers)
+    assert_same_rows(
+        buyers.select("customer_id", "revenue", "purchase_count", "avg_ticket"),
+        [(1, 50_030, 5000, 10), (2, 10, 1, 10), (3, 20, 0, 10), (None, 20, 1, 10)],
+    )
+    assert rows_shuffled(buyers) < len(rows) / 10
+
+
+def test_competitors_are_counted_without_a_shuffle_by_competitor(spark):
+    rows = [(product, f"shop {n}", 10, SINCE) for product in range(50) for n in range(20)]
+    prices = frame(session_with(spark, TINY_BROADCASTS), COMPETITOR_PRICES, rows)
+    statistics = marts.price_statistics(prices)
+    assert rows_shuffled(statistics) < len(rows) / 10
+    assert values(statistics, "competitor_count") == [20] * 50
+
+
 def test_the_month_filter_spans_years(published):
     page = dashboards.sales_dashboard(*published)
     assert_same_rows(

@@ -6,20 +6,34 @@ part of what ``count_distinct`` would. Scattered ids take a word each, and so do
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StringType
 
 from tillhouse.functions.amounts import zero_if_null
 from tillhouse.operators.frames import present
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import key_set, lookup
+from tillhouse.sources.scratch import broadcast_limit, is_small, materialize
+
+# Bitmaps are broadcast up to this many words, 32 MB of numbers. More are joined by a shuffle.
+_BROADCAST_WORDS = 2_000_000
+
+_WORD, _BITS = "_word", "_bits"
+
+
+def _is_number(rows: DataFrame, column: str) -> bool:
+    return isinstance(rows.schema[column].dataType, IntegralType)
+
+
+def _word_and_bit(rows: DataFrame, column: str) -> tuple[Column, Column]:
+    if _is_number(rows, column):
+        return F.shiftright(column, 6), F.expr(f"shiftleft(1L, int({column} & 63))")
+    return F.col(column), F.lit(1).cast("long")
 
 
 def id_bitmaps(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Each key's non-null ids, as rows of a ``word`` and its ``bits``."""
-    word, bit = F.col(column), F.lit(1).cast("long")
-    if isinstance(rows.schema[column].dataType, IntegralType):
-        word, bit = F.shiftright(column, 6), F.expr(f"shiftleft(1L, int({column} & 63))")
+    word, bit = _word_and_bit(rows, column)
     words = rows.where(present(column)).groupBy(*keys, word.alias("word"))
     return words.agg(F.bit_or(bit).alias("bits"))
 
@@ -30,6 +44,22 @@ def count_ids(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> D
     return words.groupBy(*keys).agg(F.sum(F.bit_count("bits")).alias(name))
 
 
+def count_labels(rows: DataFrame, column: str) -> Column:
+    """Aggregate: the number of different non-null texts in a column of `rows`, or of some of them.
+
+    Up to 64 labels get a bit each, which saves the shuffle by label that ``count_distinct`` adds.
+    """
+    if is_small(rows) or rows.schema[column].dataType != StringType():
+        return F.count_distinct(column)
+    # As bytes, text that is not valid Unicode comes back from Python unchanged.
+    label = F.col(column).cast("binary")
+    found = rows.where(present(column)).select(label).distinct().take(65)
+    if not 0 < len(found) <= 64:
+        return F.count_distinct(column)
+    bits = (F.when(label == text, F.expr(f"shiftleft(1L, {n})")) for n, (text,) in enumerate(found))
+    return zero_if_null(F.bit_count(F.bit_or(F.coalesce(*bits)))).cast("long")
+
+
 def without_known(bitmaps: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ids of `bitmaps` that are not in `known`, in which a word may have several rows."""
     word = [*keys, "word"]
@@ -37,3 +67,40 @@ def without_known(bitmaps: DataFrame, known: DataFrame, keys: Sequence[str]) ->
     old = shared.groupBy(*word).agg(F.bit_or("bits").alias("old"))
     new = F.col("bits").bitwiseAND(F.bitwise_not(zero_if_null("old")))
     return bitmaps.join(old, word, "left").select(*word, new.alias("bits")).where("bits <> 0")
+
+
+def with_ids_of(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
+    """The `rows` whose id occurs in `other`. As bitmaps, many more ids fit into a broadcast."""
+    if is_small(other.select(column)) or _is_number(rows, column) != _is_number(other, column):
+        return lookup(rows, key_set(other, [column]), [column], "semi")
+    return _marked_in(rows, column, id_bitmaps(other, [], column))
+
+
+def possible_repeats(rows: DataFrame, column: str) -> DataFrame:
+    """All rows that share their non-null id with another, and some of those that don't.
+
+    The ids of a word that cancel out under xor occur at least twice. If a second row for each
+    explains the word's number of rows, no other id repeats. Otherwise all its ids are kept.
+    """
+    word, bit = _word_and_bit(rows, column)
+    words = (
+        rows.where(present(column))
+        .groupBy(word.alias("word"))
+        .agg(F.bit_or(bit).alias("bits"), F.bit_xor(bit).alias("odd"), F.count("*").alias("rows"))
+    )
+    even, surplus = F.col("bits").bitwiseXOR(F.col("odd")), F.col("rows") - F.bit_count("bits")
+    repeats = F.when(surplus == F.bit_count(even), even).otherwise(F.col("bits"))
+    return _marked_in(rows, column, words.where(surplus > 0).select("word", repeats))
+
+
+def _marked_in(rows: DataFrame, column: str, bitmaps: DataFrame) -> DataFrame:
+    """The `rows` whose id is set in `bitmaps`, which have one row per word."""
+    word, bit = _word_and_bit(rows, column)
+    facts = rows.where(present(column)).withColumn(_WORD, word)
+    marks = materialize(bitmaps.toDF(_WORD, _BITS))
+    may_broadcast = _is_number(rows, column) and broadcast_limit(rows.sparkSession) > 0
+    if may_broadcast and marks.count() <= _BROADCAST_WORDS:
+        joined = facts.join(F.broadcast(marks), _WORD)
+    else:
+        joined = lookup(facts, marks, [_WORD], "inner")
+    return joined.where(F.col(_BITS).bitwiseAND(bit) != 0).select(*rows.columns)

@@ -29,7 +29,7 @@ def current_prices(prices: DataFrame) -> DataFrame:
 def current_price_position(products: DataFrame, prices: DataFrame) -> DataFrame:
     """Our price against `current_prices`, where each competitor counts once however often seen."""
     offers = products.select("product_id", F.col("list_price").alias("our_price")).distinct()
-    statistics = price_statistics(current_prices(prices))
+    statistics = price_statistics(current_prices(prices), chosen_from=prices)
     shared_ids = salt_counts(products, ["product_id"])
     return compare_with_competitors(offers, statistics, salts=shared_ids).select(
         "product_id",

@@ -7,7 +7,14 @@ product, and no sale is shuffled with names attached.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.amounts import MONEY, exact_mean, percent_gap, ratio, zero_if_null
+from tillhouse.functions.amounts import (
+    MONEY,
+    exact_mean,
+    percent_gap,
+    ratio,
+    sum_or_zero,
+    zero_if_null,
+)
 from tillhouse.functions.calendar import weekday_index, weekday_name
 from tillhouse.functions.labels import (
     STANDARD_THRESHOLDS,
@@ -15,10 +22,11 @@ from tillhouse.functions.labels import (
     customer_segment,
     price_position,
 )
-from tillhouse.operators.bitmaps import count_ids
+from tillhouse.operators.bitmaps import count_ids, count_labels, possible_repeats
 from tillhouse.operators.frames import present
 from tillhouse.operators.ordered import rank_rows
 from tillhouse.operators.skew import key_set, lookup, many_to_many_join, salt_counts, salted_join
+from tillhouse.sources.scratch import is_small, materialize
 
 # Ids repeat in the sources, so a mart tells customers and products apart by all of these.
 CUSTOMER_IDENTITY = ("customer_id", "customer_name", "state")
@@ -75,9 +83,10 @@ def customer_revenue(sales: DataFrame, customers: DataFrame) -> DataFrame:
     The result is that of grouping `join_sales_customers`: a customer row stored twice doubles the
     revenue. Multiplying each id's totals by its number of copies gets there without that join.
     """
+    sales, purchase_count = _with_purchase_count(sales)
     totals = sales.groupBy("customer_id").agg(
         F.sum("revenue").alias("revenue"),
-        F.count_distinct("sale_id").alias("purchase_count"),
+        purchase_count.alias("purchase_count"),
         exact_mean("revenue").alias("avg_ticket"),
         F.min("sale_date").alias("first_purchase"),
         F.max("sale_date").alias("last_purchase"),
@@ -94,6 +103,21 @@ def customer_revenue(sales: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def _with_purchase_count(sales: DataFrame) -> tuple[DataFrame, Column]:
+    """Rows to group by buyer, and the aggregate that counts each buyer's different sale ids.
+
+    ``count_distinct`` shuffles every sale with all the other totals attached. But few ids repeat,
+    so a large table counts its rows, and extra rows without amounts or dates take the repeats off.
+    """
+    ids = sales.select("customer_id", "sale_id")
+    if is_small(ids):
+        return sales, F.count_distinct("sale_id")
+    repeats = possible_repeats(ids, "sale_id").groupBy(*ids.columns).count().where("count > 1")
+    surplus = repeats.select("customer_id", (1 - F.col("count")).alias("purchases"))
+    counted = sales.withColumn("purchases", present("sale_id").cast("long"))
+    return counted.unionByName(surplus, allowMissingColumns=True), sum_or_zero("purchases")
+
+
 def with_segment(
     buyers: DataFrame, thresholds: SegmentThresholds = STANDARD_THRESHOLDS
 ) -> DataFrame:
@@ -115,7 +139,9 @@ def customer_segments(
     sales: DataFrame, customers: DataFrame, thresholds: SegmentThresholds = STANDARD_THRESHOLDS
 ) -> DataFrame:
     """`customer_revenue` with each buyer's value segment and overall rank."""
-    return rank_by_revenue(with_segment(customer_revenue(sales, customers), thresholds))
+    buyers = with_segment(customer_revenue(sales, customers), thresholds)
+    # Ranking reads its rows twice: once to choose its ranges, and once to fill them.
+    return rank_by_revenue(buyers if is_small(sales) else materialize(buyers))
 
 
 def product_sales(sales: DataFrame) -> DataFrame:
@@ -145,8 +171,12 @@ def join_products_competitors(products: DataFrame, prices: DataFrame) -> DataFra
     return unobserved.unionByName(observed, allowMissingColumns=True)
 
 
-def price_statistics(prices: DataFrame) -> DataFrame:
-    """Per product id, exact statistics of all the given competitor prices."""
+def price_statistics(prices: DataFrame, chosen_from: DataFrame | None = None) -> DataFrame:
+    """Per product id, exact statistics of all the given competitor prices.
+
+    If they are costly to compute, the competitors are looked for in the table `chosen_from`.
+    """
+    competitors = count_labels(prices if chosen_from is None else chosen_from, "competitor")
     return (
         prices.where(present("product_id"))
         .groupBy("product_id")
@@ -155,7 +185,7 @@ def price_statistics(prices: DataFrame) -> DataFrame:
             F.count("competitor_price").alias("price_count"),
             F.min("competitor_price").alias("competitor_min"),
             F.max("competitor_price").alias("competitor_max"),
-            F.count_distinct("competitor").alias("competitor_count"),
+            competitors.alias("competitor_count"),
         )
     )
 

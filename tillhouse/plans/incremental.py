@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import marts
+from tillhouse.operators.bitmaps import with_ids_of
 from tillhouse.operators.incremental import NO_LOOKBACK, after_high_water_mark, audit_loads
 from tillhouse.operators.layers import silver_sales
 from tillhouse.operators.restatement import missed_rows, restated_days
-from tillhouse.operators.skew import key_set, lookup
 from tillhouse.plans import tables
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import SALES, SALES_ARRIVALS
@@ -88,7 +88,7 @@ class SalesLoader:
         """
         table, writes = self.table, self.table.pointer.writes
         stored = table.read().select("sale_id", "sale_date")
-        replaced = materialize(lookup(stored, key_set(batch, ["sale_id"]), ["sale_id"], "semi"))
+        replaced = materialize(with_ids_of(stored, batch, "sale_id"))
         # One row per day of the calendar.
         days = (
             replaced.unionByName(batch.select("sale_date"), allowMissingColumns=True)

@@ -91,9 +91,14 @@ def _write_and_read(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.pattern)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which the session broadcasts a table; negative if it never does."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark would broadcast `rows`: its size estimate is within the session's limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = broadcast_limit(rows.sparkSession)
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
