@@ -5,10 +5,22 @@ from collections import Counter
 import pytest
 
 from tests.corner_shop import CORNER_SHOP, SINCE, sale
-from tests.support import assert_same_rows, at, frame, tuples, values, writes_per_table
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    rows_shuffled,
+    tuples,
+    values,
+    writes_per_table,
+)
+from tillhouse.operators.frames import small_table
 from tillhouse.operators.layers import silver_products, silver_sales
 from tillhouse.operators.quality import (
+    RELATIONSHIPS,
+    UNIQUE,
     ChecksFailedError,
+    Rule,
     quality_report,
     raise_on_failure,
     unknown_ids,
@@ -51,6 +63,26 @@ def test_nulls_and_orphans_count_rows_while_repeats_and_strays_count_values(spar
         raise_on_failure(report)
 
 
+def test_keys_are_checked_exactly_without_shuffling_every_id(large):
+    repeated = [-(2**63), -17, -16, -1, 0, 15, 16, 2**63 - 1]
+    sales = [(number, 1) for number in range(-2500, 2500)]
+    sales += [(number, buyer) for number in (*repeated, None) for buyer in (2, -1, None)]
+    checked = {
+        "sales": small_table(large, sales, "sale_id long, customer_id long"),
+        "customers": small_table(large, [(1,), (3,), (3,), (None,)], "customer_id long"),
+    }
+    declared = [
+        Rule("sales", "sale_id", UNIQUE),
+        Rule("sales", "customer_id", RELATIONSHIPS, parent="customers"),
+        Rule("customers", "customer_id", UNIQUE),
+    ]
+    report = quality_report(checked, declared).select("table_name", "check_name", "failures")
+    assert rows_shuffled(report) < len(sales) / 10
+    assert_same_rows(
+        report, [("sales", UNIQUE, 8), ("sales", RELATIONSHIPS, 18), ("customers", UNIQUE, 1)]
+    )
+
+
 def test_a_small_batch_is_checked_against_a_large_parent(spark):
     children, parent = spark.range(-2, 3), spark.range(2_000_000)
     assert_same_rows(unknown_ids(children, "id", parent), [(-2, 1), (-1, 1)])

@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillhouse.errors import JobError
 from tillhouse.functions.amounts import zero_if_null
@@ -22,6 +23,9 @@ PASS, WARN, FAIL, ERROR = "pass", "warn", "fail", "error"
 
 _VALUE_CHECKS, _KEY_CHECKS = (NOT_NULL, ACCEPTED_VALUES), (UNIQUE, RELATIONSHIPS)
 
+# Whole-number keys that differ only in this many low bits are counted in one row.
+_BLOCK_BITS = 4
+
 
 class ChecksFailedError(JobError):
     """The data failed checks, so whatever was to use it next should not run."""
@@ -179,7 +183,7 @@ def _value_failures(tables: Mapping[str, DataFrame], rules: Mapping[Rule, int])
 
 
 def _key_failures(tables: Mapping[str, DataFrame], rules: Mapping[Rule, int]) -> DataFrame:
-    """Count each key in the table that owns it and in those that refer to it, in one shuffle."""
+    """Count each key in the table that owns it and in those that refer to it, in one pass."""
     users: dict[tuple[str, str], list[str]] = {}
     for rule in rules:
         owner = rule.parent or rule.table
@@ -201,11 +205,14 @@ def _key_failures(tables: Mapping[str, DataFrame], rules: Mapping[Rule, int]) ->
         return tables[name].select(F.inline(F.array(*keys))).toDF("key_no", "place", "value")
 
     places = range(max(map(len, users.values())))
+    used = union_all(map(keys_in, dict.fromkeys(table for table, _, _, _ in uses)))
+    referred_to = [key_no for key_no, names in enumerate(users.values()) if len(names) > 1]
+    rows_in = (F.when(F.col("place") == place, F.col("rows")).otherwise(0) for place in places)
     counts = (
-        union_all(map(keys_in, dict.fromkeys(table for table, _, _, _ in uses)))
-        .where(present("value"))
+        _tallies(used.where(present("value")))
+        .where(F.col("key_no").isin(referred_to) | F.col("may_repeat"))
         .groupBy("key_no", "value")
-        .agg(*(F.count_if(F.col("place") == place).alias(f"rows_{place}") for place in places))
+        .agg(*(F.sum(rows).alias(f"rows_{place}") for place, rows in enumerate(rows_in)))
     )
 
     def total(rule: Rule) -> Column:
@@ -219,6 +226,25 @@ def _key_failures(tables: Mapping[str, DataFrame], rules: Mapping[Rule, int]) ->
     return suspects.agg(F.array(*map(total, rules)).alias("totals")).select(F.inline("totals"))
 
 
+def _tallies(keys: DataFrame) -> DataFrame:
+    """The `keys` with the number of ``rows`` that each stands for, and whether it ``may_repeat``.
+
+    Whole numbers are counted in blocks of neighbours, with a counter for each. Ids that are issued
+    in order fill few blocks, so far fewer rows are hashed and shuffled than there are ids.
+    """
+    if is_small(keys) or not isinstance(keys.schema["value"].dataType, IntegralType):
+        return keys.withColumns({"rows": F.lit(1), "may_repeat": F.lit(True)})
+    size, value, rows = 2**_BLOCK_BITS, F.col("value").cast("long"), F.col("rows")
+    counters = (F.sum((value.bitwiseAND(size - 1) == n).cast("long")) for n in range(size))
+    return (
+        keys.groupBy("key_no", "place", value.bitwiseAND(-size).alias("first"))
+        .agg(F.array(*counters).alias("counters"))
+        .select("key_no", "place", "first", F.posexplode("counters").alias("offset", "rows"))
+        .where(rows > 0)
+        .withColumns({"value": F.col("first") + F.col("offset"), "may_repeat": rows > 1})
+    )
+
+
 def raise_on_failure(report: DataFrame) -> None:
     """Stop if a quality or freshness report has a row rated fail or error. Warnings pass."""
     failed = report.where(F.col("status").isin(FAIL, ERROR)).count()
